@@ -53,6 +53,12 @@ def test_initial_load_twice_equals_once(spark, fetched, out_dir):
     assert values(quarantined, "pool_id", "reason") == [("bad", "bad_id"), ("p", "undated")]
 
 
+def test_a_load_can_start_from_what_was_landed(spark, fetched, out_dir):
+    planned = values(load.initial_load(spark, fetched, out_dir, dry_run=True))
+    add_rows(fetched, "chart_responses", [chart(9, "p", ("2025-07-05", 5))])
+    assert values(load.initial_load(spark, fetched, out_dir, reuse_landed=True)) == planned
+
+
 def test_dry_runs_and_test_tables_leave_the_real_table_alone(spark, fetched, out_dir):
     assert load.initial_load(spark, fetched, out_dir, dry_run=True).count() == 6
     load.daily_update(spark, fetched, out_dir, days=[JULY[1]], dry_run=True)

@@ -7,11 +7,12 @@ from datetime import UTC, date, datetime, timedelta
 import pytest
 
 from tests.support import point, pool, report_of, sample_data, values
-from yieldmart.errors import DataQualityError, MissingDatasetError
-from yieldmart.operators import conform, profiling
+from yieldmart.errors import DataQualityError, MissingDatasetError, SchemaMismatchError
+from yieldmart.operators import profiling
 from yieldmart.operators.medians import exact_medians
 from yieldmart.plans import monitoring, profiles, validation
 from yieldmart.schemas import NUMBER, TEXT, declare
+from yieldmart.sources import conform
 
 MONDAY = date(2025, 6, 2)
 
@@ -75,13 +76,15 @@ def test_profiles_follow_any_schema(spark):
     assert values(profiling.copies(rows.select("labels")), "copies") == [1, 2]
 
 
-def test_casting_repairs_types_and_counts_what_it_loses(spark):
+def test_drifted_types_are_repaired_unless_values_would_be_lost(spark):
     drifted = spark.createDataFrame([([1], "2.5", 7), ([], "n/a", None)], "tvl array<int>, apy string, legacy long")
-    schema = declare(legacy=TEXT, tvl=NUMBER, apy=NUMBER, chain=TEXT)
-    assert values(conform.cast_to_schema(drifted, schema)) == [("7", 1.0, 2.5, None), (None, None, None, None)]
+    schema = declare(legacy=TEXT, tvl=NUMBER, apy=NUMBER)
+    assert values(conform.cast_to_schema(drifted, schema)) == [("7", 1.0, 2.5), (None, None, None)]
     assert conform.cast_losses(drifted, schema) == {"tvl": 1, "apy": 1}
-    assert conform.cast_if_lossless(drifted, schema) is drifted
-    assert conform.cast_if_lossless(drifted.where("legacy = 7"), schema).schema == schema
+    assert values(conform.conform(drifted.where("legacy = 7"), schema, "drifted")) == [("7", 1.0, 2.5)]
+    for unfit in (drifted, drifted.drop("apy")):
+        with pytest.raises(SchemaMismatchError):
+            conform.conform(unfit, schema, "drifted")
 
 
 def test_catalog_recognises_the_series_and_reports_mismatches(spark, out_dir):

@@ -4,18 +4,11 @@ from __future__ import annotations
 
 import json
 import uuid
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import SparkSession
 
 
-class Footprint(NamedTuple):
-    """What a file or folder takes up in storage."""
-
-    files: int
-    size_bytes: int
-
-
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -31,10 +24,10 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isDirectory()
 
 
-def footprint(spark: SparkSession, path: str) -> Footprint:
+def size_bytes(spark: SparkSession, path: str) -> int:
+    """What a file, or a folder with all its files, takes up in storage."""
     system, location = _resolve(spark, path)
-    summary = system.getContentSummary(location)
-    return Footprint(summary.getFileCount(), summary.getLength())
+    return system.getContentSummary(location).getLength()
 
 
 def newest_match(spark: SparkSession, pattern: str) -> str | None:

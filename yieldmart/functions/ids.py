@@ -29,7 +29,7 @@ def hex_to_binary(text: ColumnLike) -> Column:
 
 def binary_to_hex(binary: ColumnLike) -> Column:
     """Bytes as ``0x`` and lower-case hex digits."""
-    return F.concat(F.lit("0x"), F.translate(F.hex(binary), "ABCDEF", "abcdef"))
+    return F.concat(F.lit("0x"), F.lower(F.hex(binary)))
 
 
 def address_of(legacy_id: ColumnLike) -> Column:

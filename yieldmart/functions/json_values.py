@@ -16,7 +16,9 @@ from yieldmart.schemas import declare
 
 ANY = VariantType()
 
-_JSON_NUMBER = r"\A-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?\z"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+# JSON text of a number, in quotes or not, alone or at the head of an array.
+_WRAPPED_NUMBER = rf'\A\[?("?)({_NUMBER})\1(?:[,\]]|\z)'
 _END_MARK = "end of document"
 
 
@@ -43,38 +45,34 @@ def pick(parsed: ColumnLike, declared: str, path: str = "") -> Column:
     return F.when(is_complete, F.try_variant_get(parsed, f"$[0]{path}", declared))
 
 
-def _is_number(kind: Column) -> Column:
-    return F.substring_index(kind, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
+def _is_number(json_text: Column) -> Column:
+    return F.ascii(json_text).between(ord("-"), ord("9"))
 
 
 def json_type(value: ColumnLike) -> Column:
     """``absent``, ``null``, ``number``, ``string``, ``array`` or ``other``."""
-    kind = F.schema_of_variant(value)
+    text = F.to_json(value)
     return (
-        F.when(as_column(value).isNull(), "absent")
-        .when(kind == "VOID", "null")
-        .when(_is_number(kind), "number")
-        .when(kind == "STRING", "string")
-        .when(kind.startswith("ARRAY"), "array")
+        F.when(text.isNull(), "absent")
+        .when(text == "null", "null")
+        .when(_is_number(text), "number")
+        .when(text.startswith('"'), "string")
+        .when(text.startswith("["), "array")
         .otherwise("other")
     )
 
 
 def as_number(value: ColumnLike) -> Column:
-    """A JSON number as a double; null for anything else."""
-    return F.when(_is_number(F.schema_of_variant(value)), as_column(value).try_cast("double"))
-
-
-def _as_spelled_number(value: Column) -> Column:
-    text = F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
-    return F.when(text.rlike(_JSON_NUMBER), text.try_cast("double"))
+    """A JSON number as a double; null for anything else. A plain cast would also take ``true`` for 1."""
+    text = F.to_json(value)
+    return F.when(_is_number(text), text).cast("double")
 
 
 def as_measure(value: ColumnLike) -> Column:
     """A number, a string that spells a JSON number, or either at the head of an array; else null."""
-    value = as_column(value)
-    head = F.try_variant_get(value, "$[0]", "variant")
-    return F.coalesce(as_number(value), _as_spelled_number(value), as_number(head), _as_spelled_number(head))
+    text = F.to_json(value)
+    unwrapped = F.nullif(F.regexp_extract(text, _WRAPPED_NUMBER, 2), F.lit(""))
+    return F.when(_is_number(text), text).when(text != "null", unwrapped).cast("double")
 
 
 def as_text(value: ColumnLike) -> Column:

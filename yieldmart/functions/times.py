@@ -5,6 +5,7 @@ Nothing here depends on the session's time zone, and no malformed text raises.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -48,6 +49,12 @@ def utc_day(moment: ColumnLike) -> Column:
     return unix_day(F.unix_seconds(moment))
 
 
+def is_among(days: Iterable[date]) -> Column:
+    """True where ``day`` is one of ``days``. Written as SQL, since ``isin`` calls the JVM for each value."""
+    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))
+    return F.expr(f"day IN ({literals})") if literals else F.lit(False)
+
+
 def instant(moment: datetime) -> Column:
     """A timestamp literal. A ``moment`` without a zone is taken as UTC."""
     aware = moment if moment.tzinfo else moment.replace(tzinfo=UTC)

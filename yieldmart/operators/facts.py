@@ -12,17 +12,15 @@ from yieldmart.functions.columns import ColumnLike
 from yieldmart.functions.ids import address_of, is_bad_id
 from yieldmart.operators.joins import lookup
 from yieldmart.operators.series import dated, with_day
-from yieldmart.schemas import FACTS, LISTING, MEASURES, SERIES, TOKEN_LISTS
-
-LABELS = ("protocol_slug", "chain", "symbol")
+from yieldmart.schemas import FACTS, LABELS, MEASURES, SERIES, TOKEN_LISTS
 
 
 def pool_dimension(listing: DataFrame, *attributes: ColumnLike) -> DataFrame:
-    """One row per pool of a listing, keyed by ``pool_id``, with the chosen attributes or else all.
+    """One row per pool of a listing, keyed by ``pool_id``, with the chosen attributes.
 
     A listing may repeat a row whole, which would multiply whatever is joined to it.
     """
-    return listing.select(F.col("pool").alias("pool_id"), *(attributes or LISTING.names[1:])).distinct()
+    return listing.select(F.col("pool").alias("pool_id"), *attributes).distinct()
 
 
 def with_pool(rows: DataFrame, listing: DataFrame, *attributes: str) -> DataFrame:

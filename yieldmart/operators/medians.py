@@ -39,7 +39,10 @@ def _bins_holding_rank(histogram: DataFrame, key: str) -> DataFrame:
 
 
 def exact_medians(values: DataFrame, key: str) -> DataFrame:
-    """The ``median`` of the non-null doubles in ``value``, for each of a modest number of keys."""
+    """The ``median`` of the non-null doubles in ``value``, for each ``key``.
+
+    Two rows per key are broadcast, so the keys must be a fixed set, such as the columns of a table.
+    """
     value = F.col("value")
     count = F.sum("size").over(Window.partitionBy(key))
     coarse = _histogram(values, [key], _coarse_bin(value)).withColumn("count", count)
@@ -51,5 +54,5 @@ def exact_medians(values: DataFrame, key: str) -> DataFrame:
             bins, state = scratch.keep_measured(_bins_holding_rank(histogram, key), unresolved=unresolved)
             if not state["unresolved"]:
                 return materialize(bins.groupBy(key).agg(F.sum(F.col("low") / 2).alias("median")), "medians")
-            inside = values.join(bins, key).where(value.between(F.col("low"), F.col("high")))
+            inside = values.join(F.broadcast(bins), key).where(value.between(F.col("low"), F.col("high")))
             histogram = _histogram(inside, [key, "middle", "rank"], _fine_bin(value))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldmart.functions.columns import ColumnLike
-from yieldmart.sinks.scratch import materialize
+from yieldmart.session import checkpointed
 
 
 def in_order(rows: DataFrame, *order: ColumnLike) -> DataFrame:
@@ -47,19 +47,19 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def with_position(rows: DataFrame, *order: ColumnLike) -> DataFrame:
-    """Number all rows from 1 without gaps, in a leading column ``position``.
+    """Sort all rows and number them from 1 without gaps, in a leading column ``position``.
 
-    The rows are sorted into ranges and numbered within each. That result is written once, because
+    The rows are sorted into ranges and numbered within each. That result is checkpointed, because
     range bounds come from a sample and differ between evaluations. Each range then adds the sizes of
     the ranges before it, a table with one row per partition.
     """
     ranged = in_order(rows, *order).select(
         "*", F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_serial")
     )
-    ranged = materialize(ranged, "ranges")
+    ranged = checkpointed(ranged)
     sizes = ranged.groupBy("_range").agg(F.count("*").alias("size"), F.min("_serial").alias("first_serial"))
     rows_before = F.sum("size").over(Window.orderBy("_range")) - F.col("size")
     offsets = sizes.select("_range", (rows_before + 1 - F.col("first_serial")).alias("_offset"))
     numbered = ranged.join(F.broadcast(offsets), "_range")
     position = F.col("_serial") + F.col("_offset")
-    return numbered.select(position.alias("position"), *rows.columns).orderBy("position")
+    return numbered.select(position.alias("position"), *rows.columns)

@@ -73,6 +73,9 @@ def trailing_days(count: int) -> WindowSpec:
 
 def days_away(column: ColumnLike, offset: int) -> Column:
     """The pool's value exactly ``offset`` calendar days later (earlier if negative); null without a row."""
+    if abs(offset) == 1:
+        is_adjacent = F.lead("day", offset).over(pool_timeline()) == F.date_add("day", offset)
+        return F.when(is_adjacent, F.lead(column, offset).over(pool_timeline()))
     return F.max(column).over(pool_timeline().rangeBetween(offset, offset))
 
 

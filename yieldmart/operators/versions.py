@@ -16,20 +16,24 @@ from pyspark.sql import functions as F
 from yieldmart.functions.columns import record
 from yieldmart.functions.ids import clean_id
 from yieldmart.functions.values import fingerprint, or_empty
-from yieldmart.operators.facts import LABELS
 from yieldmart.operators.joins import lookup
 from yieldmart.operators.series import dated
-from yieldmart.schemas import LISTING, MEASURES, TOKEN_LISTS, VERSIONED_FACTS
+from yieldmart.schemas import LABELS, POOL_ATTRIBUTES, TOKEN_LISTS, VERSIONED_FACTS
 
 # A pool's first version reaches back to this day, and its current one lasts until that one.
 HISTORY_START = date(2022, 1, 1)
 OPEN_END = date(9999, 12, 31)
 
 DESCRIPTIVE_COLUMNS = (*LABELS, *TOKEN_LISTS, "pool_old")
-STATE_COLUMNS = tuple(name for name in LISTING.names if name not in ("pool", "ts"))
+STATE_COLUMNS = tuple(name for name in POOL_ATTRIBUTES if name != "ts")
 VALIDITY_COLUMNS = ("valid_from", "valid_to", "is_current")
 
 
+def snapshot_dates(snapshots: DataFrame) -> list[date]:
+    """The dates on which snapshots were taken, in order. The calendar bounds their number."""
+    return sorted(row.snapshot_date for row in snapshots.select("snapshot_date").distinct().collect())
+
+
 def sightings(snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``pool_id``, ``snapshot_date`` and ``columns``, once for each time that a pool was listed."""
     recent = snapshots.where(F.col("snapshot_date") > HISTORY_START)
@@ -39,7 +43,7 @@ def sightings(snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:
 def state_sightings(snapshots: DataFrame) -> DataFrame:
     """Sightings with every listing column, where a null token list counts as empty."""
     filled = snapshots.withColumns({name: or_empty(name) for name in TOKEN_LISTS})
-    return sightings(filled, LISTING.names[1:])
+    return sightings(filled, POOL_ATTRIBUTES)
 
 
 def build_versions(seen: DataFrame, tracked: Sequence[str]) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,18 +9,25 @@ from yieldmart import filesystem
 from yieldmart.functions.ids import clean_id
 from yieldmart.functions.times import whole_seconds
 from yieldmart.functions.values import fixed_point
-from yieldmart.operators.facts import LABELS
 from yieldmart.plans.transform import historical_facts
-from yieldmart.schemas import FACTS, LISTING, MEASURES, PUBLISHED_FACTS, SERIES, SERIES_JSON, TEXT, TOKEN_LISTS, declare
-from yieldmart.sinks.files import save_csv, save_json, save_lines
+from yieldmart.schemas import (
+    FACTS,
+    LABELS,
+    LISTING,
+    MEASURES,
+    PUBLISHED_FACTS,
+    PUBLISHED_LISTING,
+    SERIES,
+    SERIES_JSON,
+    TOKEN_LISTS,
+)
+from yieldmart.sinks.files import Saver, save_csv, save_json, save_lines
 from yieldmart.sinks.warehouse import insert_lines, table_definition
 from yieldmart.sinks.workspace import Workspace
 from yieldmart.sources.tables import read_spread, read_table, table_path
 
-PUBLISHED_LISTING = declare(LISTING, **dict.fromkeys(TOKEN_LISTS, TEXT))
-
 
-def _export(workspace: Workspace, name: str, rows: DataFrame, save: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+def _export(workspace: Workspace, name: str, rows: DataFrame, save: Saver) -> DataFrame:
     stored, written = workspace.export(name, rows, save)
     workspace.report(**written)
     return stored

@@ -17,7 +17,11 @@ from yieldmart.sinks.files import save_json
 from yieldmart.sinks.workspace import Workspace
 from yieldmart.sources import responses
 from yieldmart.sources.protocols import flat_protocols
-from yieldmart.sources.tables import read_documents, read_table
+from yieldmart.sources.tables import read_documents, read_newest, read_table
+
+RAW_LISTING = "raw/listing"
+RAW_TARGET_POOLS = "raw/pools"
+RAW_SERIES = "raw/series"
 
 
 def decoded_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -37,7 +41,7 @@ def land_listing(workspace: Workspace, data_dir: str, projects: DataFrame | None
     Returns the records as read back, and figures for the report.
     """
     spark = workspace.spark
-    folder = "raw/listing" if projects is None else "raw/pools"
+    folder = RAW_LISTING if projects is None else RAW_TARGET_POOLS
     with persisted(decoded_table(spark, data_dir, "pool_responses")) as pages:
         records = responses.listing_records(pages).select("response_id", "position", *LISTING.names)
         if projects is not None:
@@ -61,13 +65,28 @@ def land_charts(workspace: Workspace, data_dir: str) -> tuple[DataFrame, dict]:
         require_schema(points.schema, SERIES, "raw series")
         landed, failures, missing = run_together(
             spark,
-            lambda: workspace.save(f"raw/series/{_fetch_date(spark, data_dir, 'chart_responses')}", points),
+            lambda: workspace.save(f"{RAW_SERIES}/{_fetch_date(spark, data_dir, 'chart_responses')}", points),
             lambda: workspace.quarantine("chart_responses", responses.failed(charts)),
             lambda: workspace.quarantine("pools_without_chart", responses.pools_without_chart(charts)),
         )
     return landed, {"failed_charts": failures, "pools_without_chart": missing}
 
 
+def land_responses(workspace: Workspace, data_dir: str) -> tuple[DataFrame, DataFrame, dict]:
+    """Land both kinds of response. Returns the records of all projects, the points and their figures."""
+    (records, of_listing), (points, of_charts) = run_together(
+        workspace.spark, lambda: land_listing(workspace, data_dir), lambda: land_charts(workspace, data_dir)
+    )
+    return records, points, of_listing | of_charts
+
+
+def last_landing(workspace: Workspace) -> tuple[DataFrame, DataFrame, dict]:
+    """What :func:`land_responses` stored most recently, in the same form."""
+    records = read_newest(workspace.spark, workspace.path(f"{RAW_LISTING}/*"))
+    points = read_newest(workspace.spark, workspace.path(f"{RAW_SERIES}/*"))
+    return records, points, {"reused_landing": True}
+
+
 def extract_pools(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the listing pages as typed pool records of the target projects, under the fetch date."""
     workspace = Workspace.open(spark, out_dir, "extract_pools")

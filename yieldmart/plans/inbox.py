@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from yieldmart import filesystem
-from yieldmart.functions.columns import record
 from yieldmart.functions.values import total
 from yieldmart.operators.profiling import figures
 from yieldmart.schemas import SERIES, TEXT, declare
@@ -32,33 +30,19 @@ def csv_table_folder(table_name: str) -> str:
     return f"raw/csv_tables/table_{quote(table_name, safe='')}"
 
 
-def _column_keys() -> Column:
-    """What identifies each column of a header: its ``name``, and how often that came before it."""
-    names = F.transform("header", lambda name: F.coalesce(name, F.lit("unnamed")))
+def _table_layouts(records: DataFrame) -> list[Row]:
+    """One row per table: its ``table_key``, its ``table_name`` and the keys of its ``columns`` in order."""
+    table = ["table_key", "table_name"]
+    headers = records.select(*table, "column_keys").distinct()
+    columns = headers.select(*table, F.posexplode("column_keys").alias("place", "key"))
+    placed = columns.groupBy(*table, "key").agg(F.min("place").alias("place"))
+    in_place_order = F.array_sort(F.collect_list(F.struct("place", "key")))["key"]
+    return placed.groupBy(*table).agg(in_place_order.alias("columns")).collect()
 
-    def key(name: Column, index: Column) -> Column:
-        repeat = F.array_size(F.filter(F.slice(names, 1, index), lambda earlier: earlier == name))
-        return record(name=name, repeat=repeat)
 
-    return F.transform(names, key)
-
-
-def _distinct_names(names: Sequence[str]) -> list[str]:
-    """Suffix the names that Spark, which ignores case, could not tell from an earlier one."""
-    taken: dict[str, str] = {}
-    for name in names:
-        while name.lower() in taken:
-            name += "_"
-        taken[name.lower()] = name
-    return list(taken.values())
-
-
-def _write_csv_table(workspace: Workspace, records: DataFrame, table_name: str, keys: Sequence) -> None:
-    rows = records.where((F.col("table_key") == F.xxhash64(F.lit(table_name))) & (F.col("table_name") == table_name))
-    by_key = rows.select(F.map_from_arrays(_column_keys(), "cells").alias("cell"))
-    cells = [F.try_element_at("cell", record(name=key.name, repeat=key.repeat)) for key in keys]
-    table = by_key.select(*cells).toDF(*_distinct_names([key.name for key in keys]))
-    workspace.save(csv_table_folder(table_name), table)
+def _write_csv_table(workspace: Workspace, records: DataFrame, layout: Row) -> None:
+    own = records.where((F.col("table_key") == layout.table_key) & (F.col("table_name") == layout.table_name))
+    workspace.save(csv_table_folder(layout.table_name), inbox.csv_table(own, layout.columns))
 
 
 def ingest_csv_folder(
@@ -76,17 +60,12 @@ def ingest_csv_folder(
     records = workspace.save("raw/csv_records", keyed, partition_by=["table_key"])
     fits_header = F.array_size("cells") == F.array_size("header")
     accepted = records.where(fits_header)
+    refused = records.where(~fits_header).drop("table_key", "column_keys")
 
-    headers = accepted.select("table_name", "header").distinct()
-    columns = headers.select("table_name", F.posexplode(_column_keys()).alias("place", "key"))
-    placed = columns.groupBy("table_name", "key").agg(F.min("place").alias("place"))
-    layouts = placed.groupBy("table_name").agg(F.array_sort(F.collect_list(F.struct("place", "key")))["key"])
-    writes = [partial(_write_csv_table, workspace, accepted, name, keys) for name, keys in layouts.collect()]
-    quarantined, *_ = run_together(
-        spark, lambda: workspace.quarantine("csv_records", records.where(~fits_header).select(*parsed.columns)), *writes
-    )
+    writes = [partial(_write_csv_table, workspace, accepted, layout) for layout in _table_layouts(accepted)]
+    quarantined, *_ = run_together(spark, lambda: workspace.quarantine("csv_records", refused), *writes)
     workspace.report(tables=len(writes), quarantined_records=quarantined)
-    return accepted.select(*parsed.columns)
+    return accepted.drop("table_key", "column_keys")
 
 
 def convert_series_json(
@@ -103,6 +82,6 @@ def convert_series_json(
             lambda: figures(dumps, rows=total(F.array_size(inbox.dump_objects())), bytes=total("size_bytes")),
         )
     path = workspace.path("raw/converted_series")
-    after = {**written.get, "bytes": filesystem.footprint(spark, path).size_bytes}
+    after = {**written.get, "bytes": filesystem.size_bytes(spark, path)}
     workspace.report(before=before, after=after, unreadable_dumps=unreadable)
     return read_checked(spark, path, CONVERTED_SERIES)

@@ -15,16 +15,16 @@ from yieldmart.operators.joins import in_projects, lookup
 from yieldmart.operators.profiling import figures
 from yieldmart.operators.series import dated
 from yieldmart.plans import defaults
-from yieldmart.plans.extract import decoded_table, land_charts, land_listing
+from yieldmart.plans.extract import decoded_table, land_responses, last_landing
 from yieldmart.plans.transform import SAVED_FACTS, day_facts, save_star_schema
-from yieldmart.schemas import FACTS, INPUT_TABLES, SERIES
+from yieldmart.schemas import FACT_ATTRIBUTES, FACTS, INPUT_TABLES, SERIES
 from yieldmart.session import persisted, run_together
 from yieldmart.sinks.facts import PublishedFacts
 from yieldmart.sinks.files import observed, save_parquet
 from yieldmart.sinks.warehouse import warehouse_rows
 from yieldmart.sinks.workspace import Workspace
 from yieldmart.sources import responses
-from yieldmart.sources.tables import read_spread, read_table
+from yieldmart.sources.tables import read_table
 
 
 def initial_load(
@@ -34,21 +34,21 @@ def initial_load(
     *,
     dry_run: bool = False,
     test_table: bool = False,
+    reuse_landed: bool = False,
 ) -> DataFrame:
     """Land the raw responses, build the dimension and the facts of all history, and publish them in full.
 
-    Returns the published table. A dry run saves the model, publishes nothing and returns what it would.
+    With ``reuse_landed``, it starts from the raw data that was last landed in the workspace. Returns the
+    published table. A dry run saves the model, publishes nothing and returns what it would.
     """
     workspace = Workspace.open(spark, out_dir, "initial_load")
-    (records, listing_report), (points, chart_report) = run_together(
-        spark, lambda: land_listing(workspace, data_dir), lambda: land_charts(workspace, data_dir)
-    )
+    records, points, landing_report = last_landing(workspace) if reuse_landed else land_responses(workspace, data_dir)
     listing = in_projects(responses.newest_records(records), read_table(spark, data_dir, "target_projects"))
     facts, model_report = save_star_schema(workspace, listing, points)
     published = PublishedFacts(workspace, test_table)
     if not dry_run:
-        published.replace_all(read_spread(spark, workspace.path(SAVED_FACTS), FACTS, key="day"))
-    workspace.report(table=published.name, dry_run=dry_run, **listing_report, **chart_report, **model_report)
+        published.replace_all(workspace.read_by_day(SAVED_FACTS, FACTS))
+    workspace.report(table=published.name, dry_run=dry_run, **landing_report, **model_report)
     return warehouse_rows(facts) if dry_run else published.table.read()
 
 
@@ -76,7 +76,7 @@ def daily_update(
     stage = OwnedFolder(spark, workspace.path("stage"), "daily")
     dimension, points = run_together(
         spark,
-        lambda: save_parquet(pool_dimension(listing), f"{stage.path}/dimension"),
+        lambda: save_parquet(pool_dimension(listing, *FACT_ATTRIBUTES), f"{stage.path}/dimension"),
         lambda: save_parquet(of_days.select(*SERIES.names), f"{stage.path}/points"),
     )
     facts, quarantined = run_together(

@@ -9,13 +9,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from yieldmart.operators.facts import LABELS, find_row, pool_dimension
+from yieldmart.operators.facts import find_row, pool_dimension
 from yieldmart.operators.joins import lookup, stack
 from yieldmart.operators.ordering import first_rows, nulls_first, with_position
 from yieldmart.operators.series import in_text_range
 from yieldmart.plans import defaults
 from yieldmart.plans.transform import day_facts
-from yieldmart.schemas import MEASURES, SERIES, column_types
+from yieldmart.schemas import LABELS, MEASURES, SERIES, column_types
 from yieldmart.sinks.workspace import Workspace
 from yieldmart.sources.tables import read_table
 

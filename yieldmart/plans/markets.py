@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from yieldmart.functions.columns import record
 from yieldmart.functions.values import is_plausible_apy, total
-from yieldmart.operators.facts import LABELS, pool_dimension, with_pool
+from yieldmart.operators.facts import pool_dimension, with_pool
 from yieldmart.operators.joins import lookup
 from yieldmart.operators.ordering import top_per_key
 from yieldmart.operators.series import daily_closes, dated, days_away
 from yieldmart.plans import defaults
+from yieldmart.schemas import LABELS
 from yieldmart.sources.tables import read_table
 
 # 2**14 registers keep the relative standard error of a distinct count under one percent.

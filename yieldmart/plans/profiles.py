@@ -96,7 +96,7 @@ def dataset_catalog(
     checks = {name: compare_schemas(rows.schema, INPUT_TABLES["pool_points"]) for name, rows in stored.items()}
     Workspace.open(spark, out_dir, "dataset_catalog").report(series_schema=checks)
     return stack(
-        _catalog_entry(name, rows, filesystem.footprint(spark, paths[name]).size_bytes, checks[name]["matches"])
+        _catalog_entry(name, rows, filesystem.size_bytes(spark, paths[name]), checks[name]["matches"])
         for name, rows in stored.items()
     )
 

@@ -15,12 +15,13 @@ from yieldmart.operators.profiling import figures
 from yieldmart.operators.series import MERGE_ACTIONS, latest_readings, merge_readings
 from yieldmart.plans import defaults
 from yieldmart.plans.extract import decoded_table
-from yieldmart.plans.transform import target_dimension
+from yieldmart.plans.transform import target_pools
 from yieldmart.schemas import FLAG, SERIES, TEXT, declare
 from yieldmart.session import persisted, run_together
 from yieldmart.sinks.day_cache import DayCache
 from yieldmart.sinks.files import observed, save_json
 from yieldmart.sinks.scratch import Scratch
+from yieldmart.sinks.tables import SwapTable
 from yieldmart.sinks.workspace import Workspace
 from yieldmart.sources import responses
 from yieldmart.sources.tables import read_documents, read_or_empty, read_table, table_path
@@ -33,6 +34,20 @@ def _pools_of(points: DataFrame) -> DataFrame:
     return points.select("pool_id").distinct()
 
 
+def _save_in_time_order(workspace: Workspace, table: SwapTable, points: DataFrame) -> dict:
+    """Sort once, save as Parquet and as JSON, and return the size and date range of the series."""
+    day = day_of("ts")
+    extent = {"rows": F.count("*"), "pools": F.count_distinct("pool_id"), "first": F.min(day), "last": F.max(day)}
+    with persisted(in_order(points, "ts", "pool_id")) as ordered:
+        found, *_ = run_together(
+            workspace.spark,
+            lambda: figures(ordered, **extent),
+            lambda: table.replace(ordered),
+            lambda: workspace.export("resumed_series", ordered, save_json),
+        )
+    return found
+
+
 def resume_series_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Complete an interrupted load: keep the stored series and add the target pools that it lacks.
 
@@ -46,20 +61,15 @@ def resume_series_load(spark: SparkSession, data_dir: str, out_dir: str | None =
         stored = stored.unionByName(lookup(saved.read().where("is_new"), _pools_of(stored), "pool_id", "anti"))
 
     with Scratch(spark, "resume") as scratch:
-        missing = scratch.keep(_pools_of(target_dimension(spark, data_dir)).subtract(_pools_of(stored)))
+        missing = scratch.keep(target_pools(spark, data_dir, attributes=()).subtract(_pools_of(stored)))
         fetched = lookup(read_documents(spark, data_dir, "chart_responses"), missing, "pool_id", "semi")
         added = scratch.keep(responses.latest_chart_points(responses.decode(fetched)).select(*SERIES.names))
-        combined = stored.unionByName(added.withColumn("is_new", F.lit(True)))
-        ordered = in_order(combined, "ts", "pool_id")
-        day = day_of("ts")
-        _, (_, written), unfetched, extent = run_together(
+        extent, unfetched = run_together(
             spark,
-            lambda: saved.replace(ordered),
-            lambda: workspace.export("resumed_series", ordered, save_json),
+            lambda: _save_in_time_order(workspace, saved, stored.unionByName(added.withColumn("is_new", F.lit(True)))),
             lambda: workspace.quarantine("pools_without_chart", missing.subtract(_pools_of(added))),
-            lambda: figures(combined, pools=F.count_distinct("pool_id"), first_day=F.min(day), last_day=F.max(day)),
         )
-    workspace.report(rows=written["rows"], **extent, pools_without_chart=unfetched)
+    workspace.report(**extent, pools_without_chart=unfetched)
     return saved.read()
 
 

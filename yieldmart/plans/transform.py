@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from yieldmart.operators.ordering import in_order
 from yieldmart.operators.profiling import figures
 from yieldmart.operators.series import closes, dated
 from yieldmart.plans import defaults
-from yieldmart.schemas import FACTS, POOL_DIMENSION, require_schema
+from yieldmart.schemas import FACT_ATTRIBUTES, FACTS, POOL_ATTRIBUTES, POOL_DIMENSION, require_schema
 from yieldmart.session import run_together
 from yieldmart.sinks.files import observed
 from yieldmart.sinks.warehouse import warehouse_rows
@@ -29,7 +30,7 @@ def save_star_schema(workspace: Workspace, listing: DataFrame, points: DataFrame
 
     Returns the facts as read back, and figures for the report.
     """
-    dimension = pool_dimension(listing)
+    dimension = pool_dimension(listing, *POOL_ATTRIBUTES)
     require_schema(dimension.schema, POOL_DIMENSION, "pool dimension")
     dimension = workspace.save("model/pool_dimension", dimension)
     facts, written = observed(
@@ -55,10 +56,15 @@ def transform_latest_snapshot(spark: SparkSession, data_dir: str, out_dir: str |
     return warehouse_rows(facts)
 
 
+def target_pools(spark: SparkSession, data_dir: str, attributes: Sequence[str]) -> DataFrame:
+    """The listed pools of the target projects, reading only ``attributes``."""
+    listing = in_projects(read_table(spark, data_dir, "pools"), read_table(spark, data_dir, "target_projects"))
+    return pool_dimension(listing, *attributes)
+
+
 def target_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pool dimension: one row per currently listed pool of a target project."""
-    targets = read_table(spark, data_dir, "target_projects")
-    return pool_dimension(in_projects(read_table(spark, data_dir, "pools"), targets))
+    return target_pools(spark, data_dir, POOL_ATTRIBUTES)
 
 
 def historical_facts(
@@ -66,7 +72,7 @@ def historical_facts(
 ) -> DataFrame:
     """The facts of the stored series: each dated point of a target pool with its address and labels."""
     points = read_table(spark, data_dir, "pool_points")
-    return warehouse_rows(build_facts(points, target_dimension(spark, data_dir), first, last))
+    return warehouse_rows(build_facts(points, target_pools(spark, data_dir, FACT_ATTRIBUTES), first, last))
 
 
 def day_facts(spark: SparkSession, data_dir: str, *, day: date = defaults.INSPECTED_DAY) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from yieldmart.operators import versions
 from yieldmart.operators.joins import in_projects
 from yieldmart.operators.ordering import in_order
-from yieldmart.operators.profiling import dimension_summary, figures
+from yieldmart.operators.profiling import dimension_summary
 from yieldmart.plans import defaults
 from yieldmart.schemas import POOL_VERSIONS, VERSIONED_FACTS
 from yieldmart.session import run_together
@@ -19,7 +19,7 @@ from yieldmart.sinks.files import observed
 from yieldmart.sinks.scratch import materialize
 from yieldmart.sinks.tables import SlicedTable
 from yieldmart.sinks.workspace import Workspace
-from yieldmart.sources.tables import read_spread, read_table
+from yieldmart.sources.tables import read_table
 
 
 def _target_sightings(snapshots: DataFrame, data_dir: str) -> DataFrame:
@@ -38,6 +38,24 @@ def _versioned_table(workspace: Workspace) -> SlicedTable:
     return workspace.published_by_day("versioned_facts", VERSIONED_FACTS)
 
 
+def _merge_snapshots(workspace: Workspace, seen: DataFrame, dates: Sequence[date], dry_run: bool) -> DataFrame:
+    """Bring the stored dimension up to the last of ``dates``. Its commit note tells how far it is."""
+    table = workspace.state("pool_versions", POOL_VERSIONS)
+    taken = F.col("snapshot_date")
+    if len(dates) > 1 and not table.exists() and not dry_run:
+        table.replace(versions.pool_versions(seen.where(taken <= dates[-2])), merged_through=dates[-2])
+
+    merged_through = table.commit_note().get("merged_through", "")
+    pending = [day for day in dates if day.isoformat() > merged_through]
+    merged = versions.merge_sightings(table.read(), seen.where(taken.isin(pending)))
+    if dry_run:
+        return merged
+    if pending:
+        table.replace(merged, merged_through=pending[-1])
+    workspace.publish("pool_versions", table.read())
+    return table.read()
+
+
 def weekly_dimension_update(
     spark: SparkSession,
     data_dir: str,
@@ -53,28 +71,15 @@ def weekly_dimension_update(
     returns the result without storing or publishing it.
     """
     workspace = Workspace.open(spark, out_dir, "weekly_dimension_update")
-    table = workspace.state("pool_versions", POOL_VERSIONS)
     snapshots = read_table(spark, data_dir, "pool_snapshots", check=True)
-    taken = F.col("snapshot_date")
-    snapshot_date = snapshot_date or figures(snapshots, newest=F.max(taken))["newest"] or versions.HISTORY_START
+    all_dates = versions.snapshot_dates(snapshots)
+    snapshot_date = snapshot_date or max(all_dates, default=versions.HISTORY_START)
     seen = _target_sightings(snapshots, data_dir)
-
-    def update() -> DataFrame:
-        if not table.exists() and not dry_run:
-            earlier = versions.pool_versions(seen.where(taken < snapshot_date))
-            table.replace(earlier, merged_through=snapshot_date - timedelta(days=1))
-        merged_through = date.fromisoformat(table.commit_note().get("merged_through", str(versions.HISTORY_START)))
-        pending = seen.where((taken > merged_through) & (taken <= snapshot_date))
-        merged = versions.merge_sightings(table.read(), pending)
-        if dry_run:
-            return merged
-        if last_pending := figures(pending, last=F.max(taken))["last"]:
-            table.replace(merged, merged_through=last_pending)
-        workspace.publish("pool_versions", table.read())
-        return table.read()
-
-    summarise = dimension_summary(seen.where(taken == snapshot_date)).first
-    dimension, summary = run_together(spark, update, summarise)
+    dimension, summary = run_together(
+        spark,
+        lambda: _merge_snapshots(workspace, seen, [taken for taken in all_dates if taken <= snapshot_date], dry_run),
+        lambda: dimension_summary(seen.where(F.col("snapshot_date") == snapshot_date)).first(),
+    )
     workspace.report(snapshot_date=snapshot_date, dry_run=dry_run, snapshot=summary.asDict())
     return dimension
 
@@ -113,7 +118,7 @@ def versioned_fact_update(
     if day and not dry_run:
         _versioned_table(workspace).replace_slices(saved)
     elif not dry_run:
-        _versioned_table(workspace).replace(read_spread(spark, workspace.path(name), VERSIONED_FACTS, key="day"))
+        _versioned_table(workspace).replace(workspace.read_by_day(name, VERSIONED_FACTS))
     workspace.report(day=day, dry_run=dry_run, **written.get)
     return saved
 

@@ -28,6 +28,11 @@ INSTANT = TimestampType()
 
 MEASURES = ("tvl_usd", "apy", "apy_base", "apy_reward")
 TOKEN_LISTS = ("underlying_tokens", "reward_tokens")
+LABELS = ("protocol_slug", "chain", "symbol")
+
+# All that a listing says about a pool, and the part of it that goes into a fact.
+POOL_ATTRIBUTES = (*LABELS, *TOKEN_LISTS, "ts", *MEASURES, "pool_old")
+FACT_ATTRIBUTES = (*LABELS, "pool_old")
 
 
 def declare(base: StructType | None = None, /, **columns: DataType) -> StructType:
@@ -37,17 +42,19 @@ def declare(base: StructType | None = None, /, **columns: DataType) -> StructTyp
 
 
 _MEASURES = dict.fromkeys(MEASURES, NUMBER)
-_LABELS = {"protocol_slug": TEXT, "chain": TEXT, "symbol": TEXT}
+_LABELS = dict.fromkeys(LABELS, TEXT)
 _POOL_STATE = {**_LABELS, **dict.fromkeys(TOKEN_LISTS, TEXT_LIST), "ts": TEXT, **_MEASURES, "pool_old": TEXT}
 _VALIDITY = {"valid_from": DAY, "valid_to": DAY, "is_current": FLAG, "attrib_hash": TEXT, "is_active": FLAG}
 
 LISTING = declare(pool=TEXT, **_POOL_STATE)
+PUBLISHED_LISTING = declare(LISTING, **dict.fromkeys(TOKEN_LISTS, TEXT))
 SERIES = declare(pool_id=TEXT, ts=TEXT, **_MEASURES)
 SERIES_JSON = declare(timestamp=TEXT, **_MEASURES, pool_id=TEXT)
 POOL_DIMENSION = declare(pool_id=TEXT, **_POOL_STATE)
 POOL_VERSIONS = declare(POOL_DIMENSION, **_VALIDITY)
 FACTS = declare(day=DAY, address=BinaryType(), pool_id=TEXT, **_LABELS, **_MEASURES)
 PUBLISHED_FACTS = declare(FACTS, address=TEXT)
+STREAMED_FACTS = declare(day=DAY, ts=TEXT, address=TEXT, pool_id=TEXT, **_LABELS, **_MEASURES)
 VERSIONED_FACTS = declare(day=DAY, pool_old_clean=TEXT, pool_id=TEXT, **_LABELS, **_MEASURES, **_VALIDITY)
 PROTOCOLS = declare(
     protocol_id=TEXT,

@@ -53,6 +53,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """Evaluate ``frame`` into the shared folder, keeping its partitions and their order."""
+    spark = frame.sparkSession
+    folder = shared_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+    return frame.checkpoint()
+
+
 @contextmanager
 def with_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
     """Use a SQL setting inside the block, unless the session has a value of its own for it."""

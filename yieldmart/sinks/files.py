@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from yieldmart.sources.tables import require_path
 
+Saver = Callable[[DataFrame, str], DataFrame]
+
 # RFC 4180 with nothing trimmed: quotes are doubled, null is an empty cell and empty text is "".
 CSV_DIALECT = {
     "header": "true",

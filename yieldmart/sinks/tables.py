@@ -47,7 +47,7 @@ class Table:
 
 @dataclass(frozen=True)
 class SlicedTable(Table):
-    """A table with one folder per value of a date column, so that slices are read and replaced alone.
+    """A table with one folder per value of a column, so that slices are read and replaced alone.
 
     :meth:`replace` writes rows as they are partitioned, so give it rows that are ordered or grouped
     by that column. The other writers arrange the rows themselves.
@@ -61,11 +61,11 @@ class SlicedTable(Table):
         with with_setting(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
             return super().read()
 
-    def has_slice(self, value: date) -> bool:
+    def has_slice(self, value: date | int) -> bool:
         """A failure to reach the storage raises; it never passes for an absent slice."""
         return filesystem.exists(self.spark, self._slice_path(value))
 
-    def read_slices(self, values: Iterable[date]) -> DataFrame:
+    def read_slices(self, values: Iterable[date | int]) -> DataFrame:
         """The rows of these slices, without listing any others."""
         paths = [self._slice_path(value) for value in sorted(set(values)) if self.has_slice(value)]
         if not paths:
@@ -91,8 +91,8 @@ class SlicedTable(Table):
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return super()._writer(rows).partitionBy(self.slice_by)
 
-    def _slice_path(self, value: date) -> str:
-        return f"{self.path}/{self.slice_by}={value.isoformat()}"
+    def _slice_path(self, value: date | int) -> str:
+        return f"{self.path}/{self.slice_by}={value}"
 
 
 @dataclass(frozen=True)

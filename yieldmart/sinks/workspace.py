@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import Any
@@ -14,9 +13,10 @@ from pyspark.sql.types import StructType
 
 from yieldmart import filesystem
 from yieldmart.session import new_folder
-from yieldmart.sinks.files import observed, save_parquet
+from yieldmart.sinks.files import Saver, observed, save_parquet
 from yieldmart.sinks.tables import SlicedTable, SwapTable, Table
 from yieldmart.sinks.warehouse import table_definition, warehouse_rows
+from yieldmart.sources.tables import read_spread
 
 log = logging.getLogger(__name__)
 
@@ -52,12 +52,16 @@ class Workspace:
         """Replace a Parquet dataset and return it as read back."""
         return save_parquet(rows, self.path(name), partition_by)
 
-    def export(self, name: str, rows: DataFrame, save: Callable[[DataFrame, str], DataFrame]) -> tuple[DataFrame, dict]:
+    def read_by_day(self, name: str, schema: StructType) -> DataFrame:
+        """A dataset that was saved in day order, partitioned so that all cores share in writing its days."""
+        return read_spread(self.spark, self.path(name), schema, key="day")
+
+    def export(self, name: str, rows: DataFrame, save: Saver) -> tuple[DataFrame, dict]:
         """Replace an export. Returns it as read back, and the ``rows`` and ``bytes`` written."""
         path = self.path(f"exports/{name}")
         watched, observation = observed(rows)
         stored = save(watched, path)
-        return stored, {**observation.get, "bytes": filesystem.footprint(self.spark, path).size_bytes}
+        return stored, {**observation.get, "bytes": filesystem.size_bytes(self.spark, path)}
 
     def quarantine(self, name: str, rows: DataFrame) -> int:
         """Set rows aside for inspection and return their number."""

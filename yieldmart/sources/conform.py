@@ -1,4 +1,4 @@
-"""Bringing a table whose types have drifted back to its declared schema."""
+"""Bringing a stored table whose types have drifted back to its declared schema."""
 
 from __future__ import annotations
 
@@ -8,15 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
+from yieldmart.errors import SchemaMismatchError
 from yieldmart.functions.columns import named
-from yieldmart.operators.profiling import figures
+from yieldmart.schemas import column_types
 
 log = logging.getLogger(__name__)
 
 
 def _converted(rows: DataFrame, field: StructField) -> Column:
-    if field.name not in rows.columns:
-        return F.lit(None).cast(field.dataType)
     column = named(field.name)
     if isinstance(rows.schema[field.name].dataType, ArrayType) and not isinstance(field.dataType, ArrayType):
         column = F.get(column, 0)
@@ -26,25 +25,25 @@ def _converted(rows: DataFrame, field: StructField) -> Column:
 def cast_to_schema(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of ``schema``.
 
-    A list in place of a single value gives its first element. Absent columns, and values that do not
-    convert, become null.
+    A list in place of a single value gives its first element, and a value that does not convert is null.
     """
     return rows.select(*[_converted(rows, field).alias(field.name) for field in schema])
 
 
 def cast_losses(rows: DataFrame, schema: StructType) -> dict[str, int]:
     """The number of values that :func:`cast_to_schema` would turn into null, for columns that have any."""
-    lost = {
-        field.name: F.count_if(named(field.name).isNotNull() & _converted(rows, field).isNull())
-        for field in schema
-        if field.name in rows.columns
-    }
-    return {name: count for name, count in figures(rows, **lost).items() if count} if lost else {}
+    lost = [F.count_if(named(field.name).isNotNull() & _converted(rows, field).isNull()) for field in schema]
+    return {name: count for name, count in zip(schema.names, rows.agg(*lost).first(), strict=True) if count}
 
 
-def cast_if_lossless(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Cast to ``schema`` unless that loses values; in that case warn and return the rows unchanged."""
-    if losses := cast_losses(rows, schema):
-        log.warning("Not casting, because values would be lost: %s", losses)
+def conform(rows: DataFrame, schema: StructType, dataset: str) -> DataFrame:
+    """The rows in the declared schema. It is an error if a column is absent or a cast would lose values."""
+    if column_types(rows.schema) == column_types(schema):
         return rows
+    mismatch = f"{dataset}: expected {schema.simpleString()}, found {rows.schema.simpleString()}"
+    if not set(schema.names) <= set(rows.columns):
+        raise SchemaMismatchError(mismatch)
+    if losses := cast_losses(rows, schema):
+        raise SchemaMismatchError(f"{mismatch}; casting would lose {losses}")
+    log.warning("%s; casting", mismatch)
     return cast_to_schema(rows, schema)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -11,6 +13,7 @@ from yieldmart.functions.json_values import ANY, as_number, as_text, parse, pick
 from yieldmart.schemas import MEASURES, SERIES_JSON
 from yieldmart.sources.tables import require_path
 
+UNNAMED_COLUMN = "unnamed"
 DUMP_RECORD = shape(*SERIES_JSON.names)
 
 # Comma-separated text. Spark's CSV reader wants one set of columns for all files, whereas every file
@@ -43,11 +46,23 @@ def _cells(line: Column) -> Column:
     return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CELL})"), 1), _cell_value)
 
 
+def _column_keys(header: Column) -> Column:
+    """``repeat:name`` for each column, where ``repeat`` counts the earlier columns of the same name."""
+    names = F.transform(header, lambda name: F.coalesce(name, F.lit(UNNAMED_COLUMN)))
+
+    def key(name: Column, index: Column) -> Column:
+        repeat = F.array_size(F.filter(F.slice(names, 1, index), lambda earlier: earlier == name))
+        return F.concat_ws(":", repeat, name)
+
+    return F.transform(names, key)
+
+
 def csv_records(files: DataFrame) -> DataFrame:
     """Every record of the ``.csv`` files as ``cells``, beside its file's ``header`` and ``table_name``.
 
     The table is named after the file: the part before the first dot, in lower case and with ``_`` for
     spaces. Empty lines are skipped and empty cells are null. A record need not fit its header.
+    ``column_keys`` identifies the columns across files, even those with no name or a repeated one.
     """
     lines = F.array_remove(F.regexp_extract_all("content", F.lit(_LINE), 1), "")
     split = with_computed(files.where(F.col("file_name").endswith(".csv")), lines=lines)
@@ -55,12 +70,27 @@ def csv_records(files: DataFrame) -> DataFrame:
         split,
         table_name=F.translate(F.lower(F.substring_index("file_name", ".", 1)), " ", "_"),
         header=_cells(F.get("lines", 0)),
+        column_keys=_column_keys(F.col("header")),
     )
-    labels = ["table_name", "file_name", "header"]
+    labels = ["table_name", "file_name", "header", "column_keys"]
     body = headed.select(*labels, F.posexplode("lines").alias("number", "line")).where(F.col("number") > 0)
     return with_computed(body, cells=_cells(F.col("line"))).select(*labels, "cells")
 
 
+def csv_table(records: DataFrame, column_keys: Sequence[str]) -> DataFrame:
+    """The records of one table with a column for each key, null where a file lacks it.
+
+    Spark ignores case in column names, so a name that it could not tell from an earlier one gets a suffix.
+    """
+    columns: dict[str, Column] = {}
+    for key in column_keys:
+        name = key.partition(":")[2]
+        while name.lower() in columns:
+            name += "_"
+        columns[name.lower()] = F.get("cells", F.array_position("column_keys", key).cast("int") - 1).alias(name)
+    return records.select(*columns.values())
+
+
 def decode_dumps(files: DataFrame) -> DataFrame:
     """Parse the series dumps: the ``.json`` files with ``tvl`` in their name.
 
@@ -81,9 +111,9 @@ def dump_objects() -> Column:
     """The records of a decoded dump. A dump that starts with an array holds one array per pool."""
     elements = F.col("elements")
     is_nested = F.get(elements, 0).try_cast(ArrayType(ANY)).isNotNull()
-    nested = F.flatten(F.array_compact(F.transform(elements, lambda item: item.try_cast(ArrayType(DUMP_RECORD)))))
+    per_pool = F.array_compact(F.transform(elements, lambda item: item.try_cast(ArrayType(DUMP_RECORD))))
     flat = F.transform(elements, lambda item: item.try_cast(DUMP_RECORD))
-    return F.array_compact(F.when(is_nested, nested).otherwise(flat))
+    return F.array_compact(F.when(is_nested, F.flatten(per_pool)).otherwise(flat))
 
 
 def dump_records(dumps: DataFrame) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql.types import StructType
 from yieldmart import filesystem
 from yieldmart.errors import MissingDatasetError
 from yieldmart.schemas import INPUT_TABLES, require_schema
+from yieldmart.sources.conform import conform
 
-# The share of a dataset that one task reads under Spark's default settings.
-_SPLIT_BYTES = 128 * 2**20
+# A dataset up to this size may be a single row group, which only one task can read.
+_SMALL_BYTES = 128 * 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -57,21 +58,25 @@ def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *, check: bool = False) -> DataFrame:
-    """One of the input tables. With ``check``, a stored schema other than the declared one fails."""
-    read = read_checked if check else read_parquet
-    return read(spark, table_path(data_dir, name), INPUT_TABLES[name])
+    """One of the input tables, with its declared schema.
+
+    With ``check``, the stored schema is compared with that first. Drifted types are repaired if no value
+    is lost by it, and any other difference fails.
+    """
+    path, schema = table_path(data_dir, name), INPUT_TABLES[name]
+    return conform(read_parquet(spark, path), schema, name) if check else read_parquet(spark, path, schema)
 
 
 def _spread(rows: DataFrame, path: str, key: str) -> DataFrame:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    files, size_bytes = filesystem.footprint(rows.sparkSession, path)
-    return rows.repartition(cores, key) if files < cores and size_bytes < cores * _SPLIT_BYTES else rows
+    spark = rows.sparkSession
+    is_small = filesystem.size_bytes(spark, path) <= _SMALL_BYTES
+    return rows.repartition(spark.sparkContext.defaultParallelism, key) if is_small else rows
 
 
 def read_spread(spark: SparkSession, path: str, schema: StructType, key: str) -> DataFrame:
     """A dataset whose rows are costly to process, dealt out by ``key`` if it is too small to split.
 
-    A large dataset already keeps every core busy and is read without a shuffle.
+    A large dataset is split by its files, and is read without a shuffle.
     """
     return _spread(read_parquet(spark, path, schema), path, key)
 

@@ -1,0 +1,51 @@
+"""Tables of dated rows that a stream updates a few days at a time."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from yieldmart import filesystem
+from yieldmart.functions.times import is_among
+from yieldmart.schemas import COUNT, declare
+from yieldmart.sinks.tables import SlicedTable
+from yieldmart.sinks.workspace import Workspace
+
+# Few large files suit a small series. Once a single day fills several files, 1 makes batches cheapest.
+DAYS_PER_SLICE = 28
+
+_EPOCH = date(1970, 1, 1)
+
+
+class DaySpans:
+    """A table with one slice per span of days. The span is fixed when the table is first opened."""
+
+    def __init__(self, workspace: Workspace, name: str, schema: StructType, days_per_slice: int) -> None:
+        spark, layout = workspace.spark, workspace.path(f"{name}.layout.json")
+        if not filesystem.exists(spark, layout):
+            filesystem.commit_document(spark, layout, {"days_per_slice": days_per_slice})
+        self._span = filesystem.read_document(spark, layout)["days_per_slice"]
+        self._table = SlicedTable(spark, workspace.path(name), declare(schema, span=COUNT), slice_by="span")
+
+    def read(self) -> DataFrame:
+        return self._table.read().drop("span")
+
+    def read_slices_of(self, days: set[date]) -> DataFrame:
+        """All rows of the slices in which ``days`` lie."""
+        return self._table.read_slices((day - _EPOCH).days // self._span for day in days).drop("span")
+
+    def read_days(self, days: set[date]) -> DataFrame:
+        return self.read_slices_of(days).where(is_among(days))
+
+    def append(self, rows: DataFrame) -> None:
+        self._table.append(self._sliced(rows))
+
+    def replace_slices(self, rows: DataFrame) -> None:
+        """Replace the slices for which there are rows, which must be complete for those slices."""
+        self._table.replace_slices(self._sliced(rows))
+
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("span", F.floor(F.unix_date("day") / self._span)).select(*self._table.schema.names)

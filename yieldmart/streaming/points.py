@@ -4,44 +4,31 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from yieldmart.functions.columns import ColumnLike
-from yieldmart.functions.times import is_well_formed, utc_day
+from yieldmart.functions.times import is_among, is_well_formed, utc_day
 from yieldmart.operators.ordering import last_per_key
 from yieldmart.operators.series import closes, dated, days_away
 from yieldmart.schemas import COUNT, DAY, INPUT_TABLES, INSTANT, NUMBER, TEXT, declare
 from yieldmart.session import run_together
-from yieldmart.sinks.tables import SlicedTable
 from yieldmart.sinks.workspace import Workspace
 from yieldmart.sources.tables import stream_table
+from yieldmart.streaming.day_spans import DAYS_PER_SLICE, DaySpans
 from yieldmart.streaming.runtime import run_stream, set_aside
 
-TVL_LOG = declare(pool_id=TEXT, day=DAY, ts=TEXT, fetched_at=INSTANT, tvl_usd=NUMBER, month=DAY)
-BARS = declare(
-    pool_id=TEXT, day=DAY, open_tvl=NUMBER, high_tvl=NUMBER, low_tvl=NUMBER, close_tvl=NUMBER, points=COUNT, month=DAY
-)
+TVL_LOG = declare(pool_id=TEXT, day=DAY, ts=TEXT, fetched_at=INSTANT, tvl_usd=NUMBER)
+BARS = declare(pool_id=TEXT, day=DAY, open_tvl=NUMBER, high_tvl=NUMBER, low_tvl=NUMBER, close_tvl=NUMBER, points=COUNT)
 ALERTS = declare(pool_id=TEXT, day=DAY, previous_tvl=NUMBER, tvl_usd=NUMBER, drop_share=NUMBER)
 
 
-def _month_of(day: ColumnLike) -> Column:
-    return F.trunc(day, "month")
+def _days_of(points: DataFrame) -> set[date]:
+    """The days that a batch touches. The calendar bounds their number."""
+    return {row.day for row in points.select("day").distinct().collect()}
 
 
-def _monthly_table(workspace: Workspace, name: str, schema: StructType) -> SlicedTable:
-    return SlicedTable(workspace.spark, workspace.path(name), schema, slice_by="month")
-
-
-def _log_rows(points: DataFrame) -> DataFrame:
-    return points.withColumn("month", _month_of("day")).select(*TVL_LOG.names)
-
-
-def _months(points: DataFrame, days_ahead: int = 0) -> set[date]:
-    """The months of the points' days, and of the days that far ahead. The calendar bounds their number."""
-    months = F.explode(F.array(_month_of("day"), _month_of(F.date_add("day", days_ahead)))).alias("month")
-    return {row.month for row in points.select(months).where(F.col("month") <= date.max).distinct().collect()}
+def _shifted(days: set[date], offset: int) -> set[date]:
+    return {day + timedelta(days=offset) for day in days if date.min < day < date.max}
 
 
 def daily_bars(points: DataFrame) -> DataFrame:
@@ -94,31 +81,31 @@ def stream_daily_bars(
     out_dir: str | None = None,
     *,
     max_delay_days: int = 3,
+    days_per_slice: int = DAYS_PER_SLICE,
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
     """Keep each pool's daily TVL bars, setting aside the points fetched too long after their day.
 
-    Points go to a log, and the months that a batch touches are rebuilt from it.
+    Points go to a log, and the slices of days that a batch touches are rebuilt from it.
     """
     workspace = Workspace.open(spark, out_dir, "stream_daily_bars")
-    log = _monthly_table(workspace, "state/bar_points", TVL_LOG)
-    bars = _monthly_table(workspace, "model/daily_bars", BARS)
+    log = DaySpans(workspace, "state/bar_points", TVL_LOG, days_per_slice)
+    bars = DaySpans(workspace, "model/daily_bars", BARS, days_per_slice)
     is_too_late = F.datediff(utc_day("fetched_at"), "day") > max_delay_days
 
     def update(points: DataFrame, batch_id: int) -> None:
         usable = points.where(~is_too_late & F.col("tvl_usd").isNotNull())
-        months, *_ = run_together(
+        days, *_ = run_together(
             spark,
-            lambda: _months(usable),
-            lambda: log.append(_log_rows(usable)),
+            lambda: _days_of(usable),
+            lambda: log.append(usable),
             lambda: set_aside(workspace, "late_points", points.where(is_too_late), batch_id),
         )
-        rebuilt = daily_bars(log.read_slices(months))
-        bars.replace_slices(rebuilt.withColumn("month", _month_of("day")).select(*BARS.names))
+        bars.replace_slices(daily_bars(log.read_slices_of(days)))
 
     run_stream(workspace, dated(stream_table(spark, data_dir, "pool_points", files_per_batch)), update, interval)
-    return bars.read().drop("month")
+    return bars.read()
 
 
 def stream_tvl_drop_alerts(
@@ -128,26 +115,24 @@ def stream_tvl_drop_alerts(
     *,
     min_tvl: float = 10_000,
     remaining_share: float = 0.5,
+    days_per_slice: int = DAYS_PER_SLICE,
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
     """Keep the standing alerts for pools that lost most of their TVL from one day to the next.
 
     A late point can raise, change or withdraw the alert of its own day and of the next. The alerts of
-    those months are rebuilt from a log of closes, and all others are carried over.
+    those days are rebuilt from a log of closes, and all others are carried over.
     """
     workspace = Workspace.open(spark, out_dir, "stream_tvl_drop_alerts")
-    log = _monthly_table(workspace, "state/alert_closes", TVL_LOG)
+    log = DaySpans(workspace, "state/alert_closes", TVL_LOG, days_per_slice)
     alerts = workspace.state("tvl_drop_alerts", ALERTS)
 
     def update(points: DataFrame, _: int) -> None:
-        months, _ = run_together(
-            spark, lambda: _months(points, days_ahead=1), lambda: log.append(_log_rows(closes(points, ["tvl_usd"])))
-        )
-        eves = [month - timedelta(days=1) for month in months if month > date.min]
-        is_touched = _month_of("day").isin(months)
-        needed = log.read_slices(months | {eve.replace(day=1) for eve in eves}).where(is_touched | F.col("day").isin(eves))
-        rebuilt = tvl_drops(needed, min_tvl, remaining_share).where(is_touched)
+        days, _ = run_together(spark, lambda: _days_of(points), lambda: log.append(closes(points, ["tvl_usd"])))
+        touched = days | _shifted(days, 1)
+        is_touched = is_among(touched)
+        rebuilt = tvl_drops(log.read_days(touched | _shifted(days, -1)), min_tvl, remaining_share).where(is_touched)
         alerts.replace(alerts.read().where(~is_touched).union(rebuilt))
 
     run_stream(workspace, dated(stream_table(spark, data_dir, "pool_points", files_per_batch)), update, interval)
