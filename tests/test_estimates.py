@@ -37,7 +37,8 @@ def with_other_future(spark, data_dir, folder, last_day):
 
 
 def test_active_pools_are_within_five_percent(spark, data_dir):
-    exact = {(row["chain"], row["day"]): row["active_pools"] for row in duckdb_rows(data_dir, EXPECTED["exact_active_pools"]).to_pylist()}
+    counts = duckdb_rows(data_dir, EXPECTED["exact_active_pools"]).to_pylist()
+    exact = {(row["chain"], row["day"]): row["active_pools"] for row in counts}
     estimates = {(chain, day): pools for chain, day, pools in markets.approx_active_pools(spark, data_dir).collect()}
     assert estimates == pytest.approx(exact, rel=0.05, abs=1)
 
@@ -46,7 +47,8 @@ def test_quantiles_are_within_a_percent_in_rank(spark, data_dir):
     groups = duckdb_rows(data_dir, EXPECTED["monthly_apy_values"]).to_pylist()
     apys = {(row["protocol_slug"], row["month"]): row["apys"] for row in groups}
     estimates = markets.approx_apy_quantiles(spark, data_dir).collect()
-    assert {(row.protocol_slug, row.month): row.points for row in estimates} == {key: len(of) for key, of in apys.items()}
+    sizes = {(row.protocol_slug, row.month): row.points for row in estimates}
+    assert sizes == {key: len(of) for key, of in apys.items()}
     for row in estimates:
         ordered = apys[row.protocol_slug, row.month]
         for name, share in markets.QUANTILES.items():

@@ -21,6 +21,8 @@ def test_job_matches_its_sql(spark, name):
     [
         ("weekly_dimension_update", "attrib_hash", "pool_versions_without_hash"),
         ("versioned_fact_update", "attrib_hash", "versioned_facts_without_hash"),
+        ("initial_pool_versions", "attrib_hash", "initial_versions_without_hash"),
+        ("versioned_day_facts", "attrib_hash", "versioned_day_facts_without_hash"),
         ("publish_facts_ndjson", "line", "historical_facts"),
     ],
 )

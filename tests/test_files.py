@@ -19,7 +19,7 @@ from yieldmart.sources.tables import read_newest
 
 AWKWARD = [
     *["", " ", " a ", "a,b", '"', '""', 'say "hi"', "\\", '\\"', "#note", "null", "\t"],
-    *["a\nb", "a\r\nb", "a\rb", "\n", "\r", " ", "﻿a", "ø🙂", "x" * 100_000, None],
+    *["a\nb", "a\r\nb", "a\rb", "\n", "\r", "\u2028", "\ufeffa", "\0", "a\0b", "ø🙂", "x" * 100_000, None],
 ]
 NUMBERS = [0.1 + 0.2, 5e-324, 1.7976931348623157e308, -1e13 / 3, 2e23, None]
 
@@ -81,7 +81,8 @@ def test_published_pools_are_replaced_and_can_be_cleared(spark, tables, out_dir)
 def test_sample_csv_files_parse_as_the_standard_library_parses_them(spark):
     data_dir = sample_data("sf0.01")
     files = {row["file_name"]: row["content"] for row in pq.read_table(f"{data_dir}/inbox_files.parquet").to_pylist()}
-    assert sorted(repr(tuple(row)) for row in inbox.ingest_csv_folder(spark, data_dir).collect()) == records_by_python(files)
+    parsed = inbox.ingest_csv_folder(spark, data_dir)
+    assert sorted(repr(tuple(row)) for row in parsed.collect()) == records_by_python(files)
 
 
 def test_random_csv_text_parses_as_the_standard_library_parses_it(spark, tables):

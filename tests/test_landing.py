@@ -129,7 +129,8 @@ def test_protocol_history_grains(spark, tables, out_dir):
 
     exported = protocols.protocol_tvl_history(spark, tables(protocol_details=details), out_dir)
 
-    assert values(exported) == [(grain, "ärt", "v3", "Main", monday_the_first, 0) for grain in ("daily", "monthly", "weekly")]
+    grains = ("daily", "monthly", "weekly")
+    assert values(exported) == [(grain, "ärt", "v3", "Main", monday_the_first, 0) for grain in grains]
     assert report_of(out_dir, "protocol_tvl_history")["quarantined"] == 1
 
 

@@ -131,10 +131,11 @@ def test_backfill_survives_a_stop_and_then_loads_nothing(spark, tables, out_dir,
 
 
 def test_resume_adds_only_missing_pools_and_only_once(spark, tables, out_dir):
+    fetched_pools = ["stored", "missing", "other"]
     data_dir = tables(
-        pools=[pool("stored"), pool("missing"), pool("missing"), pool("unfetched"), pool("other", protocol_slug="beta")],
+        pools=[*map(pool, ["stored", "missing", "missing", "unfetched"]), pool("other", protocol_slug="beta")],
         pool_points=[point("stored", None)] * 2,
-        chart_responses=[chart(number, name, ("2025-07-01", 5)) for number, name in enumerate(["stored", "missing", "other"])],
+        chart_responses=[chart(number, name, ("2025-07-01", 5)) for number, name in enumerate(fetched_pools)],
     )
     expected = [("missing", True), ("stored", False), ("stored", False)]
     for _ in range(2):
@@ -172,7 +173,8 @@ def test_merge_is_repeatable_and_a_stop_leaves_the_old_table(spark, tables, out_
 
 def test_cache_repairs_a_wrong_entry_and_serves_hits_without_the_series(spark, tables, out_dir):
     data_dir = tables(pool_points=[point("p", "2025-07-01", 1), point("p", "2025-07-02", 2)])
-    series.day_cache(Workspace.open(spark, out_dir, "test"), data_dir).put(JULY[2], read_table(spark, data_dir, "pool_points"))
+    cache = series.day_cache(Workspace.open(spark, out_dir, "test"), data_dir)
+    cache.put(JULY[2], read_table(spark, data_dir, "pool_points"))
 
     served = series.serve_day_slices(spark, data_dir, out_dir, days=[JULY[2], JULY[3], JULY[3]])
     assert values(served, "request_no", "from_cache", "points") == [(1, False, 1), (2, False, 0), (3, False, 0)]
@@ -183,7 +185,7 @@ def test_cache_repairs_a_wrong_entry_and_serves_hits_without_the_series(spark, t
 def test_retention_removes_only_expired_uploads(spark, tables, out_dir):
     ages = [("facts", timedelta(hours=72)), ("facts", timedelta(hours=72, microseconds=1)), ("tvl", timedelta(days=9))]
     log = [
-        {"load_id": number, "dataset": dataset, "protocol_slug": "alpha", "target_date": JULY[1], "loaded_at": NOW - age}
+        {"load_id": number, "dataset": dataset, "target_date": JULY[1], "loaded_at": NOW - age}
         for number, (dataset, age) in enumerate(ages)
     ]
     data_dir = tables(load_log=log)

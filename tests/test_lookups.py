@@ -33,6 +33,11 @@ def test_missing_tvl_leads_in_both_directions(spark, data_dir):
     assert [row.pool for row in lookups.pools_by_tvl(spark, data_dir, ascending=True).collect()] == ["c", "a", "b"]
 
 
+def test_the_series_is_delivered_in_time_order(spark, data_dir):
+    times = [row.ts for row in lookups.series_in_time_order(spark, data_dir, descending=True).collect()]
+    assert times == [None, "2025-06-01T00:00:00Z", "2025-06-01", "2025-04-oops", "2025-03-01"]
+
+
 def test_a_range_compares_text(spark, data_dir):
     assert values(lookups.series_date_range(spark, data_dir, descending=True), "position", "ts") == [
         (1, "2025-06-01"),

@@ -21,13 +21,15 @@ def data_dir(request, tables):
     lists += [["T0", "t0", None, f"leaf{number}"] for number in range(30)]
     lists += [index, index, [*index[20:], "t3"], ["i1", "i2"], ["i30", "t5"], ["alone"], ["x", "y"], [], None]
     pools = [pool(f"p{number}", underlying_tokens=tokens) for number, tokens in enumerate(lists)]
-    elsewhere = [pool("side", chain="Side", underlying_tokens=["t1", "t0"]), pool("none", chain=None, underlying_tokens=["z"])]
-    return tables(pools=[*pools, pools[0], *elsewhere])
+    pools.append(pool("side", chain="Side", underlying_tokens=["t1", "t0"]))
+    pools.append(pool("nowhere", chain=None, underlying_tokens=["z"]))
+    return tables(pools=[*pools, pools[0]])
 
 
 def token_pairs(data_dir):
     """The number of pools that hold each token, and the number that hold each pair."""
-    pools = {row["pool"]: row for row in pq.read_table(f"{data_dir}/pools.parquet").to_pylist() if row["chain"] is not None}
+    listing = pq.read_table(f"{data_dir}/pools.parquet").to_pylist()
+    pools = {row["pool"]: row for row in listing if row["chain"] is not None}
     held, shared = Counter(), defaultdict(Counter)
     for row in pools.values():
         tokens = {(row["chain"], token.lower()) for token in row["underlying_tokens"] or [] if token is not None}

@@ -27,7 +27,8 @@ def test_valid_and_quarantined_pool_rows_add_up(spark, tables, out_dir):
     checked = validation.validate_pool_rows(spark, data_dir, out_dir)
 
     all_rules = ["missing_field", "bad_timestamp", "negative_measure", "duplicate_pool"]
-    assert values(checked, "pool", "failed_rules") == [("fine", []), ("timeless", ["missing_field"]), *[("worst", all_rules)] * 2]
+    expected = [("fine", []), ("timeless", ["missing_field"]), ("worst", all_rules), ("worst", all_rules)]
+    assert values(checked, "pool", "failed_rules") == expected
     valid = spark.read.parquet(f"{out_dir}/raw/valid_pool_snapshots")
     assert values(valid, "underlying_tokens", "reward_tokens") == [(["a"], [])]
     assert report_of(out_dir, "validate_pool_rows").items() >= {"valid": 1, "quarantined": 3}.items()
@@ -58,15 +59,15 @@ def test_medians_are_exact_for_any_spread_of_values(spark):
         "tiny": [10.0**-power for power in range(1, 40)],
         "wide": [chance.choice([-1, 1]) * chance.lognormvariate(0, 9) for _ in range(2_001)],
     }
-    rows = spark.createDataFrame([(key, value) for key, of in groups.items() for value in of], "key string, value double")
+    pairs = [(key, value) for key, of in groups.items() for value in of]
+    rows = spark.createDataFrame(pairs, "key string, value double")
     assert dict(values(exact_medians(rows, "key"))) == {key: statistics.median(of) for key, of in groups.items()}
 
 
 def test_profiles_follow_any_schema(spark):
     schema = "`a.b` string, empty string, tags array<string>, size int, labels map<string,int>"
-    rows = spark.createDataFrame(
-        [("b", None, [None], 1, {"x": 1, "y": 2}), ("B", None, None, None, {"y": 2, "x": 1}), (None, None, [], 4, None)], schema
-    )
+    cells = [("b", None, [None], 1, {"x": 1, "y": 2}), ("B", None, None, None, {"y": 2, "x": 1})]
+    rows = spark.createDataFrame([*cells, (None, None, [], 4, None)], schema)
     summary = {(name, stat): value for name, stat, value in values(profiling.schema_summary(rows))}
     assert summary.items() >= {("a.b", "unique"): 3, ("tags", "avg_count"): 0.5, ("labels", "unique"): 2}.items()
     assert values(profiling.categorical_profile(rows)) == [("a.b", 2, ["B", "b"]), ("empty", 0, [])]

@@ -82,7 +82,8 @@ def test_partial_refreshes_replace_only_their_days(spark, snapshots, out_dir):
 
 def test_tracked_columns_are_a_parameter(spark, snapshots):
     rebuilt = versioning.dimension_history_rebuild(spark, snapshots, tracked=["chain"])
-    assert values(rebuilt, "pool_id", "chain", "snapshots") == [("flip", "Main", 4), ("gap", "Main", 2), ("late", None, 1)]
+    expected = [("flip", "Main", 4), ("gap", "Main", 2), ("late", None, 1)]
+    assert values(rebuilt, "pool_id", "chain", "snapshots") == expected
 
 
 def test_changes_between_consecutive_snapshots(spark, snapshots):

@@ -88,7 +88,7 @@ def score(observations: DataFrame, model: DataFrame) -> DataFrame:
     correlation = F.col("correlation")
     squared = (tvl**2 - 2 * correlation * tvl * apy + apy**2) / (1 - correlation**2) + parts**2
     strongest = F.greatest(*[F.struct(F.abs(z).alias("size"), F.lit(name).alias("name")) for name, z in scaled.items()])
-    measured = lookup(observations, model, "peer_group").withColumns({"distance": F.sqrt(squared), "strongest": strongest})
+    measured = lookup(observations, model, "peer_group").withColumn("distance", F.sqrt(squared))
 
     def log_density(width: float) -> Column:
         tail = F.log1p((F.col("distance") / width) ** 2 / DEGREES_OF_FREEDOM)
@@ -104,5 +104,5 @@ def score(observations: DataFrame, model: DataFrame) -> DataFrame:
         "apy",
         "distance",
         F.when(is_impossible, 1.0).otherwise(1 / (1 + F.exp(-log_odds))).alias("fault_probability"),
-        F.when(is_impossible, "impossible_tvl").otherwise(F.col("strongest.name")).alias("main_signal"),
+        F.when(is_impossible, "impossible_tvl").otherwise(strongest["name"]).alias("main_signal"),
     )

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from yieldmart.operators.series import days_away, pool_timeline, trailing_days
+from yieldmart.operators.series import pool_timeline, trailing_days
 
 BAND_QUANTILES = {"low_tvl": 0.1, "forecast_tvl": 0.5, "high_tvl": 0.9}
 
@@ -19,6 +19,9 @@ VOLATILITY_DAYS = 28
 # A regime spans a factor of two in mean daily movement. Pools too young to tell have one of their own.
 CALMEST_REGIME, WILDEST_REGIME, YOUNG_REGIME = -12, 0, 1
 MIN_MOVES = 5
+# Changes are counted in bins two percent wide, which stop narrowing below a small change.
+BINS_PER_LOG_UNIT = 50
+SMALL_CHANGE = 0.001
 # A regime with fewer examples than this takes the quantiles of all regimes together.
 MIN_EXAMPLES = 200
 # Keeps the exponential of a forecast positive and finite.
@@ -36,15 +39,30 @@ def with_features(closes: DataFrame) -> DataFrame:
     return moves.withColumn("regime", F.when(is_young, YOUNG_REGIME).otherwise(regime)).drop("move")
 
 
+def _change_histogram(features: DataFrame, horizon_days: int) -> DataFrame:
+    """How often each binned ``change`` followed a close, by ``horizon`` and ``regime``."""
+    next_closes = [F.lead(F.struct("day", "level"), rows + 1).over(pool_timeline()) for rows in range(horizon_days)]
+    pairs = features.withColumn("ahead", F.array(*next_closes)).withColumn("later", F.explode("ahead"))
+    step = F.rint(F.asinh((F.col("later.level") - F.col("level")) / SMALL_CHANGE) * BINS_PER_LOG_UNIT)
+    examples = pairs.select("regime", F.datediff("later.day", "day").alias("horizon"), step.alias("bin"))
+    counts = examples.where(F.col("horizon") <= horizon_days).groupBy("horizon", "regime", "bin").count()
+    return counts.withColumn("change", F.sinh(F.col("bin") / BINS_PER_LOG_UNIT) * SMALL_CHANGE).drop("bin")
+
+
 def fit(features: DataFrame, horizon_days: int) -> DataFrame:
-    """The quantiles of the change for each ``regime`` and ``horizon``; a null regime stands for all."""
-    futures = features.withColumn("future", F.array(*[days_away("level", days + 1) for days in range(horizon_days)]))
-    examples = futures.select("regime", "level", F.posexplode("future").alias("index", "later")).select(
-        "regime", (F.col("index") + 1).alias("horizon"), (F.col("later") - F.col("level")).alias("change")
+    """The quantiles of the change for each ``regime`` and ``horizon``; a null regime stands for all.
+
+    They are read off a histogram, so the same history gives the same model however it is partitioned.
+    """
+    keys = ["horizon", "regime", "change"]
+    histogram = _change_histogram(features, horizon_days).groupingSets([keys, ["horizon", "change"]], *keys)
+    cell = Window.partitionBy("horizon", "regime")
+    share = F.sum("count").over(cell.orderBy("change")) / F.sum("count").over(cell)
+    cumulative = histogram.agg(F.sum("count").alias("count")).withColumn("share", share)
+    quantiles = [F.min(F.when(F.col("share") >= level, F.col("change"))) for level in BAND_QUANTILES.values()]
+    learned = cumulative.groupBy("horizon", "regime").agg(
+        F.array(*quantiles).alias("changes"), F.sum("count").alias("examples")
     )
-    cells = examples.dropna().groupingSets([["horizon", "regime"], ["horizon"]], "horizon", "regime")
-    quantiles = F.percentile_approx("change", list(BAND_QUANTILES.values()), 500)
-    learned = cells.agg(quantiles.alias("changes"), F.count("*").alias("examples"))
     return learned.where(F.col("regime").isNull() | (F.col("examples") >= MIN_EXAMPLES)).drop("examples")
 
 
@@ -54,7 +72,8 @@ def predict(features: DataFrame, model: DataFrame, origin: date, horizon_days: i
     ahead = starts.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))))
     # The model has a row per regime and horizon at most, whatever the size of the data.
     overall = model.where(F.col("regime").isNull()).select("horizon", F.col("changes").alias("overall"))
-    matched = ahead.join(F.broadcast(model), ["horizon", "regime"], "left").join(F.broadcast(overall), "horizon", "left")
+    matched = ahead.join(F.broadcast(model), ["horizon", "regime"], "left")
+    matched = matched.join(F.broadcast(overall), "horizon", "left")
     changes = F.coalesce("changes", "overall", F.lit([0.0] * len(BAND_QUANTILES)))
     band = {
         name: F.exp(F.least(F.greatest(F.col("level") + changes[index], F.lit(-LOG_LIMIT)), F.lit(LOG_LIMIT)))

@@ -19,6 +19,10 @@ from yieldmart.sinks.scratch import Scratch, materialize
 
 TOKEN = ["chain", "token"]
 
+# A token's score is the base plus this share of what its neighbours pass on.
+BASE_SCORE = 0.15
+DAMPING = 0.85
+
 
 def token_set(tokens: str) -> Column:
     """The distinct addresses in a token list, in lower case and sorted."""
@@ -65,7 +69,7 @@ def _neighbour_counts(holdings: DataFrame) -> DataFrame:
     """
     others = holdings.select("basket", F.col("node").alias("other"), "tokens")
     largest = holdings.groupBy("node").agg(F.max(F.struct("size", "basket")).alias("largest"))
-    smaller = lookup(holdings.select("node", "basket"), largest, "node").where(F.col("basket") != F.col("largest.basket"))
+    smaller = lookup(holdings.select("node", "basket"), largest, "node").where("basket != largest.basket")
     met = lookup(smaller, others, "basket").select("node", "largest.basket", "other", "tokens").distinct()
     beyond = met.join(others, ["basket", "other"], "anti").select("node", "tokens")
     within = largest.select("node", (F.col("largest.size") - 1).alias("tokens"))
@@ -81,39 +85,36 @@ def _chebyshev_weights(radius: float) -> Iterator[float]:
         yield weight
 
 
-def _scores(holdings: DataFrame, scratch: Scratch, damping: float, tolerance: float) -> DataFrame:
+def _scores(holdings: DataFrame, scratch: Scratch, tolerance: float) -> DataFrame:
     """PageRank of each ``node``, iterated with Chebyshev acceleration (Golub and Varga, 1961).
 
     Once no equation is off by more than ``tolerance`` times the base score, every score is within that
     share of the exact solution.
     """
-    base = 1 - damping
     nodes = holdings.groupBy("node").agg(
         F.sum("pools").alias("own_pools"), F.sum(F.col("pools") * (F.col("size") - 1)).alias("strength")
     )
     nodes = scratch.keep(nodes.withColumns({"score": F.lit(1.0), "previous": F.lit(1.0)}))
-    share = F.col("score") / F.col("strength")
-    for weight in _chebyshev_weights(damping):
-        baskets = lookup(holdings, nodes, "node").groupBy("basket").agg(F.sum(F.col("tokens") * share).alias("paid_in"))
-        inflows = lookup(holdings, baskets, "basket").groupBy("node").agg(
-            F.sum(F.col("pools") * F.col("paid_in")).alias("inflow")
-        )
-        target = base + damping * (F.col("inflow") - F.col("own_pools") * share)
-        stepped = inflows.join(nodes, "node").select(
-            "node",
-            "own_pools",
-            "strength",
-            (F.col("previous") + weight * (target - F.col("previous"))).alias("score"),
-            F.col("score").alias("previous"),
-            F.abs(target - F.col("score")).alias("residual"),
-        )
+
+    # A token pays an equal share into its pools for each neighbour there, and draws all but its own.
+    score, previous = F.col("score"), F.col("previous")
+    share = score / F.col("strength")
+    paid_in = F.sum(F.col("tokens") * share).alias("paid_in")
+    drawn = F.sum(F.col("pools") * F.col("paid_in")).alias("drawn")
+    target = BASE_SCORE + DAMPING * (F.col("drawn") - F.col("own_pools") * share)
+    residual = F.abs(target - score)
+    for weight in _chebyshev_weights(DAMPING):
+        baskets = lookup(holdings, nodes, "node").groupBy("basket").agg(paid_in)
+        inflows = lookup(holdings, baskets, "basket").groupBy("node").agg(drawn)
+        step = {"score": previous + weight * (target - previous), "previous": score, "residual": residual}
+        stepped = inflows.join(nodes, "node").withColumns(step).drop("drawn")
         nodes, state = scratch.keep_measured(stepped, residual=F.max("residual"))
-        if (state["residual"] or 0) <= tolerance * base:
+        if (state["residual"] or 0) <= tolerance * BASE_SCORE:
             break
-    return nodes.select("node", F.col("previous").alias("score"))
+    return nodes.select("node", previous.alias("score"))
 
 
-def centrality(pools: DataFrame, damping: float = 0.85, tolerance: float = 0.009) -> DataFrame:
+def centrality(pools: DataFrame, tolerance: float = 0.009) -> DataFrame:
     """Each token's number of ``neighbours`` and its PageRank ``score``, weighted by shared pools.
 
     Tokens that lie in exactly the same baskets are interchangeable, and are treated as one node. That
@@ -129,7 +130,7 @@ def centrality(pools: DataFrame, damping: float = 0.85, tolerance: float = 0.009
         neighbours, scores = run_together(
             pools.sparkSession,
             lambda: scratch.keep(_neighbour_counts(holdings)),
-            lambda: _scores(holdings, scratch, damping, tolerance),
+            lambda: _scores(holdings, scratch, tolerance),
         )
         scored = lookup(tokens, neighbours.join(scores, "node"), "node", "left").drop("node")
-        return materialize(scored.fillna({"neighbours": 0, "score": round(1 - damping, 12)}), "centrality")
+        return materialize(scored.fillna({"neighbours": 0, "score": BASE_SCORE}), "centrality")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from yieldmart.functions.columns import record
 from yieldmart.functions.ids import clean_id
 from yieldmart.functions.values import fingerprint, or_empty
+from yieldmart.operators.facts import pool_dimension
 from yieldmart.operators.joins import lookup
 from yieldmart.operators.series import dated
 from yieldmart.schemas import LABELS, POOL_ATTRIBUTES, TOKEN_LISTS, VERSIONED_FACTS
@@ -40,10 +41,13 @@ def sightings(snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:
     return recent.select(F.col("pool").alias("pool_id"), "snapshot_date", *columns).distinct()
 
 
+def _with_lists(listing: DataFrame) -> DataFrame:
+    return listing.withColumns({name: or_empty(name) for name in TOKEN_LISTS})
+
+
 def state_sightings(snapshots: DataFrame) -> DataFrame:
     """Sightings with every listing column, where a null token list counts as empty."""
-    filled = snapshots.withColumns({name: or_empty(name) for name in TOKEN_LISTS})
-    return sightings(filled, POOL_ATTRIBUTES)
+    return sightings(_with_lists(snapshots), POOL_ATTRIBUTES)
 
 
 def build_versions(seen: DataFrame, tracked: Sequence[str]) -> DataFrame:
@@ -84,6 +88,12 @@ def pool_versions(seen: DataFrame, tracked: Sequence[str] = STATE_COLUMNS) -> Da
     return _stamped(build_versions(seen, tracked).drop("snapshots"), tracked)
 
 
+def first_versions(listing: DataFrame, tracked: Sequence[str] = STATE_COLUMNS) -> DataFrame:
+    """The stored form of a single listing, in which each pool has one version for all time."""
+    validity = {"valid_from": F.lit(HISTORY_START), "valid_to": F.lit(OPEN_END), "is_current": F.lit(True)}
+    return _stamped(pool_dimension(_with_lists(listing), *POOL_ATTRIBUTES).withColumns(validity), tracked)
+
+
 def merge_sightings(stored: DataFrame, seen: DataFrame, tracked: Sequence[str] = STATE_COLUMNS) -> DataFrame:
     """Extend a stored dimension by the sightings of one or more later snapshots.
 

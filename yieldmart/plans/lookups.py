@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from yieldmart.operators.facts import find_row, pool_dimension
 from yieldmart.operators.joins import lookup, stack
-from yieldmart.operators.ordering import first_rows, nulls_first, with_position
+from yieldmart.operators.ordering import first_rows, in_order, nulls_first, with_position
 from yieldmart.operators.series import in_text_range
 from yieldmart.plans import defaults
 from yieldmart.plans.transform import day_facts
 from yieldmart.schemas import LABELS, MEASURES, SERIES, column_types
+from yieldmart.session import checkpointed
+from yieldmart.sinks.scratch import materialize
 from yieldmart.sinks.workspace import Workspace
 from yieldmart.sources.tables import read_table
 
@@ -54,11 +56,17 @@ def pools_by_tvl(spark: SparkSession, data_dir: str, *, ascending: bool = False)
 def pool_history(spark: SparkSession, data_dir: str, *, legacy_id: str = defaults.LEGACY_ID) -> DataFrame:
     """The whole history, in time order, of the pools that have exactly this legacy id."""
     pools = pool_dimension(read_table(spark, data_dir, "pools").where(F.col("pool_old") == legacy_id), *LABELS)
-    points = lookup(read_table(spark, data_dir, "pool_points"), pools, "pool_id")
+    # Written out, the few matching pools show their true size, and the series need not be shuffled for them.
+    points = lookup(read_table(spark, data_dir, "pool_points"), materialize(pools, "matching-pools"), "pool_id")
     history = with_position(points, F.asc_nulls_last("ts"), "pool_id", "fetched_at")
     return history.select("position", "pool_id", "ts", *LABELS, *MEASURES)
 
 
+def series_in_time_order(spark: SparkSession, data_dir: str, *, descending: bool = False) -> DataFrame:
+    """The whole series sorted by ``ts``. Points without one lead."""
+    return in_order(read_table(spark, data_dir, "pool_points"), nulls_first("ts", descending), "pool_id", "fetched_at")
+
+
 def series_date_range(
     spark: SparkSession,
     data_dir: str,
@@ -132,7 +140,7 @@ def sql_query_preview(
         for name, table in SQL_TABLES.items()
     }
     result = run_sql(spark, sql, tables, {"day": defaults.PREVIEW_DAY, **(parameters or {})})
-    preview = workspace.save("reports/sql_preview", first_rows(result, rows))
+    preview = checkpointed(first_rows(result, rows))
     summary = [row.asDict() for row in preview.drop("position").describe().collect()]
     workspace.report(columns=dict(column_types(result.schema)), summary=summary)
     return preview

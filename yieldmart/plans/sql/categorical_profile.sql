@@ -10,5 +10,6 @@ WITH cells AS (
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (protocol_id, name, address, symbol, category, slug, chain_tvls))
 )
 SELECT dataset, column_name, count(value) AS distinct_values,
-       CASE WHEN count(value) <= 10 THEN coalesce(list(value ORDER BY value) FILTER (value IS NOT NULL), []) END AS value_list
+       CASE WHEN count(value) <= 10
+            THEN coalesce(list(value ORDER BY value) FILTER (value IS NOT NULL), []) END AS value_list
 FROM cells GROUP BY dataset, column_name

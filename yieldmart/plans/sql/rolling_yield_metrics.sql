@@ -5,5 +5,6 @@ SELECT a.pool_id, a.day, a.apy,
        a.apy - max(b.apy) FILTER (back = 30) AS apy_change_30d,
        avg(b.apy) FILTER (back < 30) AS apy_mean_30d,
        (count(*) FILTER (back < 30))::INTEGER AS days_30d
-FROM (SELECT *, unnest(range(31))::INTEGER AS back FROM kept) a JOIN kept b ON a.pool_id = b.pool_id AND b.day = a.day - back
+FROM (SELECT *, unnest(range(31))::INTEGER AS back FROM kept) a
+JOIN kept b ON a.pool_id = b.pool_id AND b.day = a.day - back
 GROUP BY a.pool_id, a.day, a.apy

@@ -46,11 +46,15 @@ def save_star_schema(workspace: Workspace, listing: DataFrame, points: DataFrame
     return saved, {"dimension": sizes, "facts": written.get, "quarantined_points": rejected}
 
 
+def latest_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest of the stored listings."""
+    return latest_snapshot(read_table(spark, data_dir, "pool_snapshots"))
+
+
 def transform_latest_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and save the dimension and the facts from the newest stored listing and the stored series."""
     workspace = Workspace.open(spark, out_dir, "transform_latest_snapshot")
-    listing = latest_snapshot(read_table(spark, data_dir, "pool_snapshots"))
-    targets = in_projects(listing, read_table(spark, data_dir, "target_projects"))
+    targets = in_projects(latest_listing(spark, data_dir), read_table(spark, data_dir, "target_projects"))
     facts, report = save_star_schema(workspace, targets, read_table(spark, data_dir, "pool_points"))
     workspace.report(**report)
     return warehouse_rows(facts)
@@ -80,6 +84,11 @@ def day_facts(spark: SparkSession, data_dir: str, *, day: date = defaults.INSPEC
     return historical_facts(spark, data_dir, first=day, last=day)
 
 
+def fact_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored points of target pools that become no fact, each with the reason."""
+    return rejected_points(read_table(spark, data_dir, "pool_points"), target_pools(spark, data_dir, ["pool_old"]))
+
+
 def enrich_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Put every point beside its pool's current state, and report how many points found their pool."""
     points, listing = read_table(spark, data_dir, "pool_points"), read_table(spark, data_dir, "pools")

@@ -22,9 +22,12 @@ from yieldmart.sinks.workspace import Workspace
 from yieldmart.sources.tables import read_table
 
 
+def _targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "target_projects")
+
+
 def _target_sightings(snapshots: DataFrame, data_dir: str) -> DataFrame:
-    targets = read_table(snapshots.sparkSession, data_dir, "target_projects")
-    return versions.state_sightings(in_projects(snapshots, targets))
+    return versions.state_sightings(in_projects(snapshots, _targets(snapshots.sparkSession, data_dir)))
 
 
 def _target_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +87,11 @@ def weekly_dimension_update(
     return dimension
 
 
+def initial_pool_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A versioned dimension started from the current listing alone: one open version per target pool."""
+    return versions.first_versions(in_projects(read_table(spark, data_dir, "pools"), _targets(spark, data_dir)))
+
+
 def dimension_history_rebuild(
     spark: SparkSession,
     data_dir: str,
@@ -102,6 +110,12 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.listing_changes(read_table(spark, data_dir, "pool_snapshots"))
 
 
+def versioned_day_facts(spark: SparkSession, data_dir: str, *, day: date = defaults.REBUILD_DAY) -> DataFrame:
+    """The facts of one day with the pool attributes that were valid on it, without storing them."""
+    points = read_table(spark, data_dir, "pool_points")
+    return versions.versioned_facts(points, _target_versions(spark, data_dir), day, day)
+
+
 def versioned_fact_update(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, day: date | None = None, dry_run: bool = False
 ) -> DataFrame:

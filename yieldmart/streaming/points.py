@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +28,8 @@ def _days_of(points: DataFrame) -> set[date]:
 
 
 def _shifted(days: set[date], offset: int) -> set[date]:
-    return {day + timedelta(days=offset) for day in days if date.min < day < date.max}
+    ordinals = {day.toordinal() + offset for day in days}
+    return {date.fromordinal(ordinal) for ordinal in ordinals if 1 <= ordinal <= date.max.toordinal()}
 
 
 def daily_bars(points: DataFrame) -> DataFrame:

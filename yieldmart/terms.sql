@@ -115,7 +115,8 @@ versioned_facts AS (
 
 chain_entries AS (
     SELECT protocol_id, slug, name, entry.key AS chain, try_cast(entry.value AS DOUBLE) AS chain_tvl
-    FROM protocols, json_each(if(json_valid(chain_tvls) AND regexp_matches(chain_tvls, '^\s*\{'), chain_tvls, '{}')) entry
+    FROM protocols,
+         json_each(if(json_valid(chain_tvls) AND regexp_matches(chain_tvls, '^\s*\{'), chain_tvls, '{}')) entry
     WHERE entry.type IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND chain_tvl > 0
 ),
 history_entries AS (
