@@ -70,6 +70,12 @@ def test_forecast_band_covers_about_four_in_five(spark, data_dir):
     assert error <= 1.02 * np.log(judged.pool_id.map(last) / judged.tvl_usd).abs().mean()
 
 
+def test_a_frozen_pool_is_forecast_to_stay_exactly_where_it_is(spark, tables):
+    frozen = [point("p", f"2025-06-{day:02}", 12_345.678) for day in range(1, 23)]
+    forecast = learning.tvl_forecast(spark, tables(pool_points=frozen))
+    assert values(forecast, "low_tvl", "high_tvl") == [(12_345.678, 12_345.678)] * 7
+
+
 def test_forecast_does_not_see_the_future(spark, tmp_path):
     data_dir = sample_data("sf0.001")
     other = with_other_future(spark, data_dir, tmp_path, defaults.FORECAST_ORIGIN)

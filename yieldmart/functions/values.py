@@ -21,6 +21,11 @@ def is_plausible_apy(apy: ColumnLike) -> Column:
     return as_column(apy).between(LOWEST_APY, HIGHEST_APY)
 
 
+def clamp(value: ColumnLike, lowest: float, highest: float) -> Column:
+    """The value held within the bounds; null becomes ``lowest``."""
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+
+
 def fixed_point(measure: ColumnLike, scale: int = FIXED_POINT_SCALE) -> Column:
     """The measure times ``scale``, cut toward zero; null if that does not fit 64 bits."""
     scaled = as_column(measure) * float(scale)

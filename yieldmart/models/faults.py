@@ -44,7 +44,7 @@ def signals(closes: DataFrame, pools: DataFrame) -> DataFrame:
         return F.get(values, F.floor((F.array_size(values) - 1) / 2).cast("int"))
 
     smoothed = closes.withColumns({"usual_tvl": usual("tvl_usd"), "usual_apy": usual("apy")})
-    parts = F.coalesce(F.col("apy_base") + F.col("apy_reward"), "apy_base", "apy_reward")
+    parts = F.col("apy_base") + F.zeroifnull("apy_reward")
     magnitude = F.floor(F.log10(F.greatest("usual_tvl", F.lit(1.0))))
     return lookup(smoothed, pools, "pool_id", "left").select(
         "pool_id",

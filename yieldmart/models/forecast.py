@@ -7,10 +7,12 @@ been. Quantiles shrug off the absurd values in the series, and the band needs no
 from __future__ import annotations
 
 from datetime import date
+from sys import float_info
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from yieldmart.functions.values import clamp
 from yieldmart.operators.series import pool_timeline, trailing_days
 
 BAND_QUANTILES = {"low_tvl": 0.1, "forecast_tvl": 0.5, "high_tvl": 0.9}
@@ -24,17 +26,15 @@ BINS_PER_LOG_UNIT = 50
 SMALL_CHANGE = 0.001
 # A regime with fewer examples than this takes the quantiles of all regimes together.
 MIN_EXAMPLES = 200
-# Keeps the exponential of a forecast positive and finite.
-LOG_LIMIT = 700.0
 
 
 def with_features(closes: DataFrame) -> DataFrame:
     """The closes with a positive TVL, each with its log ``level`` and its volatility ``regime``."""
-    levels = closes.where(F.col("tvl_usd") > 0).select("pool_id", "day", F.log("tvl_usd").alias("level"))
+    levels = closes.where(F.col("tvl_usd") > 0).withColumn("level", F.log("tvl_usd"))
     moves = levels.withColumn("move", F.abs(F.col("level") - F.lag("level").over(pool_timeline())))
     recent = trailing_days(VOLATILITY_DAYS)
     octave = F.floor(F.log2(F.avg("move").over(recent)))
-    regime = F.least(F.greatest(octave, F.lit(CALMEST_REGIME)), F.lit(WILDEST_REGIME))
+    regime = clamp(octave, CALMEST_REGIME, WILDEST_REGIME)
     is_young = F.count("move").over(recent) < MIN_MOVES
     return moves.withColumn("regime", F.when(is_young, YOUNG_REGIME).otherwise(regime)).drop("move")
 
@@ -76,7 +76,7 @@ def predict(features: DataFrame, model: DataFrame, origin: date, horizon_days: i
     matched = matched.join(F.broadcast(overall), "horizon", "left")
     changes = F.coalesce("changes", "overall", F.lit([0.0] * len(BAND_QUANTILES)))
     band = {
-        name: F.exp(F.least(F.greatest(F.col("level") + changes[index], F.lit(-LOG_LIMIT)), F.lit(LOG_LIMIT)))
+        name: clamp(F.col("tvl_usd") * F.exp(changes[index]), float_info.min, float_info.max)
         for index, name in enumerate(BAND_QUANTILES)
     }
     forecasts = matched.withColumns({"day": F.date_add("day", "horizon"), **band})

@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from yieldmart.functions.values import HIGHEST_APY
+from yieldmart.functions.values import HIGHEST_APY, clamp
 from yieldmart.operators.profiling import figures
 from yieldmart.operators.series import days_away, pool_timeline, trailing_days
 
@@ -26,7 +26,7 @@ def examples(closes: DataFrame) -> DataFrame:
     """Each close with a positive, plausible yield, with its ``features`` and its label ``dropped``."""
     is_example = (F.col("apy") > 0) & (F.col("apy") <= HIGHEST_APY)
     labelled = closes.withColumn("dropped", days_away("apy", HORIZON_DAYS) < DROP_BELOW * F.col("apy"))
-    reward_share = F.least(F.greatest(F.try_divide("apy_reward", "apy"), F.lit(0.0)), F.lit(1.0))
+    reward_share = clamp(F.try_divide("apy_reward", "apy"), 0, 1)
     usable = labelled.where(is_example).withColumns({"level": F.log("apy"), "reward_share": reward_share})
 
     level, month = F.col("level"), trailing_days(HORIZON_DAYS)
