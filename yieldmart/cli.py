@@ -36,10 +36,11 @@ class _Assignments(argparse.Action):
         setattr(namespace, self.dest, dict(value.split("=", 1) for value in values))
 
 
-def _is_job(function: Callable) -> bool:
-    parameters = inspect.signature(function).parameters.values()
-    required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
-    return required == ["spark", "data_dir"] and not function.__name__.startswith("_")
+def _is_job(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    parameters = inspect.signature(member).parameters.values()
+    return [parameter.name for parameter in parameters if parameter.default is parameter.empty] == ["spark", "data_dir"]
 
 
 def find_jobs() -> dict[str, Job]:
@@ -49,8 +50,8 @@ def find_jobs() -> dict[str, Job]:
         for package in (plans, streaming)
         for module in pkgutil.iter_modules(package.__path__)
     ]
-    functions = dict(member for module in modules for member in inspect.getmembers(module, inspect.isfunction))
-    return {name: functions[name] for name in sorted(functions) if _is_job(functions[name])}
+    jobs = dict(member for module in modules for member in inspect.getmembers(module, _is_job))
+    return dict(sorted(jobs.items()))
 
 
 def _option_settings(annotation: type) -> dict | None:
