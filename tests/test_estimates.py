@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import duckdb_rows, point, pool, sample_data, values
 from yieldmart.expected import expected_sql
 from yieldmart.models.segments import FEATURES
+from yieldmart.operators.market_metrics import QUANTILES
 from yieldmart.plans import defaults, learning, markets
 from yieldmart.sources.tables import read_table
 
@@ -51,7 +52,7 @@ def test_quantiles_are_within_a_percent_in_rank(spark, data_dir):
     assert sizes == {key: len(of) for key, of in apys.items()}
     for row in estimates:
         ordered = apys[row.protocol_slug, row.month]
-        for name, share in markets.QUANTILES.items():
+        for name, share in QUANTILES.items():
             below, at_or_below = bisect_left(ordered, row[name]), bisect_right(ordered, row[name])
             assert below < at_or_below
             assert below <= (share + 0.01) * row.points + 1 and at_or_below >= (share - 0.01) * row.points - 1

@@ -13,7 +13,7 @@ from tests.support import add_rows, pool, sample_data
 from yieldmart.errors import YieldmartError
 from yieldmart.operators import versions
 from yieldmart.operators.ordering import with_position
-from yieldmart.plans import extract, markets, monitoring, profiles, transform, validation
+from yieldmart.plans import markets, monitoring, profiles, transform, validation
 from yieldmart.session import SHARED_FOLDER_SETTING, shared_folder
 from yieldmart.sinks.scratch import Scratch
 from yieldmart.sources import responses
@@ -92,7 +92,7 @@ def test_a_day_and_the_needed_columns_reach_the_scans(spark, settings):
 
 
 def test_each_response_is_parsed_once_and_chosen_before_the_shuffle(spark):
-    charts = extract.decoded_table(spark, sample_data("sf0.001"), "chart_responses")
+    charts = responses.read_charts(spark, sample_data("sf0.001"))
     plan = final_plan(responses.latest_chart_points(charts))
     assert plan.count("parseJson") == 1
     assert re.search(r"WindowGroupLimit .*Partial", plan)

@@ -1,8 +1,10 @@
-"""Measures, lists and row fingerprints."""
+"""Conditions, measures, lists and row fingerprints."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +19,16 @@ HIGHEST_APY = 1000
 FIXED_POINT_SCALE = 1_000_000
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """True if one of the conditions is. A condition that is null counts as not met."""
+    return F.coalesce(reduce(or_, conditions), F.lit(False))
+
+
+def is_blank(text: ColumnLike) -> Column:
+    """True for null and for empty text."""
+    return F.coalesce(text, F.lit("")) == ""
+
+
 def is_plausible_apy(apy: ColumnLike) -> Column:
     return as_column(apy).between(LOWEST_APY, HIGHEST_APY)
 

@@ -10,12 +10,12 @@ from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldmart.functions.values import HIGHEST_APY, clamp
 from yieldmart.operators.profiling import figures
-from yieldmart.operators.series import days_away, pool_timeline, trailing_days
+from yieldmart.operators.series import days_away, history_so_far, trailing_days
 
 HORIZON_DAYS = 28
 # The yield has dropped if it falls below this share of today's.
@@ -29,8 +29,7 @@ def examples(closes: DataFrame) -> DataFrame:
     reward_share = clamp(F.try_divide("apy_reward", "apy"), 0, 1)
     usable = labelled.where(is_example).withColumns({"level": F.log("apy"), "reward_share": reward_share})
 
-    level, month = F.col("level"), trailing_days(HORIZON_DAYS)
-    so_far = pool_timeline().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    level, month, so_far = F.col("level"), trailing_days(HORIZON_DAYS), history_so_far()
     above_month, above_usual = level - F.avg(level).over(month), level - F.avg(level).over(so_far)
     spread = F.stddev_pop(level).over(so_far)
     features = F.array(

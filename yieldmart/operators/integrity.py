@@ -1,6 +1,6 @@
 """How well the series and the listing fit together.
 
-Both are reduced to one row per pool before they meet, so a pool with many points is never a hot key.
+For counts, both are reduced to one row per pool before they meet, so no pool is a hot key.
 """
 
 from __future__ import annotations
@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldmart.functions.columns import record
-from yieldmart.functions.values import is_plausible_apy, percent, total
-from yieldmart.operators.joins import row_counts
+from yieldmart.functions.values import is_blank, is_plausible_apy, percent, total
+from yieldmart.operators.joins import lookup, row_counts
 from yieldmart.operators.profiling import copies, figure_rows
-from yieldmart.operators.quality import is_blank
 from yieldmart.operators.series import with_day
 
 
@@ -20,6 +19,11 @@ def _listed(listing: DataFrame) -> DataFrame:
     return row_counts(listing, "pool", "listing_rows", as_key="pool_id")
 
 
+def orphans(points: DataFrame, listing: DataFrame) -> DataFrame:
+    """The points whose pool is not listed."""
+    return lookup(points, _listed(listing), "pool_id", "anti")
+
+
 def pool_point_counts(points: DataFrame, listing: DataFrame) -> DataFrame:
     """Each pool of the series with its size and date range. An orphan is a pool that is not listed."""
     pools = with_day(points).groupBy("pool_id")

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from functools import reduce
-from operator import or_
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldmart.functions.columns import record
 from yieldmart.functions.times import is_well_formed
-from yieldmart.functions.values import is_plausible_apy, or_empty, total, without_nulls
+from yieldmart.functions.values import any_of, is_blank, is_plausible_apy, or_empty, total, without_nulls
 from yieldmart.operators.joins import lookup
 from yieldmart.operators.profiling import copies, figure_rows
 from yieldmart.schemas import MEASURES, TOKEN_LISTS
@@ -24,19 +22,10 @@ MOST_DAILY_FACTS = 10_000
 GATE_RULES = ("null_keys", "null_addresses", "null_tvls", "duplicate_rows")
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    """True if one of the conditions is. A condition that is null counts as not met."""
-    return F.coalesce(reduce(or_, conditions), F.lit(False))
-
-
 def has_negative_measure() -> Column:
     return any_of(F.col(measure) < 0 for measure in MEASURES)
 
 
-def is_blank(name: str) -> Column:
-    return F.coalesce(name, F.lit("")) == ""
-
-
 def apply_rules(rows: DataFrame, breaches: Mapping[str, Column]) -> DataFrame:
     """Add ``failed_rules``, the names of the breached rules in the order given, and ``is_valid``."""
     failed_rules = F.array_compact(F.array(*[F.when(breach, rule) for rule, breach in breaches.items()]))

@@ -66,6 +66,11 @@ def pool_timeline() -> WindowSpec:
     return Window.partitionBy("pool_id").orderBy(F.unix_date("day"))
 
 
+def history_so_far() -> WindowSpec:
+    """A pool's rows up to and including the current one."""
+    return pool_timeline().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def trailing_days(count: int) -> WindowSpec:
     """A pool's rows of the last ``count`` calendar days, including the current one."""
     return pool_timeline().rangeBetween(1 - count, Window.currentRow)

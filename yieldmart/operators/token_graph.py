@@ -12,8 +12,10 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yieldmart.functions.values import without_nulls
+from yieldmart.functions.values import total, without_nulls
+from yieldmart.operators.facts import pool_dimension
 from yieldmart.operators.joins import lookup, stack
+from yieldmart.schemas import TOKEN_LISTS
 from yieldmart.session import run_together
 from yieldmart.sinks.scratch import Scratch, materialize
 
@@ -29,20 +31,43 @@ def token_set(tokens: str) -> Column:
     return F.sort_array(F.array_distinct(F.transform(without_nulls(tokens), lambda token: F.lower(token))))
 
 
-def _holdings(pools: DataFrame) -> DataFrame:
+def _pools_on_chains(listing: DataFrame, *attributes: str) -> DataFrame:
+    return pool_dimension(listing.where(F.col("chain").isNotNull()), "chain", *attributes)
+
+
+def exposure(listing: DataFrame) -> DataFrame:
+    """Per token, the pools that hold it and that pay it, and its equal share of the holders' positive TVL."""
+    lists = F.posexplode(F.array(*[token_set(name) for name in TOKEN_LISTS])).alias("list", "tokens")
+    is_held = F.col("list") == TOKEN_LISTS.index("underlying_tokens")
+    tokens = (
+        _pools_on_chains(listing, "protocol_slug", "tvl_usd", *TOKEN_LISTS)
+        .select("chain", "protocol_slug", "tvl_usd", lists)
+        .withColumn("share", F.try_divide("tvl_usd", F.array_size("tokens")))
+        .withColumn("token", F.explode("tokens"))
+    )
+    return tokens.groupBy(*TOKEN).agg(
+        F.count_if(is_held).alias("pool_count"),
+        F.count_if(~is_held).alias("reward_pool_count"),
+        F.count_distinct(F.when(is_held, F.col("protocol_slug"))).alias("protocol_count"),
+        total("share", where=is_held & (F.col("share") > 0)).alias("tvl_usd"),
+    )
+
+
+def _holdings(listing: DataFrame) -> DataFrame:
     """One row per token of each ``basket``, a token set that ``pools`` pools of a chain have in common."""
+    pools = _pools_on_chains(listing, "underlying_tokens")
     baskets = pools.groupBy("chain", token_set("underlying_tokens").alias("tokens")).agg(F.count("*").alias("pools"))
     numbered = baskets.withColumns({"basket": F.monotonically_increasing_id(), "size": F.array_size("tokens")})
     return numbered.select("basket", "size", "pools", "chain", F.explode("tokens").alias("token"))
 
 
-def hops_to_hub(pools: DataFrame) -> DataFrame:
+def hops_to_hub(listing: DataFrame) -> DataFrame:
     """Each token's distance in pools from its chain's most held token; null if there is no route.
 
     This is a breadth-first search of all chains at once, which ends when it finds nothing new.
     """
-    with Scratch(pools.sparkSession, "hops") as scratch:
-        holdings = scratch.keep(_holdings(pools))
+    with Scratch(listing.sparkSession, "hops") as scratch:
+        holdings = scratch.keep(_holdings(listing))
         tokens = holdings.groupBy(*TOKEN).agg(F.sum("pools").alias("pools"))
         most_held = F.min_by("token", F.struct(-F.col("pools"), "token"))
         hubs = scratch.keep(tokens.groupBy("chain").agg(most_held.alias("token")).withColumn("hops", F.lit(0)))
@@ -114,21 +139,21 @@ def _scores(holdings: DataFrame, scratch: Scratch, tolerance: float) -> DataFram
     return nodes.select("node", previous.alias("score"))
 
 
-def centrality(pools: DataFrame, tolerance: float = 0.009) -> DataFrame:
+def centrality(listing: DataFrame, tolerance: float = 0.009) -> DataFrame:
     """Each token's number of ``neighbours`` and its PageRank ``score``, weighted by shared pools.
 
     Tokens that lie in exactly the same baskets are interchangeable, and are treated as one node. That
     shrinks the long lists of index pools, whose tokens are mostly held nowhere else.
     """
-    with Scratch(pools.sparkSession, "centrality") as scratch:
-        by_token = scratch.keep(_holdings(pools))
+    with Scratch(listing.sparkSession, "centrality") as scratch:
+        by_token = scratch.keep(_holdings(listing))
         shared = F.col("size") > 1
         basket_hashes = [F.bit_xor(F.when(shared, F.xxhash64("basket", F.lit(seed)))) for seed in (1, 2)]
         tokens = scratch.keep(by_token.groupBy(*TOKEN).agg(F.concat_ws(":", *map(F.hex, basket_hashes)).alias("node")))
         by_node = lookup(by_token.where(shared), tokens, TOKEN).groupBy("basket", "size", "pools", "node")
         holdings = scratch.keep(by_node.agg(F.count("*").alias("tokens")))
         neighbours, scores = run_together(
-            pools.sparkSession,
+            listing.sparkSession,
             lambda: scratch.keep(_neighbour_counts(holdings)),
             lambda: _scores(holdings, scratch, tolerance),
         )

@@ -17,18 +17,13 @@ from yieldmart.sinks.files import save_json
 from yieldmart.sinks.workspace import Workspace
 from yieldmart.sources import responses
 from yieldmart.sources.protocols import flat_protocols
-from yieldmart.sources.tables import read_documents, read_newest, read_table
+from yieldmart.sources.tables import read_newest, read_table
 
 RAW_LISTING = "raw/listing"
 RAW_TARGET_POOLS = "raw/pools"
 RAW_SERIES = "raw/series"
 
 
-def decoded_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """``pool_responses`` or ``chart_responses`` with their bodies parsed."""
-    return responses.decode(read_documents(spark, data_dir, table))
-
-
 def _fetch_date(spark: SparkSession, data_dir: str, table: str) -> date:
     """The UTC date on which the fetch ended; today's if nothing was fetched."""
     ended = read_table(spark, data_dir, table).select(utc_day(F.max("fetched_at"))).first()[0]
@@ -42,7 +37,7 @@ def land_listing(workspace: Workspace, data_dir: str, projects: DataFrame | None
     """
     spark = workspace.spark
     folder = RAW_LISTING if projects is None else RAW_TARGET_POOLS
-    with persisted(decoded_table(spark, data_dir, "pool_responses")) as pages:
+    with persisted(responses.read_pages(spark, data_dir)) as pages:
         records = responses.listing_records(pages).select("response_id", "position", *LISTING.names)
         if projects is not None:
             records = in_projects(records, projects)
@@ -60,7 +55,7 @@ def land_charts(workspace: Workspace, data_dir: str) -> tuple[DataFrame, dict]:
     Returns the points as read back, and figures for the report.
     """
     spark = workspace.spark
-    with persisted(decoded_table(spark, data_dir, "chart_responses")) as charts:
+    with persisted(responses.read_charts(spark, data_dir)) as charts:
         points = responses.latest_chart_points(charts).select(*SERIES.names)
         require_schema(points.schema, SERIES, "raw series")
         landed, failures, missing = run_together(
@@ -118,7 +113,7 @@ def pool_metadata_load(
     Records that lack a required field or repeat a pool are reported, and landed all the same.
     """
     workspace = Workspace.open(spark, out_dir, "pool_metadata_load")
-    pages = responses.good(decoded_table(spark, data_dir, "pool_responses"))
+    pages = responses.good(responses.read_pages(spark, data_dir))
     records = responses.records(pages, responses.METADATA_FIELDS)
     targets = in_projects(records, read_table(spark, data_dir, "target_projects"))
     stamped = targets.select(F.lit(day).alias("dt"), *responses.METADATA_FIELDS)

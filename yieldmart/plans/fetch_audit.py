@@ -1,35 +1,20 @@
-"""Audits of the raw responses: verdicts, type drift, and what became of every point."""
+"""Reports on the raw responses, before anything is landed."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldmart.functions.columns import record
-from yieldmart.functions.ids import is_bad_id
-from yieldmart.functions.json_values import as_measure, json_type
-from yieldmart.functions.times import day_of, is_well_formed
-from yieldmart.operators.joins import lookup
-from yieldmart.operators.quality import has_negative_measure
-from yieldmart.plans.extract import decoded_table
-from yieldmart.sinks.scratch import materialize
+from yieldmart.operators import response_audits
 from yieldmart.sinks.workspace import Workspace
-from yieldmart.sources import responses
+from yieldmart.sources.responses import read_charts, read_pages
 from yieldmart.sources.tables import read_table
 
 
 def validate_chart_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Give each chart response a verdict before anything is landed, and quarantine all but the ``ok``."""
+    """Give each chart response a verdict, and quarantine all but the ``ok`` ones with their bodies."""
     workspace = Workspace.open(spark, out_dir, "validate_chart_responses")
-    counted = responses.count_points(
-        decoded_table(spark, data_dir, "chart_responses"),
-        bad_timestamps=~is_well_formed("ts"),
-        negative_points=has_negative_measure(),
-    )
-    has_bad_points = F.col("bad_timestamps") + F.col("negative_points") > 0
-    verdict = F.coalesce("failure", F.when(has_bad_points, "bad_points").otherwise("ok"))
-    judged = counted.withColumn("failure", verdict).withColumnRenamed("failure", "verdict")
-    verdicts = workspace.save("reports/chart_verdicts", judged)
+    verdicts = workspace.save("reports/chart_verdicts", response_audits.chart_verdicts(read_charts(spark, data_dir)))
     refused = verdicts.where(F.col("verdict") != "ok").select("response_id", "verdict")
     bodies = read_table(spark, data_dir, "chart_responses").join(refused, "response_id")
     workspace.report(quarantined=workspace.quarantine("chart_responses", bodies))
@@ -38,42 +23,10 @@ def validate_chart_responses(spark: SparkSession, data_dir: str, out_dir: str |
 
 def listing_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """In which JSON types the listing's measures arrive, and how many of them convert to no number."""
-    unconverted = {field: (field, lambda value: value) for field, _ in responses.MEASURE_FIELDS.values()}
-    pools = responses.records(responses.good(decoded_table(spark, data_dir, "pool_responses")), unconverted)
-    values = pools.select(F.inline(F.array(*[record(field=field, value=F.col(field)) for field in unconverted])))
-    typed = values.select("field", json_type("value").alias("json_type"), as_measure("value").alias("number"))
-    is_lost = F.col("number").isNull() & ~F.col("json_type").isin("absent", "null")
-    return typed.groupBy("field", "json_type").agg(F.count("*").alias("records"), F.count_if(is_lost).alias("lost"))
+    return response_audits.measure_types(read_pages(spark, data_dir))
 
 
 def load_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace every chart response through a full load: its ``outcome``, its points and the facts they gave."""
-    decoded = decoded_table(spark, data_dir, "chart_responses")
-    charts = materialize(responses.count_points(decoded, dated_points=day_of("ts").isNotNull()), "chart-sizes")
-    latest = charts.where(F.col("failure").isNull()).groupBy("pool_id").agg(F.max("response_id").alias("latest_id"))
-
-    records = responses.newest_records(responses.listing_records(decoded_table(spark, data_dir, "pool_responses")))
+    """Trace every chart response through a full load, accounting for the points that become no facts."""
     targets = read_table(spark, data_dir, "target_projects")
-    listed = records.join(targets, F.col("protocol_slug") == F.col("slug"), "left").select(
-        F.col("pool").alias("pool_id"),
-        F.col("response_id").alias("listing_response_id"),
-        F.col("slug").isNotNull().alias("is_target"),
-        is_bad_id("pool_old").alias("has_bad_id"),
-    )
-
-    outcome = (
-        F.when(F.col("failure").isNotNull(), "failed")
-        .when(F.col("response_id") < F.col("latest_id"), "superseded")
-        .when(F.col("listing_response_id").isNull(), "unlisted")
-        .when(~F.col("is_target"), "not_target")
-        .when(F.col("has_bad_id"), "bad_id")
-        .otherwise("loaded")
-    )
-    return lookup(charts, latest.join(listed, "pool_id", "full"), "pool_id", "left").select(
-        "response_id",
-        "pool_id",
-        "listing_response_id",
-        outcome.alias("outcome"),
-        "points",
-        F.when(outcome == "loaded", F.col("dated_points")).otherwise(0).alias("facts"),
-    )
+    return response_audits.lineage(read_charts(spark, data_dir), read_pages(spark, data_dir), targets)

@@ -15,7 +15,7 @@ from yieldmart.operators.joins import in_projects, lookup
 from yieldmart.operators.profiling import figures
 from yieldmart.operators.series import dated
 from yieldmart.plans import defaults
-from yieldmart.plans.extract import decoded_table, land_responses, last_landing
+from yieldmart.plans.extract import land_responses, last_landing
 from yieldmart.plans.transform import SAVED_FACTS, day_facts, save_star_schema
 from yieldmart.schemas import FACT_ATTRIBUTES, FACTS, INPUT_TABLES, SERIES
 from yieldmart.session import persisted, run_together
@@ -68,9 +68,9 @@ def daily_update(
     leaves its stage behind for inspection. Returns the published table.
     """
     workspace = Workspace.open(spark, out_dir, "daily_update")
-    records = responses.listing_records(decoded_table(spark, data_dir, "pool_responses"))
+    records = responses.listing_records(responses.read_pages(spark, data_dir))
     listing = in_projects(responses.newest_records(records), read_table(spark, data_dir, "target_projects"))
-    history = responses.latest_chart_points(decoded_table(spark, data_dir, "chart_responses"))
+    history = responses.latest_chart_points(responses.read_charts(spark, data_dir))
     of_days = history.where(F.substring("ts", 1, 10).isin([day.isoformat() for day in days]))
 
     stage = OwnedFolder(spark, workspace.path("stage"), "daily")

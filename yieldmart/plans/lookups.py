@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from yieldmart.operators.facts import find_row, pool_dimension
-from yieldmart.operators.joins import lookup, stack
+from yieldmart.operators.joins import lookup
 from yieldmart.operators.ordering import first_rows, in_order, nulls_first, with_position
 from yieldmart.operators.series import in_text_range
 from yieldmart.plans import defaults
@@ -19,7 +19,7 @@ from yieldmart.schemas import LABELS, MEASURES, SERIES, column_types
 from yieldmart.session import checkpointed
 from yieldmart.sinks.scratch import materialize
 from yieldmart.sinks.workspace import Workspace
-from yieldmart.sources.tables import read_table
+from yieldmart.sources.tables import read_all_listings, read_table
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -83,9 +83,7 @@ def series_date_range(
 
 def slug_search(spark: SparkSession, data_dir: str, *, pattern: str = defaults.SLUG_PATTERN) -> DataFrame:
     """The protocol slugs in any listing that match a regular expression, with their number of pools."""
-    listings = [read_table(spark, data_dir, name) for name in ("pools", "pool_snapshots")]
-    pools = stack(listing.select("protocol_slug", "pool") for listing in listings)
-    matches = pools.where(F.col("protocol_slug").rlike(pattern))
+    matches = read_all_listings(spark, data_dir).where(F.col("protocol_slug").rlike(pattern))
     return matches.groupBy("protocol_slug").agg(F.count_distinct("pool").alias("pool_count"))
 
 

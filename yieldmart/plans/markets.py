@@ -1,141 +1,46 @@
-"""Analyses across pools: by protocol, by chain and by launch month."""
+"""Reports across pools: by protocol, by chain and by launch month."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from yieldmart.functions.columns import record
-from yieldmart.functions.values import is_plausible_apy, total
-from yieldmart.operators.facts import pool_dimension, with_pool
-from yieldmart.operators.joins import lookup
-from yieldmart.operators.ordering import top_per_key
-from yieldmart.operators.series import daily_closes, dated, days_away
+from yieldmart.operators import market_metrics
 from yieldmart.plans import defaults
-from yieldmart.schemas import LABELS
-from yieldmart.sources.tables import read_table
-
-# 2**14 registers keep the relative standard error of a distinct count under one percent.
-SKETCH_BITS = 14
-# Quantiles are off by at most one part in this many, in rank.
-QUANTILE_ACCURACY = 1_000
-QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
-
-
-def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "pool_points"), read_table(spark, data_dir, "pools")
-
-
-def _by_month(points: DataFrame) -> DataFrame:
-    return dated(points).withColumn("month", F.trunc("day", "month"))
+from yieldmart.sources.tables import read_series_and_listing, read_table
 
 
 def protocol_chain_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily TVL, TVL-weighted yield and market share of every protocol on every chain."""
-    points, listing = _inputs(spark, data_dir)
-    closes = daily_closes(points, "tvl_usd", "apy").where(F.col("tvl_usd") > 0)
-    weight = F.when(is_plausible_apy("apy"), F.col("tvl_usd"))
-    markets = (
-        with_pool(closes, listing, "protocol_slug", "chain")
-        .groupBy("day", "protocol_slug", "chain")
-        .agg(
-            F.count("*").alias("pool_count"),
-            F.sum("tvl_usd").alias("tvl_usd"),
-            (F.sum(weight * F.col("apy")) / F.sum(weight)).alias("weighted_apy"),
-        )
-    )
-    chain_tvl = F.sum("tvl_usd").over(Window.partitionBy("day", "chain"))
-    return markets.withColumn("chain_share", F.col("tvl_usd") / chain_tvl)
+    return market_metrics.daily_markets(*read_series_and_listing(spark, data_dir))
 
 
 def monthly_tvl_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-end TVL by protocol and chain, with subtotals for each and a total per month."""
-    points, listing = _inputs(spark, data_dir)
-    month_ends = (
-        _by_month(points.where(F.col("tvl_usd") > 0))
-        .groupBy("pool_id", "month")
-        .agg(F.max(F.struct("ts", "fetched_at", "tvl_usd"))["tvl_usd"].alias("value"))
-    )
-    levels = [["month", "protocol_slug", "chain"], ["month", "protocol_slug"], ["month", "chain"], ["month"]]
-    level_names = F.lit(["protocol_chain", "protocol", "chain", "total"])
-    totals = (
-        with_pool(month_ends, listing, "protocol_slug", "chain")
-        .groupingSets(levels, "month", "protocol_slug", "chain")
-        .agg(
-            F.get(level_names, F.grouping_id().cast("int")).alias("level"),
-            F.count("*").alias("pool_count"),
-            F.sum("value").alias("tvl_usd"),
-        )
-    )
-    return totals.select("month", "level", "protocol_slug", "chain", "pool_count", "tvl_usd")
+    return market_metrics.month_end_rollup(*read_series_and_listing(spark, data_dir))
 
 
 def top_yields_by_chain(spark: SparkSession, data_dir: str, *, count: int = 5, min_tvl: float = 100_000) -> DataFrame:
-    """A daily leaderboard of the best plausible yields among the sizeable pools of each chain."""
-    points, listing = _inputs(spark, data_dir)
-    closes = daily_closes(points, "tvl_usd", "apy").where((F.col("tvl_usd") >= min_tvl) & is_plausible_apy("apy"))
-    pools = pool_dimension(listing, *LABELS).where(F.col("chain").isNotNull())
-    order = [F.desc("apy"), F.desc("tvl_usd"), "pool_id"]
-    leaders = top_per_key(lookup(closes, pools, "pool_id"), ["day", "chain"], order, count)
-    return leaders.select("day", "chain", "position", "pool_id", "protocol_slug", "symbol", "apy", "tvl_usd")
+    """A daily leaderboard of the best yields among the sizeable pools of each chain."""
+    return market_metrics.yield_leaders(*read_series_and_listing(spark, data_dir), count, min_tvl)
 
 
 def tvl_change_breakdown(spark: SparkSession, data_dir: str, *, as_of: date = defaults.LAST_SERIES_DAY) -> DataFrame:
     """Explain each protocol's daily TVL change by the pools that entered, left, grew or shrank."""
-    points, listing = _inputs(spark, data_dir)
-    active = daily_closes(points, "tvl_usd", through=as_of).where(F.col("tvl_usd") > 0)
-    linked = active.withColumns({"day_before": days_away("tvl_usd", -1), "day_after": days_away("tvl_usd", 1)})
-    presence = record(day=F.col("day"), before=F.col("day_before"), now=F.col("tvl_usd"))
-    departure = record(day=F.date_add("day", 1), before=F.col("tvl_usd"), now=F.lit(None).cast("double"))
-    steps = F.inline(F.array(presence, F.when(F.col("day_after").isNull(), departure)))
-    moves = linked.select("pool_id", steps).where(F.col("day") <= as_of)
-    before, now = F.col("before"), F.col("now")
-    return (
-        with_pool(moves, listing, "protocol_slug")
-        .groupBy("protocol_slug", "day")
-        .agg(
-            total(now).alias("tvl_usd"),
-            total(now, where=before.isNull()).alias("entered_tvl"),
-            total(before, where=now.isNull()).alias("exited_tvl"),
-            total(now - before, where=now > before).alias("grown_tvl"),
-            total(before - now, where=now < before).alias("shrunk_tvl"),
-        )
-    )
+    return market_metrics.tvl_movements(*read_series_and_listing(spark, data_dir), through=as_of)
 
 
 def pool_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the pools that first held value in a month, the share that holds value in each later month."""
-    points = read_table(spark, data_dir, "pool_points").where(F.col("tvl_usd") > 0)
-    active = _by_month(points).select("pool_id", "month").distinct()
-    cohorts = active.withColumn("cohort", F.min("month").over(Window.partitionBy("pool_id")))
-    age = F.months_between("month", "cohort").cast("int").alias("age_months")
-    counts = cohorts.groupBy("cohort", age).agg(F.count("*").alias("active_pools"))
-    # Every pool of a cohort is active in its first month, so the greatest count is the cohort's size.
-    sized = counts.withColumn("cohort_pools", F.max("active_pools").over(Window.partitionBy("cohort")))
-    return sized.withColumn("retention", F.col("active_pools") / F.col("cohort_pools"))
+    return market_metrics.cohort_retention(read_table(spark, data_dir, "pool_points"))
 
 
 def approx_active_pools(spark: SparkSession, data_dir: str, *, window_days: int = 30) -> DataFrame:
-    """Estimate for every chain and day how many distinct pools reported in the trailing days.
-
-    Each chain and day is reduced to a sketch of bounded size, and the sketches of a window are merged.
-    """
-    points, listing = _inputs(spark, data_dir)
-    # A sketch skips empty text, which the hash of an id never is.
-    sketch = F.hll_sketch_agg(F.xxhash64("pool_id"), SKETCH_BITS).alias("sketch")
-    daily = with_pool(dated(points), listing, "chain").groupBy("day", "chain").agg(sketch)
-    window = Window.partitionBy("chain").orderBy(F.unix_date("day")).rangeBetween(1 - window_days, Window.currentRow)
-    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch").over(window))
-    return daily.select("chain", "day", estimate.alias("active_pools"))
+    """Estimate for every chain and day how many distinct pools reported in the trailing days."""
+    return market_metrics.trailing_active_pools(*read_series_and_listing(spark, data_dir), window_days)
 
 
 def approx_apy_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distribution of yields for every protocol and month from mergeable summaries."""
-    points, listing = _inputs(spark, data_dir)
-    yields = with_pool(_by_month(points.where(F.col("apy").isNotNull())), listing, "protocol_slug")
-    estimates = F.percentile_approx("apy", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return yields.groupBy("protocol_slug", "month").agg(
-        F.count("*").alias("points"), *[estimates[index].alias(name) for index, name in enumerate(QUANTILES)]
-    )
+    """Estimate the distribution of yields for every protocol and month."""
+    return market_metrics.monthly_yield_quantiles(*read_series_and_listing(spark, data_dir))

@@ -2,27 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldmart.functions.times import is_well_formed, utc_day
-from yieldmart.functions.values import is_plausible_apy, total
-from yieldmart.operators import audit
-from yieldmart.operators.facts import pool_dimension
-from yieldmart.operators.joins import lookup
-from yieldmart.operators.profiling import copies, figures
-from yieldmart.operators.quality import any_of
-from yieldmart.operators.series import dated, pool_timeline
+from yieldmart.operators import audit, completeness
+from yieldmart.operators.profiling import figures
 from yieldmart.plans import defaults
-from yieldmart.schemas import INPUT_TABLES, MEASURES
+from yieldmart.schemas import INPUT_TABLES
 from yieldmart.session import run_together
 from yieldmart.sinks.workspace import Workspace
-from yieldmart.sources.tables import read_table
-
-# A reading is on time if it arrives no later than the morning after its day.
-EXPECTED_DELAY_DAYS = 1
+from yieldmart.sources.tables import read_series_and_listing, read_table
 
 
 def freshness_check(
@@ -60,57 +51,15 @@ def load_log_retention(
 
 
 def series_gaps(spark: SparkSession, data_dir: str, *, as_of: date = defaults.LAST_SERIES_DAY) -> DataFrame:
-    """The runs of days on which a pool reported nothing. A gap is open if it lasts through ``as_of``."""
-    reported = dated(read_table(spark, data_dir, "pool_points"), last=as_of).select("pool_id", "day").distinct()
-    next_report = F.coalesce(F.lead("day").over(pool_timeline()), F.lit(as_of + timedelta(days=1)))
-    gaps = reported.withColumn("next_report", next_report).select(
-        "pool_id",
-        F.date_add("day", 1).alias("gap_start"),
-        F.date_sub("next_report", 1).alias("gap_end"),
-        (F.datediff("next_report", "day") - 1).alias("missing_days"),
-        (F.col("next_report") > as_of).alias("is_open"),
-    )
-    return gaps.where(F.col("missing_days") > 0)
+    """The runs of days on which a pool reported nothing, including pools that went silent."""
+    return completeness.gaps(read_table(spark, data_dir, "pool_points"), through=as_of)
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day, the readings that missed the next morning's append or were revised afterwards."""
-    # Rows differ in a measure if it takes two values, or is null in some of them but not in all.
-    is_revised = any_of(
-        (F.min(measure) < F.max(measure)) | F.count(measure).between(1, F.count("*") - 1) for measure in MEASURES
-    )
-    readings = (
-        dated(read_table(spark, data_dir, "pool_points"))
-        .groupBy("day", "pool_id", "ts")
-        .agg(
-            F.datediff(utc_day(F.min("fetched_at")), "day").alias("delay"),
-            (F.min("fetched_at") < F.max("fetched_at")).alias("is_refetched"),
-            is_revised.alias("is_revised"),
-        )
-    )
-    return readings.groupBy("day").agg(
-        F.count("*").alias("readings"),
-        F.count_if(F.col("delay") > EXPECTED_DELAY_DAYS).alias("late_readings"),
-        F.count_if("is_refetched").alias("refetched_readings"),
-        F.count_if("is_revised").alias("revised_readings"),
-        F.max("delay").alias("max_delay_days"),
-    )
+    return completeness.arrivals(read_table(spark, data_dir, "pool_points"))
 
 
 def quality_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The faults of the series by arrival date and protocol. Unlisted pools count under a null protocol."""
-    faults = {
-        "bad_timestamps": ~is_well_formed("ts"),
-        "null_tvls": F.col("tvl_usd").isNull(),
-        "negative_tvls": F.col("tvl_usd") < 0,
-        "extreme_apys": ~is_plausible_apy("apy"),
-    }
-    pools = pool_dimension(read_table(spark, data_dir, "pools"), "protocol_slug").withColumn("is_listed", F.lit(True))
-    points = lookup(copies(read_table(spark, data_dir, "pool_points")), pools, "pool_id", "left")
-    return points.groupBy(utc_day("fetched_at").alias("fetch_date"), "protocol_slug").agg(
-        F.sum("copies").alias("points"),
-        F.count_distinct("pool_id").alias("pool_count"),
-        total("copies", where=F.col("is_listed").isNull()).alias("orphan_points"),
-        *[total("copies", where=is_faulty).alias(fault) for fault, is_faulty in faults.items()],
-        (F.sum("copies") - F.count("*")).alias("duplicate_rows"),
-    )
+    """The quality of the series over time, by arrival date and protocol."""
+    return completeness.faults_by_arrival(*read_series_and_listing(spark, data_dir))

@@ -1,65 +1,29 @@
-"""How pools and tokens are connected: shared contracts, exposure, routes and centrality."""
+"""Reports on how pools and tokens are connected: shared contracts, exposure, routes and centrality."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from yieldmart.functions.ids import address_of
-from yieldmart.functions.values import total
 from yieldmart.operators import token_graph
-from yieldmart.operators.components import connected_components
-from yieldmart.operators.facts import pool_dimension
-from yieldmart.operators.joins import lookup, row_counts, stack
-from yieldmart.schemas import TOKEN_LISTS
-from yieldmart.sources.tables import read_table
-
-
-def _pools_on_chains(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
-    listing = read_table(spark, data_dir, "pools").where(F.col("chain").isNotNull())
-    return pool_dimension(listing, "chain", *attributes)
+from yieldmart.operators.identity import identity_groups
+from yieldmart.sources.tables import read_all_listings, read_table
 
 
 def pool_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the pool ids that ever shared an address on one chain, directly or through other pools."""
-    listings = [read_table(spark, data_dir, name) for name in ("pools", "pool_snapshots")]
-    sightings = stack(listing.select("pool", "chain", "pool_old") for listing in listings)
-    contracts = sightings.distinct().select("pool", "chain", address_of("pool_old").alias("address"))
-    contracts = contracts.where(F.col("chain").isNotNull() & (F.octet_length("address") > 0))
-    # Each pool is linked to one pool of its contract, rather than to all of them.
-    anchors = contracts.groupBy("chain", "address").agg(F.min("pool").alias("anchor"), F.count("*").alias("holders"))
-    links = lookup(contracts, anchors.where(F.col("holders") > 1), ["chain", "address"])
-    roots = connected_components(links, "pool", "anchor").toDF("pool", "group_id")
-
-    pools = sightings.select("pool").distinct().join(roots, "pool", "left")
-    grouped = pools.withColumn("group_id", F.coalesce("group_id", "pool"))
-    sized = lookup(grouped, row_counts(roots, "group_id", "others"), "group_id", "left").fillna({"others": 0})
-    return sized.select("pool", "group_id", (F.col("others") + 1).alias("group_size"))
+    return identity_groups(read_all_listings(spark, data_dir))
 
 
 def token_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each token, the pools that hold it or pay it as a reward, and its equal share of their TVL."""
-    pools = _pools_on_chains(spark, data_dir, "protocol_slug", "tvl_usd", *TOKEN_LISTS)
-    lists = F.posexplode(F.array(*[token_graph.token_set(name) for name in TOKEN_LISTS])).alias("list", "tokens")
-    is_held = F.col("list") == TOKEN_LISTS.index("underlying_tokens")
-    tokens = (
-        pools.select("chain", "protocol_slug", "tvl_usd", lists)
-        .withColumn("share", F.try_divide("tvl_usd", F.array_size("tokens")))
-        .withColumn("token", F.explode("tokens"))
-    )
-    return tokens.groupBy(*token_graph.TOKEN).agg(
-        F.count_if(is_held).alias("pool_count"),
-        F.count_if(~is_held).alias("reward_pool_count"),
-        F.count_distinct(F.when(is_held, F.col("protocol_slug"))).alias("protocol_count"),
-        total("share", where=is_held & (F.col("share") > 0)).alias("tvl_usd"),
-    )
+    """For each token, the pools that hold it or pay it as a reward, and the TVL that rests on it."""
+    return token_graph.exposure(read_table(spark, data_dir, "pools"))
 
 
 def token_route_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each token, how many pools one must trade through to reach its chain's most held token."""
-    return token_graph.hops_to_hub(_pools_on_chains(spark, data_dir, "underlying_tokens"))
+    return token_graph.hops_to_hub(read_table(spark, data_dir, "pools"))
 
 
 def token_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how central each token is among the tokens that share pools, to within one percent."""
-    return token_graph.centrality(_pools_on_chains(spark, data_dir, "underlying_tokens"))
+    return token_graph.centrality(read_table(spark, data_dir, "pools"))

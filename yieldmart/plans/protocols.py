@@ -5,12 +5,11 @@ from __future__ import annotations
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldmart.operators.facts import pool_dimension
-from yieldmart.operators.joins import in_projects, row_counts, stack
-from yieldmart.operators.ordering import first_rows
+from yieldmart.operators import protocol_metrics
+from yieldmart.operators.joins import in_projects, stack
 from yieldmart.plans import defaults
 from yieldmart.session import persisted, run_together
 from yieldmart.sinks.files import save_csv, save_json
@@ -21,14 +20,9 @@ from yieldmart.sources.tables import read_documents, read_table
 LEADERS = 10
 
 
-def _largest(protocols: DataFrame, count: int) -> DataFrame:
-    valued = protocols.where(F.col("tvl").isNotNull()).select("protocol_id", "slug", "name", "tvl")
-    return first_rows(valued.orderBy(F.desc("tvl"), "protocol_id"), count)
-
-
 def top_protocols(spark: SparkSession, data_dir: str, *, count: int = LEADERS) -> DataFrame:
     """The protocols with the greatest TVL."""
-    return _largest(read_table(spark, data_dir, "protocols"), count)
+    return protocol_metrics.largest(read_table(spark, data_dir, "protocols"), count)
 
 
 def chain_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,21 +40,18 @@ def protocol_overview(spark: SparkSession, data_dir: str, out_dir: str | None =
     workspace = Workspace.open(spark, out_dir, "protocol_overview")
     targets = read_table(spark, data_dir, "target_projects")
     protocols = in_projects(read_table(spark, data_dir, "protocols"), targets, "slug")
-    by_chain = (
-        chain_entries(protocols)
-        .groupBy("chain")
-        .agg(F.sum("chain_tvl").alias("total_tvl"), F.count_distinct("slug").alias("protocol_count"))
-    )
+    largest_first = [F.desc("total_tvl"), "chain"]
+    by_chain = protocol_metrics.chain_totals(chain_entries(protocols)).orderBy(*largest_first)
     chains, missing, largest, *_ = run_together(
         spark,
-        lambda: workspace.save("reports/tvl_by_chain", by_chain.orderBy(F.desc("total_tvl"), "chain")),
+        lambda: workspace.save("reports/tvl_by_chain", by_chain),
         targets.subtract(protocols.select("slug").distinct()).collect,
-        _largest(protocols, LEADERS).collect,
+        protocol_metrics.largest(protocols, LEADERS).collect,
         lambda: workspace.save("raw/target_protocols", flat_protocols(protocols)),
         lambda: workspace.export("target_protocols", flat_protocols(protocols), save_json),
     )
     workspace.report(missing_targets=sorted(row.slug for row in missing), largest=[row.asDict() for row in largest])
-    return chains.orderBy(F.desc("total_tvl"), "chain")
+    return chains.orderBy(*largest_first)
 
 
 def protocol_tvl_history(
@@ -76,15 +67,10 @@ def protocol_tvl_history(
     The ``as_of`` day is still incomplete and is left out. Returns all three datasets with their ``grain``.
     """
     workspace = Workspace.open(spark, out_dir, "protocol_tvl_history")
-    grains = {"daily": F.lit(True), "weekly": F.weekday("day") == 0, "monthly": F.dayofmonth("day") == 1}
     with persisted(decode_histories(read_documents(spark, data_dir, "protocol_details"))) as histories:
         failed = histories.where(F.col("failure").isNotNull()).select("slug", "fetched_at", "failure", "body")
-        entries = history_entries(histories.where(F.col("failure").isNull()), since, as_of)
-        daily = entries.select("protocol_slug", "protocol_version", "chain", "day", "total_tvl_usd").fillna(0.0)
-        writes = [
-            partial(workspace.export, f"protocol_tvl_{grain}", daily.where(is_sampled), save_csv)
-            for grain, is_sampled in grains.items()
-        ]
+        grains = protocol_metrics.grains(history_entries(histories.where(F.col("failure").isNull()), since, as_of))
+        writes = [partial(workspace.export, f"protocol_tvl_{grain}", rows, save_csv) for grain, rows in grains.items()]
         *exports, failures = run_together(spark, *writes, lambda: workspace.quarantine("protocol_details", failed))
     exported = dict(zip(grains, exports, strict=True))
     workspace.report(quarantined=failures, **{grain: written for grain, (_, written) in exported.items()})
@@ -98,48 +84,18 @@ def protocol_tvl_forward_fill(
     since: date = defaults.PROTOCOL_HISTORY_START,
     as_of: date = defaults.PROCESSING_DAY,
 ) -> DataFrame:
-    """A gapless daily TVL series per protocol and chain, up to the day before ``as_of``.
-
-    A day without an entry carries the last known value, and ``days_stale`` tells how old that is.
-    """
-    entries = history_entries(decode_histories(read_documents(spark, data_dir, "protocol_details")), since, as_of)
-    known = (
-        entries.where(F.col("total_tvl_usd").isNotNull())
-        .groupBy("day", "slug", "chain")
-        .agg(F.max(F.struct("seconds", "total_tvl_usd"))["total_tvl_usd"].alias("total_tvl_usd"))
-    )
-    next_known = F.coalesce(F.lead("day").over(Window.partitionBy("slug", "chain").orderBy("day")), F.lit(as_of))
-    spans = known.withColumn("days_valid", F.datediff(next_known, "day"))
-    filled = spans.withColumn("days_stale", F.explode(F.sequence(F.lit(0), F.col("days_valid") - 1)))
-    return filled.select("slug", "chain", F.date_add("day", "days_stale").alias("day"), "total_tvl_usd", "days_stale")
+    """A gapless daily TVL series per protocol and chain, carrying the last known value over missing days."""
+    histories = decode_histories(read_documents(spark, data_dir, "protocol_details"))
+    return protocol_metrics.forward_fill(history_entries(histories, since, as_of), before=as_of)
 
 
 def protocol_tvl_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The TVL that each protocol reports per chain, against the sum of its pools there.
-
-    The two sources spell chains differently, so those are matched trimmed and in lower case.
-    """
-    chain = F.lower(F.trim("chain")).alias("chain")
-    pools = pool_dimension(read_table(spark, data_dir, "pools"), "protocol_slug", "chain", "tvl_usd")
-    of_pools = pools.where(F.col("tvl_usd") > 0).select(F.col("protocol_slug").alias("slug"), chain, "tvl_usd")
-    reported = chain_entries(read_table(spark, data_dir, "protocols")).select("slug", chain, "chain_tvl")
-    both = of_pools.unionByName(reported, allowMissingColumns=True).dropna(subset=["slug", "chain"])
-    return both.groupBy("slug", "chain").agg(
-        F.count("tvl_usd").alias("pool_count"),
-        F.sum("tvl_usd").alias("pool_tvl"),
-        F.sum("chain_tvl").alias("reported_tvl"),
-        (F.sum("tvl_usd") / F.sum("chain_tvl")).alias("ratio"),
-    )
+    """The TVL that each protocol reports per chain, against the sum of its pools there."""
+    reported = chain_entries(read_table(spark, data_dir, "protocols"))
+    return protocol_metrics.reconcile(reported, read_table(spark, data_dir, "pools"))
 
 
 def target_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each tracked or listed slug whether it is ``found``, ``missing`` or ``unexpected``."""
-    targets = read_table(spark, data_dir, "target_projects").withColumn("is_target", F.lit(True))
-    pools = pool_dimension(read_table(spark, data_dir, "pools"), "protocol_slug").dropna()
-    slugs = (
-        targets.join(row_counts(pools, "protocol_slug", "pool_count", as_key="slug"), "slug", "full")
-        .join(row_counts(read_table(spark, data_dir, "protocols"), "slug", "protocol_rows"), "slug", "left")
-        .fillna(0)
-    )
-    status = F.when(F.col("is_target").isNull(), "unexpected").when(F.col("protocol_rows") == 0, "missing")
-    return slugs.select("slug", status.otherwise("found").alias("status"), "protocol_rows", "pool_count")
+    """Compare the tracked protocols with what arrived: missing targets and unexpected protocols."""
+    tables = [read_table(spark, data_dir, name) for name in ("target_projects", "protocols", "pools")]
+    return protocol_metrics.slug_coverage(*tables)

@@ -14,7 +14,6 @@ from yieldmart.operators.ordering import in_order
 from yieldmart.operators.profiling import figures
 from yieldmart.operators.series import MERGE_ACTIONS, latest_readings, merge_readings
 from yieldmart.plans import defaults
-from yieldmart.plans.extract import decoded_table
 from yieldmart.plans.transform import target_pools
 from yieldmart.schemas import FLAG, SERIES, TEXT, declare
 from yieldmart.session import persisted, run_together
@@ -84,7 +83,7 @@ def merge_refetched_series(spark: SparkSession, data_dir: str, out_dir: str | No
         stored = copy.read()
     else:
         stored = latest_readings(read_table(spark, data_dir, "pool_points"), recency="fetched_at")
-    fetched = responses.latest_chart_points(decoded_table(spark, data_dir, "chart_responses"))
+    fetched = responses.latest_chart_points(responses.read_charts(spark, data_dir))
     merged, written = observed(
         merge_readings(stored, latest_readings(fetched, recency="position")),
         **{action: F.count_if(F.col("action") == action) for action in MERGE_ACTIONS},

@@ -20,7 +20,7 @@ from yieldmart.session import run_together
 from yieldmart.sinks.files import observed
 from yieldmart.sinks.warehouse import warehouse_rows
 from yieldmart.sinks.workspace import Workspace
-from yieldmart.sources.tables import read_table
+from yieldmart.sources.tables import read_series_and_listing, read_table
 
 SAVED_FACTS = "model/facts"
 
@@ -91,7 +91,7 @@ def fact_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Put every point beside its pool's current state, and report how many points found their pool."""
-    points, listing = read_table(spark, data_dir, "pool_points"), read_table(spark, data_dir, "pools")
+    points, listing = read_series_and_listing(spark, data_dir)
     match = coverage(points, listing).first()
     Workspace.open(spark, out_dir, "enrich_series").report(
         rows=match.points,

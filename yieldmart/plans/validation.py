@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldmart.errors import DataQualityError
-from yieldmart.functions.ids import address_of, binary_to_hex, clean_id
 from yieldmart.operators import integrity, quality
-from yieldmart.operators.facts import addressed_pools, pool_dimension
+from yieldmart.operators.facts import addressed_pools
+from yieldmart.operators.identity import audit_legacy_ids
 from yieldmart.operators.joins import lookup, row_counts, stack
 from yieldmart.operators.profiling import figures, null_counts, repeated_keys
 from yieldmart.operators.series import dated, with_day
@@ -17,7 +17,7 @@ from yieldmart.schemas import FACTS, LISTING, TOKEN_LISTS, column_types, compare
 from yieldmart.session import run_together
 from yieldmart.sinks.files import observed
 from yieldmart.sinks.workspace import Workspace
-from yieldmart.sources.tables import read_parquet, read_table, table_path
+from yieldmart.sources.tables import read_parquet, read_series_and_listing, read_table, table_path
 
 
 def _split_by_verdict(workspace: Workspace, name: str, checked: DataFrame) -> None:
@@ -84,7 +84,7 @@ def quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     The report adds each column's type and null count, and the repeated pools are listed beside it.
     """
     workspace = Workspace.open(spark, out_dir, "quality_report")
-    points, listing = read_table(spark, data_dir, "pool_points"), read_table(spark, data_dir, "pools")
+    points, listing = read_series_and_listing(spark, data_dir)
     repeated = row_counts(listing, "pool", "row_count").where(F.col("row_count") > 1)
     metrics, of_points, of_listing, _ = run_together(
         spark,
@@ -118,30 +118,19 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the series and the listing match, by rows and by sets of pools."""
-    return integrity.coverage(read_table(spark, data_dir, "pool_points"), read_table(spark, data_dir, "pools"))
+    return integrity.coverage(*read_series_and_listing(spark, data_dir))
 
 
 def pool_join_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points and date range of each pool in the series, and whether the listing lacks it."""
-    points = read_table(spark, data_dir, "pool_points")
-    return integrity.pool_point_counts(points, read_table(spark, data_dir, "pools"))
+    return integrity.pool_point_counts(*read_series_and_listing(spark, data_dir))
 
 
 def orphan_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points whose pool is not listed, and which an inner join therefore drops silently."""
-    listed = read_table(spark, data_dir, "pools").select(F.col("pool").alias("pool_id")).distinct()
-    return lookup(read_table(spark, data_dir, "pool_points"), listed, "pool_id", "anti")
+    return integrity.orphans(*read_series_and_listing(spark, data_dir))
 
 
 def legacy_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean every legacy id, tell whether it holds an address, and count the pools that share that."""
-    status = F.when(F.col("pool_old").isNull(), "missing").when(address_of("pool_old").isNull(), "bad")
-    ids = pool_dimension(read_table(spark, data_dir, "pools"), "pool_old").select(
-        F.col("pool_id").alias("pool"),
-        clean_id("pool_old").alias("pool_old_clean"),
-        status.otherwise("ok").alias("status"),
-        binary_to_hex(address_of("pool_old")).alias("address"),
-        F.octet_length(address_of("pool_old")).alias("address_bytes"),
-    )
-    sharing = row_counts(ids, "address", "sharing_pools")
-    return lookup(ids, sharing, "address", "left").select(*ids.columns, "sharing_pools")
+    return audit_legacy_ids(read_table(spark, data_dir, "pools"))

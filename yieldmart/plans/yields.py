@@ -1,21 +1,13 @@
-"""Analyses of each pool's own history.
-
-They start from the daily closes. A pool then has at most one row per calendar day, so a window over its
-history is small however often it was polled.
-"""
+"""Reports on each pool's own history of yields and TVL."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from yieldmart.functions.values import LOWEST_APY, is_plausible_apy
-from yieldmart.operators.series import daily_closes, days_away, pool_timeline, trailing_days
+from yieldmart.operators import pool_metrics
+from yieldmart.operators.series import daily_closes
 from yieldmart.sources.tables import read_table
 
-# Scales a median absolute deviation to the standard deviation of normal data.
-MAD_TO_SIGMA = 1.4826
-
 
 def _closes(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:
     return daily_closes(read_table(spark, data_dir, "pool_points"), *measures)
@@ -23,70 +15,24 @@ def _closes(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:
 
 def rolling_yield_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plausible daily yield with its change over 1, 7 and 30 calendar days and its 30-day mean."""
-    closes = _closes(spark, data_dir, "apy").where(is_plausible_apy("apy"))
-    return closes.select(
-        "*",
-        *[(F.col("apy") - days_away("apy", -days)).alias(f"apy_change_{days}d") for days in (1, 7, 30)],
-        F.avg("apy").over(trailing_days(30)).alias("apy_mean_30d"),
-        F.count("*").over(trailing_days(30)).cast("int").alias("days_30d"),
-    )
+    return pool_metrics.rolling_yields(_closes(spark, data_dir, "apy"))
 
 
 def pool_risk_return(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pool's compounded ``growth``, the volatility of its yield and the deepest fall of its TVL."""
-    is_usable = (F.col("tvl_usd") > 0) & is_plausible_apy("apy") & (F.col("apy") > LOWEST_APY)
-    peak = F.max("tvl_usd").over(pool_timeline().rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    closes = _closes(spark, data_dir, "tvl_usd", "apy").where(is_usable).withColumn("peak", peak)
-    return closes.groupBy("pool_id").agg(
-        F.count("*").alias("days"),
-        F.exp(F.sum(F.log1p(F.col("apy") / 100)) / 365).alias("growth"),
-        F.stddev_samp("apy").alias("apy_std"),
-        F.max(1 - F.col("tvl_usd") / F.col("peak")).alias("max_drawdown"),
-    )
+    """Each pool's compounded yield, the volatility of that yield and the deepest fall of its TVL."""
+    return pool_metrics.risk_and_return(_closes(spark, data_dir, "tvl_usd", "apy"))
 
 
 def reward_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pool's unbroken runs of days with a reward yield, and its TVL at both ends."""
-    rewarded = _closes(spark, data_dir, "tvl_usd", "apy_reward").where(F.col("apy_reward") > 0)
-    # Within a run of consecutive days, the day and the row number rise together.
-    runs = rewarded.withColumn("run", F.unix_date("day") - F.row_number().over(pool_timeline()))
-    campaigns = runs.groupBy("pool_id", "run").agg(
-        F.min("day").alias("start_day"),
-        F.max("day").alias("end_day"),
-        F.count("*").cast("int").alias("days"),
-        F.avg("apy_reward").alias("mean_apy_reward"),
-        F.min_by("tvl_usd", "day").alias("start_tvl"),
-        F.max_by("tvl_usd", "day").alias("end_tvl"),
-    )
-    return campaigns.drop("run")
+    """Each pool's unbroken periods of reward payments, and its TVL at both ends."""
+    return pool_metrics.reward_runs(_closes(spark, data_dir, "tvl_usd", "apy_reward"))
 
 
 def apy_anomalies(spark: SparkSession, data_dir: str, *, threshold: float = 3.5, min_days: int = 30) -> DataFrame:
-    """The daily yields whose robust z-score, from their own pool's median and spread, passes the threshold."""
-    pool = Window.partitionBy("pool_id")
-    deviation = F.col("apy") - F.col("median_apy")
-    scored = (
-        _closes(spark, data_dir, "apy")
-        .where(F.col("apy").isNotNull())
-        .withColumns({"days": F.count("*").over(pool), "median_apy": F.median("apy").over(pool)})
-        .where(F.col("days") >= min_days)
-        .withColumn("mad", F.median(F.abs(deviation)).over(pool))
-        .withColumn("score", F.try_divide(deviation, MAD_TO_SIGMA * F.col("mad")))
-    )
-    return scored.where(F.abs("score") > threshold).drop("days")
+    """The daily yields that lie far outside their own pool's usual range."""
+    return pool_metrics.yield_outliers(_closes(spark, data_dir, "apy"), threshold, min_days)
 
 
 def yield_spread_over_base_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each daily yield less the benchmark rate in force, which is the last known one however old."""
-    rates = read_table(spark, data_dir, "base_rates").where(F.col("rate").isNotNull())
-    # There is at most one rate per day, so the calendar bounds both the window and the broadcast.
-    days_in_force = F.coalesce(F.datediff(F.lead("rate_date").over(Window.orderBy("rate_date")), "rate_date"), F.lit(1))
-    calendar = (
-        rates.withColumn("days_in_force", days_in_force)
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("days_in_force") - 1)))
-        .select(F.date_add("rate_date", "offset").alias("rate_day"), "rate_date", "rate")
-    )
-    last_change = rates.select(F.max("rate_date")).scalar()
-    closes = _closes(spark, data_dir, "apy").where(F.col("apy").isNotNull())
-    rated = closes.withColumn("rate_day", F.least("day", last_change)).join(F.broadcast(calendar), "rate_day", "left")
-    return rated.select("pool_id", "day", "apy", "rate_date", "rate", (F.col("apy") - F.col("rate")).alias("spread"))
+    """Each daily yield against the benchmark rate in force on that day."""
+    return pool_metrics.spread_over_rate(_closes(spark, data_dir, "apy"), read_table(spark, data_dir, "base_rates"))

@@ -67,6 +67,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, check: bool = F
     return conform(read_parquet(spark, path), schema, name) if check else read_parquet(spark, path, schema)
 
 
+def read_series_and_listing(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "pool_points"), read_table(spark, data_dir, "pools")
+
+
+def read_all_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the current listing and of all earlier ones."""
+    earlier = read_table(spark, data_dir, "pool_snapshots").drop("snapshot_date")
+    return read_table(spark, data_dir, "pools").unionByName(earlier)
+
+
 def _spread(rows: DataFrame, path: str, key: str) -> DataFrame:
     spark = rows.sparkSession
     is_small = filesystem.size_bytes(spark, path) <= _SMALL_BYTES
