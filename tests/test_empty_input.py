@@ -2,7 +2,7 @@
 
 import pytest
 
-from yieldmart.cli import find_jobs
+from yieldmart.jobs import find_jobs
 
 JOBS = find_jobs()
 

@@ -3,8 +3,8 @@
 import pytest
 
 from tests.support import assert_same_rows, duckdb_rows, sample_data
-from yieldmart.cli import find_jobs
 from yieldmart.expected import expected_sql
+from yieldmart.jobs import find_jobs
 
 JOBS = find_jobs()
 EXPECTED = expected_sql("yieldmart.plans", "yieldmart.streaming")

@@ -8,21 +8,15 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-import pkgutil
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
-from importlib import import_module
 from types import UnionType
 from typing import get_args, get_origin
 
-from pyspark.sql import DataFrame
-
-from yieldmart import plans, streaming
 from yieldmart.errors import YieldmartError
+from yieldmart.jobs import Job, find_jobs
 from yieldmart.session import build_session
 
-Job = Callable[..., DataFrame]
-
 _PARSERS = {str: str, int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
 _OUT_DIR_HELP = "the job's workspace; give the same one to runs that build on each other"
 
@@ -36,24 +30,6 @@ class _Assignments(argparse.Action):
         setattr(namespace, self.dest, dict(value.split("=", 1) for value in values))
 
 
-def _is_job(member: object) -> bool:
-    if not inspect.isfunction(member) or member.__name__.startswith("_"):
-        return False
-    parameters = inspect.signature(member).parameters.values()
-    return [parameter.name for parameter in parameters if parameter.default is parameter.empty] == ["spark", "data_dir"]
-
-
-def find_jobs() -> dict[str, Job]:
-    """The public functions of ``plans`` and ``streaming`` that need only a session and a data folder."""
-    modules = [
-        import_module(f"{package.__name__}.{module.name}")
-        for package in (plans, streaming)
-        for module in pkgutil.iter_modules(package.__path__)
-    ]
-    jobs = dict(member for module in modules for member in inspect.getmembers(module, _is_job))
-    return dict(sorted(jobs.items()))
-
-
 def _option_settings(annotation: type) -> dict | None:
     """How to read a parameter of this type from text; nothing if it can only be given in Python."""
     kind = get_args(annotation)[0] if get_origin(annotation) is UnionType else annotation

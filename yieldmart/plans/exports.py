@@ -9,6 +9,7 @@ from yieldmart import filesystem
 from yieldmart.functions.ids import clean_id
 from yieldmart.functions.times import whole_seconds
 from yieldmart.functions.values import fixed_point
+from yieldmart.jobs import job
 from yieldmart.plans.transform import historical_facts
 from yieldmart.schemas import (
     FACTS,
@@ -38,6 +39,7 @@ def _series(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_spread(spark, table_path(data_dir, "pool_points"), SERIES, key="ts")
 
 
+@job
 def export_pools_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the listing as CSV, with lists as JSON text, whole-second times and the cleaned legacy id."""
     rows = read_table(spark, data_dir, "pools").select(
@@ -52,6 +54,7 @@ def export_pools_csv(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return _export(Workspace.open(spark, out_dir, "export_pools_csv"), "pools_csv", rows, save_csv)
 
 
+@job
 def export_series_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the series as CSV, with each measure both in whole millionths and as a float."""
     rows = _series(spark, data_dir).select(
@@ -63,6 +66,7 @@ def export_series_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _export(Workspace.open(spark, out_dir, "export_series_csv"), "series_csv", rows, save_csv)
 
 
+@job
 def export_series_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the series as JSON records, and return them loaded back without loss."""
     rows = _series(spark, data_dir).withColumnRenamed("ts", "timestamp").select(*SERIES_JSON.names)
@@ -70,6 +74,7 @@ def export_series_json(spark: SparkSession, data_dir: str, out_dir: str | None =
     return stored.withColumnRenamed("timestamp", "ts").select(*SERIES.names)
 
 
+@job
 def publish_facts_ndjson(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the facts as the JSON lines of a warehouse insert, beside the table's definition.
 
@@ -88,6 +93,7 @@ def publish_listing(workspace: Workspace, listing: DataFrame) -> DataFrame:
     return table
 
 
+@job
 def publish_pools(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the current listing by full refresh, so that nothing of the last publication remains."""
     return publish_listing(Workspace.open(spark, out_dir, "publish_pools"), read_table(spark, data_dir, "pools"))

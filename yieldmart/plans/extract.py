@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldmart.functions.times import utc_day
+from yieldmart.jobs import job
 from yieldmart.operators.joins import in_projects
 from yieldmart.operators.quality import check_metadata
 from yieldmart.plans import defaults
@@ -82,6 +83,7 @@ def last_landing(workspace: Workspace) -> tuple[DataFrame, DataFrame, dict]:
     return records, points, {"reused_landing": True}
 
 
+@job
 def extract_pools(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the listing pages as typed pool records of the target projects, under the fetch date."""
     workspace = Workspace.open(spark, out_dir, "extract_pools")
@@ -90,6 +92,7 @@ def extract_pools(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return landed.drop("position")
 
 
+@job
 def extract_charts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the charts as one typed series under the fetch date, recording the pools whose fetch failed."""
     workspace = Workspace.open(spark, out_dir, "extract_charts")
@@ -98,6 +101,7 @@ def extract_charts(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return landed
 
 
+@job
 def extract_protocols(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the whole protocol list in flat form, with nested values as JSON text."""
     protocols = flat_protocols(read_table(spark, data_dir, "protocols"))
@@ -105,6 +109,7 @@ def extract_protocols(spark: SparkSession, data_dir: str, out_dir: str | None =
     return Workspace.open(spark, out_dir, "extract_protocols").save("raw/protocols", protocols)
 
 
+@job
 def pool_metadata_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, day: date = defaults.PROCESSING_DAY
 ) -> DataFrame:

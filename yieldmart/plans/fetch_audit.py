@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yieldmart.jobs import job
 from yieldmart.operators import response_audits
 from yieldmart.sinks.workspace import Workspace
 from yieldmart.sources.responses import read_charts, read_pages
 from yieldmart.sources.tables import read_table
 
 
+@job
 def validate_chart_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give each chart response a verdict, and quarantine all but the ``ok`` ones with their bodies."""
     workspace = Workspace.open(spark, out_dir, "validate_chart_responses")
@@ -21,11 +23,13 @@ def validate_chart_responses(spark: SparkSession, data_dir: str, out_dir: str |
     return verdicts
 
 
+@job
 def listing_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """In which JSON types the listing's measures arrive, and how many of them convert to no number."""
     return response_audits.measure_types(read_pages(spark, data_dir))
 
 
+@job
 def load_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace every chart response through a full load, accounting for the points that become no facts."""
     targets = read_table(spark, data_dir, "target_projects")

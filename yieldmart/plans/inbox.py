@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from yieldmart import filesystem
 from yieldmart.functions.values import total
+from yieldmart.jobs import job
 from yieldmart.operators.profiling import figures
 from yieldmart.schemas import SERIES, TEXT, declare
 from yieldmart.session import persisted, run_together
@@ -45,6 +46,7 @@ def _write_csv_table(workspace: Workspace, records: DataFrame, layout: Row) -> N
     workspace.save(csv_table_folder(layout.table_name), inbox.csv_table(own, layout.columns))
 
 
+@job
 def ingest_csv_folder(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, folder: str | None = None
 ) -> DataFrame:
@@ -68,6 +70,7 @@ def ingest_csv_folder(
     return accepted.drop("table_key", "column_keys")
 
 
+@job
 def convert_series_json(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, folder: str | None = None
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from yieldmart.jobs import job
 from yieldmart.models import faults, forecast, yield_drops
 from yieldmart.models.segments import assign_segments, pool_features
 from yieldmart.operators.facts import pool_dimension
@@ -16,6 +17,7 @@ from yieldmart.sinks.scratch import materialize
 from yieldmart.sources.tables import read_table
 
 
+@job
 def tvl_forecast(
     spark: SparkSession, data_dir: str, *, origin: date = defaults.FORECAST_ORIGIN, horizon_days: int = 7
 ) -> DataFrame:
@@ -26,6 +28,7 @@ def tvl_forecast(
     return forecast.predict(features, model, origin, horizon_days)
 
 
+@job
 def apy_drop_classifier(
     spark: SparkSession,
     data_dir: str,
@@ -39,12 +42,14 @@ def apy_drop_classifier(
     return yield_drops.fit_and_score(examples, trained_through, scored_days)
 
 
+@job
 def pool_segments(spark: SparkSession, data_dir: str, *, segments: int = 6) -> DataFrame:
     """Divide the pools into segments that are alike in size, yield and yield stability."""
     closes = daily_closes(read_table(spark, data_dir, "pool_points"), "tvl_usd", "apy")
     return assign_segments(materialize(pool_features(closes), "segment-features"), segments)
 
 
+@job
 def learned_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each pool day by how likely it is a data fault, given what is normal for similar pools."""
     closes = daily_closes(read_table(spark, data_dir, "pool_points"), *MEASURES)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldmart.filesystem import OwnedFolder
+from yieldmart.jobs import job
 from yieldmart.operators.audit import never_uploaded, upload_records
 from yieldmart.operators.facts import addressed_pools, build_facts, pool_dimension, rejected_points
 from yieldmart.operators.joins import in_projects, lookup
@@ -27,6 +28,7 @@ from yieldmart.sources import responses
 from yieldmart.sources.tables import read_table
 
 
+@job
 def initial_load(
     spark: SparkSession,
     data_dir: str,
@@ -52,6 +54,7 @@ def initial_load(
     return warehouse_rows(facts) if dry_run else published.table.read()
 
 
+@job
 def daily_update(
     spark: SparkSession,
     data_dir: str,
@@ -91,6 +94,7 @@ def daily_update(
     return published.table.read()
 
 
+@job
 def upsert_day(
     spark: SparkSession,
     data_dir: str,
@@ -114,6 +118,7 @@ def upsert_day(
     return published.table.read()
 
 
+@job
 def backfill_missing_days(
     spark: SparkSession,
     data_dir: str,

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from yieldmart.jobs import job
 from yieldmart.operators.facts import find_row, pool_dimension
 from yieldmart.operators.joins import lookup
 from yieldmart.operators.ordering import first_rows, in_order, nulls_first, with_position
@@ -47,12 +48,14 @@ def find_protocol(spark: SparkSession, data_dir: str, slug: str) -> Row:
     return find_row(read_table(spark, data_dir, "protocols"), "slug", slug)
 
 
+@job
 def pools_by_tvl(spark: SparkSession, data_dir: str, *, ascending: bool = False) -> DataFrame:
     """Number all listed pools by their current TVL, largest first. Pools without one lead."""
     pools = read_table(spark, data_dir, "pools").select("pool", *LABELS, "tvl_usd").distinct()
     return with_position(pools, nulls_first("tvl_usd", descending=not ascending), "pool")
 
 
+@job
 def pool_history(spark: SparkSession, data_dir: str, *, legacy_id: str = defaults.LEGACY_ID) -> DataFrame:
     """The whole history, in time order, of the pools that have exactly this legacy id."""
     pools = pool_dimension(read_table(spark, data_dir, "pools").where(F.col("pool_old") == legacy_id), *LABELS)
@@ -62,11 +65,13 @@ def pool_history(spark: SparkSession, data_dir: str, *, legacy_id: str = default
     return history.select("position", "pool_id", "ts", *LABELS, *MEASURES)
 
 
+@job
 def series_in_time_order(spark: SparkSession, data_dir: str, *, descending: bool = False) -> DataFrame:
     """The whole series sorted by ``ts``. Points without one lead."""
     return in_order(read_table(spark, data_dir, "pool_points"), nulls_first("ts", descending), "pool_id", "fetched_at")
 
 
+@job
 def series_date_range(
     spark: SparkSession,
     data_dir: str,
@@ -81,12 +86,14 @@ def series_date_range(
     return ordered.select("position", *SERIES.names)
 
 
+@job
 def slug_search(spark: SparkSession, data_dir: str, *, pattern: str = defaults.SLUG_PATTERN) -> DataFrame:
     """The protocol slugs in any listing that match a regular expression, with their number of pools."""
     matches = read_all_listings(spark, data_dir).where(F.col("protocol_slug").rlike(pattern))
     return matches.groupBy("protocol_slug").agg(F.count_distinct("pool").alias("pool_count"))
 
 
+@job
 def address_day_counts(spark: SparkSession, data_dir: str, *, day: date = defaults.INSPECTED_DAY) -> DataFrame:
     """The facts and pools of each address on one day, beside the day's total. An absent day has no rows."""
     facts = day_facts(spark, data_dir, day=day)
@@ -117,6 +124,7 @@ def run_sql(
             rows.createOrReplaceTempView(name)
 
 
+@job
 def sql_query_preview(
     spark: SparkSession,
     data_dir: str,

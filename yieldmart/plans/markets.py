@@ -6,41 +6,49 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from yieldmart.jobs import job
 from yieldmart.operators import market_metrics
 from yieldmart.plans import defaults
 from yieldmart.sources.tables import read_series_and_listing, read_table
 
 
+@job
 def protocol_chain_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily TVL, TVL-weighted yield and market share of every protocol on every chain."""
     return market_metrics.daily_markets(*read_series_and_listing(spark, data_dir))
 
 
+@job
 def monthly_tvl_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-end TVL by protocol and chain, with subtotals for each and a total per month."""
     return market_metrics.month_end_rollup(*read_series_and_listing(spark, data_dir))
 
 
+@job
 def top_yields_by_chain(spark: SparkSession, data_dir: str, *, count: int = 5, min_tvl: float = 100_000) -> DataFrame:
     """A daily leaderboard of the best yields among the sizeable pools of each chain."""
     return market_metrics.yield_leaders(*read_series_and_listing(spark, data_dir), count, min_tvl)
 
 
+@job
 def tvl_change_breakdown(spark: SparkSession, data_dir: str, *, as_of: date = defaults.LAST_SERIES_DAY) -> DataFrame:
     """Explain each protocol's daily TVL change by the pools that entered, left, grew or shrank."""
     return market_metrics.tvl_movements(*read_series_and_listing(spark, data_dir), through=as_of)
 
 
+@job
 def pool_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the pools that first held value in a month, the share that holds value in each later month."""
     return market_metrics.cohort_retention(read_table(spark, data_dir, "pool_points"))
 
 
+@job
 def approx_active_pools(spark: SparkSession, data_dir: str, *, window_days: int = 30) -> DataFrame:
     """Estimate for every chain and day how many distinct pools reported in the trailing days."""
     return market_metrics.trailing_active_pools(*read_series_and_listing(spark, data_dir), window_days)
 
 
+@job
 def approx_apy_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distribution of yields for every protocol and month."""
     return market_metrics.monthly_yield_quantiles(*read_series_and_listing(spark, data_dir))

@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yieldmart.jobs import job
 from yieldmart.operators import audit, completeness
 from yieldmart.operators.profiling import figures
 from yieldmart.plans import defaults
@@ -16,6 +17,7 @@ from yieldmart.sinks.workspace import Workspace
 from yieldmart.sources.tables import read_series_and_listing, read_table
 
 
+@job
 def freshness_check(
     spark: SparkSession,
     data_dir: str,
@@ -28,6 +30,7 @@ def freshness_check(
     return audit.freshness(log, targets, as_of, max_age_hours)
 
 
+@job
 def load_log_retention(
     spark: SparkSession,
     data_dir: str,
@@ -50,16 +53,19 @@ def load_log_retention(
     return copy.read()
 
 
+@job
 def series_gaps(spark: SparkSession, data_dir: str, *, as_of: date = defaults.LAST_SERIES_DAY) -> DataFrame:
     """The runs of days on which a pool reported nothing, including pools that went silent."""
     return completeness.gaps(read_table(spark, data_dir, "pool_points"), through=as_of)
 
 
+@job
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day, the readings that missed the next morning's append or were revised afterwards."""
     return completeness.arrivals(read_table(spark, data_dir, "pool_points"))
 
 
+@job
 def quality_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of the series over time, by arrival date and protocol."""
     return completeness.faults_by_arrival(*read_series_and_listing(spark, data_dir))

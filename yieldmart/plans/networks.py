@@ -4,26 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from yieldmart.jobs import job
 from yieldmart.operators import token_graph
 from yieldmart.operators.identity import identity_groups
 from yieldmart.sources.tables import read_all_listings, read_table
 
 
+@job
 def pool_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the pool ids that ever shared an address on one chain, directly or through other pools."""
     return identity_groups(read_all_listings(spark, data_dir))
 
 
+@job
 def token_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each token, the pools that hold it or pay it as a reward, and the TVL that rests on it."""
     return token_graph.exposure(read_table(spark, data_dir, "pools"))
 
 
+@job
 def token_route_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each token, how many pools one must trade through to reach its chain's most held token."""
     return token_graph.hops_to_hub(read_table(spark, data_dir, "pools"))
 
 
+@job
 def token_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how central each token is among the tokens that share pools, to within one percent."""
     return token_graph.centrality(read_table(spark, data_dir, "pools"))

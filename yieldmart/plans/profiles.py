@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from yieldmart import filesystem
 from yieldmart.functions.columns import record
+from yieldmart.jobs import job
 from yieldmart.operators import profiling
 from yieldmart.operators.joins import stack
 from yieldmart.plans.transform import historical_facts, target_dimension
@@ -32,6 +33,7 @@ def _per_dataset(
     return stack(run_together(spark, *[partial(described, name) for name in datasets]))
 
 
+@job
 def schema_summary(
     spark: SparkSession, data_dir: str, *, datasets: Sequence[str] = ("pool_points", "pools")
 ) -> DataFrame:
@@ -39,6 +41,7 @@ def schema_summary(
     return _per_dataset(spark, data_dir, datasets, profiling.schema_summary)
 
 
+@job
 def numeric_profile(
     spark: SparkSession, data_dir: str, *, datasets: Sequence[str] = ("pool_points", "pools")
 ) -> DataFrame:
@@ -46,6 +49,7 @@ def numeric_profile(
     return _per_dataset(spark, data_dir, datasets, profiling.numeric_profile)
 
 
+@job
 def categorical_profile(
     spark: SparkSession, data_dir: str, *, datasets: Sequence[str] = ("pool_points", "pools", "protocols")
 ) -> DataFrame:
@@ -53,6 +57,7 @@ def categorical_profile(
     return _per_dataset(spark, data_dir, datasets, profiling.categorical_profile)
 
 
+@job
 def null_profile(
     spark: SparkSession,
     data_dir: str,
@@ -78,6 +83,7 @@ def _catalog_entry(name: str, rows: DataFrame, size_bytes: int, is_series: bool)
     )
 
 
+@job
 def dataset_catalog(
     spark: SparkSession,
     data_dir: str,
@@ -101,11 +107,13 @@ def dataset_catalog(
     )
 
 
+@job
 def dimension_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, variety, token list lengths, total TVL and mean yields of the target pools."""
     return profiling.dimension_summary(target_dimension(spark, data_dir))
 
 
+@job
 def fact_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, pools, date range, total TVL and mean yields of the facts."""
     return profiling.fact_summary(historical_facts(spark, data_dir))

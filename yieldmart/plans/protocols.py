@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yieldmart.jobs import job
 from yieldmart.operators import protocol_metrics
 from yieldmart.operators.joins import in_projects, stack
 from yieldmart.plans import defaults
@@ -20,11 +21,13 @@ from yieldmart.sources.tables import read_documents, read_table
 LEADERS = 10
 
 
+@job
 def top_protocols(spark: SparkSession, data_dir: str, *, count: int = LEADERS) -> DataFrame:
     """The protocols with the greatest TVL."""
     return protocol_metrics.largest(read_table(spark, data_dir, "protocols"), count)
 
 
+@job
 def chain_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every protocol's positive TVL by chain, one row each. An unreadable map gives no rows."""
     return chain_entries(read_table(spark, data_dir, "protocols")).select(
@@ -32,6 +35,7 @@ def chain_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def protocol_overview(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the target protocols and return their TVL by chain, largest first.
 
@@ -54,6 +58,7 @@ def protocol_overview(spark: SparkSession, data_dir: str, out_dir: str | None =
     return chains.orderBy(*largest_first)
 
 
+@job
 def protocol_tvl_history(
     spark: SparkSession,
     data_dir: str,
@@ -77,6 +82,7 @@ def protocol_tvl_history(
     return stack(rows.select(F.lit(grain).alias("grain"), "*") for grain, (rows, _) in exported.items())
 
 
+@job
 def protocol_tvl_forward_fill(
     spark: SparkSession,
     data_dir: str,
@@ -89,12 +95,14 @@ def protocol_tvl_forward_fill(
     return protocol_metrics.forward_fill(history_entries(histories, since, as_of), before=as_of)
 
 
+@job
 def protocol_tvl_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TVL that each protocol reports per chain, against the sum of its pools there."""
     reported = chain_entries(read_table(spark, data_dir, "protocols"))
     return protocol_metrics.reconcile(reported, read_table(spark, data_dir, "pools"))
 
 
+@job
 def target_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the tracked protocols with what arrived: missing targets and unexpected protocols."""
     tables = [read_table(spark, data_dir, name) for name in ("target_projects", "protocols", "pools")]

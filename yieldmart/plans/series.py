@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldmart.functions.times import day_of
+from yieldmart.jobs import job
 from yieldmart.operators.joins import lookup, stack
 from yieldmart.operators.ordering import in_order
 from yieldmart.operators.profiling import figures
@@ -47,6 +48,7 @@ def _save_in_time_order(workspace: Workspace, table: SwapTable, points: DataFram
     return found
 
 
+@job
 def resume_series_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Complete an interrupted load: keep the stored series and add the target pools that it lacks.
 
@@ -72,6 +74,7 @@ def resume_series_load(spark: SparkSession, data_dir: str, out_dir: str | None =
     return saved.read()
 
 
+@job
 def merge_refetched_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the fetched charts into a stored copy of the series, which the first run makes.
 
@@ -99,6 +102,7 @@ def day_cache(workspace: Workspace, data_dir: str) -> DayCache:
     return DayCache(spark, workspace.path("state/day_cache"), lambda: read_table(spark, data_dir, "pool_points"))
 
 
+@job
 def serve_day_slices(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, days: Sequence[date] = (defaults.INSPECTED_DAY,)
 ) -> DataFrame:

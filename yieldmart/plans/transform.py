@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yieldmart.jobs import job
 from yieldmart.operators.facts import build_facts, enrich, latest_snapshot, pool_dimension, rejected_points
 from yieldmart.operators.integrity import coverage
 from yieldmart.operators.joins import in_projects
@@ -46,11 +47,13 @@ def save_star_schema(workspace: Workspace, listing: DataFrame, points: DataFrame
     return saved, {"dimension": sizes, "facts": written.get, "quarantined_points": rejected}
 
 
+@job
 def latest_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest of the stored listings."""
     return latest_snapshot(read_table(spark, data_dir, "pool_snapshots"))
 
 
+@job
 def transform_latest_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and save the dimension and the facts from the newest stored listing and the stored series."""
     workspace = Workspace.open(spark, out_dir, "transform_latest_snapshot")
@@ -66,11 +69,13 @@ def target_pools(spark: SparkSession, data_dir: str, attributes: Sequence[str])
     return pool_dimension(listing, *attributes)
 
 
+@job
 def target_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pool dimension: one row per currently listed pool of a target project."""
     return target_pools(spark, data_dir, POOL_ATTRIBUTES)
 
 
+@job
 def historical_facts(
     spark: SparkSession, data_dir: str, *, first: date | None = None, last: date | None = None
 ) -> DataFrame:
@@ -79,16 +84,19 @@ def historical_facts(
     return warehouse_rows(build_facts(points, target_pools(spark, data_dir, FACT_ATTRIBUTES), first, last))
 
 
+@job
 def day_facts(spark: SparkSession, data_dir: str, *, day: date = defaults.INSPECTED_DAY) -> DataFrame:
     """The facts of one day, reading only the part of the series that can hold it."""
     return historical_facts(spark, data_dir, first=day, last=day)
 
 
+@job
 def fact_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored points of target pools that become no fact, each with the reason."""
     return rejected_points(read_table(spark, data_dir, "pool_points"), target_pools(spark, data_dir, ["pool_old"]))
 
 
+@job
 def enrich_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Put every point beside its pool's current state, and report how many points found their pool."""
     points, listing = read_series_and_listing(spark, data_dir)
@@ -102,6 +110,7 @@ def enrich_series(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return enrich(points, listing)
 
 
+@job
 def daily_close_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reduce the series to one row per pool and day, where later times and revisions win.
 

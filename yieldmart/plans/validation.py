@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldmart.errors import DataQualityError
+from yieldmart.jobs import job
 from yieldmart.operators import integrity, quality
 from yieldmart.operators.facts import addressed_pools
 from yieldmart.operators.identity import audit_legacy_ids
@@ -35,6 +36,7 @@ def _column_report(rows: DataFrame) -> dict:
     return {name: {"type": kind, "nulls": nulls[name]} for name, kind in column_types(rows.schema)}
 
 
+@job
 def validate_pool_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check every stored listing row, save the valid ones with cleaned token lists and quarantine the rest."""
     checked = quality.check_listing(read_table(spark, data_dir, "pool_snapshots"), ["snapshot_date", "pool"])
@@ -42,6 +44,7 @@ def validate_pool_rows(spark: SparkSession, data_dir: str, out_dir: str | None =
     return checked.select("snapshot_date", "pool", *TOKEN_LISTS, "failed_rules", "is_valid")
 
 
+@job
 def validate_protocol_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check every protocol record, save the valid ones and quarantine the rest."""
     checked = quality.check_protocols(read_table(spark, data_dir, "protocols"))
@@ -49,6 +52,7 @@ def validate_protocol_rows(spark: SparkSession, data_dir: str, out_dir: str | No
     return checked.select("protocol_id", "chains", "failed_rules", "is_valid")
 
 
+@job
 def validate_star_schema(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, enforce: bool = False
 ) -> DataFrame:
@@ -78,6 +82,7 @@ def validate_star_schema(
     return saved
 
 
+@job
 def quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The health of the stored series and listing: sizes, duplicates, orphans and implausible values.
 
@@ -97,11 +102,13 @@ def quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return metrics
 
 
+@job
 def daily_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the daily upload gate to every day of history, to show which would be rejected and why."""
     return quality.daily_gate(historical_facts(spark, data_dir)).drop("null_keys")
 
 
+@job
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every breach of the primary keys of the listings and the series, with its number of distinct rows."""
     as_key = {"pool": "pool_id", "snapshot_date": "day"}
@@ -116,21 +123,25 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the series and the listing match, by rows and by sets of pools."""
     return integrity.coverage(*read_series_and_listing(spark, data_dir))
 
 
+@job
 def pool_join_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points and date range of each pool in the series, and whether the listing lacks it."""
     return integrity.pool_point_counts(*read_series_and_listing(spark, data_dir))
 
 
+@job
 def orphan_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points whose pool is not listed, and which an inner join therefore drops silently."""
     return integrity.orphans(*read_series_and_listing(spark, data_dir))
 
 
+@job
 def legacy_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean every legacy id, tell whether it holds an address, and count the pools that share that."""
     return audit_legacy_ids(read_table(spark, data_dir, "pools"))

@@ -8,6 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yieldmart.jobs import job
 from yieldmart.operators import versions
 from yieldmart.operators.joins import in_projects
 from yieldmart.operators.ordering import in_order
@@ -59,6 +60,7 @@ def _merge_snapshots(workspace: Workspace, seen: DataFrame, dates: Sequence[date
     return table.read()
 
 
+@job
 def weekly_dimension_update(
     spark: SparkSession,
     data_dir: str,
@@ -87,11 +89,13 @@ def weekly_dimension_update(
     return dimension
 
 
+@job
 def initial_pool_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A versioned dimension started from the current listing alone: one open version per target pool."""
     return versions.first_versions(in_projects(read_table(spark, data_dir, "pools"), _targets(spark, data_dir)))
 
 
+@job
 def dimension_history_rebuild(
     spark: SparkSession,
     data_dir: str,
@@ -105,17 +109,20 @@ def dimension_history_rebuild(
     return workspace.save("model/pool_history", versions.build_versions(seen, tracked))
 
 
+@job
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pools added, removed or changed between consecutive listings, with the columns that changed."""
     return versions.listing_changes(read_table(spark, data_dir, "pool_snapshots"))
 
 
+@job
 def versioned_day_facts(spark: SparkSession, data_dir: str, *, day: date = defaults.REBUILD_DAY) -> DataFrame:
     """The facts of one day with the pool attributes that were valid on it, without storing them."""
     points = read_table(spark, data_dir, "pool_points")
     return versions.versioned_facts(points, _target_versions(spark, data_dir), day, day)
 
 
+@job
 def versioned_fact_update(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, day: date | None = None, dry_run: bool = False
 ) -> DataFrame:
@@ -137,6 +144,7 @@ def versioned_fact_update(
     return saved
 
 
+@job
 def refresh_recent_days(
     spark: SparkSession,
     data_dir: str,

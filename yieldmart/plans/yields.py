@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from yieldmart.jobs import job
 from yieldmart.operators import pool_metrics
 from yieldmart.operators.series import daily_closes
 from yieldmart.sources.tables import read_table
@@ -13,26 +14,31 @@ def _closes(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:
     return daily_closes(read_table(spark, data_dir, "pool_points"), *measures)
 
 
+@job
 def rolling_yield_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plausible daily yield with its change over 1, 7 and 30 calendar days and its 30-day mean."""
     return pool_metrics.rolling_yields(_closes(spark, data_dir, "apy"))
 
 
+@job
 def pool_risk_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pool's compounded yield, the volatility of that yield and the deepest fall of its TVL."""
     return pool_metrics.risk_and_return(_closes(spark, data_dir, "tvl_usd", "apy"))
 
 
+@job
 def reward_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pool's unbroken periods of reward payments, and its TVL at both ends."""
     return pool_metrics.reward_runs(_closes(spark, data_dir, "tvl_usd", "apy_reward"))
 
 
+@job
 def apy_anomalies(spark: SparkSession, data_dir: str, *, threshold: float = 3.5, min_days: int = 30) -> DataFrame:
     """The daily yields that lie far outside their own pool's usual range."""
     return pool_metrics.yield_outliers(_closes(spark, data_dir, "apy"), threshold, min_days)
 
 
+@job
 def yield_spread_over_base_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each daily yield against the benchmark rate in force on that day."""
     return pool_metrics.spread_over_rate(_closes(spark, data_dir, "apy"), read_table(spark, data_dir, "base_rates"))

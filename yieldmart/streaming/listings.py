@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yieldmart.jobs import job
 from yieldmart.operators.profiling import figures
 from yieldmart.operators.versions import build_versions, sightings
 from yieldmart.schemas import DAY, FACT_ATTRIBUTES, FLAG, TEXT, declare
@@ -32,6 +33,7 @@ def replay_since(history: DataFrame, log: DataFrame, since: date) -> DataFrame:
     return history.where(is_settled).union(rebuilt.select(*HISTORY.names))
 
 
+@job
 def stream_dimension_history(
     spark: SparkSession,
     data_dir: str,

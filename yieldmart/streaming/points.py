@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldmart.functions.times import is_among, is_well_formed, utc_day
+from yieldmart.jobs import job
 from yieldmart.operators.ordering import last_per_key
 from yieldmart.operators.series import closes, dated, days_away
 from yieldmart.schemas import COUNT, DAY, INPUT_TABLES, INSTANT, NUMBER, TEXT, declare
@@ -56,6 +57,7 @@ def tvl_drops(points: DataFrame, min_tvl: float, remaining_share: float) -> Data
     return drops.withColumn("drop_share", 1 - now / before).select(*ALERTS.names)
 
 
+@job
 def stream_latest_pool_state(
     spark: SparkSession,
     data_dir: str,
@@ -76,6 +78,7 @@ def stream_latest_pool_state(
     return state.read()
 
 
+@job
 def stream_daily_bars(
     spark: SparkSession,
     data_dir: str,
@@ -109,6 +112,7 @@ def stream_daily_bars(
     return bars.read()
 
 
+@job
 def stream_tvl_drop_alerts(
     spark: SparkSession,
     data_dir: str,
