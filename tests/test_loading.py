@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import add_rows, chart, point, pool, record, report_of, response, values
 from yieldmart import filesystem
-from yieldmart.errors import MissingDatasetError
+from yieldmart.errors import MissingDatasetError, YieldmartError
 from yieldmart.plans import load, monitoring, series, transform
 from yieldmart.sinks.facts import PublishedFacts
 from yieldmart.sinks.tables import SlicedTable
@@ -195,6 +195,13 @@ def test_retention_removes_only_expired_uploads(spark, tables, out_dir):
     assert read_table(spark, data_dir, "load_log").count() == 3
 
 
+def test_a_folder_with_other_content_is_never_written_to(spark, fetched):
+    before = files_in(fetched)
+    with pytest.raises(YieldmartError, match="neither empty nor a workspace"):
+        load.initial_load(spark, fetched, out_dir=fetched)
+    assert files_in(fetched) == before
+
+
 def test_a_missing_input_fails_clearly(spark, tmp_path, out_dir):
     with pytest.raises(MissingDatasetError, match="pool_snapshots"):
         transform.transform_latest_snapshot(spark, str(tmp_path), out_dir)

@@ -14,7 +14,7 @@ from yieldmart.errors import YieldmartError
 from yieldmart.operators import versions
 from yieldmart.operators.ordering import with_position
 from yieldmart.plans import markets, monitoring, profiles, transform, validation
-from yieldmart.session import SHARED_FOLDER_SETTING, shared_folder
+from yieldmart.session import SHARED_FOLDER_SETTING, SHUFFLE_PARTITIONS_SETTING, shared_folder, size_shuffles
 from yieldmart.sinks.scratch import Scratch
 from yieldmart.sources import responses
 from yieldmart.sources.tables import read_table
@@ -107,6 +107,17 @@ def test_intermediate_tables_lie_in_the_shared_folder_and_are_removed(spark):
     assert not path.exists()
 
 
+@pytest.mark.parametrize(("input_bytes", "partitions"), [(2**40, "8192"), (100 * 2**40, "200000")])
+def test_shuffles_are_sized_to_the_input_unless_set(spark, settings, input_bytes, partitions):
+    settings(**{SHUFFLE_PARTITIONS_SETTING: "3"})
+    size_shuffles(spark, input_bytes)
+    assert spark.conf.get(SHUFFLE_PARTITIONS_SETTING) == "3"
+
+    spark.conf.unset(SHUFFLE_PARTITIONS_SETTING)
+    size_shuffles(spark, input_bytes)
+    assert spark.conf.get(SHUFFLE_PARTITIONS_SETTING) == partitions
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(YieldmartError, match=SHARED_FOLDER_SETTING):

@@ -13,9 +13,11 @@ from datetime import date, datetime
 from types import UnionType
 from typing import get_args, get_origin
 
+from yieldmart import filesystem
 from yieldmart.errors import YieldmartError
 from yieldmart.jobs import Job, find_jobs
-from yieldmart.session import build_session
+from yieldmart.session import build_session, size_shuffles
+from yieldmart.sources.tables import require_path
 
 _PARSERS = {str: str, int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
 _OUT_DIR_HELP = "the job's workspace; give the same one to runs that build on each other"
@@ -78,6 +80,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     spark = build_session()
     try:
+        size_shuffles(spark, filesystem.size_bytes(spark, require_path(spark, options["data_dir"])))
         result = job(spark, **options)
     except YieldmartError as error:
         log.error("%s", error)

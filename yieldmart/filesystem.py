@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def has_content(spark: SparkSession, path: str) -> bool:
+    """True for a file, and for a folder with anything in it."""
+    system, location = _resolve(spark, path)
+    return system.exists(location) and system.listStatusIterator(location).hasNext()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     system, location = _resolve(spark, path)
     return system.getFileStatus(location).isDirectory()

@@ -1,7 +1,7 @@
 """The network of tokens that share pools.
 
-The network is never built as pairs of tokens, which would grow with the square of a pool's token list.
-Everything runs on *holdings*, one row per pool and token, passing values from tokens to pools and back.
+A table of all token pairs would grow with the square of a pool's token list. The network is therefore
+kept as *holdings*, one row per pool and token, and values pass from tokens to pools and back.
 """
 
 from __future__ import annotations
@@ -61,28 +61,30 @@ def _holdings(listing: DataFrame) -> DataFrame:
     return numbered.select("basket", "size", "pools", "chain", F.explode("tokens").alias("token"))
 
 
-def hops_to_hub(listing: DataFrame) -> DataFrame:
-    """Each token's distance in pools from its chain's most held token; null if there is no route.
+def _search(holdings: DataFrame, starts: DataFrame, levels: Scratch) -> DataFrame:
+    """The ``hops`` of every token that can be reached, by a breadth-first search that ends when it runs dry."""
+    last_levels = [levels.keep(starts.withColumn("hops", F.lit(0)))]
+    for hops in count(1):
+        baskets = lookup(holdings, last_levels[-1], TOKEN, "semi").select("basket")
+        reached = lookup(holdings, baskets, "basket", "semi").select(*TOKEN, F.lit(hops).alias("hops"))
+        # A token next to the last level is new unless it lies in that level or the one before.
+        nearest = stack([reached, *last_levels]).groupBy(*TOKEN).agg(F.min("hops").alias("hops"))
+        level, found = levels.keep_measured(nearest.where(F.col("hops") == hops))
+        if not found["rows"]:
+            break
+        last_levels = [last_levels[-1], level]
+    return levels.all_kept(level.schema)
 
-    This is a breadth-first search of all chains at once, which ends when it finds nothing new.
-    """
-    with Scratch(listing.sparkSession, "hops") as scratch:
+
+def hops_to_hub(listing: DataFrame) -> DataFrame:
+    """Each token's distance in pools from its chain's most held token; null if there is no route."""
+    with Scratch(listing.sparkSession, "hops") as scratch, Scratch(listing.sparkSession, "levels") as levels:
         holdings = scratch.keep(_holdings(listing))
         tokens = holdings.groupBy(*TOKEN).agg(F.sum("pools").alias("pools"))
         most_held = F.min_by("token", F.struct(-F.col("pools"), "token"))
-        hubs = scratch.keep(tokens.groupBy("chain").agg(most_held.alias("token")).withColumn("hops", F.lit(0)))
-        levels = [hubs]
-        for hops in count(1):
-            baskets = lookup(holdings, levels[-1], TOKEN, "semi").select("basket")
-            reached = lookup(holdings, baskets, "basket", "semi").select(*TOKEN, F.lit(hops).alias("hops"))
-            # A token next to the last level is new unless it lies in that level or the one before.
-            nearest = stack([reached, *levels[-2:]]).groupBy(*TOKEN).agg(F.min("hops").alias("hops"))
-            level, found = scratch.keep_measured(nearest.where(F.col("hops") == hops))
-            if not found["rows"]:
-                break
-            levels.append(level)
-        distances = tokens.join(stack(levels), TOKEN, "left")
-        routes = lookup(distances, hubs.select("chain", F.col("token").alias("hub_token")), "chain")
+        hubs = scratch.keep(tokens.groupBy("chain").agg(most_held.alias("token")))
+        distances = tokens.join(_search(holdings, hubs, levels), TOKEN, "left")
+        routes = lookup(distances, hubs.withColumnRenamed("token", "hub_token"), "chain")
         return materialize(routes.select(*TOKEN, "hub_token", "hops"), "hops")
 
 

@@ -73,8 +73,7 @@ def daily_update(
     workspace = Workspace.open(spark, out_dir, "daily_update")
     records = responses.listing_records(responses.read_pages(spark, data_dir))
     listing = in_projects(responses.newest_records(records), read_table(spark, data_dir, "target_projects"))
-    history = responses.latest_chart_points(responses.read_charts(spark, data_dir))
-    of_days = history.where(F.substring("ts", 1, 10).isin([day.isoformat() for day in days]))
+    of_days = responses.latest_chart_points(responses.read_charts(spark, data_dir), days)
 
     stage = OwnedFolder(spark, workspace.path("stage"), "daily")
     dimension, points = run_together(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -15,6 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from yieldmart.errors import YieldmartError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
+# Stored bytes per shuffle partition, and a ceiling beyond which tracking the partitions costs too much.
+BYTES_PER_PARTITION = 128 * 2**20
+MAX_PARTITIONS = 200_000
 
 # Tuning only: results are the same under any time zone, ANSI mode or partition count.
 SESSION_SETTINGS = {
@@ -27,6 +33,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -34,6 +42,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Fit the number of shuffle partitions to the input, unless it has been set.
+
+    Adaptive execution merges partitions that turn out small, but cannot make up for too few.
+    """
+    if spark.conf.get(SHUFFLE_PARTITIONS_SETTING, None) is None:
+        needed = min(input_bytes // BYTES_PER_PARTITION, MAX_PARTITIONS)
+        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, max(needed, spark.sparkContext.defaultParallelism))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, for data that must survive the loss of one.
 
@@ -66,21 +84,25 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def with_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
-    """Use a SQL setting inside the block, unless the session has a value of its own for it."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(key)
+    """Use a SQL setting inside the block, and put the session's own back afterwards."""
+    with _SETTINGS_LOCK:
+        own_value = spark.conf.get(key, None)
+        spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            if own_value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, own_value)
 
 
 @contextmanager
 def persisted(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` for the actions inside the block. Its lineage stays, so lost blocks are rebuilt."""
-    frame.persist()
+    # Without this, a cached shuffle keeps all its partitions however small they are.
+    with with_setting(frame.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
+        frame.persist()
     try:
         yield frame
     finally:

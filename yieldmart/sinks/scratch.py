@@ -9,6 +9,7 @@ from __future__ import annotations
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from yieldmart.filesystem import OwnedFolder
 from yieldmart.session import new_folder, shared_folder
@@ -24,6 +25,7 @@ class Scratch:
     """The intermediate tables of an iterative computation, removed when the ``with`` block ends."""
 
     def __init__(self, spark: SparkSession, label: str) -> None:
+        self._spark = spark
         self._folder = OwnedFolder(spark, shared_folder(spark), label)
         self._steps = count(1)
 
@@ -40,3 +42,7 @@ class Scratch:
         """Keep ``rows``, and take their count (``rows``) and other aggregates in the same pass."""
         watched, observation = observed(rows, **metrics)
         return self.keep(watched), observation.get
+
+    def all_kept(self, schema: StructType) -> DataFrame:
+        """The rows of all tables kept so far, in one scan. They must share ``schema``."""
+        return self._spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(self._folder.path)

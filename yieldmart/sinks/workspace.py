@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from yieldmart import filesystem
+from yieldmart.errors import YieldmartError
 from yieldmart.session import new_folder
 from yieldmart.sinks.files import Saver, observed, save_parquet
 from yieldmart.sinks.tables import SlicedTable, SwapTable, Table
@@ -20,6 +21,8 @@ from yieldmart.sources.tables import read_spread
 
 log = logging.getLogger(__name__)
 
+MARKER = "_workspace.json"
+
 
 @dataclass(frozen=True)
 class Workspace:
@@ -42,8 +45,17 @@ class Workspace:
 
     @classmethod
     def open(cls, spark: SparkSession, out_dir: str | None, job: str) -> Workspace:
-        """The workspace in ``out_dir`` or, without one, a new one in the cluster's shared folder."""
-        return cls(spark, str(out_dir) if out_dir else new_folder(spark, job), job)
+        """The workspace in ``out_dir`` or, without one, a new one in the cluster's shared folder.
+
+        Jobs replace their earlier output. A folder is therefore accepted only if it is new, empty or marked
+        as a workspace, so that a mistaken path cannot cost anyone else's data.
+        """
+        workspace = cls(spark, str(out_dir) if out_dir else new_folder(spark, job), job)
+        if not filesystem.exists(spark, workspace.path(MARKER)):
+            if filesystem.has_content(spark, workspace.root):
+                raise YieldmartError(f"{workspace.root} is neither empty nor a workspace")
+            filesystem.write_document(spark, workspace.path(MARKER), {"created_by": job})
+        return workspace
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
