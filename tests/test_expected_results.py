@@ -1,16 +1,22 @@
-"""Every job that has an exact result agrees with its SQL on the sample tables."""
+"""Every job that has an exact result agrees with its SQL, on the sample tables and on odder ones."""
+
+import inspect
 
 import pytest
 
+from tests.odd_tables import write_odd_tables
 from tests.support import assert_same_rows, duckdb_rows, sample_data
 from yieldmart.expected import expected_sql
 from yieldmart.jobs import find_jobs
 
 JOBS = find_jobs()
 EXPECTED = expected_sql("yieldmart.plans", "yieldmart.streaming")
+EXACT_JOBS = sorted(JOBS.keys() & EXPECTED.keys())
+# The jobs that write meet odd rows in tests of their own.
+REPORTS = [name for name in EXACT_JOBS if "out_dir" not in inspect.signature(JOBS[name]).parameters]
 
 
-@pytest.mark.parametrize("name", sorted(JOBS.keys() & EXPECTED.keys()))
+@pytest.mark.parametrize("name", EXACT_JOBS)
 def test_job_matches_its_sql(spark, name):
     data_dir = sample_data("sf0.01")
     assert_same_rows(JOBS[name](spark, data_dir), duckdb_rows(data_dir, EXPECTED[name]))
@@ -29,3 +35,13 @@ def test_job_matches_its_sql(spark, name):
 def test_job_matches_its_sql_but_for_one_column(spark, name, open_column, statement):
     data_dir = sample_data("sf0.01")
     assert_same_rows(JOBS[name](spark, data_dir).drop(open_column), duckdb_rows(data_dir, EXPECTED[statement]))
+
+
+@pytest.fixture(scope="module")
+def odd_dir(tmp_path_factory):
+    return write_odd_tables(sample_data("sf0.01"), str(tmp_path_factory.mktemp("odd")))
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_report_matches_its_sql_on_odd_rows(spark, odd_dir, name):
+    assert_same_rows(JOBS[name](spark, odd_dir), duckdb_rows(odd_dir, EXPECTED[name]))

@@ -145,10 +145,11 @@ def test_json_arrays_load_with_or_without_a_schema(spark, tmp_path):
         assert values(load_json(spark, str(path), schema, arrays=True), "apy") == [1, 2.5]
 
 
-def test_the_newest_dataset_is_found_by_pattern(spark, tmp_path):
+def test_the_newest_complete_dataset_is_found_by_pattern(spark, tmp_path):
     for name, written_at in (("a", 2_000), ("b", 1_000)):
         spark.range(written_at, written_at + 1).write.parquet(f"{tmp_path}/raw_{name}")
-        os.utime(tmp_path / f"raw_{name}", (written_at, written_at))
+        os.utime(tmp_path / f"raw_{name}/_SUCCESS", (written_at, written_at))
+    (tmp_path / "raw_unfinished").mkdir()
     assert values(read_newest(spark, f"{tmp_path}/raw_*")) == [2_000]
     with pytest.raises(MissingDatasetError):
         read_newest(spark, f"{tmp_path}/model_*")

@@ -3,9 +3,10 @@
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import add_rows, chart, point, pool, record, report_of, response, values
+from tests.support import add_rows, chart, point, pool, record, report_of, response, sample_data, values
 from yieldmart import filesystem
 from yieldmart.errors import MissingDatasetError, YieldmartError
 from yieldmart.plans import load, monitoring, series, transform
@@ -195,6 +196,22 @@ def test_retention_removes_only_expired_uploads(spark, tables, out_dir):
     assert read_table(spark, data_dir, "load_log").count() == 3
 
 
+@pytest.mark.parametrize(
+    ("job", "folder", "order"),
+    [
+        (transform.transform_latest_snapshot, "model/facts", ["day", "pool_id"]),
+        (transform.daily_close_table, "model/daily_closes", ["day", "pool_id"]),
+        (series.resume_series_load, "state/resumed_series", ["ts"]),
+    ],
+)
+def test_saved_files_are_in_order(spark, out_dir, settings, job, folder, order):
+    settings(**{"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    job(spark, sample_data("sf0.001"), out_dir)
+    files = sorted(files_in(f"{out_dir}/{folder}"))
+    keys = [tuple(row.values()) for file in files for row in pq.read_table(file, columns=order).drop_null().to_pylist()]
+    assert len(files) > 1 and keys == sorted(keys)
+
+
 def test_a_folder_with_other_content_is_never_written_to(spark, fetched):
     before = files_in(fetched)
     with pytest.raises(YieldmartError, match="neither empty nor a workspace"):

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldmart.functions.values import clamp
-from yieldmart.operators.series import pool_timeline, trailing_days
+from yieldmart.operators.series import pool_timeline, trailing_count, trailing_mean
 
 BAND_QUANTILES = {"low_tvl": 0.1, "forecast_tvl": 0.5, "high_tvl": 0.9}
 
@@ -32,10 +32,9 @@ def with_features(closes: DataFrame) -> DataFrame:
     """The closes with a positive TVL, each with its log ``level`` and its volatility ``regime``."""
     levels = closes.where(F.col("tvl_usd") > 0).withColumn("level", F.log("tvl_usd"))
     moves = levels.withColumn("move", F.abs(F.col("level") - F.lag("level").over(pool_timeline())))
-    recent = trailing_days(VOLATILITY_DAYS)
-    octave = F.floor(F.log2(F.avg("move").over(recent)))
+    octave = F.floor(F.log2(trailing_mean("move", VOLATILITY_DAYS)))
     regime = clamp(octave, CALMEST_REGIME, WILDEST_REGIME)
-    is_young = F.count("move").over(recent) < MIN_MOVES
+    is_young = trailing_count("move", VOLATILITY_DAYS) < MIN_MOVES
     return moves.withColumn("regime", F.when(is_young, YOUNG_REGIME).otherwise(regime)).drop("move")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from yieldmart.functions.values import HIGHEST_APY, clamp
 from yieldmart.operators.profiling import figures
-from yieldmart.operators.series import days_away, history_so_far, trailing_days
+from yieldmart.operators.series import days_away, history_so_far, trailing_mean
 
 HORIZON_DAYS = 28
 # The yield has dropped if it falls below this share of today's.
@@ -29,8 +29,8 @@ def examples(closes: DataFrame) -> DataFrame:
     reward_share = clamp(F.try_divide("apy_reward", "apy"), 0, 1)
     usable = labelled.where(is_example).withColumns({"level": F.log("apy"), "reward_share": reward_share})
 
-    level, month, so_far = F.col("level"), trailing_days(HORIZON_DAYS), history_so_far()
-    above_month, above_usual = level - F.avg(level).over(month), level - F.avg(level).over(so_far)
+    level, so_far = F.col("level"), history_so_far()
+    above_month, above_usual = level - trailing_mean(level, HORIZON_DAYS), level - F.avg(level).over(so_far)
     spread = F.stddev_pop(level).over(so_far)
     features = F.array(
         F.tanh(above_month),

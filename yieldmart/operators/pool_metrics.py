@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldmart.functions.values import LOWEST_APY, is_plausible_apy
-from yieldmart.operators.series import days_away, history_so_far, pool_timeline, trailing_days
+from yieldmart.operators.series import days_away, history_so_far, pool_timeline, trailing_count, trailing_mean
 
 # Scales a median absolute deviation to the standard deviation of normal data.
 MAD_TO_SIGMA = 1.4826
@@ -23,8 +23,8 @@ def rolling_yields(closes: DataFrame) -> DataFrame:
         "day",
         "apy",
         *[(F.col("apy") - days_away("apy", -days)).alias(f"apy_change_{days}d") for days in (1, 7, 30)],
-        F.avg("apy").over(trailing_days(30)).alias("apy_mean_30d"),
-        F.count("*").over(trailing_days(30)).cast("int").alias("days_30d"),
+        trailing_mean("apy", 30).alias("apy_mean_30d"),
+        trailing_count("apy", 30).cast("int").alias("days_30d"),
     )
 
 

@@ -71,9 +71,20 @@ def history_so_far() -> WindowSpec:
     return pool_timeline().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def trailing_days(count: int) -> WindowSpec:
-    """A pool's rows of the last ``count`` calendar days, including the current one."""
-    return pool_timeline().rangeBetween(1 - count, Window.currentRow)
+def _trailing(aggregate: Column, days: int) -> Column:
+    """The difference of two running totals. A sliding frame would add up all its rows again for each."""
+    before = pool_timeline().rangeBetween(Window.unboundedPreceding, -days)
+    return aggregate.over(history_so_far()) - F.zeroifnull(aggregate.over(before))
+
+
+def trailing_count(column: ColumnLike, days: int) -> Column:
+    """The number of the pool's non-null values in the last ``days`` calendar days, including the current."""
+    return _trailing(F.count(column), days)
+
+
+def trailing_mean(column: ColumnLike, days: int) -> Column:
+    """The mean of those values. Leave absurd ones out first, since they would blur all later means."""
+    return F.try_divide(_trailing(F.sum(column), days), trailing_count(column, days))
 
 
 def days_away(column: ColumnLike, offset: int) -> Column:

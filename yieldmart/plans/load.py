@@ -128,20 +128,25 @@ def backfill_missing_days(
 ) -> DataFrame:
     """Load the protocol days that have points but no upload record, and record them in a copy of the log.
 
-    Each run adds one folder to the backfilled facts, named after the next free load id. A run that stops
-    before it extends the log is therefore overwritten by the next, not doubled. Returns what was loaded.
+    Each run adds one folder to the backfilled facts, numbered like the version of the log that it will
+    write. A run that stops before that is therefore overwritten by the next, not doubled. Returns what
+    was loaded.
     """
     workspace = Workspace.open(spark, out_dir, "backfill_missing_days")
     source_log = read_table(spark, data_dir, "load_log")
     log_copy = workspace.state("backfill_log", INPUT_TABLES["load_log"])
-    log = log_copy.read() if log_copy.exists() else source_log
-    first_load_id = (figures(log, last_id=F.max("load_id"))["last_id"] or 0) + 1
+    known_loads = source_log.union(log_copy.read())
 
     pools = addressed_pools(read_table(spark, data_dir, "pools")).where(F.col("protocol_slug").isNotNull())
     facts = lookup(dated(read_table(spark, data_dir, "pool_points"), first, last), pools, "pool_id")
-    missing, written = observed(never_uploaded(facts.select(*FACTS.names), source_log.union(log_copy.read())))
-    loaded = workspace.save(f"model/backfilled_facts/first_load_id={first_load_id}", missing)
-    log_copy.replace(log.union(upload_records(loaded, first_load_id, datetime.now(UTC))))
+    missing, written = observed(never_uploaded(facts.select(*FACTS.names), known_loads))
+    loaded, ids = run_together(
+        spark,
+        lambda: workspace.save(f"model/backfilled_facts/run={log_copy.next_generation()}", missing),
+        lambda: figures(known_loads, first_free=F.zeroifnull(F.max("load_id")) + 1),
+    )
+    log = log_copy.read() if log_copy.exists() else source_log
+    log_copy.replace(log.union(upload_records(loaded, ids["first_free"], datetime.now(UTC))))
 
     workspace.report(first=first, last=last, **written.get)
     return loaded.groupBy("protocol_slug", "day").agg(

@@ -114,8 +114,9 @@ def enrich_series(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def daily_close_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reduce the series to one row per pool and day, where later times and revisions win.
 
-    The table is saved in day order, so a reader of a date range skips all other files and row groups.
+    The table has a folder per month and is in day order within, so a reader of a date range skips the rest.
     """
     table = closes(dated(read_table(spark, data_dir, "pool_points"))).drop("fetched_at")
+    ordered = in_order(table.withColumn("month", F.trunc("day", "month")), "month", "day", "pool_id")
     workspace = Workspace.open(spark, out_dir, "daily_close_table")
-    return workspace.save("model/daily_closes", in_order(table, "day", "pool_id"))
+    return workspace.save("model/daily_closes", ordered, partition_by=["month"]).drop("month")

@@ -29,6 +29,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The library ships no code to the executors, and isolating it slows all code generation there.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -77,7 +79,7 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     """Evaluate ``frame`` into the shared folder, keeping its partitions and their order."""
     spark = frame.sparkSession
     folder = shared_folder(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
+    if folder not in (spark.sparkContext.getCheckpointDir() or ""):
         spark.sparkContext.setCheckpointDir(folder)
     return frame.checkpoint()
 

@@ -37,9 +37,6 @@ class Table:
     def clear(self) -> None:
         self.replace(empty_frame(self.spark, self.schema))
 
-    def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").parquet(self.path)
-
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         require_schema(rows.schema, self.schema, self.path)
         return rows.write
@@ -82,7 +79,8 @@ class SlicedTable(Table):
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
-        super().append(self._arranged(rows))
+        """Add rows to their slices. A retry after a stop may add them twice, so readers must ignore copies."""
+        self._writer(self._arranged(rows)).mode("append").parquet(self.path)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         # A rebalance gathers each small slice into one file, and splits a large one over many tasks.
@@ -120,8 +118,12 @@ class SwapTable:
         note = self.commit_note()
         return self._side(note["generation"]).read() if note else empty_frame(self.spark, self.schema)
 
+    def next_generation(self) -> int:
+        """The number of the next replacement. One that was stopped does not use its number up."""
+        return self.commit_note().get("generation", -1) + 1
+
     def replace(self, rows: DataFrame, **notes: Any) -> None:
-        generation = self.commit_note().get("generation", -1) + 1
+        generation = self.next_generation()
         self._side(generation).replace(rows)
         filesystem.commit_document(self.spark, self._note_path(generation), {**notes, "generation": generation})
 

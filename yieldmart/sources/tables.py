@@ -43,11 +43,11 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 
 def read_newest(spark: SparkSession, pattern: str, schema: StructType | None = None) -> DataFrame:
-    """The most recently written Parquet dataset among those that match a glob."""
-    path = filesystem.newest_match(spark, pattern)
-    if path is None:
-        raise MissingDatasetError(f"No dataset matches {pattern}")
-    return read_parquet(spark, path, schema)
+    """Among the Parquet folders that match a glob, the one that Spark finished writing last."""
+    success_mark = filesystem.newest_match(spark, f"{pattern}/_SUCCESS")
+    if success_mark is None:
+        raise MissingDatasetError(f"No complete dataset matches {pattern}")
+    return read_parquet(spark, success_mark.removesuffix("/_SUCCESS"), schema)
 
 
 def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
