@@ -21,6 +21,9 @@ from yieldmart.sinks.scratch import Scratch, materialize
 
 TOKEN = ["chain", "token"]
 
+# Most tokens lie a few hops from their hub. Dropping those that are passed keeps a long tail cheap.
+PRUNE_EVERY = 4
+
 # A token's score is the base plus this share of what its neighbours pass on.
 BASE_SCORE = 0.15
 DAMPING = 0.85
@@ -61,7 +64,7 @@ def _holdings(listing: DataFrame) -> DataFrame:
     return numbered.select("basket", "size", "pools", "chain", F.explode("tokens").alias("token"))
 
 
-def _search(holdings: DataFrame, starts: DataFrame, levels: Scratch) -> DataFrame:
+def _search(holdings: DataFrame, starts: DataFrame, levels: Scratch, scratch: Scratch) -> DataFrame:
     """The ``hops`` of every token that can be reached, by a breadth-first search that ends when it runs dry."""
     last_levels = [levels.keep(starts.withColumn("hops", F.lit(0)))]
     for hops in count(1):
@@ -73,6 +76,9 @@ def _search(holdings: DataFrame, starts: DataFrame, levels: Scratch) -> DataFram
         if not found["rows"]:
             break
         last_levels = [last_levels[-1], level]
+        if hops % PRUNE_EVERY == 0:
+            passed = levels.all_kept(level.schema).where(F.col("hops") < hops)
+            holdings = scratch.keep(lookup(holdings, passed, TOKEN, "anti"))
     return levels.all_kept(level.schema)
 
 
@@ -83,7 +89,7 @@ def hops_to_hub(listing: DataFrame) -> DataFrame:
         tokens = holdings.groupBy(*TOKEN).agg(F.sum("pools").alias("pools"))
         most_held = F.min_by("token", F.struct(-F.col("pools"), "token"))
         hubs = scratch.keep(tokens.groupBy("chain").agg(most_held.alias("token")))
-        distances = tokens.join(_search(holdings, hubs, levels), TOKEN, "left")
+        distances = tokens.join(_search(holdings, hubs, levels, scratch), TOKEN, "left")
         routes = lookup(distances, hubs.withColumnRenamed("token", "hub_token"), "chain")
         return materialize(routes.select(*TOKEN, "hub_token", "hops"), "hops")
 

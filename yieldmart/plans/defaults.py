@@ -6,7 +6,8 @@ from datetime import UTC, date, datetime
 LAST_SERIES_DAY = date(2025, 6, 29)
 LOG_AS_OF = datetime(2025, 6, 30, 12, tzinfo=UTC)
 
-# The day on which the raw responses are processed, and the days to append from them.
+# The day on which the raw responses are processed, and the days to append from them. A day that
+# comes twice, or has no facts yet, is reported and skipped.
 PROCESSING_DAY = date(2025, 7, 7)
 DAYS_TO_APPEND = tuple(date(2025, 7, day) for day in (1, 2, 3, 4, 5, 1, 8))
 
