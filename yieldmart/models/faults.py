@@ -35,15 +35,17 @@ FAULT_WIDTH = 30
 FAULT_PRIOR = 0.005
 
 
+def _lower_median(values: str) -> Column:
+    return F.get(F.sort_array(values), F.floor((F.array_size(values) - 1) / 2).cast("int"))
+
+
 def signals(closes: DataFrame, pools: DataFrame) -> DataFrame:
     """Each close with its ``peer_group`` and its signals, on a scale that is logarithmic for large values."""
     around = pool_timeline().rangeBetween(-SURROUNDING_DAYS, SURROUNDING_DAYS)
-
-    def usual(measure: str) -> Column:
-        values = F.sort_array(F.collect_list(measure).over(around))
-        return F.get(values, F.floor((F.array_size(values) - 1) / 2).cast("int"))
-
-    smoothed = closes.withColumns({"usual_tvl": usual("tvl_usd"), "usual_apy": usual("apy")})
+    nearby = closes.withColumns(
+        {"tvls": F.collect_list("tvl_usd").over(around), "apys": F.collect_list("apy").over(around)}
+    )
+    smoothed = nearby.withColumns({"usual_tvl": _lower_median("tvls"), "usual_apy": _lower_median("apys")})
     parts = F.col("apy_base") + F.zeroifnull("apy_reward")
     magnitude = F.floor(F.log10(F.greatest("usual_tvl", F.lit(1.0))))
     return lookup(smoothed, pools, "pool_id", "left").select(

@@ -6,18 +6,20 @@ been. Quantiles shrug off the absurd values in the series, and the band needs no
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 from sys import float_info
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldmart.functions.values import clamp
-from yieldmart.operators.series import pool_timeline, trailing_count, trailing_mean
+from yieldmart.operators.series import days_away, pool_timeline, trailing_count, trailing_mean
 
 BAND_QUANTILES = {"low_tvl": 0.1, "forecast_tvl": 0.5, "high_tvl": 0.9}
 
 VOLATILITY_DAYS = 28
+# The features of a day depend on the closes of this long before it, and on no earlier ones.
+FEATURE_SPAN = timedelta(days=VOLATILITY_DAYS)
 # A regime spans a factor of two in mean daily movement. Pools too young to tell have one of their own.
 CALMEST_REGIME, WILDEST_REGIME, YOUNG_REGIME = -12, 0, 1
 MIN_MOVES = 5
@@ -31,7 +33,7 @@ MIN_EXAMPLES = 200
 def with_features(closes: DataFrame) -> DataFrame:
     """The closes with a positive TVL, each with its log ``level`` and its volatility ``regime``."""
     levels = closes.where(F.col("tvl_usd") > 0).withColumn("level", F.log("tvl_usd"))
-    moves = levels.withColumn("move", F.abs(F.col("level") - F.lag("level").over(pool_timeline())))
+    moves = levels.withColumn("move", F.abs(F.col("level") - days_away("level", -1)))
     octave = F.floor(F.log2(trailing_mean("move", VOLATILITY_DAYS)))
     regime = clamp(octave, CALMEST_REGIME, WILDEST_REGIME)
     is_young = trailing_count("move", VOLATILITY_DAYS) < MIN_MOVES

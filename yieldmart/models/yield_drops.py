@@ -30,20 +30,27 @@ def examples(closes: DataFrame) -> DataFrame:
     usable = labelled.where(is_example).withColumns({"level": F.log("apy"), "reward_share": reward_share})
 
     level, so_far = F.col("level"), history_so_far()
-    above_month, above_usual = level - trailing_mean(level, HORIZON_DAYS), level - F.avg(level).over(so_far)
-    spread = F.stddev_pop(level).over(so_far)
+    described = usable.withColumns(
+        {
+            "above_month": level - trailing_mean(level, HORIZON_DAYS),
+            "above_usual": level - F.avg(level).over(so_far),
+            "spread": F.stddev_pop(level).over(so_far),
+            "extra_reward_share": F.col("reward_share") - F.avg("reward_share").over(so_far),
+            "age": F.count("*").over(so_far),
+        }
+    )
     features = F.array(
-        F.tanh(above_month),
-        F.tanh(above_usual),
-        F.tanh(above_month / (spread + 0.1)),
-        F.tanh(spread),
-        F.col("reward_share"),
+        F.tanh("above_month"),
+        F.tanh("above_usual"),
+        F.tanh(F.col("above_month") / (F.col("spread") + 0.1)),
+        F.tanh("spread"),
+        "reward_share",
         F.sqrt("reward_share"),
-        F.col("reward_share") - F.avg("reward_share").over(so_far),
+        "extra_reward_share",
         F.log1p("apy"),
-        F.log(F.count("*").over(so_far)),
+        F.log("age"),
     )
-    return usable.select("pool_id", "day", "dropped", features.alias("features"))
+    return described.select("pool_id", "day", "dropped", features.alias("features"))
 
 
 def fit(labelled: DataFrame) -> Column:

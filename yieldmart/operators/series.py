@@ -53,9 +53,11 @@ def closes(dated_points: DataFrame, measures: Sequence[str] = MEASURES) -> DataF
     return reduced.select("pool_id", "day", "close.*", "points")
 
 
-def daily_closes(points: DataFrame, *measures: str, through: date | None = None) -> DataFrame:
+def daily_closes(
+    points: DataFrame, *measures: str, since: date | None = None, through: date | None = None
+) -> DataFrame:
     """``pool_id``, ``day`` and the chosen measures of every close."""
-    return closes(dated(points, last=through), measures).select("pool_id", "day", *measures)
+    return closes(dated(points, since, through), measures).select("pool_id", "day", *measures)
 
 
 def pool_timeline() -> WindowSpec:

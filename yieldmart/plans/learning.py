@@ -1,4 +1,4 @@
-"""Jobs that learn from the daily closes. Features are written once, since learning reads them repeatedly."""
+"""Jobs that learn from the daily closes. Features that learning reads repeatedly are written once."""
 
 from __future__ import annotations
 
@@ -22,10 +22,11 @@ def tvl_forecast(
     spark: SparkSession, data_dir: str, *, origin: date = defaults.FORECAST_ORIGIN, horizon_days: int = 7
 ) -> DataFrame:
     """Forecast the TVL of every pool that is live on ``origin`` for the following days, with an 80% band."""
-    closes = daily_closes(read_table(spark, data_dir, "pool_points"), "tvl_usd", through=origin)
-    features = materialize(forecast.with_features(closes), "forecast-features")
-    model = materialize(forecast.fit(features, horizon_days), "forecast-model")
-    return forecast.predict(features, model, origin, horizon_days)
+    points = read_table(spark, data_dir, "pool_points")
+    history = forecast.with_features(daily_closes(points, "tvl_usd", through=origin))
+    model = materialize(forecast.fit(history, horizon_days), "forecast-model")
+    recent = daily_closes(points, "tvl_usd", since=origin - forecast.FEATURE_SPAN, through=origin)
+    return forecast.predict(forecast.with_features(recent), model, origin, horizon_days)
 
 
 @job
