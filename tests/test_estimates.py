@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import duckdb_rows, point, pool, sample_data, values
+from tests.support import assert_same_rows, duckdb_rows, point, pool, sample_data, values
 from yieldmart.expected import expected_sql
 from yieldmart.models.segments import FEATURES
 from yieldmart.operators.market_metrics import QUANTILES
@@ -84,7 +84,9 @@ def test_forecast_does_not_see_the_future(spark, tmp_path):
 
 
 def test_classifier_ranks_later_drops(spark, data_dir):
-    scored = learning.apy_drop_classifier(spark, data_dir).toArrow().to_pandas()
+    result = learning.apy_drop_classifier(spark, data_dir)
+    assert_same_rows(result.drop("probability"), duckdb_rows(data_dir, EXPECTED["yield_drop_labels"]))
+    scored = result.toArrow().to_pandas()
     labelled = scored.dropna(subset="dropped")
     assert scored.probability.between(0, 1).all()
     assert area_under_roc(labelled.probability, labelled.dropped.astype(bool)) >= 0.7
@@ -101,7 +103,9 @@ def test_classifier_does_not_see_the_future(spark, tmp_path):
 
 
 def test_segments_are_compact(spark, data_dir):
-    pools = learning.pool_segments(spark, data_dir).toArrow().to_pandas()
+    result = learning.pool_segments(spark, data_dir)
+    assert_same_rows(result.drop("segment"), duckdb_rows(data_dir, EXPECTED["segment_features"]))
+    pools = result.toArrow().to_pandas()
     features = pools[list(FEATURES)]
     scaled = (features - features.mean()) / features.std(ddof=0)
     means = scaled.groupby(pools.segment).mean()

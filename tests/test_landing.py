@@ -122,6 +122,22 @@ def test_chain_breakdown_keeps_positive_numbers_of_whole_objects(spark, tables,
     assert values(protocols.chain_breakdown(spark, data_dir), "chain", "chain_tvl") == expected
 
 
+def test_overview_reports_missing_targets_and_the_largest_protocols(spark, tables, out_dir):
+    listed = [
+        {"protocol_id": "1", "slug": "alpha", "tvl": 1.0, "chain_tvls": '{"Main": 1}'},
+        {"protocol_id": "2", "slug": "alpha", "tvl": 7.0, "chain_tvls": '{"Main": 2, "Side": 5}'},
+        {"protocol_id": "3", "slug": "other", "tvl": 9.0, "chain_tvls": '{"Main": 9}'},
+    ]
+    data_dir = tables(protocols=listed, target_projects=[{"slug": "alpha"}, {"slug": "gone"}])
+
+    chains = protocols.protocol_overview(spark, data_dir, out_dir)
+
+    assert [tuple(row) for row in chains.collect()] == [("Side", 5, 1), ("Main", 3, 1)]
+    report = report_of(out_dir, "protocol_overview")
+    assert (report["missing_targets"], [row["protocol_id"] for row in report["largest"]]) == (["gone"], ["2", "1"])
+    assert spark.read.json(f"{out_dir}/exports/target_protocols").count() == 2
+
+
 def test_protocol_history_grains(spark, tables, out_dir):
     monday_the_first = date(2024, 1, 1)
     entries = [(unix(monday_the_first), None), (unix(date(2025, 7, 7)), 1), (None, 1), ("1704067200", 1), (1e30, 1)]

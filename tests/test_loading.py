@@ -112,6 +112,24 @@ def test_upsert_rewrites_only_its_own_day(spark, tables, out_dir):
     assert report_of(out_dir, "upsert_day").items() >= {"points": 2, "pools": 1}.items()
 
 
+def test_stale_days_are_found_even_if_only_a_null_has_moved(spark, tables, tmp_path, out_dir):
+    unchanged = point("p", "2025-07-01")
+    earlier = [unchanged, point("p", "2025-07-02", apy=1.0), point("p", "2025-07-03")]
+    data_dir = tables(pools=[pool("p")], pool_points=earlier)
+    published(spark, out_dir).replace_days(transform.historical_facts(spark, data_dir))
+
+    later_dir = str(tmp_path / "later")
+    add_rows(later_dir, "pool_points", [unchanged, point("p", "2025-07-02", apy_base=1.0), point("p", "2025-07-04")])
+    add_rows(later_dir, "pools", [pool("p")])
+    add_rows(later_dir, "target_projects", [{"slug": "alpha"}])
+
+    assert values(load.find_stale_days(spark, later_dir, out_dir)) == [
+        (JULY[2], "stale", 1, 1),
+        (JULY[3], "unsourced", 1, 0),
+        (JULY[4], "unpublished", 0, 1),
+    ]
+
+
 def test_backfill_survives_a_stop_and_then_loads_nothing(spark, tables, out_dir, stop_at):
     logged = {"protocol_slug": "alpha", "loaded_at": NOW}
     data_dir = tables(

@@ -10,7 +10,7 @@ from tests.support import point, pool, report_of, sample_data, values
 from yieldmart.errors import DataQualityError, MissingDatasetError, SchemaMismatchError
 from yieldmart.operators import profiling
 from yieldmart.operators.medians import exact_medians
-from yieldmart.plans import monitoring, profiles, validation
+from yieldmart.plans import monitoring, profiles, transform, validation
 from yieldmart.schemas import NUMBER, TEXT, declare
 from yieldmart.sources import conform
 
@@ -49,6 +49,17 @@ def test_an_enforced_verdict_raises_after_reporting(spark, tables, out_dir):
     assert facts["columns"]["address"] == {"type": "binary", "nulls": 1}
 
 
+def test_reports_give_null_counts_repeated_pools_and_the_match_rate(spark, tables, out_dir):
+    data_dir = tables(pools=[pool("p")] * 3, pool_points=[point("p", None), *[point("orphan", "")] * 3])
+
+    validation.quality_report(spark, data_dir, out_dir)
+    assert report_of(out_dir, "quality_report")["pool_points"]["ts"] == {"type": "string", "nulls": 1}
+    assert values(spark.read.parquet(f"{out_dir}/reports/repeated_pools")) == [("p", 3)]
+
+    assert transform.enrich_series(spark, data_dir, out_dir).count() == 4
+    assert report_of(out_dir, "enrich_series").items() >= {"rows": 4, "match_pct": 25, "pools": 2}.items()
+
+
 def test_medians_are_exact_for_any_spread_of_values(spark):
     chance = random.Random(2)
     groups = {

@@ -1,6 +1,7 @@
-"""How well the series and the listing fit together.
+"""How well tables fit together: the series with the listing, and published facts with fresh ones.
 
-For counts, both are reduced to one row per pool before they meet, so no pool is a hot key.
+For counts, the series and the listing are reduced to one row per pool before they meet, so no pool is a
+hot key.
 """
 
 from __future__ import annotations
@@ -49,6 +50,27 @@ def coverage(points: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
+def _day_digests(facts: DataFrame, side: str) -> DataFrame:
+    # The hash skips nulls, so it is also told where they are.
+    row_hash = F.xxhash64(*facts.columns, *[F.col(name).isNull() for name in facts.columns])
+    digest = F.sum(row_hash.cast("decimal(38,0)"))
+    return facts.groupBy("day").agg(F.count("*").alias(f"{side}_rows"), digest.alias(f"{side}_digest"))
+
+
+def differing_days(published: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The days on which two fact tables differ: ``unpublished``, ``unsourced`` (no fresh facts) or ``stale``.
+
+    Each day is compared by its row count and the sum of its rows' 64-bit hashes, so no fact is shuffled.
+    """
+    days = _day_digests(published, "published").join(_day_digests(fresh, "fresh"), "day", "full").fillna(0)
+    status = (
+        F.when(F.col("published_rows") == 0, "unpublished")
+        .when(F.col("fresh_rows") == 0, "unsourced")
+        .when(F.expr("published_rows != fresh_rows OR published_digest != fresh_digest"), "stale")
+    )
+    return days.select("day", status.alias("status"), "published_rows", "fresh_rows").dropna()
+
+
 def health_metrics(points: DataFrame, listing: DataFrame) -> DataFrame:
     """Sizes, duplicates, implausible values and orphans as ``dataset``, ``metric`` and ``value``."""
     faults = {

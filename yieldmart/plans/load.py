@@ -12,12 +12,13 @@ from yieldmart.filesystem import OwnedFolder
 from yieldmart.jobs import job
 from yieldmart.operators.audit import never_uploaded, upload_records
 from yieldmart.operators.facts import addressed_pools, build_facts, pool_dimension, rejected_points
+from yieldmart.operators.integrity import differing_days
 from yieldmart.operators.joins import in_projects, lookup
 from yieldmart.operators.profiling import figures
 from yieldmart.operators.series import dated
 from yieldmart.plans import defaults
 from yieldmart.plans.extract import land_responses, last_landing
-from yieldmart.plans.transform import SAVED_FACTS, day_facts, save_star_schema
+from yieldmart.plans.transform import SAVED_FACTS, day_facts, historical_facts, save_star_schema
 from yieldmart.schemas import FACT_ATTRIBUTES, FACTS, INPUT_TABLES, SERIES
 from yieldmart.session import persisted, run_together
 from yieldmart.sinks.facts import PublishedFacts
@@ -93,6 +94,15 @@ def daily_update(
     return published.table.read()
 
 
+@job
+def find_stale_days(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, test_table: bool = False
+) -> DataFrame:
+    """The days whose published facts differ from a fresh build, and which are therefore worth upserting."""
+    published = PublishedFacts(Workspace.open(spark, out_dir, "find_stale_days"), test_table)
+    return differing_days(published.table.read(), historical_facts(spark, data_dir))
+
+
 @job
 def upsert_day(
     spark: SparkSession,
