@@ -52,9 +52,9 @@ def test_shuffled_batches_and_a_stop_change_nothing(spark, tables, out_dir, monk
     assert_same_rows(job(spark, data_dir, out_dir, files_per_batch=1), duckdb_rows(data_dir, EXPECTED[name]))
 
 
-def test_a_revision_withdraws_the_alert_of_the_next_month(spark, tables, out_dir):
+def test_a_revision_withdraws_the_alert_in_the_next_slice(spark, tables, out_dir):
     data_dir = tables(pool_points=[point("p", "2025-06-01", 4_000)])
-    assert values(points.stream_tvl_drop_alerts(spark, data_dir, out_dir)) == []
+    assert values(points.stream_tvl_drop_alerts(spark, data_dir, out_dir, days_per_slice=1)) == []
 
     add_rows(data_dir, "pool_points", [point("p", "2025-05-31", 10_000)])
     assert values(points.stream_tvl_drop_alerts(spark, data_dir, out_dir), "drop_share") == [0.6]

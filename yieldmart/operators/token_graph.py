@@ -7,7 +7,7 @@ kept as *holdings*, one row per pool and token, and values pass from tokens to p
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +27,8 @@ PRUNE_EVERY = 4
 # A token's score is the base plus this share of what its neighbours pass on.
 BASE_SCORE = 0.15
 DAMPING = 0.85
+# Steps between two writes share their shuffles of the holdings, but each one doubles the size of the plan.
+STEPS_PER_WRITE = 2
 
 
 def token_set(tokens: str) -> Column:
@@ -136,15 +138,16 @@ def _scores(holdings: DataFrame, scratch: Scratch, tolerance: float) -> DataFram
     drawn = F.sum(F.col("pools") * F.col("paid_in")).alias("drawn")
     target = BASE_SCORE + DAMPING * (F.col("drawn") - F.col("own_pools") * share)
     residual = F.abs(target - score)
-    for weight in _chebyshev_weights(DAMPING):
-        baskets = lookup(holdings, nodes, "node").groupBy("basket").agg(paid_in)
-        inflows = lookup(holdings, baskets, "basket").groupBy("node").agg(drawn)
-        step = {"score": previous + weight * (target - previous), "previous": score, "residual": residual}
-        stepped = inflows.join(nodes, "node").withColumns(step).drop("drawn")
-        nodes, state = scratch.keep_measured(stepped, residual=F.max("residual"))
+    weights = _chebyshev_weights(DAMPING)
+    while True:
+        for weight in islice(weights, STEPS_PER_WRITE):
+            baskets = lookup(holdings, nodes, "node").groupBy("basket").agg(paid_in)
+            inflows = lookup(holdings, baskets, "basket").groupBy("node").agg(drawn)
+            step = {"score": previous + weight * (target - previous), "previous": score, "residual": residual}
+            nodes = inflows.join(nodes, "node").withColumns(step).drop("drawn")
+        nodes, state = scratch.keep_measured(nodes, residual=F.max("residual"))
         if (state["residual"] or 0) <= tolerance * BASE_SCORE:
-            break
-    return nodes.select("node", previous.alias("score"))
+            return nodes.select("node", previous.alias("score"))
 
 
 def centrality(listing: DataFrame, tolerance: float = 0.009) -> DataFrame:

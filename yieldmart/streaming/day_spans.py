@@ -14,12 +14,18 @@ from yieldmart.schemas import COUNT, declare
 from yieldmart.sinks.tables import SlicedTable
 from yieldmart.sinks.workspace import Workspace
 
-# Few large files suit a small series. Once a single day fills several files, 1 makes batches cheapest.
-DAYS_PER_SLICE = 28
+# From this size on, a day of the series fills files of its own.
+LARGE_SERIES_BYTES = 32 * 2**30
+SMALL_SERIES_SPAN = 28
 
 _EPOCH = date(1970, 1, 1)
 
 
+def fitting_span(series_bytes: int) -> int:
+    """Days per slice. Single days make a batch cheapest, but would cut a small series into tiny files."""
+    return 1 if series_bytes >= LARGE_SERIES_BYTES else SMALL_SERIES_SPAN
+
+
 class DaySpans:
     """A table with one slice per span of days. The span is fixed when the table is first opened."""
 
@@ -27,7 +33,7 @@ class DaySpans:
         spark, layout = workspace.spark, workspace.path(f"{name}.layout.json")
         if not filesystem.exists(spark, layout):
             filesystem.commit_document(spark, layout, {"days_per_slice": days_per_slice})
-        self._span = filesystem.read_document(spark, layout)["days_per_slice"]
+        self.span = filesystem.read_document(spark, layout)["days_per_slice"]
         self._table = SlicedTable(spark, workspace.path(name), declare(schema, span=COUNT), slice_by="span")
 
     def read(self) -> DataFrame:
@@ -35,7 +41,7 @@ class DaySpans:
 
     def read_slices_of(self, days: set[date]) -> DataFrame:
         """All rows of the slices in which ``days`` lie."""
-        return self._table.read_slices((day - _EPOCH).days // self._span for day in days).drop("span")
+        return self._table.read_slices((day - _EPOCH).days // self.span for day in days).drop("span")
 
     def read_days(self, days: set[date]) -> DataFrame:
         return self.read_slices_of(days).where(is_among(days))
@@ -48,4 +54,4 @@ class DaySpans:
         self._table.replace_slices(self._sliced(rows))
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("span", F.floor(F.unix_date("day") / self._span)).select(*self._table.schema.names)
+        return rows.withColumn("span", F.floor(F.unix_date("day") / self.span)).select(*self._table.schema.names)

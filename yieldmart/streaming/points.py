@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yieldmart import filesystem
 from yieldmart.functions.times import is_among, is_well_formed, utc_day
 from yieldmart.jobs import job
 from yieldmart.operators.ordering import last_per_key
@@ -14,8 +15,8 @@ from yieldmart.operators.series import closes, dated, days_away
 from yieldmart.schemas import COUNT, DAY, INPUT_TABLES, INSTANT, NUMBER, TEXT, declare
 from yieldmart.session import run_together
 from yieldmart.sinks.workspace import Workspace
-from yieldmart.sources.tables import stream_table
-from yieldmart.streaming.day_spans import DAYS_PER_SLICE, DaySpans
+from yieldmart.sources.tables import require_path, stream_table, table_path
+from yieldmart.streaming.day_spans import DaySpans, fitting_span
 from yieldmart.streaming.runtime import run_stream, set_aside
 
 TVL_LOG = declare(pool_id=TEXT, day=DAY, ts=TEXT, fetched_at=INSTANT, tvl_usd=NUMBER)
@@ -23,6 +24,11 @@ BARS = declare(pool_id=TEXT, day=DAY, open_tvl=NUMBER, high_tvl=NUMBER, low_tvl=
 ALERTS = declare(pool_id=TEXT, day=DAY, previous_tvl=NUMBER, tvl_usd=NUMBER, drop_share=NUMBER)
 
 
+def _span(spark: SparkSession, data_dir: str, days_per_slice: int | None) -> int:
+    series = require_path(spark, table_path(data_dir, "pool_points"))
+    return days_per_slice or fitting_span(filesystem.size_bytes(spark, series))
+
+
 def _days_of(points: DataFrame) -> set[date]:
     """The days that a batch touches. The calendar bounds their number."""
     return {row.day for row in points.select("day").distinct().collect()}
@@ -85,7 +91,7 @@ def stream_daily_bars(
     out_dir: str | None = None,
     *,
     max_delay_days: int = 3,
-    days_per_slice: int = DAYS_PER_SLICE,
+    days_per_slice: int | None = None,
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
@@ -94,8 +100,9 @@ def stream_daily_bars(
     Points go to a log, and the slices of days that a batch touches are rebuilt from it.
     """
     workspace = Workspace.open(spark, out_dir, "stream_daily_bars")
-    log = DaySpans(workspace, "state/bar_points", TVL_LOG, days_per_slice)
-    bars = DaySpans(workspace, "model/daily_bars", BARS, days_per_slice)
+    span = _span(spark, data_dir, days_per_slice)
+    log = DaySpans(workspace, "state/bar_points", TVL_LOG, span)
+    bars = DaySpans(workspace, "model/daily_bars", BARS, log.span)
     is_too_late = F.datediff(utc_day("fetched_at"), "day") > max_delay_days
 
     def update(points: DataFrame, batch_id: int) -> None:
@@ -120,7 +127,7 @@ def stream_tvl_drop_alerts(
     *,
     min_tvl: float = 10_000,
     remaining_share: float = 0.5,
-    days_per_slice: int = DAYS_PER_SLICE,
+    days_per_slice: int | None = None,
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
@@ -130,7 +137,7 @@ def stream_tvl_drop_alerts(
     those days are rebuilt from a log of closes, and all others are carried over.
     """
     workspace = Workspace.open(spark, out_dir, "stream_tvl_drop_alerts")
-    log = DaySpans(workspace, "state/alert_closes", TVL_LOG, days_per_slice)
+    log = DaySpans(workspace, "state/alert_closes", TVL_LOG, _span(spark, data_dir, days_per_slice))
     alerts = workspace.state("tvl_drop_alerts", ALERTS)
 
     def update(points: DataFrame, _: int) -> None:
