@@ -1,6 +1,8 @@
 """The versioned dimension, and facts as of each day."""
 
-from datetime import date
+import random
+from datetime import date, timedelta
+from itertools import pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import add_rows, assert_same_rows, point, pool, values
 from yieldmart import filesystem
 from yieldmart.errors import SchemaMismatchError
-from yieldmart.operators.versions import HISTORY_START, OPEN_END
+from yieldmart.operators.versions import HISTORY_START, OPEN_END, as_of
 from yieldmart.plans import versioning
 from yieldmart.schemas import POOL_VERSIONS
 from yieldmart.sinks.workspace import Workspace
@@ -69,6 +71,22 @@ def test_facts_take_the_version_valid_on_their_day(spark, snapshots, out_dir):
     assert values(facts, "day", "symbol") == [(date(2025, 6, 8), "A"), (WEEKS[1], "B"), (WEEKS[2], "A")]
 
 
+@pytest.mark.parametrize("changes", [0, 1, 9, 200])
+def test_as_of_join_equals_a_plain_search(spark, changes):
+    chance = random.Random(changes)
+    days = [HISTORY_START + timedelta(days=offset) for offset in range(-2, 400)]
+    spans = [
+        (name, start, end)
+        for name, count in (("busy", changes), ("calm", changes // 50))
+        for start, end in pairwise([HISTORY_START, *sorted(chance.sample(days[3:], count)), OPEN_END])
+    ]
+    rows = spark.createDataFrame(list(product(["busy", "calm", "lost"], days)), "pool_id string, day date")
+    joined = as_of(rows, spark.createDataFrame(spans, "pool_id string, valid_from date, valid_to date"))
+
+    expected = [(name, day, start) for name, start, end in spans for day in days if start <= day < end]
+    assert values(joined, "pool_id", "day", "valid_from") == sorted(expected)
+
+
 def test_partial_refreshes_replace_only_their_days(spark, snapshots, out_dir):
     versioning.versioned_fact_update(spark, snapshots, out_dir)
     add_rows(snapshots, "pool_points", [point("flip", f"2025-06-{day}T01:00:00Z") for day in ("08", "09", "16")])

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldmart.functions.columns import record
@@ -29,6 +30,10 @@ DESCRIPTIVE_COLUMNS = (*LABELS, *TOKEN_LISTS, "pool_old")
 STATE_COLUMNS = tuple(name for name in POOL_ATTRIBUTES if name != "ts")
 VALIDITY_COLUMNS = ("valid_from", "valid_to", "is_current")
 
+# Short periods mean fewer comparisons per row in an as-of join, but more copies of long-lived versions.
+MIN_CHANGES_PER_PERIOD = 4
+MAX_PERIODS = 32
+
 
 def snapshot_dates(snapshots: DataFrame) -> list[date]:
     """The dates on which snapshots were taken, in order. The calendar bounds their number."""
@@ -108,10 +113,28 @@ def merge_sightings(stored: DataFrame, seen: DataFrame, tracked: Sequence[str] =
     return stored.where(~F.col("is_current")).unionByName(pool_versions(relevant, tracked))
 
 
+def _period_starts(versions: DataFrame) -> list[date]:
+    """Dates that cut time into periods with about equally many change dates. The calendar bounds those."""
+    changes = sorted(row.valid_to for row in versions.select("valid_to").distinct().collect())[:-1]
+    return changes[:: max(MIN_CHANGES_PER_PERIOD, ceil(len(changes) / MAX_PERIODS))]
+
+
+def _period(day: Column, starts: Sequence[date]) -> Column:
+    return sum(((day >= start).cast("int") for start in starts), F.lit(0))
+
+
 def as_of(rows: DataFrame, versions: DataFrame, key: str = "pool_id") -> DataFrame:
-    """Join each row to the version of its key that was valid on its ``day``; drop those without one."""
-    is_valid = (F.col("valid_from") <= F.col("day")) & (F.col("day") < F.col("valid_to"))
-    return lookup(rows, versions, key).where(is_valid)
+    """Join each row to the version of its key that was valid on its ``day``; drop those without one.
+
+    A version is listed under each period that it touches. A row is then compared with the few versions of
+    its own period, not with its key's whole history.
+    """
+    starts = _period_starts(versions)
+    day, valid_from, valid_to = F.col("day"), F.col("valid_from"), F.col("valid_to")
+    touched = F.sequence(_period(valid_from, starts), _period(F.date_sub(valid_to, 1), starts))
+    listed = versions.withColumn("_period", F.explode(touched))
+    candidates = lookup(rows.withColumn("_period", _period(day, starts)), listed, [key, "_period"])
+    return candidates.where((valid_from <= day) & (day < valid_to)).drop("_period")
 
 
 def versioned_facts(
