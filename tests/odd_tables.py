@@ -24,7 +24,7 @@ ODD_BY_COLUMN = {
     "pool_old": ["", "0x", "0xAB", "0xab-x", "x-0xAb", "ab", "0XAB", "-", "a-b-0xab"],
 }
 ODD_BY_TYPE = {
-    TEXT: ["", " ", "Aurvane ", "AURVANE", "ß", "🙂", "￿", 'a"b', "a\r\nb"],
+    TEXT: ["", " ", "Aurvane ", "AURVANE", "ß", "🙂", "\uffff", 'a"b', "a\r\nb"],
     NUMBER: [0.0, -0.0, -1.0, -100.0, 1000.0, 1000.0000001, 1e5, 1e15, 1e-9],
     TEXT_LIST: [[], [None], ["0xAa", "0xaa"], ["", "É", None]],
 }

@@ -100,6 +100,7 @@ def test_csv_tables_match_columns_by_name_whatever_the_names(spark, tables, out_
         "gas fees.2.csv": "fee.usd,day,note\r\n4,3,x\r\n",
         "/odd/*[ø]%.csv": "a,A,a,\n1,2,3,4",
         ".csv": "only\n1",
+        "ø" * 100 + ".csv": "long\n2",
     }
     data_dir = tables(inbox_files=inbox_rows(files))
     for _ in range(2):
@@ -111,7 +112,8 @@ def test_csv_tables_match_columns_by_name_whatever_the_names(spark, tables, out_
     assert values(table("gas_fees"), "day", "`fee.usd`", "note") == [("1", "2", None), ("3", "4", "x")]
     assert values(table("/odd/*[ø]%")) == [("1", "2", "3", "4")]
     assert values(table("")) == ["1"]
-    assert report_of(out_dir, "ingest_csv_folder").items() >= {"tables": 3, "quarantined_records": 1}.items()
+    assert values(table("ø" * 100)) == ["2"]
+    assert report_of(out_dir, "ingest_csv_folder").items() >= {"tables": 4, "quarantined_records": 1}.items()
 
 
 def test_dumps_from_a_real_folder(spark, tmp_path, out_dir):

@@ -16,6 +16,7 @@ from yieldmart.functions.columns import ColumnLike, as_column, named
 LOWEST_APY = -100
 HIGHEST_APY = 1000
 
+# Exports give each measure as a whole number of millionths.
 FIXED_POINT_SCALE = 1_000_000
 
 

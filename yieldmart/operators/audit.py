@@ -15,6 +15,7 @@ FETCHED_DATASETS = ("pools", "tvl")
 
 # Long enough to bridge a weekend without runs.
 RETENTION_HOURS = 72
+# A load younger than this need not be repeated.
 MAX_AGE_HOURS = 24
 
 

@@ -154,11 +154,13 @@ def centrality(listing: DataFrame, tolerance: float = 0.009) -> DataFrame:
     """Each token's number of ``neighbours`` and its PageRank ``score``, weighted by shared pools.
 
     Tokens that lie in exactly the same baskets are interchangeable, and are treated as one node. That
-    shrinks the long lists of index pools, whose tokens are mostly held nowhere else.
+    shrinks the long lists of index pools, whose tokens are mostly held nowhere else. In the holdings of
+    a node, ``tokens`` is the number of tokens that it stands for.
     """
     with Scratch(listing.sparkSession, "centrality") as scratch:
         by_token = scratch.keep(_holdings(listing))
         shared = F.col("size") > 1
+        # A node is named by a 128-bit hash of its set of baskets. Tokens held only alone get none.
         basket_hashes = [F.bit_xor(F.when(shared, F.xxhash64("basket", F.lit(seed)))) for seed in (1, 2)]
         tokens = scratch.keep(by_token.groupBy(*TOKEN).agg(F.concat_ws(":", *map(F.hex, basket_hashes)).alias("node")))
         by_node = lookup(by_token.where(shared), tokens, TOKEN).groupBy("basket", "size", "pools", "node")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from hashlib import sha256
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -19,6 +20,9 @@ from yieldmart.sinks.workspace import Workspace
 from yieldmart.sources import inbox
 from yieldmart.sources.tables import read_checked, read_documents
 
+# File systems allow 255 bytes; a table with a longer escaped name is filed under its hash.
+MAX_FOLDER_NAME = 240
+
 CONVERTED_SERIES = declare(file_name=TEXT, **{field.name: field.dataType for field in SERIES})
 
 
@@ -28,7 +32,10 @@ def _files(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
 
 def csv_table_folder(table_name: str) -> str:
     """Where in the workspace a table lies. The name is escaped, so that no file name can point elsewhere."""
-    return f"raw/csv_tables/table_{quote(table_name, safe='')}"
+    escaped = quote(table_name, safe="")
+    if len(escaped) > MAX_FOLDER_NAME:
+        escaped = sha256(table_name.encode()).hexdigest()
+    return f"raw/csv_tables/table_{escaped}"
 
 
 def _table_layouts(records: DataFrame) -> list[Row]:

@@ -14,6 +14,7 @@ from yieldmart.functions.times import unix_day
 from yieldmart.functions.values import filled_json
 from yieldmart.schemas import TEXT, declare
 
+# The version of a protocol whose name has only one word.
 UNKNOWN_VERSION = "unknown"
 
 CHAIN_TVLS = MapType(TEXT, ANY)
