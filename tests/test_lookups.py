@@ -46,7 +46,7 @@ def test_a_range_compares_text(spark, data_dir):
     ]
 
 
-def test_sql_takes_parameters_as_values_and_restores_views(spark, data_dir):
+def test_sql_takes_parameters_as_values_and_leaves_views_alone(spark, data_dir):
     spark.range(3).createOrReplaceTempView("pools")
     preview = lookups.sql_query_preview(
         spark,
@@ -60,6 +60,12 @@ def test_sql_takes_parameters_as_values_and_restores_views(spark, data_dir):
     assert not spark.catalog.tableExists("tvl_data")
 
 
+@pytest.mark.parametrize("ending", [";\n", " -- the largest first"])
+def test_sql_may_have_its_own_expressions_braces_and_comments(spark, data_dir, ending):
+    sql = "WITH ids AS (SELECT DISTINCT pool FROM pools) SELECT pool || '{x}' FROM ids ORDER BY pool DESC" + ending
+    assert values(lookups.sql_query_preview(spark, data_dir, sql=sql, rows=2)) == [(1, "c{x}"), (2, "b{x}")]
+
+
 def test_options_follow_the_parameters_of_each_job():
     parse = cli.build_parser().parse_args
     options = parse(["daily_update", "--data-dir", "in", "--days", "2025-07-01", "2025-07-02", "--dry-run"])

@@ -107,21 +107,13 @@ def address_day_counts(spark: SparkSession, data_dir: str, *, day: date = defaul
 def run_sql(
     spark: SparkSession, text: str, tables: Mapping[str, DataFrame], parameters: Mapping[str, object] | None = None
 ) -> DataFrame:
-    """Run SQL text over named frames. ``:name`` in the text takes the value of that parameter.
+    """Run a SQL query over named frames. ``:name`` in the text takes the value of that parameter.
 
-    The names are bound only while the text is analysed; views of the same names are put back afterwards.
+    The frames are bound as common table expressions, so the session's own views stay as they are.
     """
-    views = {view.name.lower() for view in spark.catalog.listTables(pattern="|".join(tables)) if view.isTemporary}
-    hidden = {name: spark.table(name) for name in tables if name.lower() in views}
-    try:
-        for name, rows in tables.items():
-            rows.createOrReplaceTempView(name)
-        return spark.sql(text, args=dict(parameters or {}))
-    finally:
-        for name in tables:
-            spark.catalog.dropTempView(name)
-        for name, rows in hidden.items():
-            rows.createOrReplaceTempView(name)
+    bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
+    query = text.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
+    return spark.sql(f"WITH {bindings} ({query}\n)", args=dict(parameters or {}), **tables)
 
 
 @job
