@@ -10,8 +10,10 @@ from yieldmart.functions.ids import clean_id
 from yieldmart.functions.times import whole_seconds
 from yieldmart.functions.values import fixed_point
 from yieldmart.jobs import job
-from yieldmart.plans.transform import historical_facts
+from yieldmart.operators.facts import build_facts
+from yieldmart.plans.transform import target_pools
 from yieldmart.schemas import (
+    FACT_ATTRIBUTES,
     FACTS,
     LABELS,
     LISTING,
@@ -82,7 +84,8 @@ def publish_facts_ndjson(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     workspace = Workspace.open(spark, out_dir, "publish_facts_ndjson")
     filesystem.write_document(spark, workspace.path("exports/facts.definition.json"), table_definition("facts", FACTS))
-    lines = _export(workspace, "facts_ndjson", insert_lines(historical_facts(spark, data_dir)), save_lines)
+    facts = build_facts(_series(spark, data_dir), target_pools(spark, data_dir, FACT_ATTRIBUTES))
+    lines = _export(workspace, "facts_ndjson", insert_lines(facts), save_lines)
     return lines.select(F.from_json("line", PUBLISHED_FACTS).alias("fact"), "line").select("fact.*", "line")
 
 
