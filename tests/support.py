@@ -76,7 +76,10 @@ def add_rows(data_dir: str, table: str, rows: Iterable[Mapping]) -> None:
     folder = Path(data_dir, f"{table}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
     arrow_rows = pa.Table.from_pylist(list(rows), to_arrow_schema(INPUT_TABLES[table]))
-    pq.write_table(arrow_rows, folder / f"{uuid.uuid4().hex}.parquet")
+    # Written under a name that Spark ignores, so that a running stream never sees half a file.
+    draft = folder / "_draft"
+    pq.write_table(arrow_rows, draft)
+    draft.rename(folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def point(pool_id: str, ts: str | None, tvl_usd: float | None = 1.0, **columns: object) -> dict:

@@ -13,6 +13,7 @@ from yieldmart.operators.medians import exact_medians
 from yieldmart.plans import monitoring, profiles, transform, validation
 from yieldmart.schemas import NUMBER, TEXT, declare
 from yieldmart.sources import conform
+from yieldmart.sources.tables import read_table
 
 MONDAY = date(2025, 6, 2)
 
@@ -49,6 +50,18 @@ def test_an_enforced_verdict_raises_after_reporting(spark, tables, out_dir):
     assert facts["columns"]["address"] == {"type": "binary", "nulls": 1}
 
 
+def test_a_drifted_schema_is_reported_beside_all_rules(spark, tables, tmp_path, out_dir):
+    data_dir, drifted = tables(pools=[pool("p")], pool_points=[point("p", "2025-01-01")]), f"{tmp_path}/drifted"
+    for name in ("pools", "pool_points"):
+        rows = read_table(spark, data_dir, name)
+        rows.withColumn("tvl_usd", rows.tvl_usd.cast("bigint")).write.parquet(f"{drifted}/{name}.parquet")
+
+    assert validation.validate_star_schema(spark, drifted, out_dir).count() == 16
+    report = report_of(out_dir, "validate_star_schema")
+    assert all("tvl_usd:bigint" in report[table]["schema"]["actual"] for table in ("dimension", "facts"))
+    assert values(read_table(spark, drifted, "pool_points", check=True), "tvl_usd") == [1.0]
+
+
 def test_reports_give_null_counts_repeated_pools_and_the_match_rate(spark, tables, out_dir):
     data_dir = tables(pools=[pool("p")] * 3, pool_points=[point("p", None), *[point("orphan", "")] * 3])
 

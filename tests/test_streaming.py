@@ -1,6 +1,8 @@
 """Streams end in the same table whatever the order and batching of their input, and across stops."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -67,3 +69,21 @@ def test_points_over_three_days_late_are_set_aside(spark, tables, out_dir):
     data_dir = tables(pool_points=[point("p", "2025-07-04", 1), point("p", "2025-07-03T23:59:59Z", 2)])
     assert values(points.stream_daily_bars(spark, data_dir, out_dir), "close_tvl") == [1]
     assert values(spark.read.parquet(f"{out_dir}/quarantine/stream_daily_bars/late_points"), "tvl_usd") == [2]
+
+
+def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, tables, out_dir):
+    data_dir = tables(pool_points=[point("p", "2025-07-01", 1)])
+    with ThreadPoolExecutor(max_workers=1) as thread:
+        running = thread.submit(points.stream_latest_pool_state, spark, data_dir, out_dir, interval="100 milliseconds")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            add_rows(data_dir, "pool_points", [point("p", "2025-07-02", 2)])
+            # The first call may be answered by a listing that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert values(running.result(), "tvl_usd") == [2]
