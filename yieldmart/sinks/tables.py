@@ -8,6 +8,7 @@ from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from yieldmart import filesystem
@@ -47,7 +48,7 @@ class SlicedTable(Table):
     """A table with one folder per value of a column, so that slices are read and replaced alone.
 
     :meth:`replace` writes rows as they are partitioned, so give it rows that are ordered or grouped
-    by that column. The other writers arrange the rows themselves.
+    by that column. :meth:`replace_slices` and :meth:`append` arrange the rows themselves.
     """
 
     slice_by: str = "day"
@@ -75,13 +76,20 @@ class SlicedTable(Table):
 
         Each slice is written aside and then moved in, so repeating the call after a stop completes it.
         """
-        writer = self._writer(self._arranged(rows))
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        self._overwrite_slices(self._arranged(rows))
+
+    def replace_slice(self, value: date | int, rows: DataFrame) -> None:
+        """Likewise make ``rows``, which lack the slice column, the slice of ``value``. They are not shuffled."""
+        labelled = rows.withColumn(self.slice_by, F.lit(value).cast(self.schema[self.slice_by].dataType))
+        self._overwrite_slices(labelled.select(*self.schema.names))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to their slices. A retry after a stop may add them twice, so readers must ignore copies."""
         self._writer(self._arranged(rows)).mode("append").parquet(self.path)
 
+    def _overwrite_slices(self, rows: DataFrame) -> None:
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         # A rebalance gathers each small slice into one file, and splits a large one over many tasks.
         return rows.hint("rebalance", self.slice_by)
