@@ -14,6 +14,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host of its file system."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _resolve(spark, path)
     return system.exists(location)
@@ -54,16 +60,21 @@ def read_document(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def write_document(spark: SparkSession, path: str, document: Any) -> None:
-    """Store a small JSON document, replacing an earlier one. Dates and times become text."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store a small file, replacing an earlier one."""
     system, location = _resolve(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(json.dumps(document, indent=2, default=str).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_document(spark: SparkSession, path: str, document: Any) -> None:
+    """Store a small JSON document, replacing an earlier one. Dates and times become text."""
+    write_bytes(spark, path, json.dumps(document, indent=2, default=str).encode())
+
+
 def commit_document(spark: SparkSession, path: str, document: Any) -> None:
     """Create a JSON document that readers see whole or not at all."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
