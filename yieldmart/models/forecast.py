@@ -26,8 +26,8 @@ MIN_MOVES = 5
 # Changes are counted in bins two percent wide, which stop narrowing below a small change.
 BINS_PER_LOG_UNIT = 50
 SMALL_CHANGE = 0.001
-# A regime with fewer examples than this takes the quantiles of all regimes together.
-MIN_EXAMPLES = 200
+# The quantiles of all regimes together weigh as much as this many examples of a regime's own.
+SHRINKAGE_EXAMPLES = 50
 
 
 def with_features(closes: DataFrame) -> DataFrame:
@@ -61,10 +61,9 @@ def fit(features: DataFrame, horizon_days: int) -> DataFrame:
     share = F.sum("count").over(cell.orderBy("change")) / F.sum("count").over(cell)
     cumulative = histogram.agg(F.sum("count").alias("count")).withColumn("share", share)
     quantiles = [F.min(F.when(F.col("share") >= level, F.col("change"))) for level in BAND_QUANTILES.values()]
-    learned = cumulative.groupBy("horizon", "regime").agg(
+    return cumulative.groupBy("horizon", "regime").agg(
         F.array(*quantiles).alias("changes"), F.sum("count").alias("examples")
     )
-    return learned.where(F.col("regime").isNull() | (F.col("examples") >= MIN_EXAMPLES)).drop("examples")
 
 
 def predict(features: DataFrame, model: DataFrame, origin: date, horizon_days: int) -> DataFrame:
@@ -75,7 +74,9 @@ def predict(features: DataFrame, model: DataFrame, origin: date, horizon_days: i
     overall = model.where(F.col("regime").isNull()).select("horizon", F.col("changes").alias("overall"))
     matched = ahead.join(F.broadcast(model), ["horizon", "regime"], "left")
     matched = matched.join(F.broadcast(overall), "horizon", "left")
-    changes = F.coalesce("changes", "overall", F.lit([0.0] * len(BAND_QUANTILES)))
+    trust = F.col("examples") / (F.col("examples") + SHRINKAGE_EXAMPLES)
+    blended = F.zip_with("changes", "overall", lambda own, pooled: trust * own + (1 - trust) * pooled)
+    changes = F.coalesce(blended, "overall", F.lit([0.0] * len(BAND_QUANTILES)))
     band = {
         name: clamp(F.col("tvl_usd") * F.exp(changes[index]), float_info.min, float_info.max)
         for index, name in enumerate(BAND_QUANTILES)
