@@ -111,6 +111,19 @@ def test_text_flag_and_list(check):
     check(field(json_values.as_text_list), {'["a", null, {}]': ["a", None, None], "[]": [], '"a"': None, "null": None})
 
 
+def test_numbers_of_any_length_keep_their_meaning(check):
+    digits = "1234567890" * 4
+    texts = {digits: digits, f" -{digits * 30}": f"-{digits * 30}", f'"a:{digits},"': f"a:{digits},", f"0.{digits}": None}
+    check(field(json_values.as_text), texts)
+    check(field(json_values.as_number), {digits: float(digits), f"0.{digits}": float(f"0.{digits}"), f'"{digits}"': None})
+    check(field(json_values.json_type), {digits: "number", f"0{digits}": "absent"})
+
+
+def test_an_unread_field_beyond_the_limits_of_the_parser_loses_nothing(check):
+    unread = ["7" * 1200, "[" * 1100 + '"]"' + "]" * 1100, '{"a":' * 1100 + "1" + "}" * 1100]
+    check(field(json_values.as_text), {f'"kept", "y": {value}': "kept" for value in unread})
+
+
 def test_json_type(check):
     cases = {None: "absent", "null": "null", "1.5": "number", '"1"': "string", "[]": "array", "{}": "other"}
     check(field(json_values.json_type), cases | {"false": "other"})
@@ -119,6 +132,7 @@ def test_json_type(check):
 def test_only_one_complete_value_is_a_document(check):
     # The broken documents are made up for the test.
     broken = ['{"x": 1', '{"x": 1} tail', '{"x": 1}]', '{"x": 1},{"x": 2}', "{'x': 1}", '{"x": NaN}', "[1]", "", None]
+    broken += ['{"x": 1},"end of document"', '{"x": 1},0]', '{"x": 1, "y": ' + "[" * 1100 + "}"]
     cases = {' {"x": 1}\n': 1} | dict.fromkeys(broken)
     check(lambda text: json_values.pick(json_values.parse(text), "struct<x:int>")["x"], cases)
 

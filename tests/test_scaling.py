@@ -94,7 +94,7 @@ def test_a_day_and_the_needed_columns_reach_the_scans(spark, settings):
 def test_each_response_is_parsed_once_and_chosen_before_the_shuffle(spark):
     charts = responses.read_charts(spark, sample_data("sf0.001"))
     plan = final_plan(responses.latest_chart_points(charts))
-    assert plan.count("parseJson") == 1
+    assert sum("parseJson" in operator for operator in plan.splitlines()) == 1
     assert re.search(r"WindowGroupLimit .*Partial", plan)
     assert "Python" not in plan
 

@@ -11,15 +11,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType, VariantType
 
-from yieldmart.functions.columns import ColumnLike, as_column
+from yieldmart.functions.columns import ColumnLike, as_column, record
 from yieldmart.schemas import declare
 
 ANY = VariantType()
 
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# A variant holds 38 digits. A longer number is parsed as a string that starts with this noncharacter.
+_LONG_MARK = "﷐"
+_UP_TO_LONG_NUMBER = rf'\G((?:[^"\d-]++|{_STRING}|[-+.\deE]{{1,38}}+(?![-+.\deE]))*+)({_NUMBER})(?![-+.\deE]|\s*+:)'
 # JSON text of a number, in quotes or not, alone or at the head of an array.
-_WRAPPED_NUMBER = rf'\A\[?("?)({_NUMBER})\1(?:[,\]]|\z)'
-_END_MARK = "end of document"
+_WRAPPED_NUMBER = rf'\A\[?("?){_LONG_MARK}?({_NUMBER})\1(?:[,\]]|\z)'
+# The parser refuses a depth of 1,000, far below any field that is read.
+_KEPT_DEPTH = 500
+# A variant is limited to 128 MiB, which shorter text cannot reach.
+_ALWAYS_FITS_BYTES = 16 * 2**20
 
 
 def shape(*fields: str) -> StructType:
@@ -27,13 +34,48 @@ def shape(*fields: str) -> StructType:
     return declare(**dict.fromkeys(fields, ANY))
 
 
+def _with_long_numbers_quoted(text: Column) -> Column:
+    quoted = F.regexp_replace(text, _UP_TO_LONG_NUMBER, f'$1"{_LONG_MARK}$2"')
+    return F.when(text.rlike(r"[:,\[]\s*+[-+.\deE]{39}"), quoted).otherwise(text)
+
+
+def _without_deep_values(text: Column) -> Column:
+    """The text with an empty array for each value below the kept depth; null if it has no such value."""
+    steps = F.regexp_extract_all(text, F.lit(rf'(?s)(?:[^"{{}}\[\]]++|{_STRING})++|.'), 0)
+
+    def depth_after(walk: Column, step: Column) -> Column:
+        return walk.depth + step.isin("[", "{").cast("int") - step.isin("]", "}").cast("int")
+
+    def measure(walk: Column, step: Column) -> Column:
+        return record(depth=depth_after(walk, step), deepest=F.greatest(walk.deepest, walk.depth))
+
+    def copy(walk: Column, step: Column) -> Column:
+        depth = depth_after(walk, step)
+        kept = F.when(walk.depth > _KEPT_DEPTH, "").when(depth > _KEPT_DEPTH, "[]").otherwise(step)
+        return record(depth=depth, text=F.concat(walk.text, kept))
+
+    is_deep = F.aggregate(steps, record(depth=0, deepest=0), measure).deepest > _KEPT_DEPTH
+    return F.when(is_deep, F.aggregate(steps, record(depth=0, text=""), copy).text)
+
+
 def parse(text: ColumnLike) -> Column:
     """Parse text for :func:`pick`. Add the result with ``with_computed``, so that it is parsed once.
 
-    Spark's parser stops after the first value and ignores what follows. The text is therefore put in
-    an array before an end mark, which is found in second place only if the text is exactly one value.
+    Spark's parser stops after the first value and ignores what follows. The text is therefore put in an
+    array between two copies of its own hash, which match only if the text is exactly one value.
+
+    No limit of the parser passes for broken JSON. Long numbers keep their digits, values nested too deeply
+    are emptied, and a document that is too large raises an error.
     """
-    return F.try_parse_json(F.concat(F.lit("["), as_column(text), F.lit(f',"{_END_MARK}"]')))
+    text = as_column(text)
+    seal = F.xxhash64(text).cast("string")
+    sealed = _with_long_numbers_quoted(F.concat(F.lit("["), seal, F.lit(","), text, F.lit(","), seal, F.lit("]")))
+    is_too_large = (F.octet_length(text) > _ALWAYS_FITS_BYTES) & (F.json_array_length(sealed) == 3)
+    return F.coalesce(
+        F.try_parse_json(sealed),
+        F.when(is_too_large, F.raise_error("A JSON document is too large for Spark's variant type")),
+        F.try_parse_json(_without_deep_values(sealed)),
+    )
 
 
 def pick(parsed: ColumnLike, declared: str, path: str = "") -> Column:
@@ -41,21 +83,25 @@ def pick(parsed: ColumnLike, declared: str, path: str = "") -> Column:
 
     The result is null if the text was not complete JSON; so is any part that has another shape.
     """
-    is_complete = F.try_variant_get(parsed, "$[1]", "string") == _END_MARK
-    return F.when(is_complete, F.try_variant_get(parsed, f"$[0]{path}", declared))
+    is_complete = F.try_variant_get(parsed, "$[0]", "string") == F.try_variant_get(parsed, "$[2]", "string")
+    return F.when(is_complete, F.try_variant_get(parsed, f"$[1]{path}", declared))
 
 
 def _is_number(json_text: Column) -> Column:
     return F.ascii(json_text).between(ord("-"), ord("9"))
 
 
+def _is_long_number(json_text: Column) -> Column:
+    return json_text.startswith(f'"{_LONG_MARK}')
+
+
 def json_type(value: ColumnLike) -> Column:
     """``absent``, ``null``, ``number``, ``string``, ``array`` or ``other``."""
     text = F.to_json(value)
     return (
         F.when(text.isNull(), "absent")
         .when(text == "null", "null")
-        .when(_is_number(text), "number")
+        .when(_is_number(text) | _is_long_number(text), "number")
         .when(text.startswith('"'), "string")
         .when(text.startswith("["), "array")
         .otherwise("other")
@@ -65,7 +111,8 @@ def json_type(value: ColumnLike) -> Column:
 def as_number(value: ColumnLike) -> Column:
     """A JSON number as a double; null for anything else. A plain cast would also take ``true`` for 1."""
     text = F.to_json(value)
-    return F.when(_is_number(text), text).cast("double")
+    unquoted = F.btrim(text, F.lit(f'"{_LONG_MARK}'))
+    return F.when(_is_number(text), text).when(_is_long_number(text), unquoted).try_cast("double")
 
 
 def as_measure(value: ColumnLike) -> Column:
@@ -77,8 +124,10 @@ def as_measure(value: ColumnLike) -> Column:
 
 def as_text(value: ColumnLike) -> Column:
     """A string, or the digits of a whole number; null for anything else."""
-    kind = F.schema_of_variant(value)
-    return F.when(kind.isin("STRING", "BIGINT") | kind.like("DECIMAL(%,0)"), as_column(value).try_cast("string"))
+    kind, text = F.schema_of_variant(value), as_column(value).try_cast("string")
+    digits = F.regexp_substr(text, F.lit(rf"(?<=\A{_LONG_MARK})-?\d++\z"))
+    unmarked = F.when(text.startswith(_LONG_MARK), digits).otherwise(text)
+    return F.when(kind.isin("STRING", "BIGINT") | kind.like("DECIMAL(%,0)"), unmarked)
 
 
 def as_text_list(value: ColumnLike) -> Column:
