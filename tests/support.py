@@ -13,6 +13,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -23,6 +24,8 @@ FETCHED_AT = datetime(2025, 7, 7, 6, tzinfo=UTC)
 
 def sample_data(size: str) -> str:
     """The folder of the sample tables of one size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/{size}"
 
 
@@ -67,6 +70,10 @@ def values(rows: DataFrame, *columns: str) -> list:
     return sorted(found, key=lambda item: [(part is None, part) for part in (item if type(item) is tuple else [item])])
 
 
+def files_in(folder: object) -> set[Path]:
+    return {path for path in Path(folder).rglob("*.parquet") if path.is_file()}
+
+
 def report_of(out_dir: str, job: str) -> dict:
     return json.loads(Path(out_dir, "reports", f"{job}.json").read_text())
 

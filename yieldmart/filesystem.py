@@ -31,6 +31,19 @@ def has_content(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.listStatusIterator(location).hasNext()
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of what lies directly in a folder; none if it does not exist."""
+    system, location = _resolve(spark, path)
+    return [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a place that is free."""
+    system, location = _resolve(spark, source)
+    if not system.rename(location, _resolve(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     system, location = _resolve(spark, path)
     return system.getFileStatus(location).isDirectory()
@@ -79,9 +92,7 @@ def commit_document(spark: SparkSession, path: str, document: Any) -> None:
     """Create a JSON document that readers see whole or not at all."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     write_document(spark, draft, document)
-    system, location = _resolve(spark, path)
-    if not system.rename(_resolve(spark, draft)[1], location):
-        raise OSError(f"Could not commit {path}")
+    rename(spark, draft, path)
 
 
 class OwnedFolder:
@@ -93,3 +104,7 @@ class OwnedFolder:
 
     def remove(self) -> None:
         self._system.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        """Keep the folder, which must exist, for as long as the application runs."""
+        self._system.deleteOnExit(self._location)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,16 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def unique_names(names: Iterable[str]) -> list[str]:
+    """The names, with ``_`` added to any that Spark, which ignores case, could not tell from an earlier one."""
+    chosen: dict[str, str] = {}
+    for name in names:
+        while name.lower() in chosen:
+            name += "_"
+        chosen[name.lower()] = name
+    return list(chosen.values())
+
+
 def with_computed(frame: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are costly to evaluate, such as parsed JSON.
 

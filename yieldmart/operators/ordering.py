@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldmart.functions.columns import ColumnLike
-from yieldmart.session import checkpointed
+from yieldmart.session import checkpointed, shuffle_partitions
 
 
 def in_order(rows: DataFrame, *order: ColumnLike) -> DataFrame:
@@ -20,6 +20,13 @@ def in_order(rows: DataFrame, *order: ColumnLike) -> DataFrame:
     return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
 
 
+def in_ordered_ranges(rows: DataFrame, *order: ColumnLike) -> DataFrame:
+    """Sort like :func:`in_order`, but keep all shuffle partitions, so that many tasks write and later read them."""
+    tagged = rows.withColumn("_origin", F.spark_partition_id())
+    ranges = tagged.repartitionByRange(shuffle_partitions(rows.sparkSession), *order, "_origin")
+    return ranges.drop("_origin").sortWithinPartitions(*order)
+
+
 def nulls_first(column: str, descending: bool = False) -> Column:
     """The order used for listings: missing values lead in either direction, where they get noticed."""
     return F.desc_nulls_first(column) if descending else F.asc_nulls_first(column)

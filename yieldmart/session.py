@@ -29,7 +29,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # The library ships no code to the executors, and isolating it slows all code generation there.
+    # The library has no code that differs by session, and isolating it slows all code generation on the executors.
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -52,6 +52,21 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def isolated_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings and with temporary views of its own."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in spark.conf.getAll.items():
+        if inherited.get(key) != value and session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Pass this to a repartition whose tasks cost more than their bytes suggest, so that they are not coalesced."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
+
+
 def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
     """Fit the number of shuffle partitions to the input, unless it has been set.
 

@@ -12,13 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from yieldmart.filesystem import OwnedFolder
-from yieldmart.session import new_folder, shared_folder
+from yieldmart.session import shared_folder
 from yieldmart.sinks.files import observed, save_parquet
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Write ``rows`` to a new place in the shared folder and return them as read from there."""
-    return save_parquet(rows, new_folder(rows.sparkSession, label))
+    """Write ``rows`` to the shared folder and return them as read from there. They go when the application ends."""
+    folder = OwnedFolder(rows.sparkSession, shared_folder(rows.sparkSession), label)
+    try:
+        return save_parquet(rows, folder.path)
+    finally:
+        folder.remove_at_exit()
 
 
 class Scratch:
@@ -35,8 +39,11 @@ class Scratch:
     def __exit__(self, *_: object) -> None:
         self._folder.remove()
 
+    def new_path(self) -> str:
+        return f"{self._folder.path}/step-{next(self._steps)}"
+
     def keep(self, rows: DataFrame) -> DataFrame:
-        return save_parquet(rows, f"{self._folder.path}/step-{next(self._steps)}")
+        return save_parquet(rows, self.new_path())
 
     def keep_measured(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
         """Keep ``rows``, and take their count (``rows``) and other aggregates in the same pass."""
