@@ -10,6 +10,7 @@ import pytest
 
 from tests.support import pool, sample_data, values
 from yieldmart.plans import networks
+from yieldmart.sinks.scratch import Scratch
 
 
 @pytest.fixture(params=["sample", "odd"])
@@ -20,6 +21,8 @@ def data_dir(request, tables):
     lists = [[f"t{left}", f"t{right}"] for left, right in pairwise(range(9))]
     lists += [["T0", "t0", None, f"leaf{number}"] for number in range(30)]
     lists += [index, index, [*index[20:], "t3"], ["i1", "i2"], ["i30", "t5"], ["alone"], ["x", "y"], [], None]
+    for ring in (["t2", *"abcdefg", "t2"], ["t0", *"hijklmnopqrs", "t8"], ["u", "v", "w", "u"]):
+        lists += map(list, pairwise(ring))
     pools = [pool(f"p{number}", underlying_tokens=tokens) for number, tokens in enumerate(lists)]
     pools.append(pool("side", chain="Side", underlying_tokens=["t1", "t0"]))
     pools.append(pool("nowhere", chain=None, underlying_tokens=["z"]))
@@ -67,6 +70,20 @@ def test_centrality_is_within_a_percent_of_the_exact_solution(spark, data_dir):
     assert [row[3] for row in found] == pytest.approx(exact, rel=0.01)
 
 
+def test_a_route_of_300_hops_takes_few_passes(spark, tables, stop_at):
+    links = pairwise(["t000", *[f"t{number:03}" for number in range(301)]])
+    data_dir = tables(pools=[pool(f"p{number}", underlying_tokens=list(pair)) for number, pair in enumerate(links)])
+    stop_at(Scratch, "keep", call=25)
+    assert values(networks.token_route_hops(spark, data_dir), "hops") == list(range(301))
+
+
+def test_neighbours_in_long_overlapping_lists(spark, tables):
+    lists = [{f"t{number}" for number in random.Random(seed).sample(range(3000), 1000)} for seed in range(24)]
+    data_dir = tables(pools=[pool(f"p{number}", underlying_tokens=list(own)) for number, own in enumerate(lists)])
+    expected = {token: len(set().union(*[own for own in lists if token in own])) - 1 for token in set().union(*lists)}
+    assert dict(values(networks.token_centrality(spark, data_dir), "token", "neighbours")) == expected
+
+
 def test_identity_follows_long_chains_of_shared_addresses(spark, tables):
     chained = [f"c{number:03}" for number in range(100)]
     random.Random(3).shuffle(chained)

@@ -7,23 +7,22 @@ kept as *holdings*, one row per pool and token, and values pass from tokens to p
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count, islice
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldmart.functions.values import total, without_nulls
 from yieldmart.operators.facts import pool_dimension
-from yieldmart.operators.joins import lookup, stack
+from yieldmart.operators.joins import lookup
+from yieldmart.operators.ordering import in_order
+from yieldmart.operators.paths import distances_from
 from yieldmart.schemas import TOKEN_LISTS
 from yieldmart.session import run_together
 from yieldmart.sinks.scratch import Scratch, materialize
 
 TOKEN = ["chain", "token"]
 
-# Most tokens lie a few hops from their hub. Dropping those that are passed keeps a long tail cheap.
-PRUNE_EVERY = 4
-
 # A token's score is the base plus this share of what its neighbours pass on.
 BASE_SCORE = 0.15
 DAMPING = 0.85
@@ -66,49 +65,29 @@ def _holdings(listing: DataFrame) -> DataFrame:
     return numbered.select("basket", "size", "pools", "chain", F.explode("tokens").alias("token"))
 
 
-def _search(holdings: DataFrame, starts: DataFrame, levels: Scratch, scratch: Scratch) -> DataFrame:
-    """The ``hops`` of every token that can be reached, by a breadth-first search that ends when it runs dry."""
-    last_levels = [levels.keep(starts.withColumn("hops", F.lit(0)))]
-    for hops in count(1):
-        baskets = lookup(holdings, last_levels[-1], TOKEN, "semi").select("basket")
-        reached = lookup(holdings, baskets, "basket", "semi").select(*TOKEN, F.lit(hops).alias("hops"))
-        # A token next to the last level is new unless it lies in that level or the one before.
-        nearest = stack([reached, *last_levels]).groupBy(*TOKEN).agg(F.min("hops").alias("hops"))
-        level, found = levels.keep_measured(nearest.where(F.col("hops") == hops))
-        if not found["rows"]:
-            break
-        last_levels = [last_levels[-1], level]
-        if hops % PRUNE_EVERY == 0:
-            passed = levels.all_kept(level.schema).where(F.col("hops") < hops)
-            holdings = scratch.keep(lookup(holdings, passed, TOKEN, "anti"))
-    return levels.all_kept(level.schema)
-
-
 def hops_to_hub(listing: DataFrame) -> DataFrame:
     """Each token's distance in pools from its chain's most held token; null if there is no route."""
-    with Scratch(listing.sparkSession, "hops") as scratch, Scratch(listing.sparkSession, "levels") as levels:
+    with Scratch(listing.sparkSession, "hops") as scratch:
         holdings = scratch.keep(_holdings(listing))
-        tokens = holdings.groupBy(*TOKEN).agg(F.sum("pools").alias("pools"))
-        most_held = F.min_by("token", F.struct(-F.col("pools"), "token"))
-        hubs = scratch.keep(tokens.groupBy("chain").agg(most_held.alias("token")))
-        distances = tokens.join(_search(holdings, hubs, levels, scratch), TOKEN, "left")
-        routes = lookup(distances, hubs.withColumnRenamed("token", "hub_token"), "chain")
-        return materialize(routes.select(*TOKEN, "hub_token", "hops"), "hops")
-
-
-def _neighbour_counts(holdings: DataFrame) -> DataFrame:
-    """The exact number of ``neighbours`` of each ``node``.
-
-    A node's largest basket is counted by its size alone. Only its other baskets are searched, for
-    nodes that the largest one lacks.
-    """
-    others = holdings.select("basket", F.col("node").alias("other"), "tokens")
-    largest = holdings.groupBy("node").agg(F.max(F.struct("size", "basket")).alias("largest"))
-    smaller = lookup(holdings.select("node", "basket"), largest, "node").where("basket != largest.basket")
-    met = lookup(smaller, others, "basket").select("node", "largest.basket", "other", "tokens").distinct()
-    beyond = met.join(others, ["basket", "other"], "anti").select("node", "tokens")
-    within = largest.select("node", (F.col("largest.size") - 1).alias("tokens"))
-    return beyond.union(within).groupBy("node").agg(F.sum("tokens").alias("neighbours"))
+        held = holdings.groupBy(*TOKEN).agg(F.sum("pools").alias("pools"))
+        # Tokens and baskets are the nodes of one graph, where tokens take the negative numbers.
+        tokens = scratch.keep(held.withColumn("node", -1 - F.monotonically_increasing_id()))
+        most_held = F.min_by(F.struct("token", "node"), F.struct(-F.col("pools"), "token"))
+        hubs = scratch.keep(tokens.groupBy("chain").agg(most_held.alias("hub")))
+        edges = lookup(holdings.where(F.col("size") > 1), tokens, TOKEN).select("basket", "node")
+        reached = tokens.join(distances_from(hubs.select("hub.node"), edges, scratch), "node", "left")
+        route = [F.col("hub.token").alias("hub_token"), (F.col("distance") / 2).cast("int").alias("hops")]
+        return materialize(lookup(reached, hubs, "chain").select(*TOKEN, *route), "hops")
+
+
+def _neighbour_counts(holdings: DataFrame, members: DataFrame) -> DataFrame:
+    """The exact number of ``neighbours`` of each ``node``: the bitmaps of its baskets' ``members``, ORed."""
+    bitmaps = members.groupBy("basket", F.bitmap_bucket_number("number").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("bitmap")
+    )
+    united = lookup(holdings.select("node", "basket"), bitmaps, "basket").groupBy("node", "bucket")
+    per_bucket = united.agg(F.bitmap_count(F.bitmap_or_agg("bitmap")).alias("met"))
+    return per_bucket.groupBy("node").agg((F.sum("met") - 1).alias("neighbours"))
 
 
 def _chebyshev_weights(radius: float) -> Iterator[float]:
@@ -162,13 +141,17 @@ def centrality(listing: DataFrame, tolerance: float = 0.009) -> DataFrame:
         shared = F.col("size") > 1
         # A node is named by a 128-bit hash of its set of baskets. Tokens held only alone get none.
         basket_hashes = [F.bit_xor(F.when(shared, F.xxhash64("basket", F.lit(seed)))) for seed in (1, 2)]
-        tokens = scratch.keep(by_token.groupBy(*TOKEN).agg(F.concat_ws(":", *map(F.hex, basket_hashes)).alias("node")))
-        by_node = lookup(by_token.where(shared), tokens, TOKEN).groupBy("basket", "size", "pools", "node")
-        holdings = scratch.keep(by_node.agg(F.count("*").alias("tokens")))
+        node, largest = F.concat_ws(":", *map(F.hex, basket_hashes)), F.max(F.struct("size", "basket"))
+        named = by_token.groupBy(*TOKEN).agg(node.alias("node"), largest.alias("largest"))
+        # Numbered in this order, the tokens of a basket fall into few bitmaps.
+        numbered = in_order(named, "chain", "largest").withColumn("number", F.monotonically_increasing_id() + 1)
+        tokens = scratch.keep(numbered.drop("largest"))
+        members = lookup(by_token.where(shared), tokens, TOKEN)
+        holdings = scratch.keep(members.groupBy("basket", "size", "pools", "node").agg(F.count("*").alias("tokens")))
         neighbours, scores = run_together(
             listing.sparkSession,
-            lambda: scratch.keep(_neighbour_counts(holdings)),
+            lambda: scratch.keep(_neighbour_counts(holdings, members)),
             lambda: _scores(holdings, scratch, tolerance),
         )
-        scored = lookup(tokens, neighbours.join(scores, "node"), "node", "left").drop("node")
+        scored = lookup(tokens, neighbours.join(scores, "node"), "node", "left").drop("node", "number")
         return materialize(scored.fillna({"neighbours": 0, "score": BASE_SCORE}), "centrality")
