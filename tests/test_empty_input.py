@@ -1,10 +1,17 @@
 """Every job copes with input tables that have no rows."""
 
+import inspect
+from datetime import date
+
 import pytest
 
 from yieldmart.jobs import find_jobs
 
-JOBS = find_jobs()
+DAY = date(2025, 7, 1)
+REQUIRED = {"day": DAY, "days": [DAY], "as_of": DAY, "first": DAY, "last": DAY, "dataset": "pools"}
+# These start from what another job wrote, and meet empty input in the tests of that pair.
+SECOND_STEPS = {"back_up_facts", "recover_facts", "json_to_parquet"}
+JOBS = {name: job for name, job in find_jobs().items() if name not in SECOND_STEPS}
 
 # These describe their input, and have something to say even about none.
 REPORTS = {
@@ -23,5 +30,7 @@ REPORTS = {
 
 @pytest.mark.parametrize("name", JOBS)
 def test_job_runs_on_empty_tables(spark, tables, name):
-    rows = JOBS[name](spark, tables(target_projects=[])).collect()
+    _, _, *parameters = inspect.signature(JOBS[name]).parameters.values()
+    options = {option.name: REQUIRED[option.name] for option in parameters if option.default is option.empty}
+    rows = JOBS[name](spark, tables(target_projects=[]), **options).collect()
     assert bool(rows) == (name in REPORTS)

@@ -8,11 +8,14 @@ from tests.odd_tables import write_odd_tables
 from tests.support import assert_same_rows, duckdb_rows, sample_data
 from yieldmart.expected import expected_sql
 from yieldmart.jobs import find_jobs
+from yieldmart.plans import replays
 
-JOBS = find_jobs()
+# A job that needs a date is run through its replay.
+REPLAYS = {name: run for name, run in inspect.getmembers(replays, inspect.isfunction) if run.__module__ == replays.__name__}
+JOBS = find_jobs() | REPLAYS
 EXPECTED = expected_sql("yieldmart.plans", "yieldmart.streaming")
 EXACT_JOBS = sorted(JOBS.keys() & EXPECTED.keys())
-# The jobs that write meet odd rows in tests of their own.
+# The other jobs that write meet odd rows in tests of their own.
 REPORTS = [name for name in EXACT_JOBS if "out_dir" not in inspect.signature(JOBS[name]).parameters]
 
 
@@ -27,6 +30,7 @@ def test_job_matches_its_sql(spark, name):
     [
         ("weekly_dimension_update", "attrib_hash", "pool_versions_without_hash"),
         ("versioned_fact_update", "attrib_hash", "versioned_facts_without_hash"),
+        ("scheduled_fact_cycle", "attrib_hash", "scheduled_facts_without_hash"),
         ("initial_pool_versions", "attrib_hash", "initial_versions_without_hash"),
         ("versioned_day_facts", "attrib_hash", "versioned_day_facts_without_hash"),
         ("publish_facts_ndjson", "line", "historical_facts"),

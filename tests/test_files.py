@@ -12,9 +12,10 @@ import pytest
 
 from tests.support import point, pool, report_of, sample_data, values
 from yieldmart.errors import MissingDatasetError
-from yieldmart.plans import exports, inbox
+from yieldmart.plans import conversion, exports, inbox
 from yieldmart.schemas import SERIES_JSON
 from yieldmart.sinks.files import load_json
+from yieldmart.sources import json_arrays
 from yieldmart.sources.tables import read_newest
 
 AWKWARD = [
@@ -114,6 +115,50 @@ def test_csv_tables_match_columns_by_name_whatever_the_names(spark, tables, out_
     assert values(table("")) == ["1"]
     assert values(table("ø" * 100)) == ["2"]
     assert report_of(out_dir, "ingest_csv_folder").items() >= {"tables": 4, "quarantined_records": 1}.items()
+    assert ("gas_fees", inbox.csv_table_folder("gas_fees")) in values(spark.read.parquet(f"{out_dir}/raw/csv_table_index"))
+
+
+def test_tables_of_one_layout_share_a_write(spark, tables, out_dir):
+    files = {f"t{number}.csv": f"a,b\n{number},x" for number in range(60)}
+    inbox.ingest_csv_folder(spark, tables(inbox_files=inbox_rows(files)), out_dir)
+    assert report_of(out_dir, "ingest_csv_folder").items() >= {"tables": 60, "layouts": 1}.items()
+    assert values(spark.read.parquet(f"{out_dir}/{inbox.csv_table_folder('t7')}")) == [("7", "x")]
+
+
+@pytest.mark.parametrize("from_folder", [True, False], ids=["files", "table"])
+def test_dumps_convert_the_same_wherever_they_are_cut(spark, tables, tmp_path, settings, monkeypatch, from_folder):
+    monkeypatch.setattr(json_arrays, "BLOCK_BRACES", 2)
+    settings(**{"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "1"})
+    chance = random.Random(0)
+    names = ["".join(chance.choices('}{][",\\ø', k=6)) for _ in range(150)]
+    records = [{"extra": chance.choice([{}, [{"a": {}}], 1]), "pool_id": name} for name in names]
+    flat = json.dumps(records, indent=1)
+    nested = json.dumps([records[:70], {"skipped": records[:5]}, [], None, records[70:]], ensure_ascii=False)
+    broken = {"cut": flat[: flat.rindex("}") + 1], "tail": flat + "}", "twice": flat + flat, "hole": flat.replace(":", "", 1)}
+    files = {f"tvl_{name}.json": content for name, content in {"flat": flat, "nested": nested, **broken}.items()}
+    (tmp_path / "drop").mkdir()
+    for name, content in files.items():
+        (tmp_path / "drop" / name).write_text(content)
+
+    folder = f"{tmp_path}/drop" if from_folder else None
+    converted = inbox.convert_series_json(spark, tables(inbox_files=inbox_rows(files)), folder=folder)
+
+    expected = [(file, name) for file in ("tvl_flat.json", "tvl_nested.json") for name in sorted(names)]
+    assert values(converted, "file_name", "pool_id") == expected
+
+
+def test_any_json_array_converts_and_a_broken_one_keeps_the_last_result(spark, tmp_path, out_dir):
+    records = [{"id": 2**62 + number, "day": "2025-01-01", "tags": [None, "}"]} for number in range(9000)]
+    (tmp_path / "things.json").write_text(json.dumps(records, indent=1))
+    converted = conversion.json_to_parquet(spark, str(tmp_path), out_dir, dataset="things")
+    assert converted.orderBy("id").toArrow().to_pylist() == records
+
+    (tmp_path / "things.json").write_text(json.dumps(records)[:-1])
+    with pytest.raises(Exception, match="not a complete JSON array"):
+        conversion.json_to_parquet(spark, str(tmp_path), out_dir, dataset="things", schema="id bigint")
+    assert spark.read.parquet(f"{out_dir}/raw/things.parquet").count() == len(records)
+    with pytest.raises(MissingDatasetError):
+        conversion.parquet_to_json(spark, str(tmp_path), out_dir, dataset="things")
 
 
 def test_dumps_from_a_real_folder(spark, tmp_path, out_dir):

@@ -1,15 +1,17 @@
 """Publishing facts and maintaining stored tables, also across reruns and stops."""
 
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import add_rows, chart, point, pool, record, report_of, response, sample_data, values
+from tests.support import add_rows, chart, files_in, point, pool, record, report_of, response, sample_data, values
 from yieldmart import filesystem
 from yieldmart.errors import MissingDatasetError, YieldmartError
-from yieldmart.plans import load, monitoring, series, transform
+from yieldmart.plans import extract, load, monitoring, series, transform
 from yieldmart.sinks.facts import PublishedFacts
 from yieldmart.sinks.tables import SlicedTable
 from yieldmart.sinks.workspace import Workspace
@@ -41,10 +43,6 @@ def outcomes(out_dir):
     return [day["outcome"] for day in report_of(out_dir, "daily_update")["days"]]
 
 
-def files_in(folder):
-    return {path for path in Path(folder).rglob("*.parquet")}
-
-
 def test_initial_load_twice_equals_once(spark, fetched, out_dir):
     once = values(load.initial_load(spark, fetched, out_dir))
     assert values(load.initial_load(spark, fetched, out_dir)) == once
@@ -91,11 +89,54 @@ def test_nothing_is_appended_if_the_check_for_a_day_fails(spark, fetched, out_di
     assert published(spark, out_dir).table.read().isEmpty()
 
 
-def test_daily_update_stopped_after_its_append_doubles_nothing(spark, fetched, out_dir, stop_at):
-    stop_at(filesystem, "commit_document")
+@pytest.mark.parametrize("commit", [1, 2], ids=["log", "audit"])
+def test_daily_update_stopped_after_its_append_ends_with_one_record(spark, fetched, out_dir, stop_at, commit):
+    stop_at(filesystem, "commit_document", commit)
     with pytest.raises(InterruptedError):
         load.daily_update(spark, fetched, out_dir, days=[JULY[1]])
     assert values(load.daily_update(spark, fetched, out_dir, days=[JULY[1]]), "tvl_usd") == [1, 2]
+    assert values(published(spark, out_dir).audit.read(), "day", "row_count") == [(JULY[1], 2)]
+    assert values(monitoring.load_status(spark, fetched, out_dir), "loads", "logged_rows") == [(1, 2)]
+
+
+def test_quarantine_is_kept_by_day_and_an_empty_day_folder_is_filled(spark, fetched, out_dir):
+    load.daily_update(spark, fetched, out_dir, days=[JULY[1]])
+    Path(out_dir, "published/facts/day=2025-07-04").mkdir()
+    for dry_run in (True, False):
+        table = load.daily_update(spark, fetched, out_dir, days=[JULY[4]], dry_run=dry_run)
+    assert values(table, "tvl_usd") == [1, 2, 4]
+    assert values(spark.read.parquet(f"{out_dir}/quarantine/daily_update/points"), "day", "pool_id") == [(JULY[1], "bad")]
+
+
+def test_a_failed_full_refresh_leaves_the_old_table(spark, out_dir):
+    workspace = Workspace.open(spark, out_dir, "test")
+    workspace.publish("numbers", spark.range(3))
+    with pytest.raises(Exception, match="failed for the test"):
+        workspace.publish("numbers", spark.range(9).where(F.assert_true(F.col("id") < 8, "failed for the test").isNull()))
+    assert values(spark.read.parquet(f"{out_dir}/published/numbers")) == [0, 1, 2]
+
+
+@pytest.mark.parametrize(("move", "rows"), [(1, 1), (2, 2), (3, 2)])
+def test_a_stop_during_the_swap_leaves_a_whole_table(spark, out_dir, stop_at, move, rows):
+    workspace = Workspace.open(spark, out_dir, "test")
+    workspace.publish("numbers", spark.range(1))
+    stop_at(filesystem, "rename", move)
+    with pytest.raises(InterruptedError):
+        workspace.publish("numbers", spark.range(2))
+    assert workspace.published("numbers", spark.range(0).schema).read().count() == rows
+    assert workspace.publish("numbers", spark.range(3))[0].count() == 3
+
+
+def test_the_monitors_see_the_loads_of_the_workspace(spark, fetched, out_dir):
+    add_rows(fetched, "pools", [pool("p")])
+    add_rows(fetched, "pool_points", [point("p", "2025-07-01"), point("p", "2025-07-02")])
+    extract.extract_pools(spark, fetched, out_dir)
+    extract.extract_charts(spark, fetched, out_dir)
+    load.daily_update(spark, fetched, out_dir, days=[JULY[1]])
+
+    fresh = monitoring.freshness_check(spark, fetched, out_dir).where("is_fresh")
+    assert values(fresh, "dataset") == ["facts", "pools", "tvl"]
+    assert values(load.backfill_missing_days(spark, fetched, out_dir, first=JULY[1], last=JULY[2]), "day") == [JULY[2]]
 
 
 def test_upsert_rewrites_only_its_own_day(spark, tables, out_dir):
@@ -140,12 +181,13 @@ def test_backfill_survives_a_stop_and_then_loads_nothing(spark, tables, out_dir,
             {"load_id": 2, "dataset": "tvl", "target_date": date(2025, 6, 2), **logged},
         ],
     )
+    backfill = partial(load.backfill_missing_days, spark, data_dir, out_dir, first=date(2025, 6, 1), last=JULY[1])
     stop_at(filesystem, "commit_document")
     with pytest.raises(InterruptedError):
-        load.backfill_missing_days(spark, data_dir, out_dir)
+        backfill()
 
-    assert values(load.backfill_missing_days(spark, data_dir, out_dir)) == [("alpha", date(2025, 6, 2), 2, 1)]
-    assert values(load.backfill_missing_days(spark, data_dir, out_dir)) == []
+    assert values(backfill()) == [("alpha", date(2025, 6, 2), 2, 1)]
+    assert values(backfill()) == []
     assert spark.read.parquet(f"{out_dir}/model/backfilled_facts").count() == 2
 
 
@@ -157,8 +199,11 @@ def test_resume_adds_only_missing_pools_and_only_once(spark, tables, out_dir):
         chart_responses=[chart(number, name, ("2025-07-01", 5)) for number, name in enumerate(fetched_pools)],
     )
     expected = [("missing", True), ("stored", False), ("stored", False)]
+    saved_files = []
     for _ in range(2):
         assert values(series.resume_series_load(spark, data_dir, out_dir), "pool_id", "is_new") == expected
+        saved_files.append(files_in(f"{out_dir}/state"))
+    assert saved_files[0] == saved_files[1]
     assert values(spark.read.parquet(f"{out_dir}/quarantine/resume_series_load/pools_without_chart")) == ["unfetched"]
     assert spark.read.json(f"{out_dir}/exports/resumed_series").count() == 3
 
@@ -189,6 +234,10 @@ def test_merge_is_repeatable_and_a_stop_leaves_the_old_table(spark, tables, out_
     assert values(again, "ts", "tvl_usd") == [row[:2] for row in merged]
     assert report_of(out_dir, "merge_refetched_series").items() >= {"unchanged": 3, "kept": 1, "updated": 0}.items()
 
+    add_rows(data_dir, "pool_points", [point("p", "a", 5, fetched_at=NOW + timedelta(days=2)), point("p", "e", 6)])
+    later = series.merge_refetched_series(spark, data_dir, out_dir)
+    assert values(later.where("action = 'kept'"), "ts", "tvl_usd") == [("a", 5), ("e", 6)]
+
 
 def test_cache_repairs_a_wrong_entry_and_serves_hits_without_the_series(spark, tables, out_dir):
     data_dir = tables(pool_points=[point("p", "2025-07-01", 1), point("p", "2025-07-02", 2)])
@@ -212,6 +261,8 @@ def test_retention_removes_only_expired_uploads(spark, tables, out_dir):
         assert values(monitoring.load_log_retention(spark, data_dir, out_dir, as_of=NOW), "load_id") == [0, 2]
         assert report_of(out_dir, "load_log_retention")["removed"] == removed
     assert read_table(spark, data_dir, "load_log").count() == 3
+    add_rows(data_dir, "load_log", [log[0] | {"load_id": 3}])
+    assert values(monitoring.load_log_retention(spark, data_dir, out_dir, as_of=NOW), "load_id") == [0, 2, 3]
 
 
 @pytest.mark.parametrize(

@@ -4,11 +4,11 @@ from datetime import date
 
 import pytest
 
-from tests.support import point, pool, values
+from tests.support import point, pool, report_of, values
 from yieldmart import cli
 from yieldmart.errors import UnknownKeyError
 from yieldmart.operators.joins import in_projects
-from yieldmart.plans import lookups
+from yieldmart.plans import lookups, sql_queries
 
 
 @pytest.fixture
@@ -48,7 +48,7 @@ def test_a_range_compares_text(spark, data_dir):
 
 def test_sql_takes_parameters_as_values_and_leaves_views_alone(spark, data_dir):
     spark.range(3).createOrReplaceTempView("pools")
-    preview = lookups.sql_query_preview(
+    preview = sql_queries.sql_query_preview(
         spark,
         data_dir,
         sql="SELECT pool FROM pools WHERE protocol_slug <> :slug ORDER BY pool DESC",
@@ -60,10 +60,39 @@ def test_sql_takes_parameters_as_values_and_leaves_views_alone(spark, data_dir):
     assert not spark.catalog.tableExists("tvl_data")
 
 
-@pytest.mark.parametrize("ending", [";\n", " -- the largest first"])
+@pytest.mark.parametrize("ending", [";\n", " -- the largest first", "; -- the largest first"])
 def test_sql_may_have_its_own_expressions_braces_and_comments(spark, data_dir, ending):
     sql = "WITH ids AS (SELECT DISTINCT pool FROM pools) SELECT pool || '{x}' FROM ids ORDER BY pool DESC" + ending
-    assert values(lookups.sql_query_preview(spark, data_dir, sql=sql, rows=2)) == [(1, "c{x}"), (2, "b{x}")]
+    assert values(sql_queries.sql_query_preview(spark, data_dir, sql=sql, rows=2)) == [(1, "c{x}"), (2, "b{x}")]
+
+
+@pytest.mark.parametrize(
+    ("sql", "row_count", "column_count"),
+    [
+        ("SELECT * FROM tvl_data JOIN pools ON pool = pool_id", 5, 19),
+        ("SELECT round(avg(tvl_usd)*1.5) FROM pools", 1, 1),
+        ("DESCRIBE pools", 12, 3),
+        ("EXPLAIN SELECT * FROM pools", 1, 1),
+    ],
+)
+def test_any_statement_is_previewed_and_delivered(spark, data_dir, out_dir, tmp_path, sql, row_count, column_count):
+    assert len(sql_queries.sql_query_preview(spark, data_dir, out_dir, sql=sql).collect()) == row_count
+    assert len(report_of(out_dir, "sql_query_preview")["columns"]) == column_count
+    sql_queries.sql_query_result(spark, data_dir, sql=sql).write.parquet(f"{tmp_path}/result")
+    assert spark.read.parquet(f"{tmp_path}/result").toArrow().shape == (row_count, column_count)
+
+
+def test_a_column_named_position_is_summarised_like_any_other(spark, data_dir, out_dir):
+    preview = sql_queries.sql_query_preview(spark, data_dir, out_dir, sql="SELECT 7 AS position")
+    assert preview.first().asDict() == {"position": 1, "position_": 7}
+    (column,) = report_of(out_dir, "sql_query_preview")["columns"]
+    assert (column["name"], column["type"], column["summary"]["max"]) == ("position", "int", "7")
+
+
+@pytest.mark.parametrize("job", ["daily_update", "upsert_day", "refresh_recent_days", "backfill_missing_days"])
+def test_jobs_that_write_a_day_must_be_told_which(job):
+    with pytest.raises(SystemExit):
+        cli.build_parser().parse_args([job, "--data-dir", "in"])
 
 
 def test_options_follow_the_parameters_of_each_job():

@@ -3,13 +3,24 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import FETCHED_AT, add_rows, assert_same_rows, duckdb_rows, point, sample_data, values
+from tests.support import (
+    FETCHED_AT,
+    add_rows,
+    assert_same_rows,
+    chart,
+    duckdb_rows,
+    files_in,
+    point,
+    pool,
+    sample_data,
+    values,
+)
 from yieldmart.expected import expected_sql
 from yieldmart.streaming import charts, listings, points, runtime
 
@@ -54,9 +65,39 @@ def test_shuffled_batches_and_a_stop_change_nothing(spark, tables, out_dir, monk
     assert_same_rows(job(spark, data_dir, out_dir, files_per_batch=1), duckdb_rows(data_dir, EXPECTED[name]))
 
 
+def rows_of(table, pool_id, day):
+    if table == "chart_responses":
+        return [chart(day.toordinal(), pool_id, (day.isoformat(), 1))]
+    if table == "pool_snapshots":
+        return [pool(pool_id, symbol=str(day), snapshot_date=day)]
+    return [point(pool_id, str(day), 50_000), point(pool_id, str(day + timedelta(days=1)), 1)]
+
+
+@pytest.mark.parametrize(("module", "name", "table"), [stream for stream in STREAMS if "error" not in stream[1]])
+def test_a_batch_neither_reads_nor_rewrites_the_slices_of_others(spark, tables, out_dir, module, name, table):
+    first = rows_of(table, "busy", date(2025, 7, 5)) + rows_of(table, "idle", date(2025, 8, 1))
+    job, data_dir = getattr(module, name), tables(pools=[pool("busy"), pool("idle")], **{table: first})
+    job(spark, data_dir, out_dir)
+    of_idle = {
+        file: file.read_bytes()
+        for file in files_in(out_dir)
+        if any(row.get("pool_id") == "idle" for row in pq.ParquetFile(file).read().to_pylist())
+    }
+    for file in of_idle:
+        file.write_bytes(b"corrupted for the test, so that reading it fails")
+
+    add_rows(data_dir, table, rows_of(table, "busy", date(2025, 7, 7)))
+    job(spark, data_dir, out_dir)
+
+    assert of_idle and of_idle.keys() <= files_in(out_dir)
+    for file, content in of_idle.items():
+        file.write_bytes(content)
+    assert_same_rows(job(spark, data_dir, out_dir), duckdb_rows(data_dir, EXPECTED[name]))
+
+
 def test_a_revision_withdraws_the_alert_in_the_next_slice(spark, tables, out_dir):
     data_dir = tables(pool_points=[point("p", "2025-06-01", 4_000)])
-    assert values(points.stream_tvl_drop_alerts(spark, data_dir, out_dir, days_per_slice=1)) == []
+    assert values(points.stream_tvl_drop_alerts(spark, data_dir, out_dir)) == []
 
     add_rows(data_dir, "pool_points", [point("p", "2025-05-31", 10_000)])
     assert values(points.stream_tvl_drop_alerts(spark, data_dir, out_dir), "drop_share") == [0.6]

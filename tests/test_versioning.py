@@ -7,7 +7,7 @@ from itertools import pairwise, product
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import add_rows, assert_same_rows, point, pool, values
+from tests.support import add_rows, assert_same_rows, point, pool, report_of, values
 from yieldmart import filesystem
 from yieldmart.errors import SchemaMismatchError
 from yieldmart.operators.versions import HISTORY_START, OPEN_END, as_of
@@ -50,6 +50,29 @@ def test_merging_week_by_week_with_repeats_equals_one_build(spark, snapshots, ou
     assert_same_rows(merged, versioning.weekly_dimension_update(spark, snapshots, dry_run=True))
 
 
+def test_late_snapshots_and_late_rows_end_as_one_build(spark, tables, out_dir):
+    deliveries = [
+        [pool("p", symbol="A", snapshot_date=WEEKS[0]), pool("p", symbol="A", snapshot_date=WEEKS[2])],
+        [pool("p", symbol="B", snapshot_date=WEEKS[1]), pool("q", symbol="C", snapshot_date=WEEKS[2])],
+        [pool("q", symbol="D", snapshot_date=WEEKS[1])],
+    ]
+    data_dir = tables()
+    for rows in deliveries:
+        add_rows(data_dir, "pool_snapshots", rows)
+        merged = versioning.weekly_dimension_update(spark, data_dir, out_dir)
+    assert merged.count() == 5
+    assert_same_rows(merged, versioning.weekly_dimension_update(spark, data_dir, dry_run=True))
+
+
+def test_facts_use_the_stored_dimension_only_while_it_is_current(spark, snapshots, out_dir):
+    versioning.weekly_dimension_update(spark, snapshots, out_dir)
+    files = versioning.versioned_day_facts(spark, snapshots, out_dir, day=WEEKS[1]).inputFiles()
+    assert all("/pool_points.parquet/" in file or "/state/pool_versions/" in file for file in files)
+
+    add_rows(snapshots, "pool_snapshots", [pool("flip", symbol="Z", snapshot_date=date(2025, 6, 8))])
+    assert values(versioning.versioned_day_facts(spark, snapshots, out_dir, day=date(2025, 6, 8)), "symbol") == ["Z"]
+
+
 def test_a_stop_or_a_dry_run_leaves_the_previous_dimension(spark, snapshots, out_dir, stop_at):
     before = values(versioning.weekly_dimension_update(spark, snapshots, out_dir, snapshot_date=WEEKS[1]))
     versioning.weekly_dimension_update(spark, snapshots, out_dir, dry_run=True)
@@ -96,6 +119,21 @@ def test_partial_refreshes_replace_only_their_days(spark, snapshots, out_dir):
 
     per_day = spark.read.parquet(f"{out_dir}/published/versioned_facts").groupBy("day").count()
     assert values(per_day) == [(date(2025, 6, 8), 2), (WEEKS[1], 1), (WEEKS[2], 2)]
+    saved = versioning.saved_versioned_facts(Workspace.open(spark, out_dir, "test")).read()
+    assert values(saved.groupBy("day").count()) == [(date(2025, 6, 8), 2), (WEEKS[1], 1), (WEEKS[2], 1)]
+
+
+def test_a_day_that_lost_its_facts_is_reported_and_can_be_emptied(spark, snapshots, out_dir, tmp_path):
+    versioning.versioned_fact_update(spark, snapshots, out_dir)
+    later_dir = str(tmp_path / "later")
+    add_rows(later_dir, "pool_points", [point("flip", "2025-06-08")])
+    add_rows(later_dir, "pool_snapshots", [pool("flip", snapshot_date=WEEKS[0])])
+    add_rows(later_dir, "target_projects", [{"slug": "alpha"}])
+
+    assert values(versioning.refresh_recent_days(spark, later_dir, out_dir, as_of=WEEKS[1]), "day") == [date(2025, 6, 8)]
+    assert report_of(out_dir, "refresh_recent_days")["stale_days"] == ["2025-06-09"]
+    assert versioning.versioned_fact_update(spark, later_dir, out_dir, day=WEEKS[1]).isEmpty()
+    assert values(spark.read.parquet(f"{out_dir}/published/versioned_facts"), "day") == [date(2025, 6, 8), WEEKS[2]]
 
 
 def test_tracked_columns_are_a_parameter(spark, snapshots):

@@ -45,7 +45,7 @@ def _option_settings(annotation: type) -> dict | None:
 
 
 def _default_help(default: object) -> str | None:
-    if default is None or default is False:
+    if default is None or default is False or default in (inspect.Parameter.empty, ()):
         return None
     return "default: " + " ".join(map(str, default if isinstance(default, tuple) else [default]))
 
@@ -55,6 +55,7 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     for name, parameter in list(inspect.signature(job, eval_str=True).parameters.items())[2:]:
         if settings := _option_settings(parameter.annotation):
             hint = _OUT_DIR_HELP if name == "out_dir" else _default_help(parameter.default)
+            settings["required"] = parameter.default is parameter.empty
             command.add_argument(f"--{name.replace('_', '-')}", default=argparse.SUPPRESS, help=hint, **settings)
     command.add_argument("--save-result", metavar="DIR", help="write the result to this new Parquet folder")
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="print this many rows; default: 20")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldmart.functions.times import hours_between, instant
+from yieldmart.functions.values import total
 from yieldmart.operators.joins import lookup
 
 UPLOAD_DATASET = "facts"
@@ -49,14 +50,33 @@ def never_uploaded(rows: DataFrame, log: DataFrame) -> DataFrame:
     return lookup(rows, uploads, uploads.columns, "anti").select(*rows.columns)
 
 
-def upload_records(rows: DataFrame, first_load_id: int, now: datetime) -> DataFrame:
-    """One log row per ``protocol_slug`` and ``day`` of uploaded rows. Ids are unique but have gaps."""
-    counts = rows.groupBy("protocol_slug", "day").count()
+def status(log: DataFrame, as_of: datetime, max_age_hours: float) -> DataFrame:
+    """Per protocol and dataset, the number and size of the loads up to ``as_of``, and how recent the last is."""
+    is_fresh = F.max("loaded_at") > instant(as_of - timedelta(hours=max_age_hours))
+    return (
+        log.where(F.col("loaded_at") <= instant(as_of))
+        .groupBy("protocol_slug", "dataset")
+        .agg(
+            F.count("*").alias("loads"),
+            total("row_count").alias("logged_rows"),
+            F.max("target_date").alias("last_target_date"),
+            F.max("loaded_at").alias("last_loaded_at"),
+            is_fresh.alias("is_fresh"),
+        )
+    )
+
+
+def load_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("protocol_slug", "day").agg(F.count("*").alias("row_count"))
+
+
+def load_records(counts: DataFrame, dataset: str, load_id: Column, now: datetime) -> DataFrame:
+    """The rows of :func:`load_counts` as rows of the log."""
     return counts.select(
-        (F.monotonically_increasing_id() + first_load_id).alias("load_id"),
-        F.lit(UPLOAD_DATASET).alias("dataset"),
+        load_id.alias("load_id"),
+        F.lit(dataset).alias("dataset"),
         "protocol_slug",
         F.col("day").alias("target_date"),
-        F.col("count").alias("row_count"),
+        "row_count",
         instant(now).alias("loaded_at"),
     )

@@ -60,12 +60,21 @@ def build_facts(
     return lookup(dated(points, first, last), fact_pools(dimension), "pool_id").select(*FACTS.names)
 
 
-def rejected_points(points: DataFrame, dimension: DataFrame) -> DataFrame:
-    """The points of dimension pools that become no fact. ``reason`` is ``bad_id`` or ``undated``."""
-    pools = dimension.select("pool_id", "pool_old", is_bad_id("pool_old").alias("has_bad_id"))
-    rejected = lookup(with_day(points), pools, "pool_id").where(F.col("has_bad_id") | F.col("day").isNull())
-    reason = F.when(F.col("has_bad_id"), "bad_id").otherwise("undated")
-    return rejected.select(*SERIES.names, "pool_old", reason.alias("reason"))
+def judged_points(points: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The points of dimension pools with all that a fact needs, and the ``reason`` if one cannot become a fact."""
+    ids = [address_of("pool_old").alias("address"), is_bad_id("pool_old").alias("has_bad_id")]
+    matched = lookup(with_day(points), dimension.select("pool_id", *LABELS, "pool_old", *ids), "pool_id")
+    reason = F.when(F.col("has_bad_id"), "bad_id").when(F.col("day").isNull(), "undated")
+    return matched.select(*FACTS.names, "ts", "pool_old", reason.alias("reason"))
+
+
+def accepted_facts(judged: DataFrame) -> DataFrame:
+    return judged.where(F.col("reason").isNull()).select(*FACTS.names)
+
+
+def rejected_points(judged: DataFrame) -> DataFrame:
+    """The judged points that become no fact. ``reason`` is ``bad_id`` or ``undated``."""
+    return judged.where(F.col("reason").isNotNull()).select(*SERIES.names, "pool_old", "reason")
 
 
 def enrich(points: DataFrame, listing: DataFrame) -> DataFrame:

@@ -35,9 +35,9 @@ MIN_CHANGES_PER_PERIOD = 4
 MAX_PERIODS = 32
 
 
-def snapshot_dates(snapshots: DataFrame) -> list[date]:
-    """The dates on which snapshots were taken, in order. The calendar bounds their number."""
-    return sorted(row.snapshot_date for row in snapshots.select("snapshot_date").distinct().collect())
+def snapshot_sizes(snapshots: DataFrame) -> dict[date, int]:
+    """The number of rows of each snapshot date. The calendar bounds their number."""
+    return dict(snapshots.groupBy("snapshot_date").count().collect())
 
 
 def sightings(snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -113,6 +113,20 @@ def merge_sightings(stored: DataFrame, seen: DataFrame, tracked: Sequence[str] =
     return stored.where(~F.col("is_current")).unionByName(pool_versions(relevant, tracked))
 
 
+def rewound(stored: DataFrame, seen: DataFrame, since: date) -> DataFrame:
+    """A stored dimension as it was before the snapshot of ``since``, given at least the sightings until then."""
+    known = seen.where(F.col("snapshot_date") < since).select("pool_id")
+    earlier = stored.where(F.col("valid_from") < since).join(known, "pool_id", "semi")
+    was_open = F.col("valid_to") >= since
+    valid_to = F.when(was_open, OPEN_END).otherwise(F.col("valid_to"))
+    return earlier.withColumns({"valid_to": valid_to, "is_current": was_open})
+
+
+def valid_during(versions: DataFrame, first: date | None, last: date | None) -> DataFrame:
+    """The versions that are valid on any day from ``first`` through ``last``, where those are given."""
+    return versions.where((F.col("valid_to") > (first or HISTORY_START)) & (F.col("valid_from") <= (last or OPEN_END)))
+
+
 def _period_starts(versions: DataFrame) -> list[date]:
     """Dates that cut time into periods with about equally many change dates. The calendar bounds those."""
     changes = sorted(row.valid_to for row in versions.select("valid_to").distinct().collect())[:-1]
@@ -141,11 +155,7 @@ def versioned_facts(
     points: DataFrame, versions: DataFrame, first: date | None = None, last: date | None = None
 ) -> DataFrame:
     """Facts that carry the attributes their pool had on their day, optionally for a range of days."""
-    if first:
-        versions = versions.where(F.col("valid_to") > first)
-    if last:
-        versions = versions.where(F.col("valid_from") <= last)
-    attributes = versions.select(
+    attributes = valid_during(versions, first, last).select(
         "pool_id",
         clean_id("pool_old").alias("pool_old_clean"),
         *LABELS,

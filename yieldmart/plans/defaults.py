@@ -1,18 +1,15 @@
-"""Default parameters of the jobs. They are fixed, so that a run without options is reproducible."""
+"""Default parameters of the reports. They are fixed, so that a run without options is reproducible.
 
-from datetime import UTC, date, datetime
+Jobs that publish a day have no default date, and the monitors go by the clock.
+"""
 
-# The last day of the stored series, and the moment at which the load log is judged.
-LAST_SERIES_DAY = date(2025, 6, 29)
-LOG_AS_OF = datetime(2025, 6, 30, 12, tzinfo=UTC)
+from datetime import date
 
-# The day on which the raw responses are processed, and the days to append from them. A day that
-# comes twice, or has no facts yet, is reported and skipped.
+# The last day of the stored series, and the day on which the raw responses were fetched.
+LAST_SERIES_DAY = date(2025, 6, 29)
 PROCESSING_DAY = date(2025, 7, 7)
-DAYS_TO_APPEND = tuple(date(2025, 7, day) for day in (1, 2, 3, 4, 5, 1, 8))
 
 PROTOCOL_HISTORY_START = date(2020, 1, 1)
-BACKFILL_START = date(2025, 6, 1)
 REBUILD_DAY = date(2025, 6, 25)
 INSPECTED_DAY = date(2025, 6, 27)
 PREVIEW_DAY = date(2025, 6, 28)

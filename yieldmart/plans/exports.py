@@ -27,7 +27,7 @@ from yieldmart.schemas import (
 from yieldmart.sinks.files import Saver, save_csv, save_json, save_lines
 from yieldmart.sinks.warehouse import insert_lines, table_definition
 from yieldmart.sinks.workspace import Workspace
-from yieldmart.sources.tables import read_spread, read_table, table_path
+from yieldmart.sources.tables import read_table
 
 
 def _export(workspace: Workspace, name: str, rows: DataFrame, save: Saver) -> DataFrame:
@@ -37,8 +37,7 @@ def _export(workspace: Workspace, name: str, rows: DataFrame, save: Saver) -> Da
 
 
 def _series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored series, spread over all cores because turning numbers into text is slow."""
-    return read_spread(spark, table_path(data_dir, "pool_points"), SERIES, key="ts")
+    return read_table(spark, data_dir, "pool_points")
 
 
 @job

@@ -7,14 +7,16 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yieldmart import filesystem
 from yieldmart.functions.times import utc_day
 from yieldmart.jobs import job
+from yieldmart.operators.facts import with_pool
 from yieldmart.operators.joins import in_projects
 from yieldmart.operators.quality import check_metadata
-from yieldmart.plans import defaults
 from yieldmart.schemas import FLAT_PROTOCOLS, LISTING, SERIES, require_schema
 from yieldmart.session import persisted, run_together
 from yieldmart.sinks.files import save_json
+from yieldmart.sinks.load_log import LoadLog
 from yieldmart.sinks.workspace import Workspace
 from yieldmart.sources import responses
 from yieldmart.sources.protocols import flat_protocols
@@ -83,20 +85,33 @@ def last_landing(workspace: Workspace) -> tuple[DataFrame, DataFrame, dict]:
     return records, points, {"reused_landing": True}
 
 
+def _log_landing(workspace: Workspace, data_dir: str, dataset: str, rows: DataFrame, source_table: str) -> None:
+    dated = rows.withColumn("day", F.lit(_fetch_date(workspace.spark, data_dir, source_table)))
+    LoadLog(workspace, data_dir).record(dataset, dated, datetime.now(UTC))
+
+
 @job
 def extract_pools(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land the listing pages as typed pool records of the target projects, under the fetch date."""
+    """Land the listing pages as typed pool records of the target projects, under the fetch date, and log that."""
     workspace = Workspace.open(spark, out_dir, "extract_pools")
     landed, figures = land_listing(workspace, data_dir, read_table(spark, data_dir, "target_projects"))
+    _log_landing(workspace, data_dir, "pools", landed, "pool_responses")
     workspace.report(**figures)
     return landed.drop("position")
 
 
 @job
 def extract_charts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land the charts as one typed series under the fetch date, recording the pools whose fetch failed."""
+    """Land the charts as one typed series under the fetch date, recording the pools whose fetch failed.
+
+    A chart does not name its project. The load is logged for the pools that ``extract_pools`` last landed here.
+    """
     workspace = Workspace.open(spark, out_dir, "extract_charts")
     landed, figures = land_charts(workspace, data_dir)
+    listings = workspace.path(f"{RAW_TARGET_POOLS}/*")
+    if filesystem.newest_match(spark, f"{listings}/_SUCCESS"):
+        listing = responses.newest_records(read_newest(spark, listings))
+        _log_landing(workspace, data_dir, "tvl", with_pool(landed, listing, "protocol_slug"), "chart_responses")
     workspace.report(**figures)
     return landed
 
@@ -110,9 +125,7 @@ def extract_protocols(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 @job
-def pool_metadata_load(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, day: date = defaults.PROCESSING_DAY
-) -> DataFrame:
+def pool_metadata_load(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, day: date) -> DataFrame:
     """Land the descriptive metadata of the target pools as JSON, stamped with the processing day.
 
     Records that lack a required field or repeat a pool are reported, and landed all the same.

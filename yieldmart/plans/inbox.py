@@ -4,53 +4,47 @@ from __future__ import annotations
 
 from functools import partial
 from hashlib import sha256
-from urllib.parse import quote
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldmart import filesystem
 from yieldmart.functions.values import total
 from yieldmart.jobs import job
+from yieldmart.operators.joins import lookup
 from yieldmart.operators.profiling import figures
 from yieldmart.schemas import SERIES, TEXT, declare
-from yieldmart.session import persisted, run_together
-from yieldmart.sinks.files import observed
+from yieldmart.session import run_together
+from yieldmart.sinks.files import observed, save_parquet
+from yieldmart.sinks.scratch import Scratch
+from yieldmart.sinks.tables import SlicedTable
 from yieldmart.sinks.workspace import Workspace
-from yieldmart.sources import inbox
-from yieldmart.sources.tables import read_checked, read_documents
-
-# File systems allow 255 bytes; a table with a longer escaped name is filed under its hash.
-MAX_FOLDER_NAME = 240
+from yieldmart.sources import inbox, json_arrays
+from yieldmart.sources.tables import read_checked, read_table
 
+CSV_TABLES = "raw/csv_tables"
 CONVERTED_SERIES = declare(file_name=TEXT, **{field.name: field.dataType for field in SERIES})
 
 
-def _files(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
-    return inbox.read_folder(spark, folder) if folder else read_documents(spark, data_dir, "inbox_files")
+def csv_table_folder(table_name: str) -> str:
+    """Where in the workspace a table lies: under the hash of its name, which fits any file system."""
+    return f"{CSV_TABLES}/csv_table={sha256(table_name.encode()).hexdigest()}"
 
 
-def csv_table_folder(table_name: str) -> str:
-    """Where in the workspace a table lies. The name is escaped, so that no file name can point elsewhere."""
-    escaped = quote(table_name, safe="")
-    if len(escaped) > MAX_FOLDER_NAME:
-        escaped = sha256(table_name.encode()).hexdigest()
-    return f"raw/csv_tables/table_{escaped}"
-
-
-def _table_layouts(records: DataFrame) -> list[Row]:
-    """One row per table: its ``table_key``, its ``table_name`` and the keys of its ``columns`` in order."""
-    table = ["table_key", "table_name"]
-    headers = records.select(*table, "column_keys").distinct()
-    columns = headers.select(*table, F.posexplode("column_keys").alias("place", "key"))
-    placed = columns.groupBy(*table, "key").agg(F.min("place").alias("place"))
+def _table_layouts(records: DataFrame) -> DataFrame:
+    """One row per ``table_name``, with the keys of its ``columns`` in order and their hash, the ``layout``."""
+    headers = records.select("table_name", "column_keys").distinct()
+    columns = headers.select("table_name", F.posexplode("column_keys").alias("place", "key"))
+    placed = columns.groupBy("table_name", "key").agg(F.min("place").alias("place"))
     in_place_order = F.array_sort(F.collect_list(F.struct("place", "key")))["key"]
-    return placed.groupBy(*table).agg(in_place_order.alias("columns")).collect()
+    tables = placed.groupBy("table_name").agg(in_place_order.alias("columns"))
+    return tables.withColumns({"csv_table": F.sha2("table_name", 256), "layout": F.xxhash64("columns")})
 
 
-def _write_csv_table(workspace: Workspace, records: DataFrame, layout: Row) -> None:
-    own = records.where((F.col("table_key") == layout.table_key) & (F.col("table_name") == layout.table_name))
-    workspace.save(csv_table_folder(layout.table_name), inbox.csv_table(own, layout.columns))
+def _write_csv_tables(workspace: Workspace, records: DataFrame, layout: int, column_keys: list[str]) -> None:
+    """Replace all tables of one layout in a single write."""
+    rows = inbox.csv_table(records.where(F.col("layout") == layout), column_keys, label="csv_table")
+    SlicedTable(workspace.spark, workspace.path(CSV_TABLES), rows.schema, slice_by="csv_table").replace_slices(rows)
 
 
 @job
@@ -60,36 +54,56 @@ def ingest_csv_folder(
     """Turn the CSV files of the inbox table, or of a real ``folder``, into one table per base name.
 
     Columns are matched by header name across files. Records with too few or too many cells are
-    quarantined. Returns the accepted records of all tables.
+    quarantined. ``raw/csv_table_index`` lists the folder of each table. Returns the accepted records.
     """
     workspace = Workspace.open(spark, out_dir, "ingest_csv_folder")
-    parsed = inbox.csv_records(_files(spark, data_dir, folder))
-    # Stored by table, so that the files are parsed once and each table reads only its own records.
-    keyed = parsed.withColumn("table_key", F.xxhash64("table_name"))
-    records = workspace.save("raw/csv_records", keyed, partition_by=["table_key"])
+    files = inbox.read_csv_files(spark, folder) if folder else read_table(spark, data_dir, "inbox_files")
+    records = workspace.save("raw/csv_records", inbox.csv_records(files))
     fits_header = F.array_size("cells") == F.array_size("header")
-    accepted = records.where(fits_header)
-    refused = records.where(~fits_header).drop("table_key", "column_keys")
-
-    writes = [partial(_write_csv_table, workspace, accepted, layout) for layout in _table_layouts(accepted)]
-    quarantined, *_ = run_together(spark, lambda: workspace.quarantine("csv_records", refused), *writes)
-    workspace.report(tables=len(writes), quarantined_records=quarantined)
-    return accepted.drop("table_key", "column_keys")
+    accepted, refused = records.where(fits_header), records.where(~fits_header).drop("column_keys")
+
+    with Scratch(spark, "csv-tables") as scratch:
+        tables, counted = scratch.keep_measured(_table_layouts(accepted))
+        labelled = lookup(accepted, tables.drop("columns"), "table_name")
+        by_layout = save_parquet(labelled, scratch.new_path(), partition_by=["layout"])
+        # A Parquet write has one schema, so the distinct lists of columns have to be known here.
+        layouts = tables.select("layout", "columns").distinct().collect()
+        index = tables.select("table_name", F.concat(F.lit(f"{CSV_TABLES}/csv_table="), "csv_table").alias("folder"))
+        quarantined, *_ = run_together(
+            spark,
+            lambda: workspace.quarantine("csv_records", refused),
+            lambda: workspace.save("raw/csv_table_index", index),
+            *[partial(_write_csv_tables, workspace, by_layout, *layout) for layout in layouts],
+        )
+    workspace.report(tables=counted["rows"], layouts=len(layouts), quarantined_records=quarantined)
+    return accepted.drop("column_keys")
 
 
 @job
 def convert_series_json(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, folder: str | None = None
 ) -> DataFrame:
-    """Convert the series dumps of the inbox table, or of a real ``folder``, into one typed Parquet dataset."""
+    """Convert the series dumps of the inbox table, or of a real ``folder``, into one typed Parquet dataset.
+
+    A dump of any size is parsed in chunks by many tasks. If one chunk is broken, the whole dump is quarantined.
+    """
     workspace = Workspace.open(spark, out_dir, "convert_series_json")
-    with persisted(inbox.decode_dumps(_files(spark, data_dir, folder))) as dumps:
-        records, written = observed(inbox.dump_records(dumps))
-        _, unreadable, before = run_together(
+    if folder:
+        blocks = json_arrays.blocks_of_files(spark, folder, inbox.is_dump())
+    else:
+        blocks = json_arrays.blocks_of_rows(read_table(spark, data_dir, "inbox_files").where(inbox.is_dump()))
+    with Scratch(spark, "dumps") as scratch:
+        decoded = inbox.decode_dump_chunks(json_arrays.chunks(blocks, scratch))
+        chunks, read = scratch.keep_measured(decoded, bytes=total(F.octet_length("text")))
+        broken = chunks.where(F.col("records").isNull()).select("file_name").distinct()
+        readable, refused = (lookup(chunks, broken, "file_name", how) for how in ("anti", "semi"))
+        records, written = observed(readable.select("file_name", F.inline("records")))
+        before, unreadable, *_ = run_together(
             spark,
+            lambda: figures(readable, rows=total(F.array_size("records"))) | {"bytes": read["bytes"]},
+            broken.count,
             lambda: workspace.save("raw/converted_series", records),
-            lambda: workspace.quarantine("dumps", dumps.where(F.col("elements").isNull()).drop("elements")),
-            lambda: figures(dumps, rows=total(F.array_size(inbox.dump_objects())), bytes=total("size_bytes")),
+            lambda: workspace.quarantine("dumps", refused.drop("records")),
         )
     path = workspace.path("raw/converted_series")
     after = {**written.get, "bytes": filesystem.size_bytes(spark, path)}

@@ -10,19 +10,19 @@ from pyspark.sql import functions as F
 
 from yieldmart.filesystem import OwnedFolder
 from yieldmart.jobs import job
-from yieldmart.operators.audit import never_uploaded, upload_records
-from yieldmart.operators.facts import addressed_pools, build_facts, pool_dimension, rejected_points
+from yieldmart.operators.audit import UPLOAD_DATASET, never_uploaded
+from yieldmart.operators.facts import accepted_facts, addressed_pools, judged_points, pool_dimension, rejected_points
 from yieldmart.operators.integrity import differing_days
 from yieldmart.operators.joins import in_projects, lookup
 from yieldmart.operators.profiling import figures
-from yieldmart.operators.series import dated
-from yieldmart.plans import defaults
+from yieldmart.operators.series import dated, with_day
 from yieldmart.plans.extract import land_responses, last_landing
-from yieldmart.plans.transform import SAVED_FACTS, day_facts, historical_facts, save_star_schema
-from yieldmart.schemas import FACT_ATTRIBUTES, FACTS, INPUT_TABLES, SERIES
+from yieldmart.plans.transform import day_facts, historical_facts, save_star_schema
+from yieldmart.schemas import FACT_ATTRIBUTES, FACTS, SERIES
 from yieldmart.session import persisted, run_together
 from yieldmart.sinks.facts import PublishedFacts
 from yieldmart.sinks.files import observed, save_parquet
+from yieldmart.sinks.load_log import LoadLog
 from yieldmart.sinks.warehouse import warehouse_rows
 from yieldmart.sinks.workspace import Workspace
 from yieldmart.sources import responses
@@ -48,9 +48,10 @@ def initial_load(
     records, points, landing_report = last_landing(workspace) if reuse_landed else land_responses(workspace, data_dir)
     listing = in_projects(responses.newest_records(records), read_table(spark, data_dir, "target_projects"))
     facts, model_report = save_star_schema(workspace, listing, points)
-    published = PublishedFacts(workspace, test_table)
+    published = PublishedFacts(workspace, test_table, LoadLog(workspace, data_dir))
     if not dry_run:
-        published.replace_all(workspace.read_by_day(SAVED_FACTS, FACTS))
+        published.replace_all(facts)
+        published.log_uploads(facts, datetime.now(UTC))
     workspace.report(table=published.name, dry_run=dry_run, **landing_report, **model_report)
     return warehouse_rows(facts) if dry_run else published.table.read()
 
@@ -61,15 +62,15 @@ def daily_update(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    days: Sequence[date] = defaults.DAYS_TO_APPEND,
+    days: Sequence[date],
     dry_run: bool = False,
     test_table: bool = False,
     now: datetime | None = None,
 ) -> DataFrame:
     """Append the facts of each of ``days`` from the raw responses, behind the quality gate and never twice.
 
-    The responses are parsed once for all days. The report gives each day's outcome, and a failed run
-    leaves its stage behind for inspection. Returns the published table.
+    The responses are parsed once for all days. The report gives each day's outcome, points with a bad id
+    are quarantined by day, and a failed run leaves its stage behind for inspection. Returns the published table.
     """
     workspace = Workspace.open(spark, out_dir, "daily_update")
     records = responses.listing_records(responses.read_pages(spark, data_dir))
@@ -82,15 +83,15 @@ def daily_update(
         lambda: save_parquet(pool_dimension(listing, *FACT_ATTRIBUTES), f"{stage.path}/dimension"),
         lambda: save_parquet(of_days.select(*SERIES.names), f"{stage.path}/points"),
     )
-    facts, quarantined = run_together(
-        spark,
-        lambda: save_parquet(build_facts(points, dimension), f"{stage.path}/facts"),
-        lambda: workspace.quarantine("points", rejected_points(points, dimension)),
-    )
-    published = PublishedFacts(workspace, test_table)
-    outcomes = published.append_days(facts, days, now or datetime.now(UTC), dry_run)
+    judged, counted = observed(judged_points(points, dimension), rejected=F.count("reason"))
+    judged, rejected = save_parquet(judged, f"{stage.path}/facts"), counted.get["rejected"]
+    if rejected and not dry_run:
+        set_aside = with_day(rejected_points(judged))
+        workspace.sliced("quarantine/daily_update/points", set_aside.schema).replace_slices(set_aside)
+    published = PublishedFacts(workspace, test_table, LoadLog(workspace, data_dir))
+    outcomes = published.append_days(accepted_facts(judged), days, now or datetime.now(UTC), dry_run)
     stage.remove()
-    workspace.report(table=published.name, dry_run=dry_run, quarantined_points=quarantined, days=outcomes)
+    workspace.report(table=published.name, dry_run=dry_run, quarantined_points=rejected, days=outcomes)
     return published.table.read()
 
 
@@ -109,7 +110,7 @@ def upsert_day(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    day: date = defaults.REBUILD_DAY,
+    day: date,
     dry_run: bool = False,
     test_table: bool = False,
 ) -> DataFrame:
@@ -118,11 +119,12 @@ def upsert_day(
     A day without facts leaves the table alone. Returns the published table.
     """
     workspace = Workspace.open(spark, out_dir, "upsert_day")
-    published = PublishedFacts(workspace, test_table)
+    published = PublishedFacts(workspace, test_table, LoadLog(workspace, data_dir))
     with persisted(day_facts(spark, data_dir, day=day)) as facts:
         sizes = figures(facts, points=F.count("*"), pools=F.count_distinct("pool_id"))
         if sizes["points"] and not dry_run:
             published.replace_days(facts)
+            published.log_uploads(facts, datetime.now(UTC))
     workspace.report(table=published.name, day=day, dry_run=dry_run, **sizes)
     return published.table.read()
 
@@ -133,31 +135,21 @@ def backfill_missing_days(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    first: date = defaults.BACKFILL_START,
-    last: date = defaults.LAST_SERIES_DAY,
+    first: date,
+    last: date,
 ) -> DataFrame:
-    """Load the protocol days that have points but no upload record, and record them in a copy of the log.
+    """Load the protocol days that have points but no upload record, and record them in the load log.
 
-    Each run adds one folder to the backfilled facts, numbered like the version of the log that it will
-    write. A run that stops before that is therefore overwritten by the next, not doubled. Returns what
-    was loaded.
+    Each run adds one folder to the backfilled facts, numbered by the runs that the log has from this job. A run
+    that stops before it is logged is therefore overwritten by the next, not doubled. Returns what was loaded.
     """
     workspace = Workspace.open(spark, out_dir, "backfill_missing_days")
-    source_log = read_table(spark, data_dir, "load_log")
-    log_copy = workspace.state("backfill_log", INPUT_TABLES["load_log"])
-    known_loads = source_log.union(log_copy.read())
-
+    log = LoadLog(workspace, data_dir)
     pools = addressed_pools(read_table(spark, data_dir, "pools")).where(F.col("protocol_slug").isNotNull())
     facts = lookup(dated(read_table(spark, data_dir, "pool_points"), first, last), pools, "pool_id")
-    missing, written = observed(never_uploaded(facts.select(*FACTS.names), known_loads))
-    loaded, ids = run_together(
-        spark,
-        lambda: workspace.save(f"model/backfilled_facts/run={log_copy.next_generation()}", missing),
-        lambda: figures(known_loads, first_free=F.zeroifnull(F.max("load_id")) + 1),
-    )
-    log = log_copy.read() if log_copy.exists() else source_log
-    log_copy.replace(log.union(upload_records(loaded, ids["first_free"], datetime.now(UTC))))
-
+    missing, written = observed(never_uploaded(facts.select(*FACTS.names), log.read()))
+    loaded = workspace.save(f"model/backfilled_facts/run={log.commits_of_job()}", missing)
+    log.record(UPLOAD_DATASET, loaded, datetime.now(UTC))
     workspace.report(first=first, last=last, **written.get)
     return loaded.groupBy("protocol_slug", "day").agg(
         F.count("*").alias("points"), F.count_distinct("pool_id").alias("pool_count")

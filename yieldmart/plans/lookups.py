@@ -1,10 +1,8 @@
-"""Looking things up: ordered listings, one pool, a range of time, one day, or any SQL."""
+"""Looking things up: ordered listings, one pool, a range of time, or one day."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -12,31 +10,14 @@ from pyspark.sql import functions as F
 from yieldmart.jobs import job
 from yieldmart.operators.facts import find_row, pool_dimension
 from yieldmart.operators.joins import lookup
-from yieldmart.operators.ordering import first_rows, in_order, nulls_first, with_position
+from yieldmart.operators.ordering import in_order, nulls_first, with_position
 from yieldmart.operators.series import in_text_range
 from yieldmart.plans import defaults
 from yieldmart.plans.transform import day_facts
-from yieldmart.schemas import LABELS, MEASURES, SERIES, column_types
-from yieldmart.session import checkpointed
+from yieldmart.schemas import LABELS, MEASURES, SERIES
 from yieldmart.sinks.scratch import materialize
-from yieldmart.sinks.workspace import Workspace
 from yieldmart.sources.tables import read_all_listings, read_table
 
-Step = Callable[[DataFrame], DataFrame]
-
-# The names under which SQL text sees the input tables.
-SQL_TABLES = {"pools": "pools", "tvl_data": "pool_points"}
-
-BUSIEST_MARKETS = """
-SELECT protocol_slug, chain,
-       count(*) AS points, count(DISTINCT pool_id) AS pool_count, max(tvl_usd) AS max_tvl_usd
-FROM tvl_data
-JOIN (SELECT DISTINCT pool, protocol_slug, chain FROM pools) ON pool = pool_id
-WHERE startswith(ts, CAST(:day AS STRING))
-GROUP BY protocol_slug, chain
-ORDER BY points DESC, protocol_slug NULLS LAST, chain NULLS LAST
-"""
-
 
 def find_pool(spark: SparkSession, data_dir: str, pool: str) -> Row:
     """The listing row of one pool. Raises ``UnknownKeyError`` if it is not listed."""
@@ -102,43 +83,3 @@ def address_day_counts(spark: SparkSession, data_dir: str, *, day: date = defaul
     )
     day_rows = facts.select(F.count("*")).scalar()
     return counts.withColumn("day_rows", day_rows).orderBy(F.desc("row_count"), "address")
-
-
-def run_sql(
-    spark: SparkSession, text: str, tables: Mapping[str, DataFrame], parameters: Mapping[str, object] | None = None
-) -> DataFrame:
-    """Run a SQL query over named frames. ``:name`` in the text takes the value of that parameter.
-
-    The frames are bound as common table expressions, so the session's own views stay as they are.
-    """
-    bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
-    query = text.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
-    return spark.sql(f"WITH {bindings} ({query}\n)", args=dict(parameters or {}), **tables)
-
-
-@job
-def sql_query_preview(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    sql: str = BUSIEST_MARKETS,
-    parameters: Mapping[str, object] | None = None,
-    steps: Mapping[str, Sequence[Step]] | None = None,
-    rows: int = 20,
-) -> DataFrame:
-    """Preview the first rows of a SQL query over the tables ``pools`` and ``tvl_data``.
-
-    ``steps`` names, per table, transformations to apply before the query sees it. The report has the
-    preview's column types and summary figures.
-    """
-    workspace = Workspace.open(spark, out_dir, "sql_query_preview")
-    tables = {
-        name: reduce(lambda frame, step: step(frame), (steps or {}).get(name, ()), read_table(spark, data_dir, table))
-        for name, table in SQL_TABLES.items()
-    }
-    result = run_sql(spark, sql, tables, {"day": defaults.PREVIEW_DAY, **(parameters or {})})
-    preview = checkpointed(first_rows(result, rows))
-    summary = [row.asDict() for row in preview.drop("position").describe().collect()]
-    workspace.report(columns=dict(column_types(result.schema)), summary=summary)
-    return preview

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,21 +13,43 @@ from yieldmart.operators.profiling import figures
 from yieldmart.plans import defaults
 from yieldmart.schemas import INPUT_TABLES
 from yieldmart.session import run_together
+from yieldmart.sinks.load_log import LoadLog
 from yieldmart.sinks.workspace import Workspace
 from yieldmart.sources.tables import read_series_and_listing, read_table
 
 
+def _all_loads(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
+    """The load log of a workspace, or without one just that of the data folder."""
+    if out_dir:
+        return LoadLog(Workspace.open(spark, out_dir, "monitoring"), data_dir).read()
+    return read_table(spark, data_dir, "load_log")
+
+
 @job
 def freshness_check(
     spark: SparkSession,
     data_dir: str,
+    out_dir: str | None = None,
+    *,
+    as_of: datetime | None = None,
+    max_age_hours: float = audit.MAX_AGE_HOURS,
+) -> DataFrame:
+    """Tell for each protocol and dataset whether its last load is, by default now, recent enough to skip a fetch."""
+    log, targets = _all_loads(spark, data_dir, out_dir), read_table(spark, data_dir, "target_projects")
+    return audit.freshness(log, targets, as_of or datetime.now(UTC), max_age_hours)
+
+
+@job
+def load_status(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
     *,
-    as_of: datetime = defaults.LOG_AS_OF,
+    as_of: datetime | None = None,
     max_age_hours: float = audit.MAX_AGE_HOURS,
 ) -> DataFrame:
-    """Tell for each protocol and dataset whether its last load is recent enough to skip a new fetch."""
-    log, targets = read_table(spark, data_dir, "load_log"), read_table(spark, data_dir, "target_projects")
-    return audit.freshness(log, targets, as_of, max_age_hours)
+    """Sum up the loads of each protocol and dataset so far: how many, how large and how recent."""
+    return audit.status(_all_loads(spark, data_dir, out_dir), as_of or datetime.now(UTC), max_age_hours)
 
 
 @job
@@ -36,17 +58,18 @@ def load_log_retention(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    as_of: datetime = defaults.LOG_AS_OF,
+    as_of: datetime | None = None,
     retention_hours: float = audit.RETENTION_HOURS,
 ) -> DataFrame:
-    """Purge expired upload records from a stored copy of the load log, which the first run makes."""
-    workspace = Workspace.open(spark, out_dir, "load_log_retention")
-    copy = workspace.state("load_log", INPUT_TABLES["load_log"])
-    log = copy.read() if copy.exists() else read_table(spark, data_dir, "load_log")
+    """Keep a copy of the load log without its expired upload records. Each run takes in the new records."""
+    workspace, as_of = Workspace.open(spark, out_dir, "load_log_retention"), as_of or datetime.now(UTC)
+    copy, log = workspace.state("load_log", INPUT_TABLES["load_log"]), LoadLog(workspace, data_dir).read()
+    if last_cutoff := copy.commit_note().get("cutoff"):
+        log = log.where(~(audit.is_upload() & audit.is_expired(datetime.fromisoformat(last_cutoff), 0)))
     is_purged = audit.is_upload() & audit.is_expired(as_of, retention_hours)
     _, counts = run_together(
         spark,
-        lambda: copy.replace(log.where(~is_purged)),
+        lambda: copy.replace(log.where(~is_purged), cutoff=as_of - timedelta(hours=retention_hours)),
         lambda: figures(log, removed=F.count_if(is_purged), kept=F.count_if(~is_purged)),
     )
     workspace.report(**counts)

@@ -16,7 +16,7 @@ from yieldmart.session import persisted, run_together
 from yieldmart.sinks.files import save_csv, save_json
 from yieldmart.sinks.workspace import Workspace
 from yieldmart.sources.protocols import chain_entries, decode_histories, flat_protocols, history_entries
-from yieldmart.sources.tables import read_documents, read_table
+from yieldmart.sources.tables import read_table
 
 LEADERS = 10
 
@@ -72,7 +72,7 @@ def protocol_tvl_history(
     The ``as_of`` day is still incomplete and is left out. Returns all three datasets with their ``grain``.
     """
     workspace = Workspace.open(spark, out_dir, "protocol_tvl_history")
-    with persisted(decode_histories(read_documents(spark, data_dir, "protocol_details"))) as histories:
+    with persisted(decode_histories(read_table(spark, data_dir, "protocol_details"))) as histories:
         failed = histories.where(F.col("failure").isNotNull()).select("slug", "fetched_at", "failure", "body")
         grains = protocol_metrics.grains(history_entries(histories.where(F.col("failure").isNull()), since, as_of))
         writes = [partial(workspace.export, f"protocol_tvl_{grain}", rows, save_csv) for grain, rows in grains.items()]
@@ -91,7 +91,7 @@ def protocol_tvl_forward_fill(
     as_of: date = defaults.PROCESSING_DAY,
 ) -> DataFrame:
     """A gapless daily TVL series per protocol and chain, carrying the last known value over missing days."""
-    histories = decode_histories(read_documents(spark, data_dir, "protocol_details"))
+    histories = decode_histories(read_table(spark, data_dir, "protocol_details"))
     return protocol_metrics.forward_fill(history_entries(histories, since, as_of), before=as_of)
 
 

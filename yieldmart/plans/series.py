@@ -11,20 +11,20 @@ from pyspark.sql import functions as F
 from yieldmart.functions.times import day_of
 from yieldmart.jobs import job
 from yieldmart.operators.joins import lookup, stack
-from yieldmart.operators.ordering import in_order
+from yieldmart.operators.ordering import in_ordered_ranges
 from yieldmart.operators.profiling import figures
 from yieldmart.operators.series import MERGE_ACTIONS, latest_readings, merge_readings
 from yieldmart.plans import defaults
 from yieldmart.plans.transform import target_pools
 from yieldmart.schemas import FLAG, SERIES, TEXT, declare
-from yieldmart.session import persisted, run_together
+from yieldmart.session import run_together
 from yieldmart.sinks.day_cache import DayCache
 from yieldmart.sinks.files import observed, save_json
 from yieldmart.sinks.scratch import Scratch
 from yieldmart.sinks.tables import SwapTable
 from yieldmart.sinks.workspace import Workspace
 from yieldmart.sources import responses
-from yieldmart.sources.tables import read_documents, read_or_empty, read_table, table_path
+from yieldmart.sources.tables import input_signature, read_or_empty, read_table, table_path
 
 RESUMED_SERIES = declare(SERIES, is_new=FLAG)
 MERGED_SERIES = declare(SERIES, action=TEXT)
@@ -34,18 +34,20 @@ def _pools_of(points: DataFrame) -> DataFrame:
     return points.select("pool_id").distinct()
 
 
-def _save_in_time_order(workspace: Workspace, table: SwapTable, points: DataFrame) -> dict:
-    """Sort once, save as Parquet and as JSON, and return the size and date range of the series."""
+def resumed_series(workspace: Workspace) -> SwapTable:
+    return workspace.state("resumed_series", RESUMED_SERIES)
+
+
+def _export_once(workspace: Workspace, table: SwapTable) -> None:
+    """Write the saved series as JSON, unless its current content has been exported."""
+    if "exported" not in table.marks():
+        workspace.export("resumed_series", table.read().sortWithinPartitions("ts", "pool_id"), save_json)
+        table.mark("exported")
+
+
+def _extent(points: DataFrame) -> dict:
     day = day_of("ts")
-    extent = {"rows": F.count("*"), "pools": F.count_distinct("pool_id"), "first": F.min(day), "last": F.max(day)}
-    with persisted(in_order(points, "ts", "pool_id")) as ordered:
-        found, *_ = run_together(
-            workspace.spark,
-            lambda: figures(ordered, **extent),
-            lambda: table.replace(ordered),
-            lambda: workspace.export("resumed_series", ordered, save_json),
-        )
-    return found
+    return figures(points, rows=F.count("*"), pools=F.count_distinct("pool_id"), first=F.min(day), last=F.max(day))
 
 
 @job
@@ -53,21 +55,26 @@ def resume_series_load(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Complete an interrupted load: keep the stored series and add the target pools that it lacks.
 
     Only the charts of those pools are parsed. ``is_new`` marks the points that this job added, in this
-    run or an earlier one. The result is saved in ``ts`` order as Parquet and as JSON.
+    run or an earlier one. The result is saved in ``ts`` order as Parquet and as JSON, unless
+    nothing has changed since the last run.
     """
     workspace = Workspace.open(spark, out_dir, "resume_series_load")
-    saved = workspace.state("resumed_series", RESUMED_SERIES)
+    saved, inputs = resumed_series(workspace), input_signature(spark, data_dir, "pool_points")
     stored = read_or_empty(spark, table_path(data_dir, "pool_points"), SERIES).withColumn("is_new", F.lit(False))
     if saved.exists():
         stored = stored.unionByName(lookup(saved.read().where("is_new"), _pools_of(stored), "pool_id", "anti"))
 
     with Scratch(spark, "resume") as scratch:
         missing = scratch.keep(target_pools(spark, data_dir, attributes=()).subtract(_pools_of(stored)))
-        fetched = lookup(read_documents(spark, data_dir, "chart_responses"), missing, "pool_id", "semi")
-        added = scratch.keep(responses.latest_chart_points(responses.decode(fetched)).select(*SERIES.names))
-        extent, unfetched = run_together(
+        fetched = lookup(read_table(spark, data_dir, "chart_responses"), missing, "pool_id", "semi")
+        points = responses.latest_chart_points(responses.decode(fetched)).select(*SERIES.names)
+        added, counted = scratch.keep_measured(points.withColumn("is_new", F.lit(True)))
+        if counted["rows"] or saved.commit_note().get("inputs") != inputs:
+            saved.replace(in_ordered_ranges(stored.unionByName(added), "ts", "pool_id"), inputs=inputs)
+        _, extent, unfetched = run_together(
             spark,
-            lambda: _save_in_time_order(workspace, saved, stored.unionByName(added.withColumn("is_new", F.lit(True)))),
+            lambda: _export_once(workspace, saved),
+            lambda: _extent(saved.read()),
             lambda: workspace.quarantine("pools_without_chart", missing.subtract(_pools_of(added))),
         )
     workspace.report(**extent, pools_without_chart=unfetched)
@@ -78,20 +85,22 @@ def resume_series_load(spark: SparkSession, data_dir: str, out_dir: str | None =
 def merge_refetched_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the fetched charts into a stored copy of the series, which the first run makes.
 
-    Revised values are taken over and readings that the fetch lacks are kept. ``action`` tells which.
+    Revised values are taken over and readings that the fetch lacks are kept. ``action`` tells which. Later runs
+    first take in the readings that the series has gained or revised since.
     """
     workspace = Workspace.open(spark, out_dir, "merge_refetched_series")
     copy = workspace.state("merged_series", MERGED_SERIES)
-    if copy.exists():
-        stored = copy.read()
-    else:
-        stored = latest_readings(read_table(spark, data_dir, "pool_points"), recency="fetched_at")
+    points = read_table(spark, data_dir, "pool_points").withColumn("arrival", F.unix_micros("fetched_at"))
+    # The copy counts as having arrived just after the newest point that it was made from.
+    copied = copy.read().withColumn("arrival", F.lit(copy.commit_note().get("arrived_through")).cast("long"))
+    both = points.unionByName(copied, allowMissingColumns=True)
+    stored = latest_readings(both.withColumn("recency", F.struct("arrival", "action")), recency="recency")
     fetched = responses.latest_chart_points(responses.read_charts(spark, data_dir))
     merged, written = observed(
         merge_readings(stored, latest_readings(fetched, recency="position")),
         **{action: F.count_if(F.col("action") == action) for action in MERGE_ACTIONS},
     )
-    copy.replace(merged)
+    copy.replace(merged, **figures(points, arrived_through=F.max("arrival")))
     workspace.report(**written.get)
     return copy.read()
 

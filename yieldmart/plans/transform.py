@@ -9,16 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldmart.jobs import job
-from yieldmart.operators.facts import build_facts, enrich, latest_snapshot, pool_dimension, rejected_points
+from yieldmart.operators.facts import (
+    accepted_facts,
+    build_facts,
+    enrich,
+    judged_points,
+    latest_snapshot,
+    pool_dimension,
+    rejected_points,
+)
 from yieldmart.operators.integrity import coverage
 from yieldmart.operators.joins import in_projects
-from yieldmart.operators.ordering import in_order
+from yieldmart.operators.ordering import in_order, in_ordered_ranges
 from yieldmart.operators.profiling import figures
 from yieldmart.operators.series import closes, dated
 from yieldmart.plans import defaults
 from yieldmart.schemas import FACT_ATTRIBUTES, FACTS, POOL_ATTRIBUTES, POOL_DIMENSION, require_schema
 from yieldmart.session import run_together
 from yieldmart.sinks.files import observed
+from yieldmart.sinks.scratch import Scratch
 from yieldmart.sinks.warehouse import warehouse_rows
 from yieldmart.sinks.workspace import Workspace
 from yieldmart.sources.tables import read_series_and_listing, read_table
@@ -34,16 +43,17 @@ def save_star_schema(workspace: Workspace, listing: DataFrame, points: DataFrame
     dimension = pool_dimension(listing, *POOL_ATTRIBUTES)
     require_schema(dimension.schema, POOL_DIMENSION, "pool dimension")
     dimension = workspace.save("model/pool_dimension", dimension)
-    facts, written = observed(
-        in_order(build_facts(points, dimension), "day", "pool_id"), first_day=F.min("day"), last_day=F.max("day")
-    )
-    require_schema(facts.schema, FACTS, "facts")
-    saved, rejected, sizes = run_together(
-        workspace.spark,
-        lambda: workspace.save(SAVED_FACTS, facts),
-        lambda: workspace.quarantine("points", rejected_points(points, dimension)),
-        lambda: figures(dimension, pools=F.count("*"), protocols=F.count_distinct("protocol_slug")),
-    )
+    with Scratch(workspace.spark, "judged-points") as scratch:
+        judged = scratch.keep(judged_points(points, dimension))
+        ordered = in_ordered_ranges(accepted_facts(judged), "day", "pool_id")
+        facts, written = observed(ordered, first_day=F.min("day"), last_day=F.max("day"))
+        require_schema(facts.schema, FACTS, "facts")
+        saved, rejected, sizes = run_together(
+            workspace.spark,
+            lambda: workspace.save(SAVED_FACTS, facts),
+            lambda: workspace.quarantine("points", rejected_points(judged)),
+            lambda: figures(dimension, pools=F.count("*"), protocols=F.count_distinct("protocol_slug")),
+        )
     return saved, {"dimension": sizes, "facts": written.get, "quarantined_points": rejected}
 
 
@@ -93,7 +103,8 @@ def day_facts(spark: SparkSession, data_dir: str, *, day: date = defaults.INSPEC
 @job
 def fact_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored points of target pools that become no fact, each with the reason."""
-    return rejected_points(read_table(spark, data_dir, "pool_points"), target_pools(spark, data_dir, ["pool_old"]))
+    points = read_table(spark, data_dir, "pool_points")
+    return rejected_points(judged_points(points, target_pools(spark, data_dir, FACT_ATTRIBUTES)))
 
 
 @job

@@ -11,53 +11,61 @@ from pyspark.sql import functions as F
 from yieldmart.jobs import job
 from yieldmart.operators import versions
 from yieldmart.operators.joins import in_projects
-from yieldmart.operators.ordering import in_order
 from yieldmart.operators.profiling import dimension_summary
 from yieldmart.plans import defaults
-from yieldmart.schemas import POOL_VERSIONS, VERSIONED_FACTS
+from yieldmart.schemas import MEASURES, POOL_VERSIONS, TOKEN_LISTS, VERSIONED_FACTS
 from yieldmart.session import run_together
-from yieldmart.sinks.files import observed
 from yieldmart.sinks.scratch import materialize
-from yieldmart.sinks.tables import SlicedTable
+from yieldmart.sinks.tables import PartedState, SlicedTable, SwapTable
 from yieldmart.sinks.workspace import Workspace
-from yieldmart.sources.tables import read_table
+from yieldmart.sources.tables import input_signature, read_table
+
+_DIMENSION_INPUTS = ("pool_snapshots", "target_projects")
 
 
 def _targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "target_projects")
 
 
-def _target_sightings(snapshots: DataFrame, data_dir: str) -> DataFrame:
-    return versions.state_sightings(in_projects(snapshots, _targets(snapshots.sparkSession, data_dir)))
+def stored_dimension(workspace: Workspace) -> SwapTable:
+    """The versioned dimension. Its commit note has the size of each merged snapshot."""
+    return workspace.state("pool_versions", POOL_VERSIONS)
 
 
-def _target_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The versions of all snapshots, written out so that their size is known when they are joined."""
-    seen = _target_sightings(read_table(spark, data_dir, "pool_snapshots"), data_dir)
-    return materialize(versions.pool_versions(seen), "pool-versions")
+def saved_versioned_facts(workspace: Workspace) -> PartedState:
+    """The saved facts, in one part per month."""
+    month = F.year("day") * 100 + F.month("day")
+    return PartedState(workspace.spark, workspace.path("model/versioned_facts"), VERSIONED_FACTS, month)
 
 
-def _versioned_table(workspace: Workspace) -> SlicedTable:
+def published_versioned_facts(workspace: Workspace) -> SlicedTable:
     workspace.define("versioned_facts", VERSIONED_FACTS)
     return workspace.published_by_day("versioned_facts", VERSIONED_FACTS)
 
 
-def _merge_snapshots(workspace: Workspace, seen: DataFrame, dates: Sequence[date], dry_run: bool) -> DataFrame:
-    """Bring the stored dimension up to the last of ``dates``. Its commit note tells how far it is."""
-    table = workspace.state("pool_versions", POOL_VERSIONS)
-    taken = F.col("snapshot_date")
-    if len(dates) > 1 and not table.exists() and not dry_run:
-        table.replace(versions.pool_versions(seen.where(taken <= dates[-2])), merged_through=dates[-2])
+def _target_versions(workspace: Workspace, data_dir: str, first: date | None, last: date | None) -> DataFrame:
+    """The stored dimension if it is up to date. Otherwise just the versions that the days need are built."""
+    spark, stored = workspace.spark, stored_dimension(workspace)
+    merged_inputs = stored.commit_note().get("inputs")
+    if merged_inputs is not None and merged_inputs == input_signature(spark, data_dir, *_DIMENSION_INPUTS):
+        return stored.read()
+    snapshots = in_projects(read_table(spark, data_dir, "pool_snapshots"), _targets(spark, data_dir))
+    needed = versions.valid_during(versions.pool_versions(versions.state_sightings(snapshots)), first, last)
+    return materialize(needed.drop("ts", *MEASURES, *TOKEN_LISTS), "pool-versions")
+
 
-    merged_through = table.commit_note().get("merged_through", "")
-    pending = [day for day in dates if day.isoformat() > merged_through]
-    merged = versions.merge_sightings(table.read(), seen.where(taken.isin(pending)))
-    if dry_run:
-        return merged
-    if pending:
-        table.replace(merged, merged_through=pending[-1])
-    workspace.publish("pool_versions", table.read())
-    return table.read()
+def _merged(table: SwapTable, seen: DataFrame, sizes: dict[str, int]) -> DataFrame:
+    """The dimension of the snapshots in ``sizes``: the stored one, replayed from the first new or changed date."""
+    known = table.commit_note().get("sizes", {})
+    changed = [taken for taken in known.keys() | sizes.keys() if known.get(taken) != sizes.get(taken)]
+    if not changed:
+        return table.read()
+    since = min(changed)
+    replayed = seen.where(F.col("snapshot_date").isin([date.fromisoformat(day) for day in sizes if day >= since]))
+    if not known:
+        return versions.pool_versions(replayed)
+    start = table.read() if since > max(known) else versions.rewound(table.read(), seen, date.fromisoformat(since))
+    return versions.merge_sightings(start, replayed)
 
 
 @job
@@ -71,19 +79,30 @@ def weekly_dimension_update(
 ) -> DataFrame:
     """Merge a weekly listing, by default the newest, into the stored versioned dimension and publish it.
 
-    Without a stored dimension, one is first built from all earlier snapshots. Snapshots that were
-    skipped since the last run are merged too, and one that is merged already changes nothing. A dry run
-    returns the result without storing or publishing it.
+    All earlier snapshots that the dimension lacks are merged too. One that came late, or whose number of rows
+    has changed, is replayed with all after it, so any order of delivery ends in the same dimension. A snapshot
+    that is merged already changes nothing. A dry run returns the result without storing or publishing it.
     """
     workspace = Workspace.open(spark, out_dir, "weekly_dimension_update")
-    snapshots = read_table(spark, data_dir, "pool_snapshots", check=True)
-    all_dates = versions.snapshot_dates(snapshots)
-    snapshot_date = snapshot_date or max(all_dates, default=versions.HISTORY_START)
-    seen = _target_sightings(snapshots, data_dir)
+    table, inputs = stored_dimension(workspace), input_signature(spark, data_dir, *_DIMENSION_INPUTS)
+    snapshots = in_projects(read_table(spark, data_dir, "pool_snapshots", check=True), _targets(spark, data_dir))
+    seen, all_sizes = versions.state_sightings(snapshots), versions.snapshot_sizes(snapshots)
+    snapshot_date = snapshot_date or max(all_sizes, default=versions.HISTORY_START)
+    through = max([snapshot_date, *map(date.fromisoformat, table.commit_note().get("sizes", {}))])
+    sizes = {taken.isoformat(): rows for taken, rows in all_sizes.items() if taken <= through}
+    notes = {"sizes": sizes, "inputs": inputs if len(sizes) == len(all_sizes) else None}
+
+    def update() -> DataFrame:
+        merged = _merged(table, seen, sizes)
+        if dry_run:
+            return merged
+        if not notes.items() <= table.commit_note().items():
+            table.replace(merged, **notes)
+        workspace.publish("pool_versions", table.read())
+        return table.read()
+
     dimension, summary = run_together(
-        spark,
-        lambda: _merge_snapshots(workspace, seen, [taken for taken in all_dates if taken <= snapshot_date], dry_run),
-        lambda: dimension_summary(seen.where(F.col("snapshot_date") == snapshot_date)).first(),
+        spark, update, lambda: dimension_summary(seen.where(F.col("snapshot_date") == snapshot_date)).first()
     )
     workspace.report(snapshot_date=snapshot_date, dry_run=dry_run, snapshot=summary.asDict())
     return dimension
@@ -116,10 +135,30 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def versioned_day_facts(spark: SparkSession, data_dir: str, *, day: date = defaults.REBUILD_DAY) -> DataFrame:
+def versioned_day_facts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, day: date = defaults.REBUILD_DAY
+) -> DataFrame:
     """The facts of one day with the pool attributes that were valid on it, without storing them."""
-    points = read_table(spark, data_dir, "pool_points")
-    return versions.versioned_facts(points, _target_versions(spark, data_dir), day, day)
+    dimension = _target_versions(Workspace.open(spark, out_dir, "versioned_day_facts"), data_dir, day, day)
+    return versions.versioned_facts(read_table(spark, data_dir, "pool_points"), dimension, day, day)
+
+
+def save_versioned_facts(workspace: Workspace, facts: DataFrame, day: date | None, dry_run: bool) -> DataFrame:
+    """Save and publish the facts of all days or of one, and return them as saved. A dry run does not publish."""
+    table, order = saved_versioned_facts(workspace), ["day", "pool_id"]
+    if day:
+        month = [day.year * 100 + day.month]
+        table.replace(table.read(month).where(F.col("day") != day).union(facts), month, order)
+        saved = table.read(month).where(F.col("day") == day)
+        if not dry_run:
+            published_versioned_facts(workspace).replace_slice(day, saved)
+    else:
+        table.replace(facts, order=order)
+        saved = table.read()
+        if not dry_run:
+            published_versioned_facts(workspace).replace(saved)
+    workspace.report(day=day, dry_run=dry_run, rows=saved.count())
+    return saved
 
 
 @job
@@ -128,36 +167,29 @@ def versioned_fact_update(
 ) -> DataFrame:
     """Build the facts with the pool attributes that were valid on each day, save them and publish them.
 
-    Without ``day`` this is a full refresh; with it, only that day is replaced. Returns the saved facts.
+    Without ``day`` this is a full refresh; with it, only that day is replaced. Returns the facts of this run.
     """
     workspace = Workspace.open(spark, out_dir, "versioned_fact_update")
     points = read_table(spark, data_dir, "pool_points", check=True)
-    facts = versions.versioned_facts(points, _target_versions(spark, data_dir), day, day)
-    name = f"model/versioned_facts/{day or 'all'}"
-    ordered, written = observed(in_order(facts, "day", "pool_id"))
-    saved = workspace.save(name, ordered)
-    if day and not dry_run:
-        _versioned_table(workspace).replace_slices(saved)
-    elif not dry_run:
-        _versioned_table(workspace).replace(workspace.read_by_day(name, VERSIONED_FACTS))
-    workspace.report(day=day, dry_run=dry_run, **written.get)
-    return saved
+    facts = versions.versioned_facts(points, _target_versions(workspace, data_dir, day, day), day, day)
+    return save_versioned_facts(workspace, facts, day, dry_run)
 
 
 @job
 def refresh_recent_days(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    as_of: date = defaults.REBUILD_DAY,
-    days_back: int = 7,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: date, days_back: int = 7
 ) -> DataFrame:
-    """Rebuild the published versioned facts of the last days in one pass, and return those slices."""
+    """Rebuild the published versioned facts of the last days in one pass, and return the slices written.
+
+    A published day that has no facts any more is left alone, and is reported as stale.
+    """
     if days_back < 1:
         raise ValueError("days_back must be at least 1")
-    days = [as_of - timedelta(days=offset) for offset in range(days_back)]
-    points = read_table(spark, data_dir, "pool_points")
-    table = _versioned_table(Workspace.open(spark, out_dir, "refresh_recent_days"))
-    table.replace_slices(versions.versioned_facts(points, _target_versions(spark, data_dir), min(days), as_of))
-    return table.read_slices(days).drop("attrib_hash", "is_active")
+    workspace = Workspace.open(spark, out_dir, "refresh_recent_days")
+    days = {as_of - timedelta(days=offset) for offset in range(days_back)}
+    dimension = _target_versions(workspace, data_dir, min(days), as_of)
+    facts = versions.versioned_facts(read_table(spark, data_dir, "pool_points"), dimension, min(days), as_of)
+    table = published_versioned_facts(workspace)
+    written = table.replace_slices(facts)
+    workspace.report(written_days=written, stale_days=table.stored(days - set(written)))
+    return table.read_slices(written).drop("attrib_hash", "is_active")

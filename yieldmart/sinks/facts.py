@@ -13,6 +13,7 @@ from yieldmart.functions.times import instant
 from yieldmart.operators.audit import is_expired
 from yieldmart.operators.quality import GATE_RULES, daily_gate
 from yieldmart.schemas import FACTS, PUBLISHED_FACTS, UPLOAD_AUDIT
+from yieldmart.sinks.load_log import LoadLog
 from yieldmart.sinks.warehouse import warehouse_rows
 from yieldmart.sinks.workspace import Workspace
 
@@ -22,8 +23,9 @@ log = logging.getLogger(__name__)
 class PublishedFacts:
     """The fact table that consumers read, with one slice per day. A test table stands apart from it."""
 
-    def __init__(self, workspace: Workspace, test_table: bool = False) -> None:
+    def __init__(self, workspace: Workspace, test_table: bool = False, load_log: LoadLog | None = None) -> None:
         self._workspace = workspace
+        self._load_log = None if test_table else load_log
         self.name = "test_facts" if test_table else "facts"
         self.table = workspace.published_by_day(self.name, PUBLISHED_FACTS)
         self.audit = workspace.state(f"{self.name}_audit", UPLOAD_AUDIT)
@@ -54,22 +56,34 @@ class PublishedFacts:
             elif day in accepted or self.table.has_slice(day):
                 outcomes.append({"day": day, "outcome": "already_published"})
             else:
-                outcomes.append(_gate_outcome(verdicts[day]))
+                outcomes.append(gate_outcome(verdicts[day]))
                 if verdicts[day].accepted:
                     accepted.append(day)
         if not dry_run:
-            new_facts = facts.where(F.col("day").isin(accepted))
+            for day in accepted:
+                self.audit.mark(day.isoformat())
             if accepted:
-                self.replace_days(new_facts)
-            self._record_uploads(new_facts, now)
+                self.replace_days(facts.where(F.col("day").isin(accepted)))
+            self._record_uploads(now)
         return outcomes
 
-    def _record_uploads(self, facts: DataFrame, now: datetime) -> None:
+    def log_uploads(self, facts: DataFrame, now: datetime) -> None:
+        """Tell the load log, if this table has one, about facts that have been published."""
+        if self._load_log:
+            self._load_log.record_first_uploads(facts, now)
+
+    def _record_uploads(self, now: datetime) -> None:
+        """Record the marked days that arrived. Marks outlive a stop, so this also repairs an earlier run."""
+        marked = [date.fromisoformat(mark) for mark in self.audit.marks()]
+        facts = self.table.read_slices(marked)
+        if marked:
+            self.log_uploads(facts, now)
         uploads = facts.groupBy("day").agg(F.count("*").alias("row_count")).withColumn("loaded_at", instant(now))
         self.audit.replace(self.audit.read().where(~is_expired(now)).union(uploads))
 
 
-def _gate_outcome(verdict: Row) -> dict:
+def gate_outcome(verdict: Row) -> dict:
+    """A day's verdict as it is reported. Warnings are logged."""
     reasons = {rule: verdict[rule] for rule in GATE_RULES if verdict[rule]}
     if verdict.size_warning:
         log.warning("%s has an unusually %s number of facts: %d", verdict.day, verdict.size_warning, verdict.fact_rows)

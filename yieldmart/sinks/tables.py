@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from yieldmart import filesystem
-from yieldmart.schemas import require_schema
+from yieldmart.operators.ordering import in_ordered_ranges
+from yieldmart.schemas import COUNT, declare, require_schema
 from yieldmart.session import with_setting
+from yieldmart.sinks.files import observed
 from yieldmart.sources.tables import empty_frame, read_or_empty
 
 
@@ -32,8 +35,28 @@ class Table:
         return read_or_empty(self.spark, self.path, self.schema).select(*self.schema.names)
 
     def replace(self, rows: DataFrame) -> None:
-        """Create the table if it is absent, and leave nothing of its earlier content."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        """Create the table if it is absent, and leave nothing of its earlier content in it.
+
+        The rows are written to a standby folder, which then changes places with the table. A failed write
+        therefore leaves the table as it was, and afterwards the standby holds the previous edition.
+        """
+        self.finish_swap()
+        self.overwrite(rows, f"{self.path}.standby")
+        if self.exists():
+            filesystem.rename(self.spark, self.path, f"{self.path}.outgoing")
+        filesystem.rename(self.spark, f"{self.path}.standby", self.path)
+        self.finish_swap()
+
+    def finish_swap(self) -> None:
+        """Complete a change of places that has begun, also one that an earlier run was stopped in."""
+        if filesystem.exists(self.spark, f"{self.path}.outgoing"):
+            if not self.exists():
+                filesystem.rename(self.spark, f"{self.path}.standby", self.path)
+            filesystem.rename(self.spark, f"{self.path}.outgoing", f"{self.path}.standby")
+
+    def overwrite(self, rows: DataFrame, path: str | None = None) -> None:
+        """Replace a folder in place. That is safe only while nobody reads it."""
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(path or self.path)
 
     def clear(self) -> None:
         self.replace(empty_frame(self.spark, self.schema))
@@ -54,52 +77,62 @@ class SlicedTable(Table):
     slice_by: str = "day"
 
     def read(self) -> DataFrame:
-        # Left alone, Spark lists years of daily folders with one task for each.
-        cores = self.spark.sparkContext.defaultParallelism
-        with with_setting(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
+        with self._few_listing_tasks():
             return super().read()
 
     def has_slice(self, value: date | int) -> bool:
-        """A failure to reach the storage raises; it never passes for an absent slice."""
-        return filesystem.exists(self.spark, self._slice_path(value))
+        """Whether a slice has rows. A failure to reach the storage raises; it never passes for an absent slice."""
+        return bool(self.stored([value])) and not self.read_slices([value]).isEmpty()
+
+    def stored(self, values: Iterable[date | int]) -> list[date | int]:
+        """Those of ``values`` that have a folder, in order."""
+        folders = set(filesystem.child_names(self.spark, self.path))
+        return [value for value in sorted(set(values)) if f"{self.slice_by}={value}" in folders]
 
     def read_slices(self, values: Iterable[date | int]) -> DataFrame:
-        """The rows of these slices, without listing any others."""
-        paths = [self._slice_path(value) for value in sorted(set(values)) if self.has_slice(value)]
+        """The rows of these slices, without listing the files of any others."""
+        paths = [f"{self.path}/{self.slice_by}={value}" for value in self.stored(values)]
         if not paths:
             return empty_frame(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(*self.schema.names)
+        with self._few_listing_tasks():
+            reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+            return reader.parquet(*paths).select(*self.schema.names)
 
-    def replace_slices(self, rows: DataFrame) -> None:
-        """Replace exactly the slices for which there are rows.
+    def replace_slices(self, rows: DataFrame, order: Sequence[str] = ()) -> list:
+        """Replace exactly the slices for which there are rows, optionally sorted, and return which those were.
 
         Each slice is written aside and then moved in, so repeating the call after a stop completes it.
         """
-        self._overwrite_slices(self._arranged(rows))
+        return self._write_slices(rows, "overwrite", order)
 
     def replace_slice(self, value: date | int, rows: DataFrame) -> None:
-        """Likewise make ``rows``, which lack the slice column, the slice of ``value``. They are not shuffled."""
-        labelled = rows.withColumn(self.slice_by, F.lit(value).cast(self.schema[self.slice_by].dataType))
-        self._overwrite_slices(labelled.select(*self.schema.names))
+        """Likewise make ``rows``, which all belong there, the slice of ``value``, even if there are none."""
+        if not self.replace_slices(rows) and self.stored([value]):
+            no_rows = empty_frame(self.spark, self.schema).drop(self.slice_by)
+            no_rows.write.mode("overwrite").parquet(f"{self.path}/{self.slice_by}={value}")
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows to their slices. A retry after a stop may add them twice, so readers must ignore copies."""
-        self._writer(self._arranged(rows)).mode("append").parquet(self.path)
+    def append(self, rows: DataFrame) -> list:
+        """Add rows to their slices and return which those were. A retry after a stop may add rows twice."""
+        return self._write_slices(rows, "append")
 
-    def _overwrite_slices(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
+    def _write_slices(self, rows: DataFrame, mode: str, order: Sequence[str] = ()) -> list:
         # A rebalance gathers each small slice into one file, and splits a large one over many tasks.
-        return rows.hint("rebalance", self.slice_by)
+        arranged = in_ordered_ranges(rows, self.slice_by, *order) if order else rows.hint("rebalance", self.slice_by)
+        watched, written = observed(arranged, slices=F.collect_set(self.slice_by))
+        in_slice_order = watched.sortWithinPartitions(self.slice_by, *order)
+        # Every slice costs a folder and a file however few its bytes, so all cores should share in writing them.
+        with with_setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
+            self._writer(in_slice_order).mode(mode).option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        return sorted(written.get["slices"])
+
+    def _few_listing_tasks(self) -> AbstractContextManager:
+        """Left alone, Spark lists years of daily folders with one task for each."""
+        cores = self.spark.sparkContext.defaultParallelism
+        return with_setting(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return super()._writer(rows).partitionBy(self.slice_by)
 
-    def _slice_path(self, value: date | int) -> str:
-        return f"{self.path}/{self.slice_by}={value}"
-
 
 @dataclass(frozen=True)
 class SwapTable:
@@ -132,11 +165,51 @@ class SwapTable:
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         generation = self.next_generation()
-        self._side(generation).replace(rows)
+        self._side(generation).overwrite(rows)
         filesystem.commit_document(self.spark, self._note_path(generation), {**notes, "generation": generation})
 
+    def mark(self, label: str) -> None:
+        """Leave a reminder on the current content. It is gone at the moment the next replacement is committed."""
+        filesystem.write_bytes(self.spark, f"{self._marks_path()}/{label}", b"")
+
+    def marks(self) -> list[str]:
+        return filesystem.child_names(self.spark, self._marks_path())
+
+    def _marks_path(self) -> str:
+        return f"{self._side(self.next_generation() - 1).path}/_marks"
+
     def _side(self, generation: int) -> Table:
         return Table(self.spark, f"{self.path}/side-{generation % 2}", self.schema)
 
     def _note_path(self, generation: int) -> str:
         return f"{self._side(generation).path}/_commit.json"
+
+
+class PartedState:
+    """A table that is rewritten from its own content a few parts at a time, and is never seen half written.
+
+    ``part`` is a whole number computed from each row, such as a hash bucket. Every part alternates between two
+    slices, and one commit note names the current slices of all parts.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, part: Column) -> None:
+        self._part = part.cast("long")
+        self._slices = SlicedTable(spark, f"{path}/rows", declare(schema, slice=COUNT), slice_by="slice")
+        self._index = SwapTable(spark, f"{path}/index", declare(slice=COUNT))
+
+    def read(self, parts: Iterable[int] | None = None) -> DataFrame:
+        current = self._current()
+        wanted = current.keys() if parts is None else current.keys() & set(parts)
+        return self._slices.read_slices(current[part] for part in wanted).drop("slice")
+
+    def replace(self, rows: DataFrame, parts: Iterable[int] | None = None, order: Sequence[str] = ()) -> None:
+        """Make ``rows`` the whole content of ``parts``, in which they must lie, or else of the table."""
+        current = self._current()
+        first_slice = 2 * self._part
+        idle_slice = first_slice + first_slice.isin(list(current.values())).cast("long")
+        written = self._slices.replace_slices(rows.withColumn("slice", idle_slice), order)
+        kept = [] if parts is None else [current[part] for part in current.keys() - set(parts)]
+        self._index.replace(empty_frame(self._index.spark, self._index.schema), slices=kept + written)
+
+    def _current(self) -> dict[int, int]:
+        return {number // 2: number for number in self._index.commit_note().get("slices", [])}

@@ -17,7 +17,6 @@ from yieldmart.session import new_folder
 from yieldmart.sinks.files import Saver, observed, save_parquet
 from yieldmart.sinks.tables import SlicedTable, SwapTable, Table
 from yieldmart.sinks.warehouse import table_definition, warehouse_rows
-from yieldmart.sources.tables import read_spread
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +32,7 @@ class Workspace:
     ``model/``      dimensions and facts
     ``state/``      tables that a job reads and rewrites on each run
     ``published/``  tables for consumers, each with its warehouse definition
+    ``backups/``    copies of the published facts
     ``exports/``    CSV and JSON
     ``quarantine/`` input that was set aside, with the reason
     ``reports/``    the figures of each job's latest run
@@ -64,10 +64,6 @@ class Workspace:
         """Replace a Parquet dataset and return it as read back."""
         return save_parquet(rows, self.path(name), partition_by)
 
-    def read_by_day(self, name: str, schema: StructType) -> DataFrame:
-        """A dataset that was saved in day order, partitioned so that all cores share in writing its days."""
-        return read_spread(self.spark, self.path(name), schema, key="day")
-
     def export(self, name: str, rows: DataFrame, save: Saver) -> tuple[DataFrame, dict]:
         """Replace an export. Returns it as read back, and the ``rows`` and ``bytes`` written."""
         path = self.path(f"exports/{name}")
@@ -84,11 +80,21 @@ class Workspace:
     def state(self, name: str, schema: StructType) -> SwapTable:
         return SwapTable(self.spark, self.path(f"state/{name}"), schema)
 
+    def table(self, name: str, schema: StructType) -> Table:
+        table = Table(self.spark, self.path(name), schema)
+        table.finish_swap()
+        return table
+
+    def sliced(self, name: str, schema: StructType, slice_by: str = "day") -> SlicedTable:
+        table = SlicedTable(self.spark, self.path(name), schema, slice_by)
+        table.finish_swap()
+        return table
+
     def published(self, name: str, schema: StructType) -> Table:
-        return Table(self.spark, self.path(f"published/{name}"), schema)
+        return self.table(f"published/{name}", schema)
 
     def published_by_day(self, name: str, schema: StructType) -> SlicedTable:
-        return SlicedTable(self.spark, self.path(f"published/{name}"), schema)
+        return self.sliced(f"published/{name}", schema)
 
     def define(self, name: str, schema: StructType) -> None:
         """Write the warehouse definition of a published table."""

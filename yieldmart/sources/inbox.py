@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from yieldmart.functions.columns import with_computed
-from yieldmart.functions.json_values import ANY, as_number, as_text, parse, pick, shape
+from yieldmart.functions.columns import unique_names, with_computed
+from yieldmart.functions.json_values import as_number, as_text, parse, pick, shape
 from yieldmart.schemas import MEASURES, SERIES_JSON
+from yieldmart.session import shuffle_partitions
 from yieldmart.sources.tables import require_path
 
 UNNAMED_COLUMN = "unnamed"
@@ -22,11 +23,13 @@ _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _LINE = rf"({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
 _QUOTED_CELL = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
+# The lines of a long file are dealt out to the tasks in runs of this many, before their cells are parsed.
+_RUN_LINES = 50_000
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The UTF-8 files of a real folder as rows of ``file_name`` and ``content``."""
-    files = spark.read.format("binaryFile").load(require_path(spark, folder))
+def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The UTF-8 CSV files of a real folder as rows of ``file_name`` and ``content``."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(require_path(spark, folder))
     return files.select(
         F.substring_index("path", "/", -1).alias("file_name"), F.col("content").cast("string").alias("content")
     )
@@ -74,53 +77,34 @@ def csv_records(files: DataFrame) -> DataFrame:
     )
     labels = ["table_name", "file_name", "header", "column_keys"]
     body = headed.select(*labels, F.posexplode("lines").alias("number", "line")).where(F.col("number") > 0)
-    return with_computed(body, cells=_cells(F.col("line"))).select(*labels, "cells")
+    spread = body.repartition(shuffle_partitions(files.sparkSession), "file_name", F.floor(F.col("number") / _RUN_LINES))
+    return with_computed(spread, cells=_cells(F.col("line"))).select(*labels, "cells")
 
 
-def csv_table(records: DataFrame, column_keys: Sequence[str]) -> DataFrame:
-    """The records of one table with a column for each key, null where a file lacks it.
-
-    Spark ignores case in column names, so a name that it could not tell from an earlier one gets a suffix.
-    """
-    columns: dict[str, Column] = {}
-    for key in column_keys:
-        name = key.partition(":")[2]
-        while name.lower() in columns:
-            name += "_"
-        columns[name.lower()] = F.get("cells", F.array_position("column_keys", key).cast("int") - 1).alias(name)
-    return records.select(*columns.values())
+def csv_table(records: DataFrame, column_keys: Sequence[str], label: str) -> DataFrame:
+    """Records with their ``label`` column and a column for each key, null where a file lacks it."""
+    names = unique_names([label, *[key.partition(":")[2] for key in column_keys]])
+    cells = [F.get("cells", F.array_position("column_keys", key).cast("int") - 1) for key in column_keys]
+    return records.select(label, *cells).toDF(*names)
 
 
-def decode_dumps(files: DataFrame) -> DataFrame:
-    """Parse the series dumps: the ``.json`` files with ``tvl`` in their name.
+def is_dump() -> Column:
+    """Series dumps are the ``.json`` files with ``tvl`` in their name."""
+    return F.col("file_name").endswith(".json") & F.col("file_name").rlike("(?i)tvl")
 
-    ``elements`` holds the outer JSON array. It is null for an unreadable dump, and only such a dump
-    keeps its ``content``.
-    """
-    dumps = files.where(F.col("file_name").endswith(".json") & F.col("file_name").rlike("(?i)tvl"))
-    parsed = with_computed(dumps, parsed=parse("content"))
-    return with_computed(parsed, elements=pick("parsed", ArrayType(ANY).simpleString())).select(
-        "file_name",
-        F.octet_length("content").alias("size_bytes"),
-        "elements",
-        F.when(F.col("elements").isNull(), F.col("content")).alias("content"),
-    )
 
+def decode_dump_chunks(chunks: DataFrame) -> DataFrame:
+    """The typed ``records`` of each chunk of a dump. They are null if the chunk is no complete JSON array.
 
-def dump_objects() -> Column:
-    """The records of a decoded dump. A dump that starts with an array holds one array per pool."""
-    elements = F.col("elements")
-    is_nested = F.get(elements, 0).try_cast(ArrayType(ANY)).isNotNull()
-    per_pool = F.array_compact(F.transform(elements, lambda item: item.try_cast(ArrayType(DUMP_RECORD))))
-    flat = F.transform(elements, lambda item: item.try_cast(DUMP_RECORD))
-    return F.array_compact(F.when(is_nested, F.flatten(per_pool)).otherwise(flat))
+    A dump that starts with an array holds one array of records per pool.
+    """
 
+    def typed(item: Column) -> Column:
+        measures = [as_number(item[measure]).alias(measure) for measure in MEASURES]
+        return F.struct(as_text(item.pool_id).alias("pool_id"), as_text(item.timestamp).alias("ts"), *measures)
 
-def dump_records(dumps: DataFrame) -> DataFrame:
-    """The records of decoded dumps as series rows, each with its ``file_name``."""
-    return dumps.select("file_name", F.inline(dump_objects())).select(
-        "file_name",
-        as_text("pool_id").alias("pool_id"),
-        as_text("timestamp").alias("ts"),
-        *[as_number(measure).alias(measure) for measure in MEASURES],
-    )
+    flat = ArrayType(DUMP_RECORD)
+    per_pool = F.flatten(F.array_compact(pick("parsed", ArrayType(flat).simpleString())))
+    objects = F.when(F.col("is_nested"), per_pool).otherwise(pick("parsed", flat.simpleString()))
+    parsed = with_computed(chunks, parsed=parse("document"))
+    return parsed.select("file_name", "chunk", "text", F.transform(F.array_compact(objects), typed).alias("records"))

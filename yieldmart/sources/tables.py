@@ -11,9 +11,6 @@ from yieldmart.errors import MissingDatasetError
 from yieldmart.schemas import INPUT_TABLES, require_schema
 from yieldmart.sources.conform import conform
 
-# A dataset up to this size may be a single row group, which only one task can read.
-_SMALL_BYTES = 128 * 2**20
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -77,24 +74,13 @@ def read_all_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "pools").unionByName(earlier)
 
 
-def _spread(rows: DataFrame, path: str, key: str) -> DataFrame:
-    spark = rows.sparkSession
-    is_small = filesystem.size_bytes(spark, path) <= _SMALL_BYTES
-    return rows.repartition(spark.sparkContext.defaultParallelism, key) if is_small else rows
-
-
-def read_spread(spark: SparkSession, path: str, schema: StructType, key: str) -> DataFrame:
-    """A dataset whose rows are costly to process, dealt out by ``key`` if it is too small to split.
-
-    A large dataset is split by its files, and is read without a shuffle.
-    """
-    return _spread(read_parquet(spark, path, schema), path, key)
-
-
-def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with a whole JSON or CSV document in each row, spread out for parsing."""
-    schema = INPUT_TABLES[name]
-    return read_spread(spark, table_path(data_dir, name), schema, key=schema.names[0])
+def input_signature(spark: SparkSession, data_dir: str, *names: str) -> int:
+    """A number that changes when a file of these input tables comes, goes or is rewritten. No file is opened."""
+    paths = [path for name in names if filesystem.exists(spark, path := table_path(data_dir, name))]
+    if not paths:
+        return 0
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    return files.select(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -107,9 +93,3 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
         return reader.parquet(path)
     # A file stream takes a folder or a glob, so a single file is named by a glob with one choice.
     return reader.parquet(table_path(data_dir, "{" + name + "}"))
-
-
-def stream_documents(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The stream of an input table of documents, spread out as in :func:`read_documents`."""
-    stream = stream_table(spark, data_dir, name, files_per_batch)
-    return _spread(stream, table_path(data_dir, name), key=stream.columns[0])

@@ -4,5 +4,6 @@ A job processes what has arrived since its last run in the same ``out_dir`` and
 With ``interval`` it keeps running instead, and ``files_per_batch`` bounds the work of one batch.
 
 Points come weeks late and must still count, so no watermark drops any. What a job needs to remember
-lies in Parquet tables, and every batch is written in a way that is harmless to repeat after a stop.
+lies in Parquet tables, and every batch is written in a way that is harmless to repeat after a stop. The tables
+are sliced by day or by a hash bucket of the pool, and a batch reads and writes only the slices it touches.
 """

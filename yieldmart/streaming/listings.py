@@ -2,35 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from yieldmart.jobs import job
-from yieldmart.operators.profiling import figures
 from yieldmart.operators.versions import build_versions, sightings
-from yieldmart.schemas import DAY, FACT_ATTRIBUTES, FLAG, TEXT, declare
-from yieldmart.session import run_together
-from yieldmart.sinks.tables import SlicedTable
+from yieldmart.schemas import COUNT, DAY, FACT_ATTRIBUTES, FLAG, TEXT, declare
+from yieldmart.sinks.tables import PartedState
 from yieldmart.sinks.workspace import Workspace
 from yieldmart.sources.tables import stream_table
-from yieldmart.streaming.runtime import run_stream
+from yieldmart.streaming.runtime import POOL_BUCKETS, pool_bucket, run_stream
 
 _TRACKED = dict.fromkeys(FACT_ATTRIBUTES, TEXT)
-SIGHTINGS = declare(pool_id=TEXT, snapshot_date=DAY, **_TRACKED)
-# ``opened`` is the date of a version's first sighting, which ``valid_from`` hides for a pool's first one.
-HISTORY = declare(pool_id=TEXT, **_TRACKED, opened=DAY, valid_from=DAY, valid_to=DAY, is_current=FLAG)
-
-
-def replay_since(history: DataFrame, log: DataFrame, since: date) -> DataFrame:
-    """Rewind the versions to just before ``since``, and apply the logged sightings from then on."""
-    is_settled = F.col("valid_to") < since
-    open_then = history.where(~is_settled & (F.col("opened") < since)).withColumnRenamed("opened", "snapshot_date")
-    later = log.where(F.col("snapshot_date") >= since).distinct()
-    seen = open_then.select(*SIGHTINGS.names, "valid_from").unionByName(later, allowMissingColumns=True)
-    rebuilt = build_versions(seen.withColumn("opened", F.col("snapshot_date")), FACT_ATTRIBUTES)
-    return history.where(is_settled).union(rebuilt.select(*HISTORY.names))
+SIGHTINGS = declare(pool_id=TEXT, snapshot_date=DAY, **_TRACKED, bucket=COUNT)
+HISTORY = declare(pool_id=TEXT, **_TRACKED, valid_from=DAY, valid_to=DAY, is_current=FLAG)
 
 
 @job
@@ -39,26 +23,26 @@ def stream_dimension_history(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    buckets: int = POOL_BUCKETS,
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
     """Merge listing rows into the stored versions of their pools, in whatever order the snapshots arrive.
 
     A late snapshot can split a version in a place that the versions alone no longer show, so all sightings
-    are logged by date. A batch replays the log from its oldest date: for a punctual one, just itself.
+    are logged. A batch rebuilds the versions of its own pools from that log.
     """
     workspace = Workspace.open(spark, out_dir, "stream_dimension_history")
-    log = SlicedTable(spark, workspace.path("state/pool_sightings"), SIGHTINGS, slice_by="snapshot_date")
-    history = workspace.state("streamed_pool_history", HISTORY)
+    bucket = pool_bucket(workspace, buckets)
+    log = workspace.sliced("state/pool_sightings", SIGHTINGS, slice_by="bucket")
+    history = PartedState(spark, workspace.path("state/streamed_pool_history"), HISTORY, bucket)
 
     def merge(listing_rows: DataFrame, _: int) -> None:
-        batch, _ = run_together(
-            spark,
-            lambda: figures(listing_rows, oldest=F.min("snapshot_date")),
-            lambda: log.append(sightings(listing_rows, FACT_ATTRIBUTES)),
-        )
-        if batch["oldest"]:
-            history.replace(replay_since(history.read(), log.read(), batch["oldest"]))
+        seen = sightings(listing_rows, FACT_ATTRIBUTES)
+        touched, pools = log.append(seen.withColumn("bucket", bucket)), seen.select("pool_id").distinct()
+        all_seen = log.read_slices(touched).drop("bucket").join(pools, "pool_id", "semi").distinct()
+        rebuilt = build_versions(all_seen, FACT_ATTRIBUTES).select(*HISTORY.names)
+        history.replace(history.read(touched).join(pools, "pool_id", "anti").union(rebuilt), touched)
 
     run_stream(workspace, stream_table(spark, data_dir, "pool_snapshots", files_per_batch), merge, interval)
-    return history.read().drop("opened")
+    return history.read()

@@ -7,33 +7,22 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldmart import filesystem
 from yieldmart.functions.times import is_among, is_well_formed, utc_day
 from yieldmart.jobs import job
 from yieldmart.operators.ordering import last_per_key
 from yieldmart.operators.series import closes, dated, days_away
 from yieldmart.schemas import COUNT, DAY, INPUT_TABLES, INSTANT, NUMBER, TEXT, declare
 from yieldmart.session import run_together
+from yieldmart.sinks.tables import PartedState
 from yieldmart.sinks.workspace import Workspace
-from yieldmart.sources.tables import require_path, stream_table, table_path
-from yieldmart.streaming.day_spans import DaySpans, fitting_span
-from yieldmart.streaming.runtime import run_stream, set_aside
+from yieldmart.sources.tables import stream_table
+from yieldmart.streaming.runtime import POOL_BUCKETS, pool_bucket, run_stream, set_aside, touched_buckets
 
 TVL_LOG = declare(pool_id=TEXT, day=DAY, ts=TEXT, fetched_at=INSTANT, tvl_usd=NUMBER)
 BARS = declare(pool_id=TEXT, day=DAY, open_tvl=NUMBER, high_tvl=NUMBER, low_tvl=NUMBER, close_tvl=NUMBER, points=COUNT)
 ALERTS = declare(pool_id=TEXT, day=DAY, previous_tvl=NUMBER, tvl_usd=NUMBER, drop_share=NUMBER)
 
 
-def _span(spark: SparkSession, data_dir: str, days_per_slice: int | None) -> int:
-    series = require_path(spark, table_path(data_dir, "pool_points"))
-    return days_per_slice or fitting_span(filesystem.size_bytes(spark, series))
-
-
-def _days_of(points: DataFrame) -> set[date]:
-    """The days that a batch touches. The calendar bounds their number."""
-    return {row.day for row in points.select("day").distinct().collect()}
-
-
 def _shifted(days: set[date], offset: int) -> set[date]:
     ordinals = {day.toordinal() + offset for day in days}
     return {date.fromordinal(ordinal) for ordinal in ordinals if 1 <= ordinal <= date.max.toordinal()}
@@ -69,15 +58,18 @@ def stream_latest_pool_state(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    buckets: int = POOL_BUCKETS,
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
     """Keep each pool's latest well-formed point. A later fetch revises it, and an older point never does."""
     workspace = Workspace.open(spark, out_dir, "stream_latest_pool_state")
-    state = workspace.state("latest_pool_state", INPUT_TABLES["pool_points"])
+    bucket = pool_bucket(workspace, buckets)
+    state = PartedState(spark, workspace.path("state/latest_pool_state"), INPUT_TABLES["pool_points"], bucket)
 
     def upsert(points: DataFrame, _: int) -> None:
-        state.replace(last_per_key(state.read().union(points), ["pool_id"], ["ts", "fetched_at"]))
+        touched = touched_buckets(points, bucket)
+        state.replace(last_per_key(state.read(touched).union(points), ["pool_id"], ["ts", "fetched_at"]), touched)
 
     stream = stream_table(spark, data_dir, "pool_points", files_per_batch)
     run_stream(workspace, stream.where(is_well_formed("ts")), upsert, interval)
@@ -91,29 +83,25 @@ def stream_daily_bars(
     out_dir: str | None = None,
     *,
     max_delay_days: int = 3,
-    days_per_slice: int | None = None,
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
     """Keep each pool's daily TVL bars, setting aside the points fetched too long after their day.
 
-    Points go to a log, and the slices of days that a batch touches are rebuilt from it.
+    Points go to a log, and the days that a batch touches are rebuilt from it.
     """
     workspace = Workspace.open(spark, out_dir, "stream_daily_bars")
-    span = _span(spark, data_dir, days_per_slice)
-    log = DaySpans(workspace, "state/bar_points", TVL_LOG, span)
-    bars = DaySpans(workspace, "model/daily_bars", BARS, log.span)
+    log, bars = workspace.sliced("state/bar_points", TVL_LOG), workspace.sliced("model/daily_bars", BARS)
     is_too_late = F.datediff(utc_day("fetched_at"), "day") > max_delay_days
 
     def update(points: DataFrame, batch_id: int) -> None:
         usable = points.where(~is_too_late & F.col("tvl_usd").isNotNull())
-        days, *_ = run_together(
+        days, _ = run_together(
             spark,
-            lambda: _days_of(usable),
-            lambda: log.append(usable),
+            lambda: log.append(usable.select(*TVL_LOG.names)),
             lambda: set_aside(workspace, "late_points", points.where(is_too_late), batch_id),
         )
-        bars.replace_slices(daily_bars(log.read_slices_of(days)))
+        bars.replace_slices(daily_bars(log.read_slices(days)).select(*BARS.names))
 
     run_stream(workspace, dated(stream_table(spark, data_dir, "pool_points", files_per_batch)), update, interval)
     return bars.read()
@@ -127,25 +115,23 @@ def stream_tvl_drop_alerts(
     *,
     min_tvl: float = 10_000,
     remaining_share: float = 0.5,
-    days_per_slice: int | None = None,
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
     """Keep the standing alerts for pools that lost most of their TVL from one day to the next.
 
     A late point can raise, change or withdraw the alert of its own day and of the next. The alerts of
-    those days are rebuilt from a log of closes, and all others are carried over.
+    those days are rebuilt from a log of closes, and no others are touched.
     """
     workspace = Workspace.open(spark, out_dir, "stream_tvl_drop_alerts")
-    log = DaySpans(workspace, "state/alert_closes", TVL_LOG, _span(spark, data_dir, days_per_slice))
-    alerts = workspace.state("tvl_drop_alerts", ALERTS)
+    log = workspace.sliced("state/alert_closes", TVL_LOG)
+    alerts = PartedState(spark, workspace.path("state/tvl_drop_alerts"), ALERTS, F.unix_date("day"))
 
     def update(points: DataFrame, _: int) -> None:
-        days, _ = run_together(spark, lambda: _days_of(points), lambda: log.append(closes(points, ["tvl_usd"])))
+        days = set(log.append(closes(points, ["tvl_usd"]).select(*TVL_LOG.names)))
         touched = days | _shifted(days, 1)
-        is_touched = is_among(touched)
-        rebuilt = tvl_drops(log.read_days(touched | _shifted(days, -1)), min_tvl, remaining_share).where(is_touched)
-        alerts.replace(alerts.read().where(~is_touched).union(rebuilt))
+        rebuilt = tvl_drops(log.read_slices(touched | _shifted(days, -1)), min_tvl, remaining_share)
+        alerts.replace(rebuilt.where(is_among(touched)), [(day - date(1970, 1, 1)).days for day in touched])
 
     run_stream(workspace, dated(stream_table(spark, data_dir, "pool_points", files_per_batch)), update, interval)
     return alerts.read()
