@@ -57,7 +57,8 @@ def test_the_latest_good_chart_wins_and_failed_pools_are_recorded(spark, tables,
 
 def test_metadata_defaults_and_reported_failures(spark, tables, out_dir):
     records = [record("p", poolMeta="", rewardTokens=None), record("p", poolMeta=" "), record("q", chain=None)]
-    saved = extract.pool_metadata_load(spark, tables(pool_responses=[response(1, records)]), out_dir)
+    data_dir = tables(pool_responses=[response(1, records)])
+    saved = extract.pool_metadata_load(spark, data_dir, out_dir, day=date(2025, 7, 7))
 
     assert values(saved, "pool", "pool_meta", "reward_tokens") == [
         ("p", " ", []),
