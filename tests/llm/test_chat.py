@@ -62,7 +62,8 @@ def test_odd_turns(spark):
 def test_a_long_conversation_comes_in_bounded_parts(spark):
     turns = [("assistant" if place % 2 else "user", prose(place, 5)) for place in range(3000)]
     rows = spark.createDataFrame([(7, place, *turn) for place, turn in enumerate(turns)], TURNS)
-    parts = format_conversations(rows, part_chars=1000)
+    parts = format_conversations(rows, section_turns=100, part_chars=1000)
+    assert len(set(values(parts, "section"))) == 30
     assert max(map(len, values(parts, "formatted"))) <= 1000
     assert values(read_back(parts.repartition(5)).drop("formatted_chars")) == [summary(7, turns)]
     with pytest.raises(PythonException, match="out of order"):

@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from yieldmart.errors import DataQualityError
 from yieldmart.llm.corpus import text_or_empty
@@ -24,6 +25,7 @@ from yieldmart.llm.tasks import Batches, Columns, each_row, in_columns, map_batc
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 TRAINED_ROLE = "assistant"
 PART_CHARS = 2**20
+SECTION_TURNS = 4096
 
 _ESCAPES = {"<": "&lt;", "\n": "&#10;", "&": "&amp;"}
 _UNESCAPES = {entity: character for character, entity in _ESCAPES.items()}
@@ -80,7 +82,7 @@ def _render_all(texts: pa.Array, roles: pa.Array) -> Columns:
 def _parts(turns: Iterable[tuple], part_chars: int) -> Iterator[tuple[str, list[dict], int]]:
     """One conversation's rendered turns, joined into parts with their loss spans and escaped turns."""
     pieces, spans, size, escaped = [], [], 0, 0
-    for _, rendered, level in turns:
+    for *_, rendered, level in turns:
         if pieces and size + len(rendered) > part_chars:
             yield "".join(pieces), spans, escaped
             pieces, spans, size, escaped = [], [], 0, 0
@@ -92,13 +94,17 @@ def _parts(turns: Iterable[tuple], part_chars: int) -> Iterator[tuple[str, list[
     yield "".join(pieces), spans, escaped
 
 
-def format_conversations(turns: DataFrame, part_chars: int = PART_CHARS) -> DataFrame:
-    """Rows of ``conv_id, turn, role, text`` as ``conv_id, part, formatted, loss_spans, n_escaped``.
+def format_conversations(
+    turns: DataFrame, section_turns: int | None = SECTION_TURNS, part_chars: int = PART_CHARS
+) -> DataFrame:
+    """Rows of ``conv_id, turn, role, text`` as ``conv_id, section, part, formatted, loss_spans, n_escaped``.
 
-    ``loss_spans`` are the code point ranges of the assistant's texts in ``formatted``. Turns are rendered
-    and checked where they are read, so that work is spread however long a conversation is. They are then
-    streamed in order into parts of whole turns, of up to ``part_chars`` unless one turn is longer. The parts
-    of a conversation follow each other in one partition, and their concatenation is the conversation.
+    A conversation is the concatenation of its parts, by section and then by part; nearly always there is one.
+    ``loss_spans`` are the code point ranges of the assistant's texts in ``formatted``.
+
+    Turns are rendered and checked where they are read. A very long conversation is then dealt to the tasks in
+    sections of ``section_turns`` turn numbers, unless that is ``None``. A section is streamed into parts of whole
+    turns, of up to ``part_chars`` unless one turn is longer, which follow each other in one partition.
 
     A null role or text is empty, null ids form one conversation, and a null turn number comes first. Rows
     with the same turn number all stay, ordered by their rendering. An empty table gives no rows. Other
@@ -107,11 +113,11 @@ def format_conversations(turns: DataFrame, part_chars: int = PART_CHARS) -> Data
 
     def assemble(batches: Batches) -> Iterator[Columns]:
         parts = (
-            (conv_id, number, *part)
-            for conv_id, rows in groupby(each_row(batches), itemgetter(0))
+            (*section, number, *part)
+            for section, rows in groupby(each_row(batches), itemgetter(0, 1))
             for number, part in enumerate(_parts(rows, part_chars))
         )
-        return in_columns(parts, size_of=lambda part: len(part[2]))
+        return in_columns(parts, size_of=lambda part: len(part[3]))
 
     rendered = with_mapped(
         turns.select(turns.conv_id.cast("long"), "turn", "role", "text"),
@@ -120,18 +126,22 @@ def format_conversations(turns: DataFrame, part_chars: int = PART_CHARS) -> Data
         "rendered string, level int",
         drop=["role", "text"],
     )
-    ordered = rendered.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "rendered").drop("turn")
-    spans = "array<struct<start: long, end: long>>"
-    return map_batches(ordered, assemble, f"conv_id long, part int, formatted string, loss_spans {spans}, n_escaped long")
+    section = F.floor(F.col("turn") / section_turns) if section_turns else F.lit(0).cast("long")
+    dealt = rendered.select("conv_id", section.alias("section"), "turn", "rendered", "level")
+    ordered = dealt.repartition("conv_id", "section").sortWithinPartitions(*dealt.columns).drop("turn")
+    content = "formatted string, loss_spans array<struct<start: long, end: long>>, n_escaped long"
+    return map_batches(ordered, assemble, f"conv_id long, section long, part int, {content}")
 
 
 def _summary(conv_id: int | None, parts: Iterable[tuple]) -> tuple:
     all_turns, under_loss = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0
-    for expected, (_, number, formatted, spans) in enumerate(parts):
+    following = 0
+    for _, _, number, formatted, spans in parts:
         turns = parse(formatted)
-        if turns is None or number != expected:
+        if turns is None or number not in (0, following):
             raise DataQualityError(f"Part {number} of conversation {conv_id} is malformed or out of order.")
+        following = number + 1
         trained = "".join(unescape(formatted[span["start"] : span["end"]]) for span in spans)
         all_turns.update("".join(f"{role}\n{text}\n" for role, text in turns).encode())
         under_loss.update(trained.encode())
@@ -144,15 +154,15 @@ def _summary(conv_id: int | None, parts: Iterable[tuple]) -> tuple:
 def read_back(parts: DataFrame, in_order: bool = False) -> DataFrame:
     """Parse formatted conversations, and give the size and SHA-256 of their turns and of their trained text.
 
-    Digests run over one part at a time. Pass ``in_order`` for parts that come straight from
-    :func:`format_conversations`, to save sorting them again.
+    A SHA-256 cannot be split, so the parts of a conversation are streamed through it one at a time. Pass
+    ``in_order`` for parts that come straight from :func:`format_conversations` without sections, to save a shuffle.
     """
 
     def summarise(batches: Batches) -> Iterator[Columns]:
         return in_columns(_summary(*conversation) for conversation in groupby(each_row(batches), itemgetter(0)))
 
-    parts = parts.select("conv_id", "part", "formatted", "loss_spans")
+    parts = parts.select("conv_id", "section", "part", "formatted", "loss_spans")
     if not in_order:
-        parts = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+        parts = parts.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
     digests = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string"
     return map_batches(parts, summarise, f"{digests}, formatted_chars long")

@@ -47,7 +47,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_report(turns: DataFrame) -> DataFrame:
     """Format conversations, and describe each by what is parsed back from the output."""
-    return read_back(format_conversations(turns), in_order=True)
+    return read_back(format_conversations(turns, section_turns=None), in_order=True)
 
 
 def token_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
