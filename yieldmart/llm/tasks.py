@@ -42,8 +42,10 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{shared_folder(spark)}/yieldmart-{uuid.uuid4().hex}.zip"
+    folder = filesystem.OwnedFolder(spark, shared_folder(spark), "library")
+    path = f"{folder.path}/yieldmart-{uuid.uuid4().hex}.zip"
     filesystem.write_bytes(spark, path, content.getvalue())
+    folder.remove_at_exit()
     context.addPyFile(filesystem.qualified(spark, path))
     _SHIPPED_TO.add(context)
 
