@@ -11,8 +11,7 @@ from yieldmart.jobs import find_jobs
 from yieldmart.plans import replays
 
 # A job that needs a date is run through its replay.
-REPLAYS = {name: run for name, run in inspect.getmembers(replays, inspect.isfunction) if run.__module__ == replays.__name__}
-JOBS = find_jobs() | REPLAYS
+JOBS = find_jobs() | dict(inspect.getmembers(replays, inspect.isfunction))
 EXPECTED = expected_sql("yieldmart.plans", "yieldmart.streaming")
 EXACT_JOBS = sorted(JOBS.keys() & EXPECTED.keys())
 # The other jobs that write meet odd rows in tests of their own.

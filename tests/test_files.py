@@ -115,7 +115,8 @@ def test_csv_tables_match_columns_by_name_whatever_the_names(spark, tables, out_
     assert values(table("")) == ["1"]
     assert values(table("ø" * 100)) == ["2"]
     assert report_of(out_dir, "ingest_csv_folder").items() >= {"tables": 4, "quarantined_records": 1}.items()
-    assert ("gas_fees", inbox.csv_table_folder("gas_fees")) in values(spark.read.parquet(f"{out_dir}/raw/csv_table_index"))
+    index = dict(values(spark.read.parquet(f"{out_dir}/raw/csv_table_index")))
+    assert index["gas_fees"] == inbox.csv_table_folder("gas_fees")
 
 
 def test_tables_of_one_layout_share_a_write(spark, tables, out_dir):
@@ -134,7 +135,8 @@ def test_dumps_convert_the_same_wherever_they_are_cut(spark, tables, tmp_path, s
     records = [{"extra": chance.choice([{}, [{"a": {}}], 1]), "pool_id": name} for name in names]
     flat = json.dumps(records, indent=1)
     nested = json.dumps([records[:70], {"skipped": records[:5]}, [], None, records[70:]], ensure_ascii=False)
-    broken = {"cut": flat[: flat.rindex("}") + 1], "tail": flat + "}", "twice": flat + flat, "hole": flat.replace(":", "", 1)}
+    broken = {"cut": flat[: flat.rindex("}") + 1], "tail": flat + "}", "twice": flat + flat}
+    broken["hole"] = flat.replace(":", "", 1)
     files = {f"tvl_{name}.json": content for name, content in {"flat": flat, "nested": nested, **broken}.items()}
     (tmp_path / "drop").mkdir()
     for name, content in files.items():

@@ -113,9 +113,10 @@ def test_text_flag_and_list(check):
 
 def test_numbers_of_any_length_keep_their_meaning(check):
     digits = "1234567890" * 4
-    texts = {digits: digits, f" -{digits * 30}": f"-{digits * 30}", f'"a:{digits},"': f"a:{digits},", f"0.{digits}": None}
-    check(field(json_values.as_text), texts)
-    check(field(json_values.as_number), {digits: float(digits), f"0.{digits}": float(f"0.{digits}"), f'"{digits}"': None})
+    texts = {digits: digits, f" -{digits * 30}": f"-{digits * 30}", f'"a:{digits},"': f"a:{digits},"}
+    check(field(json_values.as_text), texts | {f"0.{digits}": None})
+    numbers = {text: float(text) for text in (digits, f"0.{digits}")}
+    check(field(json_values.as_number), numbers | {f'"{digits}"': None})
     check(field(json_values.json_type), {digits: "number", f"0{digits}": "absent"})
 
 

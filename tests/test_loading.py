@@ -105,14 +105,16 @@ def test_quarantine_is_kept_by_day_and_an_empty_day_folder_is_filled(spark, fetc
     for dry_run in (True, False):
         table = load.daily_update(spark, fetched, out_dir, days=[JULY[4]], dry_run=dry_run)
     assert values(table, "tvl_usd") == [1, 2, 4]
-    assert values(spark.read.parquet(f"{out_dir}/quarantine/daily_update/points"), "day", "pool_id") == [(JULY[1], "bad")]
+    quarantined = spark.read.parquet(f"{out_dir}/quarantine/daily_update/points")
+    assert values(quarantined, "day", "pool_id") == [(JULY[1], "bad")]
 
 
 def test_a_failed_full_refresh_leaves_the_old_table(spark, out_dir):
     workspace = Workspace.open(spark, out_dir, "test")
     workspace.publish("numbers", spark.range(3))
+    failing = spark.range(9).where(F.assert_true(F.col("id") < 8, "failed for the test").isNull())
     with pytest.raises(Exception, match="failed for the test"):
-        workspace.publish("numbers", spark.range(9).where(F.assert_true(F.col("id") < 8, "failed for the test").isNull()))
+        workspace.publish("numbers", failing)
     assert values(spark.read.parquet(f"{out_dir}/published/numbers")) == [0, 1, 2]
 
 

@@ -130,7 +130,8 @@ def test_a_day_that_lost_its_facts_is_reported_and_can_be_emptied(spark, snapsho
     add_rows(later_dir, "pool_snapshots", [pool("flip", snapshot_date=WEEKS[0])])
     add_rows(later_dir, "target_projects", [{"slug": "alpha"}])
 
-    assert values(versioning.refresh_recent_days(spark, later_dir, out_dir, as_of=WEEKS[1]), "day") == [date(2025, 6, 8)]
+    refreshed = versioning.refresh_recent_days(spark, later_dir, out_dir, as_of=WEEKS[1])
+    assert values(refreshed, "day") == [date(2025, 6, 8)]
     assert report_of(out_dir, "refresh_recent_days")["stale_days"] == ["2025-06-09"]
     assert versioning.versioned_fact_update(spark, later_dir, out_dir, day=WEEKS[1]).isEmpty()
     assert values(spark.read.parquet(f"{out_dir}/published/versioned_facts"), "day") == [date(2025, 6, 8), WEEKS[2]]

@@ -30,8 +30,9 @@ def test_rolling_metrics_keep_the_limits_and_fill_no_day(spark, tables):
 
 
 def test_risk_and_return_leave_out_total_loss_and_empty_pools(spark, tables):
-    points = [close("p", 1, 900, apy=-100), close("p", 2, 100, apy=1000), close("p", 3, 0, apy=5), close("p", 9, 25, apy=0)]
-    assert values(yields.pool_risk_return(spark, tables(pool_points=[*points, close("q", 1, apy=0)]))) == [
+    points = [close("p", 1, 900, apy=-100), close("p", 2, 100, apy=1000), close("p", 3, 0, apy=5)]
+    points += [close("p", 9, 25, apy=0), close("q", 1, apy=0)]
+    assert values(yields.pool_risk_return(spark, tables(pool_points=points))) == [
         ("p", 2, approx(11 ** (1 / 365)), approx(500 * math.sqrt(2)), 0.75),
         ("q", 1, 1, None, 0),
     ]
@@ -50,7 +51,8 @@ def test_a_missing_day_and_a_zero_reward_both_end_a_campaign(spark, tables):
 def test_anomalies_need_thirty_closes_and_some_spread(spark, tables):
     apys = {"p": [1] * 15 + [3] * 14 + [102], "short": [1] * 14 + [3] * 14 + [102], "flat": [1] * 29 + [102]}
     points = [close(name, day, apy=apy) for name, own in apys.items() for day, apy in enumerate(own, 1)]
-    assert values(yields.apy_anomalies(spark, tables(pool_points=points))) == [("p", june(30), 102, 2, 1, approx(100 / 1.4826))]
+    anomalies = yields.apy_anomalies(spark, tables(pool_points=points))
+    assert values(anomalies) == [("p", june(30), 102, 2, 1, approx(100 / 1.4826))]
 
 
 def test_spread_uses_the_last_known_rate_and_none_before_the_first(spark, tables):
@@ -96,7 +98,8 @@ def test_top_yields_break_ties_by_tvl_and_then_by_id(spark, tables):
 def test_tvl_changes_add_up_and_end_at_the_last_day(spark, tables):
     tvls = {"grows": (10, 15), "shrinks": (20, 13), "exits": (4, 0), "enters": (None, 2)}
     points = [close(name, day, tvl) for name, own in tvls.items() for day, tvl in enumerate(own, 1)]
-    changes = markets.tvl_change_breakdown(spark, tables(pools=list(map(pool, tvls)), pool_points=points), as_of=june(2))
+    data_dir = tables(pools=list(map(pool, tvls)), pool_points=points)
+    changes = markets.tvl_change_breakdown(spark, data_dir, as_of=june(2))
     assert values(changes) == [("alpha", june(1), 34, 34, 0, 0, 0), ("alpha", june(2), 30, 2, 4, 5, 7)]
 
 

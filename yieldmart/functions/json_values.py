@@ -19,7 +19,7 @@ ANY = VariantType()
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 # A variant holds 38 digits. A longer number is parsed as a string that starts with this noncharacter.
-_LONG_MARK = "﷐"
+_LONG_MARK = chr(0xFDD0)
 _UP_TO_LONG_NUMBER = rf'\G((?:[^"\d-]++|{_STRING}|[-+.\deE]{{1,38}}+(?![-+.\deE]))*+)({_NUMBER})(?![-+.\deE]|\s*+:)'
 # JSON text of a number, in quotes or not, alone or at the head of an array.
 _WRAPPED_NUMBER = rf'\A\[?("?){_LONG_MARK}?({_NUMBER})\1(?:[,\]]|\z)'

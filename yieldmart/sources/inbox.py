@@ -77,7 +77,8 @@ def csv_records(files: DataFrame) -> DataFrame:
     )
     labels = ["table_name", "file_name", "header", "column_keys"]
     body = headed.select(*labels, F.posexplode("lines").alias("number", "line")).where(F.col("number") > 0)
-    spread = body.repartition(shuffle_partitions(files.sparkSession), "file_name", F.floor(F.col("number") / _RUN_LINES))
+    run = F.floor(F.col("number") / _RUN_LINES)
+    spread = body.repartition(shuffle_partitions(files.sparkSession), "file_name", run)
     return with_computed(spread, cells=_cells(F.col("line"))).select(*labels, "cells")
 
 
