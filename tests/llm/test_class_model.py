@@ -8,7 +8,15 @@ from math import log10
 import numpy as np
 import pytest
 
-from tests.llm.support import ODD_TEXTS, documents, keeps_clashing_columns, prose, sample_rows, with_clashing_columns, words
+from tests.llm.support import (
+    ODD_TEXTS,
+    documents,
+    keeps_clashing_columns,
+    prose,
+    sample_rows,
+    with_clashing_columns,
+    words,
+)
 from tests.support import sample_data
 from yieldmart.llm.class_model import ModelSettings, score_texts, train_class_model
 from yieldmart.llm.exchange import likelihood, move_gains
@@ -70,7 +78,8 @@ def test_exchange_finds_the_kinds_of_words_and_beats_unigrams_on_held_out_texts(
 
 def test_scores_are_the_model_probabilities_and_these_sum_to_one(spark):
     training = [*sentences(0, 30), *ODD_TEXTS, *ODD_TEXTS, "x" * 5000 + " one"]
-    model = train_class_model(documents(spark, training), ModelSettings(4, clustered_words=40, lexicon_words=90, sweeps=1))
+    small = ModelSettings(classes=4, clustered_words=40, lexicon_words=90, sweeps=1)
+    model = train_class_model(documents(spark, training), small)
     counts = Counter(token for text in training for token in tokens_of(text))
     class_of = dict.fromkeys([*counts, None], 1) | {END: 0}
     class_of |= dict(zip(map(str.encode, model.lexicon.value.to_pylist()), model.word_classes[2:], strict=False))

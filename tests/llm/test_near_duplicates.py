@@ -6,7 +6,15 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tests.llm.support import ODD_TEXTS, documents, keeps_clashing_columns, prose, sample_rows, with_clashing_columns, words
+from tests.llm.support import (
+    ODD_TEXTS,
+    documents,
+    keeps_clashing_columns,
+    prose,
+    sample_rows,
+    with_clashing_columns,
+    words,
+)
 from tests.support import sample_data, values
 from yieldmart.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from yieldmart.llm.parity import Similarity, spanning_links

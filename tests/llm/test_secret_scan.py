@@ -76,7 +76,8 @@ def test_redaction_merges_overlaps_and_keeps_all_else(spark):
     docs = with_clashing_columns(documents(spark, rows), "secrets")
     redacted = redact_secrets(docs)
     assert redacted.columns == docs.columns and keeps_clashing_columns(redacted.collect())
-    assert values(redacted, "text") == ["clean", *["😀 token=[REDACTED] é https://me:[REDACTED]@host [REDACTED]"] * 2, None]
+    expected = "😀 token=[REDACTED] é https://me:[REDACTED]@host [REDACTED]"
+    assert values(redacted, "text") == ["clean", expected, expected, None]
 
 
 def test_null_holders_count_once_and_an_empty_table_gives_nothing(spark):

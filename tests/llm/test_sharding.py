@@ -42,7 +42,8 @@ def test_manifest_is_the_schedule_of_the_groups_of_equal_texts(spark):
     ]
     assert len({(texts[row.doc_id], row.shard) for row in rows}) == len(set(texts.values()))
     group_sizes = [(len(text) + 1) * copies for text, copies in Counter(texts.values()).items()]
-    assert [sum(row.size for row in rows if row.shard == shard) for shard in range(8)] == loads_one_by_one(group_sizes, 8)
+    loads = [sum(row.size for row in rows if row.shard == shard) for shard in range(8)]
+    assert loads == loads_one_by_one(group_sizes, 8)
     assert_gapless(rows)
 
 
@@ -61,4 +62,5 @@ def test_odd_rows_and_a_hot_group(spark):
 
 def test_any_column_can_keep_rows_together(spark):
     docs = documents(spark, [(place, prose(place, 3), f"source{place % 2}") for place in range(20)])
-    assert len({(doc_id % 2, shard) for doc_id, shard in values(assign_shards(docs, 4, "source"), "doc_id", "shard")}) == 2
+    placed = values(assign_shards(docs, 4, together="source"), "doc_id", "shard")
+    assert len({(doc_id % 2, shard) for doc_id, shard in placed}) == 2

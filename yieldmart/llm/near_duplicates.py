@@ -99,7 +99,8 @@ def _rarest_keys(entries: DataFrame, similarity: Similarity) -> DataFrame:
         )
         return in_columns(rows, size_of=lambda row: row[2].nbytes)
 
-    listed = map_batches(entries.select("shingles", "entry", "band"), list_keys, "entry long, needed int, keys array<long>")
+    schema = "entry long, needed int, keys array<long>"
+    listed = map_batches(entries.select("shingles", "entry", "band"), list_keys, schema)
     keys = listed.select("entry", "needed", F.size("keys").alias("total"), F.explode("keys").alias("block"))
     counted = keys.groupBy("block").agg(F.count("*").alias("holders"), F.min("entry").alias("leader"))
     shared = lookup(keys, counted.where(F.col("holders") > 1), "block")
@@ -130,7 +131,8 @@ def _tile_links(tiles: DataFrame, similarity: Similarity) -> DataFrame:
         for _, rows in groupby(each_row(batches), itemgetter(0)):
             _, is_probe, bands, set_keys, shingles, keys, labels = zip(*rows, strict=True)
             sets = [np.frombuffer(data, np.uint64) for data in shingles]
-            found = spanning_links(similarity, bands[0], sets, list(map(np.array, keys)), np.array(labels), sum(is_probe))
+            rarest = [np.array(own) for own in keys]
+            found = spanning_links(similarity, bands[0], sets, rarest, np.array(labels), sum(is_probe))
             yield from ((set_keys[one], set_keys[other]) for one, other in found)
 
     ordered = tiles.repartition("tile").sortWithinPartitions("tile", F.desc("is_probe"), "entry")
@@ -173,11 +175,12 @@ def _set_links(entries: DataFrame, similarity: Similarity, chunk_shingles: int,
     chains = keyed.select("entry", F.explode("leaders"))
     clustered = _with_root(keyed.drop("leaders"), "entry", chains, "cluster").join(entries, "entry")
     chunks = clustered.groupBy("cluster").agg(_chunk_count(F.lit(True), chunk_shingles).alias("chunks"))
-    members, figures = scratch.keep_measured(lookup(clustered, chunks, "cluster"), split=F.count_if(F.col("chunks") > 1))
+    is_split = F.col("chunks") > 1
+    members, figures = scratch.keep_measured(lookup(clustered, chunks, "cluster"), split=F.count_if(is_split))
     links = scratch.keep(_tile_links(_within_chunks(members), similarity))
     if not figures["split"]:
         return links
-    split = _with_root(members.where(F.col("chunks") > 1), "set_key", links, "component")
+    split = _with_root(members.where(is_split), "set_key", links, "component")
     return links.union(scratch.keep(_tile_links(_across_chunks(split, chunk_shingles), similarity)))
 
 

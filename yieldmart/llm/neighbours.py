@@ -63,11 +63,15 @@ class CollisionIndex:
         keys.real, keys.imag = np.arange(len(values))[:, None], values
         return keys
 
+    def _places(self, values: np.ndarray) -> np.ndarray:
+        """Where one value per projection falls in the sorted arrays."""
+        return self._keys.searchsorted(self._on_lines(values[:, None])[:, 0])
+
     def _first_radius(self, centre: np.ndarray, count: int) -> float:
         """A radius whose windows typically hold about ``count`` vectors, which is too small rather than too large."""
         size = len(self._ids)
         starts = np.arange(len(centre)) * size
-        places = self._keys.searchsorted(self._on_lines(centre[:, None])[:, 0])
+        places = self._places(centre)
         others = np.where(places + count < starts + size, places + count, np.maximum(places - count, starts))
         return float(np.median(np.abs(self._keys[others].imag - centre))) / _HALF_WIDTH
 
@@ -76,12 +80,12 @@ class CollisionIndex:
         centre, threshold = self._lines @ query, self._settings.threshold
         slack = _ROUNDING * np.abs(query).sum() + np.finfo(float).tiny
         radius = max(self._first_radius(centre, count), slack)
-        low = high = self._keys.searchsorted(self._on_lines(centre[:, None])[:, 0]).tolist()
+        low = high = self._places(centre).tolist()
         collisions, unverified = np.zeros(len(self._ids), np.int64), self._ids != query_id
         ids, distances = self._ids[:0], np.empty(0)
         while unverified.any():
             reach = _HALF_WIDTH * radius + slack
-            wider_low, wider_high = self._keys.searchsorted(self._on_lines(centre[:, None] + [-reach, reach])).T.tolist()
+            wider_low, wider_high = self._places(centre - reach).tolist(), self._places(centre + reach).tolist()
             entered = [self._rows[start:stop] for start, stop in zip(wider_low + high, low + wider_high, strict=True)]
             collisions += np.bincount(np.concatenate(entered), minlength=len(collisions))
             low, high = wider_low, wider_high

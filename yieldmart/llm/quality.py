@@ -87,7 +87,8 @@ def _repeat_words(words: Column) -> Column:
     keys = F.transform(firsts, lambda _, start: F.shiftleft(F.hash(*window(start)).cast("long"), 32) + start)
     suspects = _with_twin(F.sort_array(keys), lambda key: F.shiftright(key, 32))
     repeats = _with_twin(F.sort_array(F.transform(suspects, spelled)), lambda item: item.words)
-    return F.size(F.array_distinct(F.flatten(F.transform(repeats, lambda item: F.sequence(item.start, item.start + 2)))))
+    covered = F.transform(repeats, lambda item: F.sequence(item.start, item.start + 2))
+    return F.size(F.array_distinct(F.flatten(covered)))
 
 
 def _measure(text: Column) -> Column:
