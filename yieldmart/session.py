@@ -67,13 +67,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
 
 
-def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+def size_shuffles(spark: SparkSession, input_bytes: int, bytes_per_partition: int = BYTES_PER_PARTITION) -> None:
     """Fit the number of shuffle partitions to the input, unless it has been set.
 
     Adaptive execution merges partitions that turn out small, but cannot make up for too few.
     """
     if spark.conf.get(SHUFFLE_PARTITIONS_SETTING, None) is None:
-        needed = min(input_bytes // BYTES_PER_PARTITION, MAX_PARTITIONS)
+        needed = min(input_bytes // bytes_per_partition, MAX_PARTITIONS)
         spark.conf.set(SHUFFLE_PARTITIONS_SETTING, max(needed, spark.sparkContext.defaultParallelism))
 
 
