@@ -7,9 +7,12 @@ blank text does not get past the first stage, and one of several equal rows gets
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yieldmart import filesystem
 from yieldmart.llm.bpe import Vocabulary, tokenizer_file
 from yieldmart.llm.corpus import WORD, read_corpus, spare_name
 from yieldmart.llm.near_duplicates import drop_near_duplicates
@@ -18,7 +21,14 @@ from yieldmart.llm.quality import keep_passing
 from yieldmart.llm.queries import VOCABULARY_FILE
 from yieldmart.llm.repeats import remove_repeats
 from yieldmart.llm.secret_scan import redact_secrets
+from yieldmart.session import build_session, size_shuffles
 from yieldmart.sinks.scratch import Scratch
+from yieldmart.sources.tables import require_path, table_path
+
+# Fifty short words with their spaces. Stock phrases and license lines are shorter, and stay.
+PASSAGE_BYTES = 250
+# Stored bytes of documents per shuffle partition. Their sketches and passages take several times as much.
+BYTES_PER_PARTITION = 10**7
 
 
 def _with_current_length(docs: DataFrame) -> DataFrame:
@@ -39,9 +49,9 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes or more that occurs twice, and drop documents that lose all their words."""
+    """Cut out every long passage that occurs more than once, and drop documents that lose all their words."""
     had_words, has_words = spare_name("had_words"), F.col("text").rlike(WORD)
-    shortened = remove_repeats(docs.withColumn(had_words, has_words))
+    shortened = remove_repeats(docs.withColumn(had_words, has_words), window=PASSAGE_BYTES)
     return _with_current_length(shortened.where(has_words.eqNullSafe(F.col(had_words))).drop(had_words))
 
 
@@ -76,3 +86,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = scratch.keep(stage(spark, docs, sf_dir))
         # Packing stores its own pieces, so its result outlives the tables of the earlier stages.
         return last_stage(spark, docs, sf_dir)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder of the documents table")
+    parser.add_argument("result_dir", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    spark = build_session()
+    documents = require_path(spark, table_path(options.data_dir, "documents"))
+    size_shuffles(spark, filesystem.size_bytes(spark, documents), BYTES_PER_PARTITION)
+    run(spark, options.data_dir).write.parquet(options.result_dir)
+
+
+if __name__ == "__main__":
+    main()
