@@ -7,9 +7,17 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.llm.support import ODD_TEXTS, documents, keeps_clashing_columns, prose, sample_rows, sha256, with_clashing_columns
+from tests.llm.support import (
+    ODD_TEXTS,
+    documents,
+    keeps_clashing_columns,
+    prose,
+    sample_rows,
+    sha256,
+    with_clashing_columns,
+)
 from tests.support import sample_data, values
-from yieldmart.llm.anchors import MAX_PASSAGE_WINDOWS, cut_passages
+from yieldmart.llm.anchors import cut_passages
 from yieldmart.llm.bwt import merge_transforms, repeated_runs, suffix_array
 from yieldmart.llm.queries import repeat_report
 from yieldmart.llm.repeats import find_repeats, remove_repeats
@@ -64,7 +72,8 @@ def test_runs_are_the_windows_that_weigh_two(seed):
     chance, window = random.Random(seed), 1 + seed % 10
     passages = [bytes(chance.choices([0, 255], k=chance.randint(1, 50))) for _ in range(12)]
     copies = np.array(chance.choices([1, 1, 1, 3], k=12))
-    counts = Counter(found for data, n in zip(passages, copies, strict=True) for found in [*windows_of(data, window)] * n)
+    all_copies = [data for data, count in zip(passages, copies, strict=True) for _ in range(count)]
+    counts = Counter(found for data in all_copies for found in windows_of(data, window))
     expected = {
         (index, start)
         for index, data in enumerate(passages)
@@ -84,7 +93,7 @@ def test_equal_windows_get_equal_anchors_across_blocks(anchor_bytes):
     for text, start, count, anchor, recurs in zip(*[column.tolist() for column in cut], strict=True):
         own = list(windows_of(texts[text][start : start + count + 19], 20))
         assert all(anchor_of.setdefault(found, anchor) == anchor for found in own)
-        assert count <= MAX_PASSAGE_WINDOWS and (recurs or len(set(own)) == count)
+        assert count <= 21 - anchor_bytes and (recurs or len(set(own)) == count)
         seen += own
     assert seen == [found for data in texts for found in windows_of(data, 20)]
 

@@ -14,8 +14,6 @@ import numpy as np
 
 from yieldmart.llm.tasks import run_starts
 
-MAX_PASSAGE_WINDOWS = 4096
-
 _BLOCK_BYTES = 2**15
 _BASE = 0x9E3779B97F4A7C15
 
@@ -58,13 +56,14 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 def cut_passages(data: np.ndarray, offsets: np.ndarray, window: int, anchor_bytes: int) -> Passages:
     """Put each window of the texts between ``offsets`` in ``data`` into exactly one passage."""
+    reach = window - anchor_bytes + 1
     changes, anchors, recurrences = ([np.empty(0, np.int64)] for _ in range(3))
     for base in range(0, len(data) - window + 1, _BLOCK_BYTES):
         # A block also holds the window before its first, to see whether the anchor changes there.
         lead = min(base, 1)
         block = data[base - lead : base + _BLOCK_BYTES + window - 1]
         hashes = _rolling_hashes(block, anchor_bytes, _BLOCK_BYTES + window)
-        minima = _sliding_minimum(hashes, window - anchor_bytes + 1)
+        minima = _sliding_minimum(hashes, reach)
         changed = run_starts(minima)
         places = np.flatnonzero(changed[lead:])
         changes.append(places + base)
@@ -73,10 +72,10 @@ def cut_passages(data: np.ndarray, offsets: np.ndarray, window: int, anchor_byte
         recurrences.append(leaving[~changed[leaving + 1]] + base - lead)
     changes, anchors, recurrences = map(np.concatenate, (changes, anchors, recurrences))
 
-    # In periodic text an anchor never changes, so long runs are cut to keep every passage small.
+    # In periodic text an anchor never changes, so its run is cut into short passages, most of which are equal.
     run_stops = np.append(changes[1:], len(data))
-    long_runs = np.flatnonzero(run_stops[: len(changes)] - changes > MAX_PASSAGE_WINDOWS)
-    extra_cuts = [np.arange(changes[run], run_stops[run], MAX_PASSAGE_WINDOWS) for run in long_runs]
+    long_runs = np.flatnonzero(run_stops[: len(changes)] - changes > reach)
+    extra_cuts = [np.arange(changes[run], run_stops[run], reach) for run in long_runs]
     cuts = np.unique(np.concatenate([changes, offsets, *extra_cuts]))
     texts = np.searchsorted(offsets, cuts[:-1], "right") - 1
     stops = np.minimum(cuts[1:], offsets[texts + 1] - window + 1)

@@ -26,6 +26,7 @@ from yieldmart.llm.bwt import repeated_runs
 from yieldmart.llm.corpus import attach, merged_spans, one_per_key, spare_name, text_key, text_or_empty
 from yieldmart.llm.tasks import Batches, Columns, each_row, in_slices, map_batches, raw_bytes, staged, with_mapped
 from yieldmart.operators.joins import lookup
+from yieldmart.session import shuffle_partitions
 from yieldmart.sinks.scratch import Scratch, materialize
 
 WINDOW_BYTES = 400
@@ -48,6 +49,12 @@ def _whole_groups(variants: Iterable[tuple]) -> Iterator[list[tuple]]:
         yield pending
 
 
+def _maximal(runs: DataFrame) -> DataFrame:
+    """Join the runs that touch, before they are handed on to every copy of their passage."""
+    spans = merged_spans(runs.withColumn("end", F.col("start") + F.col("windows")), "spans")
+    return spans.select("key", F.inline("spans")).select("key", "start", F.col("end") - F.col("start"))
+
+
 @dataclass(frozen=True)
 class _RepeatSearch:
     """Works on tables of ``key, data, copies``: texts at first, and below that the passages of large groups."""
@@ -99,9 +106,7 @@ class _RepeatSearch:
                 owners, starts, counts = repeated_runs(passages, np.array(copies), window)
                 yield pa.array(keys).take(owners), starts, counts
 
-        spark = variants.sparkSession
-        # The merge costs far more than its bytes suggest, so its partitions are not left to be coalesced.
-        dealt = variants.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "anchor")
+        dealt = variants.repartition(shuffle_partitions(variants.sparkSession), "anchor")
         grouped = dealt.sortWithinPartitions("anchor").select("anchor", "data", "variant", "copies")
         return map_batches(grouped, merge, "key binary, start int, windows int")
 
@@ -113,7 +118,7 @@ class _RepeatSearch:
         variants, figures = self.scratch.keep_measured(self._with_data(suspects, texts), large=F.count_if("is_large"))
         if figures["large"] and longer:
             large = variants.where("is_large").withColumnRenamed("variant", "key")
-            found = self._merged(variants.where(~F.col("is_large"))).unionByName(self.runs(large, longer))
+            found = self._merged(variants.where(~F.col("is_large"))).union(_maximal(self.runs(large, longer)))
         else:
             found = self._merged(variants)
         in_variants = self.scratch.keep(found.toDF("variant", "shift", "windows"))
