@@ -16,7 +16,8 @@ from yieldmart.session import shuffle_partitions
 from yieldmart.sinks.scratch import Scratch
 from yieldmart.sources.tables import require_path
 
-BLOCK_BRACES = 4096
+# Spark handles rows by the thousand, so a block should be some kilobytes and not more.
+BLOCK_BRACES = 64
 
 _BLOCK = ["file", "file_name", "place"]
 
