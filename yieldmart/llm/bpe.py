@@ -27,6 +27,10 @@ from yieldmart.llm.tasks import byte_strings, offsets_of, raw_bytes, with_mapped
 # The pre-tokenisation that the vocabularies were trained with.
 SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
+_SPLIT_WORDS = 2**13
+# Unlike encoding, decoding gains nothing from large slices.
+_DECODE_BYTES = 2**20
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A vocabulary file in ``folder``, or else in the folder that ``TOKENIZER_DIR`` names."""
@@ -61,6 +65,15 @@ def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cuts)
 
 
+def _pretokens(words: pa.Array) -> pa.Array:
+    """The matches of the split pattern in all words. Only a few thousand are Python strings at any time."""
+    found = [words[:0]]
+    for start in range(0, len(words), _SPLIT_WORDS):
+        texts = words.slice(start, _SPLIT_WORDS).cast(pa.large_string()).to_numpy(zero_copy_only=False)
+        found.append(pa.array(list(chain.from_iterable(map(SPLIT_PATTERN.findall, texts))), pa.large_binary()))
+    return pa.concat_arrays(found)
+
+
 class Vocabulary:
     """A byte-level vocabulary without special tokens: their spellings are encoded as ordinary text."""
 
@@ -96,8 +109,7 @@ class Vocabulary:
         return pa.concat_arrays([merged, _lists(whole.fill_null(0), places)]).take(picks)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        split = map(SPLIT_PATTERN.findall, words.cast(pa.large_string()).to_numpy(zero_copy_only=False))
-        pretokens = pa.array(list(chain.from_iterable(split)), pa.large_binary())
+        pretokens = _pretokens(words)
         offsets = np.searchsorted(raw_bytes(pretokens)[1], raw_bytes(words)[1])
         distinct = pretokens.dictionary_encode()
         return _joined(self._encode_pretokens(distinct.dictionary), distinct.indices, offsets)
@@ -138,5 +150,5 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     bytes, and a list with a null or unknown id to null. Rows and other columns are as in :func:`encode_texts`.
     """
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
-    results = "ids array<int>, decoded binary"
-    return with_mapped(rows, [F.col("ids")], lambda ids: [ids, shared.value.decode(ids)], results)
+    inputs, results = [F.col("ids")], "ids array<int>, decoded binary"
+    return with_mapped(rows, inputs, lambda ids: [ids, shared.value.decode(ids)], results, slice_bytes=_DECODE_BYTES)

@@ -14,6 +14,9 @@ from yieldmart.llm.tasks import run_starts
 
 NONE = -1
 
+# The first pairs are queued this many at a time, which bounds the memory for sorting them.
+_FILL_PAIRS = 2**18
+
 
 class MergeTable:
     """Which two tokens join into which. A token's id is the rank of the merge that makes it."""
@@ -156,7 +159,9 @@ def merge_pretokens(data: np.ndarray, offsets: np.ndarray, table: MergeTable) ->
     Within a pre-token the pair of lowest rank merges first, and the leftmost among equals.
     """
     tokens, queue = _TokenList(data, offsets, table), RankQueue(table.rank_count)
-    queue.push(tokens.pending, np.arange(len(tokens.pending)))
+    for start in range(0, len(data), _FILL_PAIRS):
+        positions = np.arange(start, min(start + _FILL_PAIRS, len(data)), dtype=np.int32)
+        queue.push(tokens.pending[positions], positions)
     while queue:
         rank, queued = queue.pop()
         live = np.sort(tokens.without_stale(rank, queued))

@@ -76,11 +76,16 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], s
 
 
 def with_mapped(
-    rows: DataFrame, inputs: Sequence[Column], work: Callable[..., Columns], results: str, drop: Sequence[str] = ()
+    rows: DataFrame,
+    inputs: Sequence[Column],
+    work: Callable[..., Columns],
+    results: str,
+    drop: Sequence[str] = (),
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the ``results`` that ``work`` computes from ``inputs``, row for row, and leave out the columns in ``drop``.
 
-    ``work`` gets one Arrow array per input, cut to about :data:`SLICE_BYTES` of the first. Columns with
+    ``work`` gets one Arrow array per input, cut to about ``slice_bytes`` of the first. Columns with
     the name of a result are replaced.
     """
     added = StructType.fromDDL(results)
@@ -90,7 +95,7 @@ def with_mapped(
     arity = len(inputs)
 
     def extend(batches: Batches) -> Iterator[Columns]:
-        for batch in in_slices(batches):
+        for batch in in_slices(batches, slice_bytes):
             yield [*batch.columns[arity:], *work(*batch.columns[:arity])]
 
     # The columns travel under their positions, because the caller's names may hold anything.
