@@ -9,13 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yieldmart.functions.columns import ColumnLike
+from yieldmart.session import shuffle_partitions
 from yieldmart.sources.tables import read_parquet, table_path
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
-_RANK_SALTS = 1024
-
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     return read_parquet(spark, table_path(data_dir, table))
@@ -73,12 +72,12 @@ def merged_spans(spans: DataFrame, name: str) -> DataFrame:
 def numbered_within(rows: DataFrame, group: str, identity: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each ``group`` from 0 without gaps, however large the group is.
 
-    A group is dealt over salts by ``identity``. Rows are numbered within their salt and then offset by the
-    sizes of the salts before it, so the numbers do not depend on how ``rows`` is partitioned. ``rows`` is
-    read twice.
+    A group is dealt by ``identity`` over as many salts as there are shuffle partitions. Rows are numbered within
+    their salt and then offset by the sizes of the salts before it, so the numbers do not depend on the order or
+    the partitioning of ``rows``, which is read twice.
     """
     salt, offset = spare_name("salt"), spare_name("offset")
-    salted = rows.withColumn(salt, F.pmod(F.xxhash64(*identity), F.lit(_RANK_SALTS)))
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(*identity), F.lit(shuffle_partitions(rows.sparkSession))))
     before = F.sum("count").over(Window.partitionBy(group).orderBy(salt)) - F.col("count")
     offsets = salted.groupBy(group, salt).count().select(group, salt, before.alias(offset))
     within_salt = F.row_number().over(Window.partitionBy(group, salt).orderBy(*identity)) - 1
