@@ -33,7 +33,7 @@ class SearchSettings:
 
     projections: int = 96
     edge_recall: float = 0.95
-    growth: float = 1.5
+    least_growth: float = 1.2
     shard_rows: int = 8192
     seed: int = 0
 
@@ -97,7 +97,9 @@ class CollisionIndex:
             needed = distances[-1] if len(ids) == count else math.inf
             if needed <= radius:
                 break
-            radius = min(radius * self._settings.growth, needed)
+            # Collisions grow no faster than the radius, so this skips only radii that would verify nothing.
+            shortfall = threshold / np.max(collisions, where=unverified, initial=1)
+            radius = min(radius * max(shortfall, self._settings.least_growth), needed)
         return ids, distances
 
 
