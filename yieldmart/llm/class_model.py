@@ -106,6 +106,19 @@ def _count_words(texts: DataFrame) -> DataFrame:
     return map_batches(texts, count, "word string, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def _most_frequent(vocabulary: DataFrame, size: int) -> pa.Table:
+    """The words of the lexicon with their counts.
+
+    The least count that is needed is read off the counts of counts first. Without it, every partition of the
+    vocabulary would send ``size`` words to the task that picks the best.
+    """
+    words = vocabulary.where(F.octet_length("word") <= _LEXICON_WORD_BYTES)
+    histogram = words.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).limit(size).toArrow()
+    counts, words_with_count = (column.to_numpy() for column in histogram.columns)
+    least = counts[np.cumsum(words_with_count) >= size].max(initial=0)
+    return words.where(F.col("count") >= int(least)).orderBy(F.desc("count"), "word").limit(size).toArrow()
+
+
 def train_class_model(docs: DataFrame, settings: ModelSettings | None = None) -> ClassModel:
     """Learn a model from every ``text`` of ``docs``.
 
@@ -117,9 +130,7 @@ def train_class_model(docs: DataFrame, settings: ModelSettings | None = None) ->
     spark, texts = docs.sparkSession, docs.select("text")
     with staged(spark, "word-pairs") as scratch:
         vocabulary = materialize(_count_words(texts), "vocabulary")
-        short_words = vocabulary.where(F.octet_length("word") <= _LEXICON_WORD_BYTES)
-        lexicon_size = max(settings.lexicon_words, settings.clustered_words)
-        frequent = short_words.orderBy(F.desc("count"), "word").limit(lexicon_size).toArrow()
+        frequent = _most_frequent(vocabulary, max(settings.lexicon_words, settings.clustered_words))
         lexicon = spark.sparkContext.broadcast(frequent["word"].cast(pa.large_string()).combine_chunks())
         clustered = min(settings.clustered_words, len(frequent))
         clustering = Clustering(clustered + _SYMBOLS, settings.classes + _SYMBOLS, _SYMBOLS)
