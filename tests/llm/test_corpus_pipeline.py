@@ -39,8 +39,9 @@ def test_every_stage_takes_effect_and_clean_texts_arrive_whole(spark, tmp_path):
     }
 
 
-@pytest.mark.parametrize(("stage", "kept"), [(0, 2), (1, 7), (2, 8), (3, 8)])
+@pytest.mark.parametrize(("stage", "kept"), [(0, 2), (1, 7), (2, 6), (3, 8)])
 def test_cleaning_stages_take_odd_rows_and_keep_the_columns(spark, stage, kept):
+    """The twins of 55 words alone pass the rules, count as one group, and are wholly a repeated passage."""
     docs = with_clashing_columns(documents(spark, [*ODD_TEXTS, *[(None, prose(1, 55))] * 2]))
     result = corpus_pipeline.STAGES[stage][1](spark, docs, "")
     rows = result.collect()
