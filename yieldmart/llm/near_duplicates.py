@@ -24,7 +24,7 @@ from xxhash import xxh3_128_digest
 
 from yieldmart.llm.corpus import attach, digest, one_per_key, spare_name, text_or_empty
 from yieldmart.llm.parity import Similarity, spanning_links
-from yieldmart.llm.tasks import Batches, Columns, each_row, in_columns, in_slices, map_batches, staged
+from yieldmart.llm.tasks import Batches, Columns, each_row, in_columns, map_batches, staged
 from yieldmart.operators.components import connected_components
 from yieldmart.operators.joins import lookup
 from yieldmart.sinks.scratch import Scratch, materialize
@@ -44,7 +44,7 @@ def _own_key_counts(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Per ``tag`` of a row, how many of its keys occur nowhere else in the corpus, in its even and its odd band."""
 
     def list_keys(batches: Batches) -> Iterator[Columns]:
-        sets = ((tag, similarity.shingles(data)) for data, tag in each_row(in_slices(batches)))
+        sets = ((tag, similarity.shingles(data)) for data, tag in each_row(batches))
         rows = (
             (tag + band % 2, similarity.sketch(shingles, band).keys)
             for tag, shingles in sets
@@ -72,7 +72,7 @@ def _screened(texts: DataFrame, own_keys: DataFrame, similarity: Similarity) ->
         return key, doc_id, len(shingles), content and xxh3_128_digest(content), bands, content
 
     def screen_all(batches: Batches) -> Iterator[Columns]:
-        return in_columns(map(screen, each_row(in_slices(batches))), size_of=lambda row: len(row[-1] or b""))
+        return in_columns(map(screen, each_row(batches)), size_of=lambda row: len(row[-1] or b""))
 
     # Different rows that happen to share a tag would add up their counts, so theirs are not used.
     sole_tags = texts.groupBy("tag").count().where(F.col("count") == 1)

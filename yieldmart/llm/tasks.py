@@ -28,6 +28,8 @@ Columns = Sequence[object]
 
 SLICE_BYTES = 16 * 2**20
 
+# Rows that are turned into Python objects at a time.
+_PYTHON_ROWS = 256
 _SHIPPED_TO: weakref.WeakSet = weakref.WeakSet()
 
 
@@ -54,7 +56,9 @@ def ship_library(spark: SparkSession) -> None:
 def staged(spark: SparkSession, label: str) -> Iterator[Scratch]:
     """Scratch tables for one operator. Each step's shuffle files go as soon as its table is written."""
     prompt_cleanup = with_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
-    with prompt_cleanup, Scratch(spark, label) as scratch:
+    # A batch ends with the row that passes this size, so nearly all of them are a single slice.
+    small_batches = with_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", SLICE_BYTES - 2**20)
+    with prompt_cleanup, small_batches, Scratch(spark, label) as scratch:
         yield scratch
 
 
@@ -72,7 +76,14 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], s
     ship_library(rows.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
-    return rows.mapInArrow(lambda batches: (as_batch(columns, arrow_schema) for columns in work(batches)), schema)
+
+    def run(batches: Batches) -> Batches:
+        yield from (as_batch(columns, arrow_schema) for columns in work(batches))
+        # A worker outlives its task, and would otherwise hold on to its peak memory through all later stages.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
 
 
 def with_mapped(
@@ -149,7 +160,8 @@ def byte_strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def each_row(batches: Batches) -> Iterator[tuple]:
     for batch in batches:
-        yield from zip(*[column.to_pylist() for column in batch.columns], strict=True)
+        for start in range(0, len(batch), _PYTHON_ROWS):
+            yield from zip(*[column.slice(start, _PYTHON_ROWS).to_pylist() for column in batch.columns], strict=True)
 
 
 def in_columns(rows: Iterable[tuple], size_of: Callable[[tuple], int] = lambda row: 0) -> Iterator[Columns]:
