@@ -14,10 +14,11 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldmart.llm.tasks import Batches, Columns, each_row, map_batches
+from yieldmart.session import shuffle_partitions
 
 STRIPE_SCHEMA = "stripe int, followers binary, precursors binary"
 
@@ -107,12 +108,14 @@ class Clustering:
                         total[cells] += counts
                 yield [stripe], *[[_pack(np.flatnonzero(total), total[total != 0])] for total in totals]
 
-        def summed(rows: DataFrame, *keys: str) -> DataFrame:
-            dealt = rows.repartition(*keys).select("stripe", "followers", "precursors")
+        def summed(rows: DataFrame, task: Column) -> DataFrame:
+            dealt = rows.withColumn("task", task.cast("int")).repartitionById(partitions, "task").drop("task")
             return map_batches(dealt.sortWithinPartitions("stripe"), add, STRIPE_SCHEMA)
 
-        sources = counted.withColumn("source", F.floor(F.spark_partition_id() / _FAN_IN))
-        return summed(summed(sources, "stripe", "source"), "stripe")
+        # Stripes are few and costly, so they are dealt out in turn: a hash would leave some tasks with several.
+        partitions, stripe = shuffle_partitions(counted.sparkSession), F.col("stripe")
+        source = F.floor(F.spark_partition_id() / _FAN_IN)
+        return summed(summed(counted, stripe + source * self._stripe_count), stripe / _TURNS)
 
     def _by_class(self, stripe: int, packed: bytes, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each word of a stripe, its other neighbours counted by class, and how often it neighbours itself."""
