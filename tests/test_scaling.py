@@ -1,6 +1,8 @@
 """Properties that the jobs need on a cluster: pruned scans, split hot keys and shared storage."""
 
 import re
+import subprocess
+import sys
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,7 +11,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import add_rows, pool, sample_data
+from tests.support import add_rows, files_in, pool, sample_data
 from yieldmart.errors import YieldmartError
 from yieldmart.operators import versions
 from yieldmart.operators.ordering import with_position
@@ -107,6 +109,18 @@ def test_intermediate_tables_lie_in_the_shared_folder_and_are_removed(spark):
     assert not path.exists()
 
 
+def test_the_tables_behind_lazy_results_go_when_the_application_ends(tmp_path):
+    application = f"""
+from yieldmart.session import build_session
+from yieldmart.sinks.scratch import materialize
+spark = build_session("local[1]", {{"{SHARED_FOLDER_SETTING}": "{tmp_path}"}})
+assert materialize(spark.range(3), "test").count() == 3
+"""
+    # The captured output stays open until the JVM, too, has ended.
+    subprocess.run([sys.executable, "-c", application], cwd=Path(__file__).parents[1], check=True, capture_output=True)
+    assert not files_in(tmp_path)
+
+
 @pytest.mark.parametrize(("input_bytes", "partitions"), [(2**40, "8192"), (100 * 2**40, "200000")])
 def test_shuffles_are_sized_to_the_input_unless_set(spark, settings, input_bytes, partitions):
     settings(**{SHUFFLE_PARTITIONS_SETTING: "3"})
