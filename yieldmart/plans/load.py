@@ -56,6 +56,11 @@ def initial_load(
     return warehouse_rows(facts) if dry_run else published.table.read()
 
 
+def _quarantine_by_day(workspace: Workspace, points: DataFrame) -> None:
+    """Set points aside under their days, so that a run replaces only what was set aside for its own."""
+    workspace.sliced(f"quarantine/{workspace.job}/points", points.schema).replace_slices(points)
+
+
 @job
 def daily_update(
     spark: SparkSession,
@@ -85,11 +90,11 @@ def daily_update(
     )
     judged, counted = observed(judged_points(points, dimension), rejected=F.count("reason"))
     judged, rejected = save_parquet(judged, f"{stage.path}/facts"), counted.get["rejected"]
-    if rejected and not dry_run:
-        set_aside = with_day(rejected_points(judged))
-        workspace.sliced("quarantine/daily_update/points", set_aside.schema).replace_slices(set_aside)
     published = PublishedFacts(workspace, test_table, LoadLog(workspace, data_dir))
-    outcomes = published.append_days(accepted_facts(judged), days, now or datetime.now(UTC), dry_run)
+    actions = [lambda: published.append_days(accepted_facts(judged), days, now or datetime.now(UTC), dry_run)]
+    if rejected and not dry_run:
+        actions.append(lambda: _quarantine_by_day(workspace, with_day(rejected_points(judged))))
+    outcomes, *_ = run_together(spark, *actions)
     stage.remove()
     workspace.report(table=published.name, dry_run=dry_run, quarantined_points=rejected, days=outcomes)
     return published.table.read()

@@ -35,8 +35,8 @@ def scheduled_fact_cycle(
 ) -> DataFrame:
     """Update the stored dimension, resume the stored series, and publish the versioned facts of those two.
 
-    With ``facts_only``, it builds on what earlier runs stored. A dry run stores and publishes nothing in the
-    workspace, and returns the facts that a real run would. Otherwise it returns the published facts.
+    With ``facts_only``, it builds on what earlier runs stored. A dry run leaves those two tables alone,
+    publishes nothing, and returns the facts as it saved them. Otherwise the published facts are returned.
     """
     workspace = Workspace.open(spark, None if dry_run and not facts_only else out_dir, "scheduled_fact_cycle")
     if not facts_only:

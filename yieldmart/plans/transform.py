@@ -32,8 +32,6 @@ from yieldmart.sinks.warehouse import warehouse_rows
 from yieldmart.sinks.workspace import Workspace
 from yieldmart.sources.tables import read_series_and_listing, read_table
 
-SAVED_FACTS = "model/facts"
-
 
 def save_star_schema(workspace: Workspace, listing: DataFrame, points: DataFrame) -> tuple[DataFrame, dict]:
     """Save the dimension of ``listing`` and its facts, and quarantine the points that become none.
@@ -45,12 +43,13 @@ def save_star_schema(workspace: Workspace, listing: DataFrame, points: DataFrame
     dimension = workspace.save("model/pool_dimension", dimension)
     with Scratch(workspace.spark, "judged-points") as scratch:
         judged = scratch.keep(judged_points(points, dimension))
-        ordered = in_ordered_ranges(accepted_facts(judged), "day", "pool_id")
+        accepted = accepted_facts(judged)
+        require_schema(accepted.schema, FACTS, "facts")
+        ordered = in_ordered_ranges(accepted.withColumn("month", F.trunc("day", "month")), "month", "day", "pool_id")
         facts, written = observed(ordered, first_day=F.min("day"), last_day=F.max("day"))
-        require_schema(facts.schema, FACTS, "facts")
         saved, rejected, sizes = run_together(
             workspace.spark,
-            lambda: workspace.save(SAVED_FACTS, facts),
+            lambda: workspace.save("model/facts", facts, partition_by=["month"]).drop("month"),
             lambda: workspace.quarantine("points", rejected_points(judged)),
             lambda: figures(dimension, pools=F.count("*"), protocols=F.count_distinct("protocol_slug")),
         )
