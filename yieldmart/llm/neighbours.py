@@ -97,7 +97,7 @@ class CollisionIndex:
             needed = distances[-1] if len(ids) == count else math.inf
             if needed <= radius:
                 break
-            # Collisions grow no faster than the radius, so this skips only radii that would verify nothing.
+            # Expected collisions grow no faster than the radius, so the radii skipped would hardly verify anything.
             shortfall = threshold / np.max(collisions, where=unverified, initial=1)
             radius = min(radius * max(shortfall, self._settings.least_growth), needed)
         return ids, distances
