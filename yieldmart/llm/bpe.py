@@ -27,9 +27,10 @@ from yieldmart.llm.tasks import byte_strings, offsets_of, raw_bytes, with_mapped
 # The pre-tokenisation that the vocabularies were trained with.
 SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
-_SPLIT_WORDS = 2**13
-# Unlike encoding, decoding gains nothing from large slices.
+# The larger a slice, the more of its pre-tokens repeat and are merged only once. Decoding gains nothing.
+ENCODE_BYTES = 16 * 2**20
 _DECODE_BYTES = 2**20
+_SPLIT_WORDS = 2**13
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -140,7 +141,8 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     broadcast is the vocabulary.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    return with_mapped(docs, [F.col("text")], lambda texts: [shared.value.encode(texts)], "ids array<int>", ["text"])
+    inputs, results = [F.col("text")], "ids array<int>"
+    return with_mapped(docs, inputs, lambda texts: [shared.value.encode(texts)], results, ["text"], ENCODE_BYTES)
 
 
 def decode_ids(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yieldmart.llm.bpe import Vocabulary
+from yieldmart.llm.bpe import ENCODE_BYTES, Vocabulary
 from yieldmart.llm.corpus import numbered_within, spare_name
 from yieldmart.llm.tasks import Batches, Columns, byte_strings, in_slices, map_batches, offsets_of
 from yieldmart.sinks.scratch import materialize
@@ -53,7 +53,7 @@ def cut_documents(
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def cut(batches: Batches) -> Iterator[Columns]:
-        for batch in in_slices(batches):
+        for batch in in_slices(batches, ENCODE_BYTES):
             encoded = shared.value.encode(batch["text"])
             bounds = encoded.offsets.to_numpy()
             ids = np.insert(encoded.values.to_numpy(), bounds[1:], end_id).astype(ID_TYPE)

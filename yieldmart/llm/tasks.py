@@ -26,7 +26,8 @@ from yieldmart.sinks.scratch import Scratch
 Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[object]
 
-SLICE_BYTES = 16 * 2**20
+# The arrays that are made from a slice of text take up to twenty times its size.
+SLICE_BYTES = 4 * 2**20
 
 # Rows that are turned into Python objects at a time.
 _PYTHON_ROWS = 256
@@ -57,7 +58,7 @@ def staged(spark: SparkSession, label: str) -> Iterator[Scratch]:
     """Scratch tables for one operator. Each step's shuffle files go as soon as its table is written."""
     prompt_cleanup = with_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
     # A batch ends with the row that passes this size, so nearly all of them are a single slice.
-    small_batches = with_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", SLICE_BYTES - 2**20)
+    small_batches = with_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", SLICE_BYTES * 15 // 16)
     with prompt_cleanup, small_batches, Scratch(spark, label) as scratch:
         yield scratch
 
