@@ -2,10 +2,12 @@
 
 import base64
 import random
+import sys
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -28,7 +30,7 @@ def vocabulary():
 def encode_plainly():
     lines = map(bytes.split, tokenizer_file(RANK_FILE).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    encoding = tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN.pattern, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return encoding.encode_ordinary
 
 
@@ -70,6 +72,14 @@ def test_any_texts_encode_as_tiktoken_does(vocabulary, encode_plainly, texts):
     assert vocabulary.encode(pa.array(texts)).to_pylist() == list(map(encode_plainly, texts))
 
 
+def test_every_assigned_character_splits_as_in_tiktoken(vocabulary, encode_plainly):
+    """An apostrophe starts a contraction after a letter or number, but joins the punctuation before it."""
+    characters = regex.findall(r"[^\p{Cn}\p{Cs}\p{Co}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    texts = [f"{character}'s" for character in characters]
+    encoded = zip(texts, vocabulary.encode(pa.array(texts)).to_pylist(), strict=True)
+    assert [text for text, ids in encoded if ids != encode_plainly(text)] == []
+
+
 def test_very_long_pretokens(vocabulary, encode_plainly):
     letters = "".join(random.Random(0).choices("etaoinsh", k=2_000_000))
     texts = [letters[:20_000], "a" * 20_001, " " * 5_000 + "x", "=-" * 5_000]

@@ -25,7 +25,24 @@ from yieldmart.llm.rank_queue import MergeTable, merge_pretokens
 from yieldmart.llm.tasks import byte_strings, offsets_of, raw_bytes, with_mapped
 
 # The pre-tokenisation that the vocabularies were trained with.
-SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+# The letters and numbers that came after Unicode 16. The regex package knows them, but tiktoken and tokenizers
+# take them for punctuation, and a model must be trained on the ids that it will be served.
+_NEWER_LETTERS = (
+    r"\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD\uA7E2\uA7F1"
+    r"\uAB6C-\uAB6D\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE"
+    r"\U00011B0A\U00011DB0-\U00011DDB\U00011DF1\U00016EA0-\U00016EB8\U00016EBB-\U00016ED3\U00016FF2-\U00016FF3"
+    r"\U000187F8-\U000187FF\U00018CD6-\U00018CDA\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191"
+    r"\U000191A0-\U000191D2\U0001B123-\U0001B128\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81"
+    r"\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2\U0001E6E4-\U0001E6E5"
+    r"\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4\U0001E6FE-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E"
+    r"\U0002CEA2-\U0002CEAD\U000323B0-\U00033479\U0003D000-\U0003FC3F"
+)
+_NEWER_NUMBERS = r"\U00011DE0-\U00011DE9\U0001246F\U00012475-\U0001247F\U00012550-\U00012686\U00016FF4-\U00016FF6"
+# ASCII comes first in each class, which spares most characters the search through the ranges.
+_LETTER, _NUMBER = rf"[a-zA-Z[\p{{L}}--[{_NEWER_LETTERS}]]]", rf"[0-9[\p{{N}}--[{_NEWER_NUMBERS}]]]"
+_SPLITTER = regex.compile(SPLIT_PATTERN.replace(r"\p{L}", _LETTER).replace(r"\p{N}", _NUMBER), regex.VERSION1)
 
 # The larger a slice, the more of its pre-tokens repeat and are merged only once. Decoding gains nothing.
 ENCODE_BYTES = 16 * 2**20
@@ -71,7 +88,7 @@ def _pretokens(words: pa.Array) -> pa.Array:
     found = [words[:0]]
     for start in range(0, len(words), _SPLIT_WORDS):
         texts = words.slice(start, _SPLIT_WORDS).cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        found.append(pa.array(list(chain.from_iterable(map(SPLIT_PATTERN.findall, texts))), pa.large_binary()))
+        found.append(pa.array(list(chain.from_iterable(map(_SPLITTER.findall, texts))), pa.large_binary()))
     return pa.concat_arrays(found)
 
 
