@@ -64,6 +64,18 @@ def test_late_snapshots_and_late_rows_end_as_one_build(spark, tables, out_dir):
     assert_same_rows(merged, versioning.weekly_dimension_update(spark, data_dir, dry_run=True))
 
 
+@pytest.mark.parametrize("correction", [{"chain": None, "symbol": "C"}, {"chain": "B", "symbol": None}])
+def test_a_corrected_snapshot_of_the_same_size_is_replayed(spark, tmp_path, out_dir, correction):
+    for delivery, labels in {"first": {"chain": None, "symbol": "B"}, "corrected": correction}.items():
+        data_dir = str(tmp_path / delivery)
+        rows = [pool("p", snapshot_date=week, **(labels if week == WEEKS[1] else {})) for week in WEEKS]
+        add_rows(data_dir, "pool_snapshots", rows)
+        add_rows(data_dir, "target_projects", [{"slug": "alpha"}])
+        merged = versioning.weekly_dimension_update(spark, data_dir, out_dir)
+    assert values(merged.where(F.col("valid_from") == WEEKS[1]), *correction) == [tuple(correction.values())]
+    assert_same_rows(merged, versioning.weekly_dimension_update(spark, data_dir, dry_run=True))
+
+
 def test_facts_use_the_stored_dimension_only_while_it_is_current(spark, snapshots, out_dir):
     versioning.weekly_dimension_update(spark, snapshots, out_dir)
     files = versioning.versioned_day_facts(spark, snapshots, out_dir, day=WEEKS[1]).inputFiles()

@@ -35,9 +35,11 @@ MIN_CHANGES_PER_PERIOD = 4
 MAX_PERIODS = 32
 
 
-def snapshot_sizes(snapshots: DataFrame) -> dict[date, int]:
-    """The number of rows of each snapshot date. The calendar bounds their number."""
-    return dict(snapshots.groupBy("snapshot_date").count().collect())
+def snapshot_checksums(snapshots: DataFrame) -> dict[date, str]:
+    """A checksum of the rows of each snapshot date, whatever their order. The calendar bounds their number."""
+    # Hashing the columns themselves would skip nulls, and so miss a value that moves to the next column.
+    row_hash = F.xxhash64(F.to_json(F.struct("pool", *POOL_ATTRIBUTES))).cast("decimal(38, 0)")
+    return dict(snapshots.groupBy("snapshot_date").agg(F.sum(row_hash).cast("string")).collect())
 
 
 def sightings(snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:

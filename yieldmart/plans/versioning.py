@@ -28,7 +28,7 @@ def _targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_dimension(workspace: Workspace) -> SwapTable:
-    """The versioned dimension. Its commit note has the size of each merged snapshot."""
+    """The versioned dimension. Its commit note has the checksum of each merged snapshot."""
     return workspace.state("pool_versions", POOL_VERSIONS)
 
 
@@ -54,14 +54,14 @@ def _target_versions(workspace: Workspace, data_dir: str, first: date | None, la
     return materialize(needed.drop("ts", *MEASURES, *TOKEN_LISTS), "pool-versions")
 
 
-def _merged(table: SwapTable, seen: DataFrame, sizes: dict[str, int]) -> DataFrame:
-    """The dimension of the snapshots in ``sizes``: the stored one, replayed from the first new or changed date."""
-    known = table.commit_note().get("sizes", {})
-    changed = [taken for taken in known.keys() | sizes.keys() if known.get(taken) != sizes.get(taken)]
+def _merged(table: SwapTable, seen: DataFrame, checksums: dict[str, str]) -> DataFrame:
+    """The dimension of the snapshots in ``checksums``: the stored one, replayed from the first new or changed date."""
+    known = table.commit_note().get("checksums", {})
+    changed = [taken for taken in known.keys() | checksums.keys() if known.get(taken) != checksums.get(taken)]
     if not changed:
         return table.read()
     since = min(changed)
-    replayed = seen.where(F.col("snapshot_date").isin([date.fromisoformat(day) for day in sizes if day >= since]))
+    replayed = seen.where(F.col("snapshot_date").isin([date.fromisoformat(day) for day in checksums if day >= since]))
     if not known:
         return versions.pool_versions(replayed)
     start = table.read() if since > max(known) else versions.rewound(table.read(), seen, date.fromisoformat(since))
@@ -79,21 +79,21 @@ def weekly_dimension_update(
 ) -> DataFrame:
     """Merge a weekly listing, by default the newest, into the stored versioned dimension and publish it.
 
-    All earlier snapshots that the dimension lacks are merged too. One that came late, or whose number of rows
-    has changed, is replayed with all after it, so any order of delivery ends in the same dimension. A snapshot
+    All earlier snapshots that the dimension lacks are merged too. One that came late, or whose rows have been
+    corrected, is replayed with all after it, so any order of delivery ends in the same dimension. A snapshot
     that is merged already changes nothing. A dry run returns the result without storing or publishing it.
     """
     workspace = Workspace.open(spark, out_dir, "weekly_dimension_update")
     table, inputs = stored_dimension(workspace), input_signature(spark, data_dir, *_DIMENSION_INPUTS)
     snapshots = in_projects(read_table(spark, data_dir, "pool_snapshots", check=True), _targets(spark, data_dir))
-    seen, all_sizes = versions.state_sightings(snapshots), versions.snapshot_sizes(snapshots)
-    snapshot_date = snapshot_date or max(all_sizes, default=versions.HISTORY_START)
-    through = max([snapshot_date, *map(date.fromisoformat, table.commit_note().get("sizes", {}))])
-    sizes = {taken.isoformat(): rows for taken, rows in all_sizes.items() if taken <= through}
-    notes = {"sizes": sizes, "inputs": inputs if len(sizes) == len(all_sizes) else None}
+    seen, delivered = versions.state_sightings(snapshots), versions.snapshot_checksums(snapshots)
+    snapshot_date = snapshot_date or max(delivered, default=versions.HISTORY_START)
+    through = max([snapshot_date, *map(date.fromisoformat, table.commit_note().get("checksums", {}))])
+    checksums = {taken.isoformat(): checksum for taken, checksum in delivered.items() if taken <= through}
+    notes = {"checksums": checksums, "inputs": inputs if len(checksums) == len(delivered) else None}
 
     def update() -> DataFrame:
-        merged = _merged(table, seen, sizes)
+        merged = _merged(table, seen, checksums)
         if dry_run:
             return merged
         if not notes.items() <= table.commit_note().items():
