@@ -15,7 +15,7 @@ from yieldmart.errors import MissingDatasetError
 from yieldmart.plans import conversion, exports, inbox
 from yieldmart.schemas import SERIES_JSON
 from yieldmart.sinks.files import load_json
-from yieldmart.sources import json_arrays
+from yieldmart.sources import csv_text, json_arrays
 from yieldmart.sources.tables import read_newest
 
 AWKWARD = [
@@ -95,7 +95,26 @@ def test_random_csv_text_parses_as_the_standard_library_parses_it(spark, tables)
     assert sorted(repr(tuple(row)) for row in parsed.collect()) == records_by_python(files)
 
 
-def test_csv_tables_match_columns_by_name_whatever_the_names(spark, tables, out_dir):
+@pytest.mark.parametrize("block_lines", [1, 3])
+def test_csv_files_parse_the_same_wherever_they_are_cut(spark, tables, tmp_path, settings, monkeypatch, block_lines):
+    monkeypatch.setattr(csv_text, "BLOCK_LINES", block_lines)
+    settings(**{"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "1"})
+    chance = random.Random(2)
+    pieces = ["a", "ø", ",", ",", '"', '""', "\n", "\r\n", "\\"]
+    files = {f"T.{size}.csv": "x,y\n" + "".join(chance.choices(pieces, k=size)) for size in (*range(25), 30_000)}
+    files |= {"T.late.csv": '\n\r\n\n\n"x\n\n\nx",y\n1,2\n\n\n\n3,4', "T.empty.csv": "", "T.CSV": "x\n1"}
+    files |= {"T.open.csv": 'x\n"a\n', "T.cut.csv": 'x\n"a', "T.long.csv": 'x,y\n"' + 'a"",\n' * 2_000 + '",b'}
+    marked = {"T.marked open.csv": files["T.open.csv"], "T.marked cut.csv": files["T.cut.csv"]}
+    folder = tmp_path / "drop"
+    folder.mkdir()
+    for name, content in (files | marked).items():
+        (folder / name).write_bytes(content.encode("utf-8-sig" if name in marked else "utf-8"))
+    parsed = inbox.ingest_csv_folder(spark, tables(), folder=str(folder))
+    assert sorted(repr(tuple(row)) for row in parsed.collect()) == records_by_python(files | marked)
+
+
+def test_csv_tables_match_columns_by_name_whatever_the_names(spark, tables, out_dir, monkeypatch):
+    monkeypatch.setattr(inbox, "_LAYOUTS_AT_ONCE", 3)
     files = {
         "Gas Fees.1.csv": "day,fee.usd\n1,2\n1\n",
         "gas fees.2.csv": "fee.usd,day,note\r\n4,3,x\r\n",

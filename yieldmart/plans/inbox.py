@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 from hashlib import sha256
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +20,14 @@ from yieldmart.sinks.files import observed, save_parquet
 from yieldmart.sinks.scratch import Scratch
 from yieldmart.sinks.tables import SlicedTable
 from yieldmart.sinks.workspace import Workspace
-from yieldmart.sources import inbox, json_arrays
+from yieldmart.sources import csv_text, inbox, json_arrays
 from yieldmart.sources.tables import read_checked, read_table
 
 CSV_TABLES = "raw/csv_tables"
 CONVERTED_SERIES = declare(file_name=TEXT, **{field.name: field.dataType for field in SERIES})
 
+_LAYOUTS_AT_ONCE = 64
+
 
 def csv_table_folder(table_name: str) -> str:
     """Where in the workspace a table lies: under the hash of its name, which fits any file system."""
@@ -47,6 +50,15 @@ def _write_csv_tables(workspace: Workspace, records: DataFrame, layout: int, col
     SlicedTable(workspace.spark, workspace.path(CSV_TABLES), rows.schema, slice_by="csv_table").replace_slices(rows)
 
 
+def _write_layouts(workspace: Workspace, records: DataFrame, tables: DataFrame) -> int:
+    """Write all tables and count their layouts. A write needs its columns, so these are fetched a few at a time."""
+    layouts, written = tables.select("layout", "columns").distinct().toLocalIterator(), 0
+    while fetched := list(islice(layouts, _LAYOUTS_AT_ONCE)):
+        run_together(workspace.spark, *[partial(_write_csv_tables, workspace, records, *layout) for layout in fetched])
+        written += len(fetched)
+    return written
+
+
 @job
 def ingest_csv_folder(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, folder: str | None = None
@@ -55,10 +67,15 @@ def ingest_csv_folder(
 
     Columns are matched by header name across files. Records with too few or too many cells are
     quarantined. ``raw/csv_table_index`` lists the folder of each table. Returns the accepted records.
+    A real file of any size is parsed in chunks by many tasks.
     """
     workspace = Workspace.open(spark, out_dir, "ingest_csv_folder")
-    files = inbox.read_csv_files(spark, folder) if folder else read_table(spark, data_dir, "inbox_files")
-    records = workspace.save("raw/csv_records", inbox.csv_records(files))
+    with Scratch(spark, "csv-chunks") as scratch:
+        if folder:
+            chunks = csv_text.chunks_of_files(spark, folder, scratch)
+        else:
+            chunks = csv_text.chunks_of_rows(read_table(spark, data_dir, "inbox_files"))
+        records = workspace.save("raw/csv_records", inbox.csv_records(chunks))
     fits_header = F.array_size("cells") == F.array_size("header")
     accepted, refused = records.where(fits_header), records.where(~fits_header).drop("column_keys")
 
@@ -66,16 +83,14 @@ def ingest_csv_folder(
         tables, counted = scratch.keep_measured(_table_layouts(accepted))
         labelled = lookup(accepted, tables.drop("columns"), "table_name")
         by_layout = save_parquet(labelled, scratch.new_path(), partition_by=["layout"])
-        # A Parquet write has one schema, so the distinct lists of columns have to be known here.
-        layouts = tables.select("layout", "columns").distinct().collect()
         index = tables.select("table_name", F.concat(F.lit(f"{CSV_TABLES}/csv_table="), "csv_table").alias("folder"))
-        quarantined, *_ = run_together(
+        quarantined, layouts, _ = run_together(
             spark,
             lambda: workspace.quarantine("csv_records", refused),
+            lambda: _write_layouts(workspace, by_layout, tables),
             lambda: workspace.save("raw/csv_table_index", index),
-            *[partial(_write_csv_tables, workspace, by_layout, *layout) for layout in layouts],
         )
-    workspace.report(tables=counted["rows"], layouts=len(layouts), quarantined_records=quarantined)
+    workspace.report(tables=counted["rows"], layouts=layouts, quarantined_records=quarantined)
     return accepted.drop("column_keys")
 
 

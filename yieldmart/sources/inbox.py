@@ -1,10 +1,10 @@
-"""Decoding a drop folder, given as one row of ``file_name`` and ``content`` per file."""
+"""Decoding the CSV files and the series dumps of a drop folder, chunk by chunk."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -12,43 +12,15 @@ from yieldmart.functions.columns import unique_names, with_computed
 from yieldmart.functions.json_values import as_number, as_text, parse, pick, shape
 from yieldmart.schemas import MEASURES, SERIES_JSON
 from yieldmart.session import shuffle_partitions
-from yieldmart.sources.tables import require_path
+from yieldmart.sources.csv_text import split_cells, split_records
 
 UNNAMED_COLUMN = "unnamed"
 DUMP_RECORD = shape(*SERIES_JSON.names)
 
-# Comma-separated text. Spark's CSV reader wants one set of columns for all files, whereas every file
-# here has its own. All quantifiers are possessive, so matching is linear however long a cell is.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_CELL = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_LINE = rf"({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
-_QUOTED_CELL = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
 # The lines of a long file are dealt out to the tasks in runs of this many, before their cells are parsed.
 _RUN_LINES = 50_000
 
 
-def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The UTF-8 CSV files of a real folder as rows of ``file_name`` and ``content``."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(require_path(spark, folder))
-    return files.select(
-        F.substring_index("path", "/", -1).alias("file_name"), F.col("content").cast("string").alias("content")
-    )
-
-
-def _cell_value(cell: Column) -> Column:
-    quoted = F.replace(F.regexp_extract(cell, _QUOTED_CELL, 1), F.lit('""'), F.lit('"'))
-    after_quotes = F.regexp_extract(cell, _QUOTED_CELL, 2)
-    return (
-        F.when(cell.isin("", '"', '""'), None)
-        .when(cell.startswith('"'), F.concat(quoted, after_quotes))
-        .otherwise(cell)
-    )
-
-
-def _cells(line: Column) -> Column:
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CELL})"), 1), _cell_value)
-
-
 def _column_keys(header: Column) -> Column:
     """``repeat:name`` for each column, where ``repeat`` counts the earlier columns of the same name."""
     names = F.transform(header, lambda name: F.coalesce(name, F.lit(UNNAMED_COLUMN)))
@@ -60,26 +32,25 @@ def _column_keys(header: Column) -> Column:
     return F.transform(names, key)
 
 
-def csv_records(files: DataFrame) -> DataFrame:
-    """Every record of the ``.csv`` files as ``cells``, beside its file's ``header`` and ``table_name``.
+def csv_records(chunks: DataFrame) -> DataFrame:
+    """Every record in the chunks of CSV files as ``cells``, beside its file's ``header`` and ``table_name``.
 
     The table is named after the file: the part before the first dot, in lower case and with ``_`` for
     spaces. Empty lines are skipped and empty cells are null. A record need not fit its header.
     ``column_keys`` identifies the columns across files, even those with no name or a repeated one.
     """
-    lines = F.array_remove(F.regexp_extract_all("content", F.lit(_LINE), 1), "")
-    split = with_computed(files.where(F.col("file_name").endswith(".csv")), lines=lines)
+    split = with_computed(chunks, lines=split_records(F.col("content")))
     headed = with_computed(
         split,
         table_name=F.translate(F.lower(F.substring_index("file_name", ".", 1)), " ", "_"),
-        header=_cells(F.get("lines", 0)),
+        header=split_cells(F.get("lines", 0)),
         column_keys=_column_keys(F.col("header")),
     )
     labels = ["table_name", "file_name", "header", "column_keys"]
-    body = headed.select(*labels, F.posexplode("lines").alias("number", "line")).where(F.col("number") > 0)
+    body = headed.select(*labels, "chunk", F.posexplode("lines").alias("number", "line")).where(F.col("number") > 0)
     run = F.floor(F.col("number") / _RUN_LINES)
-    spread = body.repartition(shuffle_partitions(files.sparkSession), "file_name", run)
-    return with_computed(spread, cells=_cells(F.col("line"))).select(*labels, "cells")
+    spread = body.repartition(shuffle_partitions(chunks.sparkSession), "file_name", "chunk", run)
+    return with_computed(spread, cells=split_cells(F.col("line"))).select(*labels, "cells")
 
 
 def csv_table(records: DataFrame, column_keys: Sequence[str], label: str) -> DataFrame:

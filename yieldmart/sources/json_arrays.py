@@ -14,17 +14,11 @@ from pyspark.sql import functions as F
 from yieldmart.functions.columns import record
 from yieldmart.session import shuffle_partitions
 from yieldmart.sinks.scratch import Scratch
-from yieldmart.sources.tables import require_path
+from yieldmart.sources.text_blocks import BLOCK_KEY, joined_text, read_blocks
 
 # Spark handles rows by the thousand, so a block should be some kilobytes and not more.
 BLOCK_BRACES = 64
 
-_BLOCK = ["file", "file_name", "place"]
-
-
-def _joined(order: str, separator: str = "") -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, "text")))["text"], separator)
-
 
 def blocks_of_rows(files: DataFrame) -> DataFrame:
     """The blocks of files that are given as rows of ``file_name`` and ``content``."""
@@ -34,19 +28,8 @@ def blocks_of_rows(files: DataFrame) -> DataFrame:
 
 
 def blocks_of_files(spark: SparkSession, path: str, is_wanted: Column | None = None) -> DataFrame:
-    """The blocks of the real files whose ``file_name`` is wanted. Tasks read ranges of a file, never all of it."""
-    pieces = spark.read.text(require_path(spark, path), lineSep="}").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("range"),
-        F.col("_metadata.file_size").alias("file_size"),
-        F.col("value").alias("text"),
-    )
-    wanted = pieces if is_wanted is None else pieces.where(is_wanted)
-    numbered = wanted.withColumn("number", F.monotonically_increasing_id())
-    placed = numbered.withColumn("place", record(range=F.col("range"), run=F.floor(F.col("number") / BLOCK_BRACES)))
-    # The reader drops the braces. Whether the file's last piece had one is settled by the file's size.
-    return placed.groupBy(*_BLOCK, "file_size").agg(F.concat(_joined("number", "}"), F.lit("}")).alias("text"))
+    """The blocks of the real files whose ``file_name`` is wanted."""
+    return read_blocks(spark, path, "}", BLOCK_BRACES, is_wanted)
 
 
 def _opened(unescaped: Column) -> Column:
@@ -63,7 +46,7 @@ def _layout(blocks: DataFrame) -> DataFrame:
     """Each block's ``chunk`` and the brackets open around it. The windows hold a few numbers per block."""
     unescaped = F.regexp_replace("text", r"(?s)\\.", "")
     counted = blocks.select(
-        *_BLOCK,
+        *BLOCK_KEY,
         F.octet_length("text").alias("size"),
         (F.octet_length(unescaped) - F.octet_length(F.replace(unescaped, F.lit('"')))).alias("quotes"),
         _opened(unescaped).alias("from_outside"),
@@ -80,7 +63,7 @@ def _layout(blocks: DataFrame) -> DataFrame:
     )
     is_last = F.lead("size").over(in_order).isNull()
     return nested.select(
-        *_BLOCK,
+        *BLOCK_KEY,
         F.count_if("is_cut").over(in_order).alias("chunk"),
         "before",
         F.when(is_last, 0).otherwise(F.col("before") + opened.brackets).alias("after"),
@@ -97,14 +80,14 @@ def chunks(blocks: DataFrame, scratch: Scratch) -> DataFrame:
     """
     blocks = scratch.keep(blocks)
     partitions = shuffle_partitions(blocks.sparkSession)
-    blocks = blocks.repartition(partitions, *_BLOCK)
-    placed = blocks.join(scratch.keep(_layout(blocks)), _BLOCK)
+    blocks = blocks.repartition(partitions, *BLOCK_KEY)
+    placed = blocks.join(scratch.keep(_layout(blocks)), BLOCK_KEY)
     if "file_size" in blocks.columns:
         has_extra_brace = F.coalesce(F.col("size_read") != F.col("file_size"), F.lit(False))
         placed = placed.withColumn("text", F.left("text", F.length("text") - has_extra_brace.cast("int")))
     grouped = placed.repartition(partitions, "file", "chunk").groupBy("file", "file_name", "chunk", "is_nested")
     joined = grouped.agg(
-        _joined("place").alias("text"),
+        joined_text("place").alias("text"),
         F.min_by("before", "place").cast("int").alias("before"),
         F.max_by("after", "place").cast("int").alias("after"),
     )
