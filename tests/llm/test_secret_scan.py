@@ -14,7 +14,7 @@ from tests.llm.support import (
 )
 from tests.support import sample_data, values
 from yieldmart.llm.queries import secret_report
-from yieldmart.llm.secret_scan import redact_secrets, scan_secrets
+from yieldmart.llm.secret_scan import PLACEHOLDER, redact_secrets, scan_secrets
 
 HEX = "0123456789abcdef"
 ACCESS = "AKIAMADEUPFORTESTS"
@@ -84,3 +84,9 @@ def test_null_holders_count_once_and_an_empty_table_gives_nothing(spark):
     scanned = scan_secrets(with_clashing_columns(documents(spark, [(None, HEX)] * 3), "secrets")).collect()
     assert [(row.secrets[0].owners, row.secrets[0].repositories) for row in scanned] == [(1, 1)] * 3
     assert scan_secrets(documents(spark, [])).isEmpty()
+
+
+def test_a_long_list_of_checksums_is_redacted_between_wide_characters(spark):
+    names = [f"fïle😀{number} " for number in range(60_000)]
+    docs = documents(spark, ["\n".join(name + sha256(name) for name in names)])
+    assert redact_secrets(docs).first().text.split("\n") == [name + PLACEHOLDER for name in names]

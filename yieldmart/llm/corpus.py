@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,6 +34,11 @@ def text_key() -> Column:
     return digest(text_or_empty())
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often ``use`` mentions it inside its lambdas."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def spare_name(hint: str) -> str:
     """A name for a working column that no column of the caller's has."""
     return f"{hint}_{uuid.uuid4().hex}"

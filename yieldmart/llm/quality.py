@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldmart.functions.columns import record, with_computed
-from yieldmart.llm.corpus import WORD, spare_name, text_or_empty
+from yieldmart.llm.corpus import WORD, let, spare_name, text_or_empty
 
 # When a text fails each rule, given its measurements. A rule's bit is its place here: only ever append.
 RULES: Mapping[str, Callable[[Column], Column]] = {
@@ -53,11 +53,6 @@ STANDARD_POLICY = Policy("v2", (*BASE_POLICY.rules, "many_symbols", "repeated_li
 STRICT_POLICY = Policy("v3", (*STANDARD_POLICY.rules, "some_repeated_lines", "too_long"))
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``use`` mentions it inside its lambdas."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def _with_twin(ordered: Column, key: Callable[[Column], Column]) -> Column:
     """The elements of a sorted array that share their key with a neighbour."""
 
@@ -66,7 +61,7 @@ def _with_twin(ordered: Column, key: Callable[[Column], Column]) -> Column:
             items, lambda item, at: (key(item) == key(F.get(items, at - 1))) | (key(item) == key(F.get(items, at + 1)))
         )
 
-    return _let(ordered, twinned)
+    return let(ordered, twinned)
 
 
 def _repeat_words(words: Column) -> Column:
@@ -106,7 +101,7 @@ def _measure(text: Column) -> Column:
 
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     all_words = F.regexp_extract_all(text, F.lit(WORD), 0)
-    return _let(all_words, lambda words: _let(worded_lines, lambda lines: from_parts(words, lines)))
+    return let(all_words, lambda words: let(worded_lines, lambda lines: from_parts(words, lines)))
 
 
 def rule_ledger(docs: DataFrame) -> DataFrame:

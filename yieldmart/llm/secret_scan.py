@@ -7,13 +7,14 @@ their hashes are shuffled or stored, and only built-in functions are used.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldmart.functions.columns import ColumnLike, as_column, record
-from yieldmart.llm.corpus import attach, digest, merged_spans, spare_name, text_key, text_or_empty
+from yieldmart.llm.corpus import attach, digest, let, merged_spans, spare_name, text_key, text_or_empty
 from yieldmart.operators.joins import lookup
 from yieldmart.sinks.scratch import Scratch, materialize
 
@@ -46,22 +47,25 @@ EXAMPLE_OWNERS = 3
 EXAMPLE_REPOSITORIES = 5
 PLACEHOLDER = "[REDACTED]"
 
+# The size of a text in the unit of the spans: code points for a report, and bytes for cutting.
+SizeOf = Callable[[Column], Column]
 
-def _matches(text: Column, detector: Detector) -> Column:
+
+def _matches(text: Column, detector: Detector, size_of: SizeOf) -> Column:
     """A detector's matches in order. Each has its ``advance``, the distance from the previous end to its own.
 
     Matches that are too short stay, without a hash, because they take up room.
     """
 
     def measured(match: Column, gap: Column) -> Column:
-        return record(match=match, advance=F.length(gap) + F.length(match))
+        return record(match=match, advance=size_of(gap) + size_of(match))
 
     def described(item: Column, place: Column) -> Column:
         return record(
             detector=DETECTORS.index(detector),
             place=place,
             advance=item.found.advance,
-            length=F.length(item.secret),
+            length=size_of(item.secret),
             secret_hash=F.when(F.length(item.secret) >= detector.min_length, digest(item.secret)),
         )
 
@@ -73,14 +77,14 @@ def _matches(text: Column, detector: Detector) -> Column:
     return F.when(text.rlike(detector.pattern), listed).otherwise(F.array())
 
 
-def _candidates(docs: DataFrame, owner: ColumnLike, repository: ColumnLike) -> DataFrame:
+def _candidates(docs: DataFrame, owner: ColumnLike, repository: ColumnLike, size_of: SizeOf) -> DataFrame:
     texts = docs.select(
         text_or_empty().alias("text"),
         text_key().alias("key"),
         F.struct(as_column(owner).alias("owner")).alias("owner"),
         F.struct(as_column(repository).alias("repository")).alias("repository"),
     )
-    found = F.concat(*[_matches(F.col("text"), detector) for detector in DETECTORS])
+    found = F.concat(*[_matches(F.col("text"), detector, size_of) for detector in DETECTORS])
     return texts.select("key", "owner", "repository", F.inline(found))
 
 
@@ -98,12 +102,10 @@ def _located(candidates: DataFrame) -> DataFrame:
     return spans.where(F.col("secret_hash").isNotNull()).withColumn("start", F.col("end") - F.col("length"))
 
 
-def _findings(
-    docs: DataFrame, owner: ColumnLike, repository: ColumnLike, example_owners: int, example_repositories: int
-) -> DataFrame:
+def _findings(candidates: DataFrame, example_owners: int, example_repositories: int) -> DataFrame:
     is_example = (F.col("owners") >= example_owners) & (F.col("repositories") >= example_repositories)
-    with Scratch(docs.sparkSession, "secret-candidates") as scratch:
-        candidates = scratch.keep(_candidates(docs, owner, repository))
+    with Scratch(candidates.sparkSession, "secret-candidates") as scratch:
+        candidates = scratch.keep(candidates)
         spans = lookup(_located(candidates), _ownership(candidates), "secret_hash").withColumn("is_example", is_example)
         reported = spans.where((F.col("detector") < len(BASE_DETECTORS)) | ~F.col("is_example"))
         return materialize(reported.drop("secret_hash", "place", "advance", "length"), "secret-spans")
@@ -127,11 +129,21 @@ def scan_secrets(
     """
     kind = F.array(*[F.lit(detector.kind) for detector in DETECTORS])[F.col("detector")]
     span = F.struct("start", "detector", "end", kind.alias("kind"), "owners", "repositories", "is_example")
-    findings = _findings(docs, owner, repository, example_owners, example_repositories)
+    findings = _findings(_candidates(docs, owner, repository, F.length), example_owners, example_repositories)
     per_text = findings.groupBy("key").agg(F.sort_array(F.collect_list(span)).alias("secrets"))
     return attach(docs, text_key(), per_text).withColumn("secrets", F.coalesce("secrets", F.array()))
 
 
+def _with_placeholders(text: Column, spans: Column) -> Column:
+    """Replace spans of bytes. A cut by code points would walk the text from its start for every span."""
+
+    def between_spans(data: Column) -> Column:
+        starts, stops = F.array_prepend(spans.end, 0), F.array_append(spans.start, F.length(data))
+        return F.zip_with(starts, stops, lambda start, stop: F.substr(data, start + 1, stop - start).cast("string"))
+
+    return F.concat_ws(PLACEHOLDER, let(F.encode(text, "UTF-8"), between_spans))
+
+
 def redact_secrets(
     docs: DataFrame,
     owner: ColumnLike = "source",
@@ -145,12 +157,10 @@ def redact_secrets(
     Overlapping spans become one placeholder. With ``keep_examples``, widely copied values stay even if a
     base detector found them. Texts without a secret, null ones too, and all other columns are unchanged.
     """
-    findings = _findings(docs, owner, repository, example_owners, example_repositories)
+    findings = _findings(_candidates(docs, owner, repository, F.octet_length), example_owners, example_repositories)
     if keep_examples:
         findings = findings.where(~F.col("is_example"))
     name = spare_name("spans")
     text, spans = F.col("text"), F.col(name)
-    starts, stops = F.array_prepend(spans.end, 0), F.array_append(spans.start, F.length(text))
-    between = F.zip_with(starts, stops, lambda start, stop: F.substr(text, start + 1, stop - start))
-    redacted = F.when(spans.isNull(), text).otherwise(F.concat_ws(PLACEHOLDER, between))
+    redacted = F.when(spans.isNull(), text).otherwise(_with_placeholders(text, spans))
     return attach(docs, text_key(), merged_spans(findings, name)).withColumn("text", redacted).drop(name)
