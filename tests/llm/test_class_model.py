@@ -19,7 +19,7 @@ from tests.llm.support import (
 )
 from tests.support import sample_data
 from yieldmart.llm.class_model import ModelSettings, score_texts, train_class_model
-from yieldmart.llm.exchange import likelihood, move_gains
+from yieldmart.llm.exchange import block_gains, likelihood, move_gains
 from yieldmart.llm.queries import language_model_scores
 
 END = b" "
@@ -49,6 +49,10 @@ def scored(spark, texts, model):
     return sorted(score_texts(docs, model).collect(), key=lambda row: row.doc_id)
 
 
+def classes_of(model):
+    return {row.word.encode(): row["class"] for row in model.vocabulary.collect()}
+
+
 def test_gains_are_the_changes_in_likelihood():
     chance = np.random.default_rng(0)
     pairs, members = chance.integers(0, 6, (9, 9)).astype(float), np.eye(4)[chance.integers(0, 4, 8)]
@@ -58,6 +62,40 @@ def test_gains_are_the_changes_in_likelihood():
     assert gains - gains[0] == pytest.approx(exact - exact[0])
 
 
+def test_gains_of_a_block_are_the_changes_in_likelihood_from_each_move_alone():
+    chance = np.random.default_rng(0)
+    pairs, own = chance.poisson(0.2, (30, 30)).astype(float), chance.integers(0, 5, 30)
+    members, others = np.eye(5)[own], pairs - np.diag(np.diagonal(pairs))
+    transitions = members.T @ pairs @ members
+    gains = block_gains(transitions, own, others @ members, others.T @ members, np.diagonal(pairs))
+    for word, target in np.ndindex(gains.shape):
+        moved = np.eye(5)[np.where(np.arange(30) == word, target, own)]
+        change = likelihood(moved.T @ pairs @ moved) - likelihood(transitions)
+        assert gains[word, target] - gains[word, own[word]] == pytest.approx(change, abs=1e-9)
+
+
+def test_the_rarest_words_of_a_large_vocabulary_get_the_classes_of_their_kinds(spark):
+    # Made-up texts in which 40,000 words occur once each, after the marker of their kind.
+    training = [" ".join(f"a x{n} b y{n}" for n in range(start, start + 100)) for start in range(0, 20_000, 100)]
+    model = train_class_model(documents(spark, training), ModelSettings(lexicon_words=100))
+    assert model.transitions[1].sum() == model.transitions[:, 1].sum() == 0
+    assert model.train_tokens == sum(len(tokens_of(text)) for text in training)
+    fitting, swapped = scored(spark, ["a x9998 b y9998 a x9997", "a y9998 b x9998 a x9997"], model)
+    assert fitting.score > swapped.score + 4
+
+
+def test_classes_and_scores_depend_on_neither_the_lexicon_nor_the_partitions(spark, settings):
+    docs = documents(spark, [*sentences(0, 30), *ODD_TEXTS, "so so so", " ".join(["x" * 60] * 50)])
+    whole = train_class_model(docs, ModelSettings(classes=4, sweeps=1))
+    settings(**{"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    joined = train_class_model(docs, ModelSettings(classes=4, lexicon_words=0, sweeps=1))
+    assert classes_of(joined) == classes_of(whole)
+    assert (joined.transitions == whole.transitions).all()
+    texts = [*sentences(1, 3), "so so unseen so", None]
+    expected = [row.score for row in scored(spark, texts, whole)]
+    assert [row.score for row in scored(spark, texts, joined)] == pytest.approx(expected)
+
+
 def test_report_has_the_exact_unigram_scores(spark):
     docs = sample_rows(size="sf0.001")
     held_out = [zlib.crc32(str(doc["doc_id"]).encode()) % 5 == 1 for doc in docs]
@@ -78,11 +116,11 @@ def test_exchange_finds_the_kinds_of_words_and_beats_unigrams_on_held_out_texts(
 
 def test_scores_are_the_model_probabilities_and_these_sum_to_one(spark):
     training = [*sentences(0, 30), *ODD_TEXTS, *ODD_TEXTS, "x" * 5000 + " one"]
-    small = ModelSettings(classes=4, clustered_words=40, lexicon_words=90, sweeps=1)
+    small = ModelSettings(classes=4, lexicon_words=90, sweeps=1)
     model = train_class_model(documents(spark, training), small)
     counts = Counter(token for text in training for token in tokens_of(text))
-    class_of = dict.fromkeys([*counts, None], 1) | {END: 0}
-    class_of |= dict(zip(map(str.encode, model.lexicon.value.to_pylist()), model.word_classes[2:], strict=False))
+    class_of = classes_of(model) | {END: 0, None: 1}
+    assert class_of.keys() == {*counts, None}
     steps = Counter(
         (class_of[before], class_of[token])
         for tokens in map(tokens_of, training)

@@ -1,12 +1,13 @@
 """Score texts with a class-based bigram model: P(word | previous) = P(class | previous class) P(word | class).
 
-Counts cover all training texts. The most frequent words get their classes from
-:mod:`yieldmart.llm.exchange`; all others, unseen ones too, share one class and keep their own counts. The
-vocabulary stays a table. Only a lexicon of bounded size is broadcast, and the words outside it are joined.
+Counts cover all training texts, and every word in them gets its class from :mod:`yieldmart.llm.exchange`. Unseen
+words have a class of their own. The vocabulary stays a table. Of its spellings, only a lexicon of bounded size is
+broadcast, and the words outside it are joined.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -15,43 +16,47 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldmart.llm.corpus import attach, spare_name
 from yieldmart.llm.exchange import STRIPE_SCHEMA, Clustering
 from yieldmart.llm.tasks import Batches, Columns, in_slices, map_batches, offsets_of, staged, with_mapped
 from yieldmart.operators.joins import lookup
-from yieldmart.sinks.scratch import materialize
+from yieldmart.sinks.scratch import Scratch, materialize
 
 # Added to every word count, and to one more for all unseen words, and to every count of a class transition.
 SMOOTHING = 0.5
 
-# Two symbols with classes of their own: the end of a text, which also precedes it, and any unclustered word.
-_END, _RARE = 0, 1
+# Two symbols with classes of their own: the end of a text, which also precedes it, and any unseen word.
+_END, _UNSEEN = 0, 1
 _SYMBOLS = 2
+# Stands for the symbol or the class of a word outside the lexicon, until a join has found it.
+_OPEN = -1
 # Longer words are never in the lexicon, which bounds its bytes.
 _LEXICON_WORD_BYTES = 48
+# Joined pairs are counted this many at a time, because each count makes a row for every stripe.
+_PAIRS_AT_ONCE = 2**19
 
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """``lexicon_words`` only trades a broadcast against a join: above ``clustered_words``, scores do not change."""
+    """``lexicon_words`` only trades a broadcast against a join: classes and scores do not depend on it."""
 
     classes: int = 64
-    clustered_words: int = 2**14
     lexicon_words: int = 2**18
     sweeps: int = 3
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A trained model. ``word_classes`` has the two symbols first and then the clustered words of the lexicon."""
+    """A trained model. ``vocabulary`` has every training ``word`` with its ``count`` and its ``class``."""
 
     vocabulary: DataFrame
     lexicon: Broadcast
     lexicon_counts: np.ndarray
-    word_classes: np.ndarray
+    lexicon_classes: np.ndarray
+    class_sizes: np.ndarray
     transitions: np.ndarray
     distinct_words: int
 
@@ -66,12 +71,10 @@ class ClassModel:
 
     def step_scores(self) -> np.ndarray:
         """By previous and own class, the log10 probability of a token, less the log10 of its smoothed count."""
-        members = np.bincount(self.word_classes, minlength=len(self.transitions))
-        members[_RARE] += self.distinct_words - (len(self.word_classes) - _SYMBOLS)
-        in_use = members > 0
+        in_use = self.class_sizes > 0
         smoothed = self.transitions + SMOOTHING
         next_class = smoothed / smoothed[:, in_use].sum(axis=1, keepdims=True)
-        return np.log10(next_class / (self.transitions.sum(axis=0) + SMOOTHING * np.maximum(members, 1)))
+        return np.log10(next_class / (self.transitions.sum(axis=0) + SMOOTHING * np.maximum(self.class_sizes, 1)))
 
 
 class _Words(NamedTuple):
@@ -92,9 +95,9 @@ class _Words(NamedTuple):
         """Each word's place in the lexicon, or the lexicon's length."""
         return pc.index_in(self.distinct, lexicon).fill_null(len(lexicon)).to_numpy()[self.indices]
 
-    def symbols(self, ranks: np.ndarray, clustered: int) -> np.ndarray:
-        """All tokens as the clustering numbers them, with an end after each text."""
-        return np.insert(np.where(ranks < clustered, ranks + _SYMBOLS, _RARE), self.offsets[1:], _END)
+    def tokens(self, ranks: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """The words as their ``labels`` in the lexicon, or as open, with an end after each text."""
+        return np.insert(np.append(labels.astype(np.int64), _OPEN)[ranks], self.offsets[1:], _END)
 
 
 def _count_words(texts: DataFrame) -> DataFrame:
@@ -106,17 +109,82 @@ def _count_words(texts: DataFrame) -> DataFrame:
     return map_batches(texts, count, "word string, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _most_frequent(vocabulary: DataFrame, size: int) -> pa.Table:
-    """The words of the lexicon with their counts.
+def _numbered(counted: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
+    """The words with a ``symbol`` each, without gaps and in their order for the lexicon, and how many they are."""
+    ordered = counted.orderBy(F.octet_length("word") > _LEXICON_WORD_BYTES, F.desc("count"), "word")
+    placed = scratch.keep(ordered.withColumns({"part": F.spark_partition_id(), "id": F.monotonically_increasing_id()}))
+    parts = sorted(placed.groupBy("part").agg(F.min("id").alias("first"), F.count("*").alias("words")).collect())
+    starts = offsets_of([part.words for part in parts]).tolist()
+    shifts = {part.part: _SYMBOLS + start - part.first for part, start in zip(parts, starts, strict=False)}
+    shift = _constants([shifts.get(part) for part in range(max(shifts, default=0) + 1)], "long")[F.col("part")]
+    return placed.select("word", "count", (F.col("id") + shift).alias("symbol")), starts[-1]
 
-    The least count that is needed is read off the counts of counts first. Without it, every partition of the
-    vocabulary would send ``size`` words to the task that picks the best.
-    """
-    words = vocabulary.where(F.octet_length("word") <= _LEXICON_WORD_BYTES)
-    histogram = words.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).limit(size).toArrow()
-    counts, words_with_count = (column.to_numpy() for column in histogram.columns)
-    least = counts[np.cumsum(words_with_count) >= size].max(initial=0)
-    return words.where(F.col("count") >= int(least)).orderBy(F.desc("count"), "word").limit(size).toArrow()
+
+def _constants(values: list, kind: str) -> Column:
+    """An array that reaches the plan as one literal, however long it is."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
+
+
+def _lexicon_pairs(texts: DataFrame, lexicon: Broadcast, clustering: Clustering) -> DataFrame:
+    """Stripes of the pairs of neighbours that need no join."""
+
+    def count(batches: Batches) -> Iterator[Columns]:
+        for batch in in_slices(batches):
+            words = _Words.of(batch["text"])
+            second = words.tokens(words.ranks(lexicon.value), np.arange(len(lexicon.value)) + _SYMBOLS)
+            first = np.roll(second, 1)
+            known = (first != _OPEN) & (second != _OPEN)
+            yield clustering.count_pairs(first[known], second[known])
+
+    return map_batches(texts, count, STRIPE_SCHEMA)
+
+
+def _open_pairs(
+    texts: DataFrame, lexicon: Broadcast, clustering: Clustering, numbered: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """Stripes of the pairs with a word outside the lexicon. Of two such words, the first brings the pair."""
+
+    def find(batches: Batches) -> Iterator[Columns]:
+        for batch in in_slices(batches):
+            words = _Words.of(batch["text"])
+            ranks = words.ranks(lexicon.value)
+            tokens = words.tokens(ranks, np.arange(len(lexicon.value)) + _SYMBOLS)
+            places = np.flatnonzero(tokens == _OPEN)
+            before, after, indices = tokens[places - 1], tokens[places + 1], words.indices[ranks == len(lexicon.value)]
+            next_words = words.distinct.take(pa.array(np.roll(indices, -1), mask=after != _OPEN))
+            yield words.distinct.take(indices), before, after, next_words
+
+    def count(batches: Batches) -> Iterator[Columns]:
+        pending, size = [], 0
+        for batch in batches:
+            pending.append(np.stack([column.to_numpy() for column in batch.columns]))
+            size += len(batch)
+            if size >= _PAIRS_AT_ONCE:
+                yield clustering.count_pairs(*np.hstack(pending))
+                pending, size = [], 0
+        if pending:
+            yield clustering.count_pairs(*np.hstack(pending))
+
+    symbols = numbered.select("word", "symbol")
+    found = map_batches(texts, find, "word string, before long, after long, next_word string")
+    joined = lookup(found, symbols.withColumnRenamed("symbol", "own"), "word")
+    placed = scratch.keep(joined.select("before", "own", "after", F.col("next_word").alias("word")))
+    beside = placed.select(F.stack(F.lit(2), "before", "own", "own", "after").alias("first", "second"))
+    both_open = lookup(placed.where(F.col("after") == _OPEN), symbols, "word").select("own", "symbol")
+    return map_batches(beside.where(F.least("first", "second") != _OPEN).union(both_open), count, STRIPE_SCHEMA)
+
+
+def _with_classes(numbered: DataFrame, classes: np.ndarray) -> DataFrame:
+    """The stored vocabulary, with each word's class in place of its symbol."""
+    shared = numbered.sparkSession.sparkContext.broadcast(classes)
+
+    def classify(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            yield batch["word"], batch["count"], shared.value[batch["symbol"].to_numpy()]
+
+    vocabulary = materialize(map_batches(numbered, classify, "word string, count long, class int"), "vocabulary")
+    shared.destroy()
+    return vocabulary
 
 
 def train_class_model(docs: DataFrame, settings: ModelSettings | None = None) -> ClassModel:
@@ -129,43 +197,63 @@ def train_class_model(docs: DataFrame, settings: ModelSettings | None = None) ->
     settings = settings or ModelSettings()
     spark, texts = docs.sparkSession, docs.select("text")
     with staged(spark, "word-pairs") as scratch:
-        vocabulary = materialize(_count_words(texts), "vocabulary")
-        frequent = _most_frequent(vocabulary, max(settings.lexicon_words, settings.clustered_words))
+        numbered, distinct_words = _numbered(_count_words(texts), scratch)
+        leading = numbered.where(F.col("symbol") < settings.lexicon_words + _SYMBOLS)
+        frequent = leading.where(F.octet_length("word") <= _LEXICON_WORD_BYTES).toArrow().sort_by("symbol")
         lexicon = spark.sparkContext.broadcast(frequent["word"].cast(pa.large_string()).combine_chunks())
-        clustered = min(settings.clustered_words, len(frequent))
-        clustering = Clustering(clustered + _SYMBOLS, settings.classes + _SYMBOLS, _SYMBOLS)
-
-        def count_pairs(batches: Batches) -> Iterator[Columns]:
-            for batch in in_slices(batches):
-                words = _Words.of(batch["text"])
-                symbols = words.symbols(words.ranks(lexicon.value[:clustered]), clustered)
-                yield clustering.count_pairs(np.roll(symbols, 1), symbols)
-
-        stripes = scratch.keep(clustering.add_up(map_batches(texts, count_pairs, STRIPE_SCHEMA)))
-        word_classes, transitions = clustering.fit(stripes, settings.sweeps)
-    return ClassModel(vocabulary, lexicon, frequent["count"].to_numpy(), word_classes, transitions, vocabulary.count())
+        clustering = Clustering(distinct_words + _SYMBOLS, settings.classes + _SYMBOLS, _SYMBOLS)
+        pairs = _lexicon_pairs(texts, lexicon, clustering)
+        if distinct_words > len(frequent):
+            pairs = pairs.union(_open_pairs(texts, lexicon, clustering, numbered, scratch))
+        classes, transitions = clustering.fit(scratch.keep(clustering.add_up(pairs)), settings.sweeps)
+        vocabulary = _with_classes(numbered, classes)
+    counts, lexicon_classes = frequent["count"].to_numpy(), classes[frequent["symbol"].to_numpy()]
+    class_sizes = np.array([np.count_nonzero(classes == own) for own in range(len(transitions))])
+    return ClassModel(vocabulary, lexicon, counts, lexicon_classes, class_sizes, transitions, distinct_words)
 
 
 def _partial_scores(docs: DataFrame, model: ClassModel, name: str) -> DataFrame:
-    """Replace ``text`` by what the broadcast part of the model says about it, and the words it leaves ``open``."""
-    lexicon, classes, step_scores = model.lexicon, model.word_classes, model.step_scores()
+    """Replace ``text`` by what the broadcast part of the model says about it, and the words it leaves ``open``.
+
+    Each of those comes with the classes ``before`` and ``after`` it. The steps to and from it are still to be added.
+    """
+    lexicon, classes, step_scores = model.lexicon, model.lexicon_classes, model.step_scores()
     log_counts = np.append(np.log10(model.lexicon_counts + SMOOTHING), 0)
 
     def score(texts: pa.Array) -> Columns:
         words = _Words.of(texts)
         ranks, sizes, rows = words.ranks(lexicon.value), np.diff(words.offsets), np.arange(len(texts))
-        token_classes = classes[words.symbols(ranks, len(classes) - _SYMBOLS)]
-        steps = np.bincount(np.repeat(rows, sizes + 1), step_scores[np.roll(token_classes, 1), token_classes])
+        own = words.tokens(ranks, classes)
+        before = np.roll(own, 1)
+        known_steps = np.where((before == _OPEN) | (own == _OPEN), 0, step_scores[before, own])
+        steps = np.bincount(np.repeat(rows, sizes + 1), known_steps)
         counts = np.bincount(np.repeat(rows, sizes), log_counts[ranks], len(texts)).astype(float)
-        outside = np.flatnonzero(ranks == len(lexicon.value))
-        open_words = words.distinct.take(words.indices[outside])
+        outside, places = np.flatnonzero(ranks == len(lexicon.value)), np.flatnonzero(own == _OPEN)
+        fields = [words.distinct.take(words.indices[outside]), before[places], own[places + 1]]
+        open_words = pa.StructArray.from_arrays(fields, ["word", "before", "after"])
         listed = pa.ListArray.from_arrays(np.searchsorted(outside, words.offsets), open_words)
         return [pa.StructArray.from_arrays([sizes, steps, counts, listed], ["words", "steps", "log_counts", "open"])]
 
-    result = f"{name} struct<words: long, steps: double, log_counts: double, open: array<string>>"
+    open_word = "struct<word: string, before: int, after: int>"
+    result = f"{name} struct<words: long, steps: double, log_counts: double, open: array<{open_word}>>"
     return with_mapped(docs, [F.col("text")], score, result, drop=["text"])
 
 
+def _open_scores(open_words: DataFrame, model: ClassModel, name: str) -> DataFrame:
+    """Per ``key`` of a text, what its words outside the lexicon add to its scores."""
+    step_scores = _constants(model.step_scores().tolist(), "array<double>")
+    own, before, after = F.coalesce("class", F.lit(_UNSEEN)), F.col("before"), F.col("after")
+    previous = F.when(before != _OPEN, before).otherwise(F.lag(own).over(Window.partitionBy("key").orderBy("place")))
+    steps = step_scores[F.col("previous")][own] + F.when(after != _OPEN, step_scores[own][after]).otherwise(0)
+    sums = F.struct(
+        F.sum(steps).alias("steps"),
+        F.sum(F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)).alias("log_counts"),
+        F.count_if(F.col("count").isNull()).alias("unknown"),
+    )
+    found = lookup(open_words, model.vocabulary, "word", "left")
+    return found.withColumn("previous", previous).groupBy("key").agg(sums.alias(name))
+
+
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     """Replace the ``text`` of each row by its ``score``, the log10 probability, and its ``perplexity``.
 
@@ -178,15 +266,13 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     numbered = _partial_scores(docs, model, partial_name).withColumn(row, F.monotonically_increasing_id())
     scored, partial, joined = materialize(numbered, "partial-scores"), F.col(partial_name), F.col(joined_name)
 
-    open_words = scored.select(F.col(row).alias("key"), F.explode(partial.open).alias("word"))
-    log_count = F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)
-    sums = F.struct(F.sum(log_count).alias("log_counts"), F.count_if(F.col("count").isNull()).alias("unknown"))
-    per_row = lookup(open_words, model.vocabulary, "word", "left").groupBy("key").agg(sums.alias(joined_name))
+    listed = scored.select(F.col(row).alias("key"), F.posexplode(partial.open).alias("place", "open"))
+    per_row = _open_scores(listed.select("key", "place", "open.*"), model, joined_name)
 
     ends = float(model.transitions[:, _END].sum())
     tokens = partial.words + 1
     log_counts = partial.log_counts + F.coalesce(joined.log_counts, F.lit(0)) + F.log10(F.lit(ends + SMOOTHING))
-    score = log_counts + partial.steps
+    score = log_counts + partial.steps + F.coalesce(joined.steps, F.lit(0))
     results = {
         "n_tokens": tokens,
         "n_known": partial.words - F.coalesce(joined.unknown, F.lit(0)) + int(ends > 0),

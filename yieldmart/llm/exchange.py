@@ -3,7 +3,7 @@
 The objective is the likelihood of the class bigram model of Brown et al. (1992). Words are dealt into stripes,
 and a stripe holds the counts of all left and right neighbours of its words. In each step, the tasks move some
 of their words to the class that raises the likelihood most, and the class counts are then taken anew. Only the
-class of each word and the square of class counts are broadcast or gathered.
+class of each word, a byte for up to 256 classes, and the square of class counts are broadcast or gathered.
 """
 
 from __future__ import annotations
@@ -14,19 +14,25 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yieldmart.llm.tasks import Batches, Columns, each_row, map_batches
+from yieldmart.llm.tasks import Batches, Columns, each_row, even_ranges, map_batches, run_starts
 from yieldmart.session import shuffle_partitions
 
 STRIPE_SCHEMA = "stripe int, followers binary, precursors binary"
 
-_STRIPE_WORDS = 128
+# Stripes are small until there are enough to share out. Then they grow, and at their largest their number does.
+_SMALL_STRIPE_WORDS, _ENOUGH_STRIPES, _LARGE_STRIPE_WORDS = 128, 128, 2**15
+# A task adds up the cells that it has read of a stripe when this many are waiting.
+_PENDING_CELLS = 2**21
 # Stripes from this many tasks are added up first, so that no task has to read a stripe from all of them.
 _FAN_IN = 256
 # Words that move in one step do not see each other's moves, so a sweep takes them in this many turns.
 _TURNS = 3
+# Within a stripe, rare words move in blocks, which hold at most about this share and this number of all tokens.
+_BLOCK_SHARE, _BLOCK_TOKENS = 2**-10, 2**13
 
 
 def _pack(cells: np.ndarray, counts: np.ndarray) -> bytes:
@@ -42,6 +48,14 @@ def _unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.cumsum(gaps), counts
 
 
+def _added(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The sum of several lists of sorted cells with their counts."""
+    cells, counts = map(np.concatenate, zip(*parts, strict=True))
+    order = np.argsort(cells, kind="stable")
+    starts = np.flatnonzero(run_starts(cells[order]))
+    return cells[order[starts]], np.add.reduceat(counts[order], starts)
+
+
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
@@ -69,6 +83,57 @@ def move_gains(transitions: np.ndarray, following: np.ndarray, preceding: np.nda
     return lines + corner - as_first - as_second
 
 
+def _side_gains(
+    transitions: np.ndarray, own: np.ndarray, following: np.ndarray, preceding: np.ndarray, doubled: np.ndarray
+) -> np.ndarray:
+    """The part of :func:`block_gains` that comes from the pairs in which the words stand first."""
+    words, class_count = np.arange(len(own)), len(transitions)
+    word, other = np.divmod(np.flatnonzero(following > 0), class_count)
+    pairs = following[word, other]
+
+    # Equal counts of a neighbouring class gain the same for all words, and most counts are one.
+    gains = (following == 1).astype(float) @ _gain(transitions.T, 1)
+    several = pairs > 1
+    kinds, kind = np.unique(pairs[several].astype(np.int64) * class_count + other[several], return_inverse=True)
+    by_kind = _gain(transitions.T[kinds % class_count], kinds[:, None] // class_count)
+    starts = np.flatnonzero(run_starts(word[several]))
+    gains[word[several][starts]] += np.add.reduceat(by_kind[kind], starts)
+
+    # Leaving its class takes a word's counts out of that class's column and row.
+    inside = np.flatnonzero(following[words, own])
+    column, added = transitions.T[own[inside]], following[inside, own[inside], None]
+    gains[inside] += _gain(column - preceding[inside], added) - _gain(column, added)
+    rest = transitions[own[word], other] - pairs - (other == own[word]) * (preceding[word, other] + doubled[word])
+    staying = np.bincount(word, _gain(rest, pairs), len(own))
+
+    margins, tokens = transitions.sum(axis=1), np.bincount(word, pairs, len(own)) + doubled
+    sizes, size = np.unique(tokens, return_inverse=True)
+    gains -= _gain(margins, sizes[:, None])[size]
+    gains[words, own] = staying - _gain(margins[own] - tokens, tokens)
+    return gains
+
+
+def block_gains(
+    transitions: np.ndarray, own: np.ndarray, following: np.ndarray, preceding: np.ndarray, doubled: np.ndarray
+) -> np.ndarray:
+    """For each of several words, the :func:`move_gains` after it alone has left its ``own`` class.
+
+    The work goes by the classes that a word does neighbour, which are few for a rare one.
+    """
+    if len(own) == 1:
+        without = transitions - _pairs_of(own, following, preceding, doubled)
+        return move_gains(without, following[0], preceding[0], doubled[0])[None]
+    gains = _side_gains(transitions, own, following, preceding, doubled)
+    gains += _side_gains(transitions.T, own, preceding, following, doubled)
+    on_both_sides = (following > 0) & (preceding > 0) | (doubled > 0)[:, None]
+    word, target = np.divmod(np.flatnonzero(on_both_sides), len(transitions))
+    after, before = following[word, target], preceding[word, target]
+    within = after + before + doubled[word]
+    diagonal = transitions[target, target] - (target == own[word]) * within
+    gains[word, target] += _gain(diagonal, within) - _gain(diagonal, after) - _gain(diagonal, before)
+    return gains
+
+
 @dataclass(frozen=True)
 class Clustering:
     """Sorts the words below ``word_count`` into ``class_count`` classes. The first ``fixed`` each keep their own."""
@@ -79,19 +144,20 @@ class Clustering:
 
     @property
     def _stripe_count(self) -> int:
-        return -(-self.word_count // _STRIPE_WORDS)
+        small, large = (-(-self.word_count // words) for words in (_SMALL_STRIPE_WORDS, _LARGE_STRIPE_WORDS))
+        return max(min(small, _ENOUGH_STRIPES), large)
 
     def _words(self, stripe: int) -> np.ndarray:
         return np.arange(stripe, self.word_count, self._stripe_count)
 
     def count_pairs(self, first: np.ndarray, second: np.ndarray) -> Columns:
         """Rows of :data:`STRIPE_SCHEMA` with the counts of some pairs of neighbouring words."""
-        stripe_cells = _STRIPE_WORDS * self.word_count
-        places, stripes = np.divmod(np.arange(self.word_count), self._stripe_count)
-        first_cell = stripes * stripe_cells + places * self.word_count
+        stripe_cells = len(self._words(0)) * self.word_count
 
         def striped(words: np.ndarray, neighbours: np.ndarray) -> list[bytes]:
-            cells, counts = np.unique(first_cell[words] + neighbours, return_counts=True)
+            places, stripes = np.divmod(words.astype(np.int64), self._stripe_count)
+            cells = stripes * stripe_cells + places * self.word_count + neighbours
+            cells, counts = np.unique(cells, return_counts=True)
             bounds = np.searchsorted(cells, np.arange(1, self._stripe_count) * stripe_cells)
             return list(map(_pack, np.split(cells % stripe_cells, bounds), np.split(counts, bounds)))
 
@@ -102,11 +168,13 @@ class Clustering:
 
         def add(batches: Batches) -> Iterator[Columns]:
             for stripe, rows in groupby(each_row(batches), itemgetter(0)):
-                totals = np.zeros((2, _STRIPE_WORDS * self.word_count), np.int64)
+                sides = [], []
                 for row in rows:
-                    for total, (cells, counts) in zip(totals, map(_unpack, row[1:]), strict=True):
-                        total[cells] += counts
-                yield [stripe], *[[_pack(np.flatnonzero(total), total[total != 0])] for total in totals]
+                    for parts, packed in zip(sides, row[1:], strict=True):
+                        parts.append(_unpack(packed))
+                        if sum(len(cells) for cells, _ in parts[1:]) >= _PENDING_CELLS:
+                            parts[:] = [_added(parts)]
+                yield [stripe], *[[_pack(*_added(parts))] for parts in sides]
 
         def summed(rows: DataFrame, task: Column) -> DataFrame:
             dealt = rows.withColumn("task", task.cast("int")).repartitionById(partitions, "task").drop("task")
@@ -127,60 +195,69 @@ class Clustering:
         table = np.bincount(places * width + columns, counts, len(words) * width).reshape(-1, width)
         return table[:, :-1], table[:, -1]
 
-    def transitions(self, stripes: DataFrame, classes: np.ndarray) -> np.ndarray:
+    def transitions(self, stripes: DataFrame, classes: Broadcast) -> np.ndarray:
         """How often each class is followed by each class."""
 
         def count(batches: Batches) -> Iterator[Columns]:
-            totals = np.zeros((self.class_count, self.class_count))
+            totals = np.zeros(self.class_count**2)
             for stripe, followers in each_row(batches):
-                own = classes[self._words(stripe)]
-                following, doubled = self._by_class(stripe, followers, classes)
-                np.add.at(totals, own, following)
-                np.add.at(totals, (own, own), doubled)
+                cells, counts = _unpack(followers)
+                places = cells // self.word_count
+                rows = classes.value[self._words(stripe)].astype(np.int64) * self.class_count
+                columns = classes.value[cells - places * self.word_count]
+                totals += np.bincount(rows[places] + columns, counts, len(totals))
             yield np.flatnonzero(totals), totals[totals != 0]
 
         counted = map_batches(stripes.select("stripe", "followers"), count, "cell long, pairs double")
         cells, pairs = (column.to_numpy() for column in counted.groupBy("cell").sum("pairs").toArrow().columns)
         return np.bincount(cells, pairs, self.class_count**2).astype(float).reshape(self.class_count, -1)
 
-    def _exchanged(self, stripes: DataFrame, classes: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    def _exchanged(self, stripes: DataFrame, classes: Broadcast, transitions: np.ndarray) -> np.ndarray:
         """The classes after each word of ``stripes`` has moved to its best. Stripes start from the same counts."""
+        block_tokens = int(np.clip(transitions.sum() * _BLOCK_SHARE, 1, _BLOCK_TOKENS))
 
         def exchange(batches: Batches) -> Iterator[Columns]:
             for stripe, followers, precursors in each_row(batches):
                 words, counts = self._words(stripe), transitions.copy()
-                following, doubled = self._by_class(stripe, followers, classes)
-                preceding, _ = self._by_class(stripe, precursors, classes)
-                chosen = classes[words]
-                for place in np.flatnonzero(words >= self.fixed):
-                    neighbours = following[place], preceding[place], doubled[place]
-                    _shift(counts, chosen[place], *neighbours, sign=-1)
-                    chosen[place] = self.fixed + np.argmax(move_gains(counts, *neighbours)[self.fixed :])
-                    _shift(counts, chosen[place], *neighbours, sign=1)
-                yield words, chosen
-
-        moves = map_batches(stripes, exchange, "word int, class int").toArrow()
-        moved = classes.copy()
-        moved[moves["word"].to_numpy()] = moves["class"].to_numpy()
+                following, doubled = self._by_class(stripe, followers, classes.value)
+                preceding, _ = self._by_class(stripe, precursors, classes.value)
+                chosen, first = classes.value[words], np.searchsorted(words, self.fixed)
+                tokens = (following.sum(axis=1) + doubled).astype(np.int64)
+                for start, stop in even_ranges(tokens[first:], block_tokens):
+                    block = slice(first + start, first + stop)
+                    neighbours = following[block], preceding[block], doubled[block]
+                    gains = block_gains(counts, chosen[block], *neighbours)
+                    counts -= _pairs_of(chosen[block], *neighbours)
+                    chosen[block] = self.fixed + np.argmax(gains[:, self.fixed :], axis=1)
+                    counts += _pairs_of(chosen[block], *neighbours)
+                yield [stripe], [chosen.tobytes()]
+
+        moved = classes.value.copy()
+        for stripe, chosen in map_batches(stripes, exchange, "stripe int, classes binary").collect():
+            moved[self._words(stripe)] = np.frombuffer(chosen, moved.dtype)
         return moved
 
     def fit(self, stripes: DataFrame, sweeps: int) -> tuple[np.ndarray, np.ndarray]:
         """The class of each word and the class transition counts, of the best clustering met in ``sweeps``."""
-        words = np.arange(self.word_count)
-        classes = np.where(words < self.fixed, words, self.fixed + words % (self.class_count - self.fixed))
-        best = current = classes, self.transitions(stripes, classes)
+        context = stripes.sparkSession.sparkContext
+        free = np.arange(self.fixed, self.class_count).astype(np.min_scalar_type(self.class_count - 1))
+        classes = np.tile(free, self.word_count // len(free) + 1)[: self.word_count]
+        classes[: self.fixed] = np.arange(self.fixed)
+        shared = context.broadcast(classes)
+        transitions = self.transitions(stripes, shared)
+        best = classes, transitions
         turns = min(_TURNS, self._stripe_count)
         for step in range(sweeps * turns):
-            classes = self._exchanged(stripes.where(F.col("stripe") % turns == step % turns), *current)
-            current = classes, self.transitions(stripes, classes)
-            best = max(best, current, key=lambda state: likelihood(state[1]))
+            classes = self._exchanged(stripes.where(F.col("stripe") % turns == step % turns), shared, transitions)
+            shared.destroy()
+            shared = context.broadcast(classes)
+            transitions = self.transitions(stripes, shared)
+            best = max(best, (classes, transitions), key=lambda state: likelihood(state[1]))
+        shared.destroy()
         return best
 
 
-def _shift(
-    transitions: np.ndarray, own: int, following: np.ndarray, preceding: np.ndarray, doubled: float, sign: int
-) -> None:
-    """Add a word's counts to its class, or take them out."""
-    transitions[own] += sign * following
-    transitions[:, own] += sign * preceding
-    transitions[own, own] += sign * doubled
+def _pairs_of(own: np.ndarray, following: np.ndarray, preceding: np.ndarray, doubled: np.ndarray) -> np.ndarray:
+    """What some words add to the transition counts while they are in their ``own`` classes."""
+    members = np.eye(following.shape[1])[own]
+    return members.T @ following + preceding.T @ members + np.diag(doubled @ members)
