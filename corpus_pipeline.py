@@ -25,7 +25,8 @@ from yieldmart.session import build_session, size_shuffles
 from yieldmart.sinks.scratch import Scratch
 from yieldmart.sources.tables import require_path, table_path
 
-# Fifty short words with their spaces. Stock phrases and license lines are shorter, and stay.
+# A passage is long when it reaches either size. Stock phrases and license lines are shorter, and stay.
+PASSAGE_WORDS = 51
 PASSAGE_BYTES = 250
 # Stored bytes of documents per shuffle partition. Their sketches and passages take several times as much.
 BYTES_PER_PARTITION = 10**7
@@ -51,7 +52,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every long passage that occurs more than once, and drop documents that lose all their words."""
     had_words, has_words = spare_name("had_words"), F.col("text").rlike(WORD)
-    shortened = remove_repeats(docs.withColumn(had_words, has_words), window=PASSAGE_BYTES)
+    shortened = remove_repeats(docs.withColumn(had_words, has_words), window=PASSAGE_BYTES, words=PASSAGE_WORDS)
     return _with_current_length(shortened.where(has_words.eqNullSafe(F.col(had_words))).drop(had_words))
 
 

@@ -39,6 +39,24 @@ def test_every_stage_takes_effect_and_clean_texts_arrive_whole(spark, tmp_path):
     }
 
 
+def test_repeats_of_over_fifty_words_go_however_short_the_words_are(spark):
+    def short(letter, count):
+        return " ".join(f"{letter}{place}" for place in range(count))
+
+    tiny, accented, fifty = " ".join("abc" * 17), "é\n" + short("e", 55), short("f", 50)
+    left, right = short("l", 30), short("r", 30)
+    shortened = {
+        tiny: None,
+        f"one {tiny} two": "one  two",
+        f"three {accented} four\t{accented}": "three  four\t",
+    }
+    # Two short repeats side by side are no long one, and no run reaches from one text into the next.
+    whole = [fifty, f"five {fifty} six", left, right, f"{left} {right}", short("u", 51), None, ""]
+    docs = documents(spark, [*shortened, *whole]).coalesce(1)
+    rows = corpus_pipeline.cut_repeated_passages(spark, docs, "").orderBy("doc_id").collect()
+    assert [row.text for row in rows] == [*filter(None, shortened.values()), *whole]
+
+
 @pytest.mark.parametrize(("stage", "kept"), [(0, 2), (1, 7), (2, 6), (3, 8)])
 def test_cleaning_stages_take_odd_rows_and_keep_the_columns(spark, stage, kept):
     """The twins of 55 words alone pass the rules, count as one group, and are wholly a repeated passage."""

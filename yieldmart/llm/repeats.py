@@ -7,6 +7,9 @@ transforms of their groups and merge them (:mod:`yieldmart.llm.bwt`), which deci
 
 A group that is too large for a task, as under a boilerplate line, is cut again by longer anchors. The last
 anchor is the whole window, which leaves one distinct passage per group, so nothing is ever capped.
+
+Repeats can also be bounded in words. The runs of that many words that are shorter than the window are few in
+prose, and are matched by their digests.
 """
 
 from __future__ import annotations
@@ -24,7 +27,17 @@ from yieldmart.functions.columns import named
 from yieldmart.llm.anchors import cut_passages
 from yieldmart.llm.bwt import repeated_runs
 from yieldmart.llm.corpus import attach, merged_spans, one_per_key, spare_name, text_key, text_or_empty
-from yieldmart.llm.tasks import Batches, Columns, each_row, in_slices, map_batches, raw_bytes, staged, with_mapped
+from yieldmart.llm.tasks import (
+    Batches,
+    Columns,
+    each_row,
+    in_slices,
+    map_batches,
+    raw_bytes,
+    run_starts,
+    staged,
+    with_mapped,
+)
 from yieldmart.operators.joins import lookup
 from yieldmart.session import shuffle_partitions
 from yieldmart.sinks.scratch import Scratch, materialize
@@ -34,6 +47,8 @@ GROUP_BYTES = 2**20
 
 # Whole groups are merged together until they reach this size, at which their arrays still fit a core's cache.
 _MERGE_BYTES = 2**17
+# A text of very short words has a run for every second byte, so it is read in small slices.
+_WORD_SLICE_BYTES = 2**19
 
 
 def _whole_groups(variants: Iterable[tuple]) -> Iterator[list[tuple]]:
@@ -126,14 +141,41 @@ class _RepeatSearch:
         return placed.select("key", (F.col("start") + F.col("shift")).alias("start"), "windows")
 
 
-def _spans_by_text(docs: DataFrame, window: int, group_bytes: int, name: str) -> DataFrame:
+def _short_word_runs(texts: DataFrame, words: int, window: int) -> DataFrame:
+    """Every run of ``words`` whole words with fewer than ``window`` bytes, as ``key, start, end`` and its digest."""
+
+    def find(batches: Batches) -> Iterator[Columns]:
+        for batch in in_slices(batches, _WORD_SLICE_BYTES):
+            data, offsets = raw_bytes(batch["data"])
+            in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+            edges = np.append(run_starts(in_word), True)
+            edges[offsets] = True
+            ends = np.flatnonzero(edges[1:] & in_word)[words - 1 :] + 1
+            starts = np.flatnonzero(edges[:-1] & in_word)[: len(ends)]
+            owners = np.searchsorted(offsets, starts, "right") - 1
+            wanted = (ends - starts < window) & (ends <= offsets[owners + 1])
+            owners, starts, ends = owners[wanted], starts[wanted], ends[wanted]
+            slices = map(slice, starts.tolist(), ends.tolist())
+            variants = [xxh3_128_digest(run) for run in map(memoryview(data).__getitem__, slices)]
+            yield batch["key"].take(owners), starts - offsets[owners], ends - offsets[owners], variants
+
+    return map_batches(texts.select("data", "key"), find, "key binary, start int, end int, variant binary")
+
+
+def _spans_by_text(docs: DataFrame, window: int, group_bytes: int, name: str, words: int | None = None) -> DataFrame:
     if window < 1:
         raise ValueError("A window has at least one byte.")
+    if words is not None and words < 1:
+        raise ValueError("A run has at least one word.")
     texts = docs.select(text_key().alias("key"), F.col("text").cast("binary").alias("data"), F.lit(1).alias("copies"))
     anchor_lengths = sorted({-(-window // 4), window - window // 16, window})
     with staged(docs.sparkSession, "repeats") as scratch:
         runs = _RepeatSearch(scratch, window, group_bytes).runs(texts.where(F.length("data") >= window), anchor_lengths)
         covered = runs.select("key", "start", (F.col("start") + F.col("windows") + (window - 1)).alias("end"))
+        if words is not None:
+            short = scratch.keep(_short_word_runs(texts, words, window))
+            repeated = short.groupBy("variant").count().where(F.col("count") > 1)
+            covered = covered.union(lookup(short, repeated, "variant").select("key", "start", "end"))
         return materialize(merged_spans(covered.distinct(), name), "repeated-spans")
 
 
@@ -158,9 +200,14 @@ def find_repeats(docs: DataFrame, window: int = WINDOW_BYTES, group_bytes: int =
     return with_mapped(marked, inputs, cut, "repeats array<struct<start: int, end: int>>, kept binary")
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, group_bytes: int = GROUP_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, window: int = WINDOW_BYTES, group_bytes: int = GROUP_BYTES, words: int | None = None
+) -> DataFrame:
     """``docs`` with the repeats of :func:`find_repeats` cut out of each ``text``.
 
+    With ``words``, every run of that many whole words that occurs again byte for byte goes too, however few bytes
+    it has. Words lie between ASCII white space.
+
     A character that loses some of its bytes goes entirely, so the result is valid text. Texts without a
     repeat, null ones too, and all other columns are unchanged.
     """
@@ -170,7 +217,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, group_bytes: int
         return [pa.array(shortened, pa.string(), mask=texts.is_null().to_numpy(zero_copy_only=False))]
 
     name = spare_name("repeats")
-    marked = attach(docs, text_key(), _spans_by_text(docs, window, group_bytes, name))
+    marked = attach(docs, text_key(), _spans_by_text(docs, window, group_bytes, name, words))
     cleaned = with_mapped(marked, [F.col("text"), F.coalesce(name, F.array())], cut, "text string", drop=[name])
     return cleaned.select(*map(named, docs.columns))
 
