@@ -21,6 +21,7 @@ from tests.support import sample_data
 from yieldmart.llm.class_model import ModelSettings, score_texts, train_class_model
 from yieldmart.llm.exchange import block_gains, likelihood, move_gains
 from yieldmart.llm.queries import language_model_scores
+from yieldmart.llm.tasks import SLICE_BYTES
 
 END = b" "
 # A made-up language in which the words of three kinds take turns.
@@ -144,6 +145,15 @@ def test_scores_are_the_model_probabilities_and_these_sum_to_one(spark):
         assert row.score == pytest.approx(sum(map(log10, map(probability, [END, *tokens], tokens))))
 
 
+def test_texts_beyond_the_first_slice_of_a_batch_are_scored_by_their_own_words(spark):
+    training = [prose(seed, 20 + seed) for seed in range(30)]
+    model = train_class_model(documents(spark, training), ModelSettings(classes=4, sweeps=1))
+    texts = [f"{text.upper()}\n" * 800 for text in training]
+    assert sum(map(len, texts)) > SLICE_BYTES
+    rows = sorted(score_texts(documents(spark, texts).coalesce(1), model).collect())
+    assert_base_scores(rows, texts, training)
+
+
 def test_a_model_without_training_texts_knows_nothing(spark):
     model = train_class_model(documents(spark, []), ModelSettings(sweeps=1))
     rows = scored(spark, [None, "a b"], model)

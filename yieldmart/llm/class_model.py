@@ -21,7 +21,17 @@ from pyspark.sql import functions as F
 
 from yieldmart.llm.corpus import attach, spare_name
 from yieldmart.llm.exchange import STRIPE_SCHEMA, Clustering
-from yieldmart.llm.tasks import Batches, Columns, in_slices, map_batches, offsets_of, staged, with_mapped
+from yieldmart.llm.tasks import (
+    Batches,
+    Columns,
+    byte_strings,
+    in_slices,
+    map_batches,
+    offsets_of,
+    raw_bytes,
+    staged,
+    with_mapped,
+)
 from yieldmart.operators.joins import lookup
 from yieldmart.sinks.scratch import Scratch, materialize
 
@@ -86,7 +96,9 @@ class _Words(NamedTuple):
 
     @classmethod
     def of(cls, texts: pa.Array) -> _Words:
-        split = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.large_string()).fill_null("")))
+        # Arrow lower-cases the wrong bytes of a slice that has been cast, unless its offsets start at zero.
+        from_zero = byte_strings(*raw_bytes(texts)).view(pa.large_string())
+        split = pc.ascii_split_whitespace(pc.ascii_lower(from_zero))
         is_word = pc.binary_length(split.values).to_numpy() > 0
         words = split.values.filter(is_word).dictionary_encode()
         return cls(words.dictionary, words.indices.to_numpy(), offsets_of(is_word)[split.offsets.to_numpy()])
