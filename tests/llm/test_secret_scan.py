@@ -29,7 +29,7 @@ COLUMNS = ("doc_id", "n_assign", "n_access", "n_hex", "base_sha256")
 
 def plain_report(doc_id, text):
     spans = sorted(
-        (match.start(group), order, kind, match.end(group))
+        (match.start(), order, kind, match.end())
         for order, (kind, pattern, group, least) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -57,6 +57,14 @@ def test_odd_and_long_texts_match_a_plain_scan(spark, tmp_path):
     assert values(report, *COLUMNS) == [plain_report(*row) for row in enumerate(texts)]
 
 
+def test_an_assignment_is_reported_from_its_keyword(spark, tmp_path):
+    texts = [f"😀 Token = '{HEX}'", f"{HEX}apikey={ACCESS}", f"Bearer {'x' * 20}"]
+    report = secret_report(spark, stored(documents(spark, texts), tmp_path))
+    base = ["assign:2:27,hex:11:27", "hex:0:17,assign:16:41,access:23:41"]
+    expected = [*[(spans, sha256(spans)) for spans in base], ("bearer:7:27", sha256(""))]
+    assert values(report, "spans", "base_sha256") == sorted(expected)
+
+
 def test_many_owners_make_an_example_and_many_copies_by_one_do_not(spark):
     examples = [(place, f"{ACCESS} {PREFIXED}", f"owner{place % 3}") for place in range(5)]
     leaks = [(place, f"{HEX} {PREFIXED}1", "owner0") for place in range(5, 50)]

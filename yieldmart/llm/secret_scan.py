@@ -66,6 +66,7 @@ def _matches(text: Column, detector: Detector, size_of: SizeOf) -> Column:
             place=place,
             advance=item.found.advance,
             length=size_of(item.secret),
+            match_length=size_of(item.found.match),
             secret_hash=F.when(F.length(item.secret) >= detector.min_length, digest(item.secret)),
         )
 
@@ -99,7 +100,8 @@ def _located(candidates: DataFrame) -> DataFrame:
     """The spans of each distinct text. Copies are merged first, so a window never exceeds one text."""
     end = F.sum("advance").over(Window.partitionBy("key", "detector").orderBy("place"))
     spans = candidates.drop("owner", "repository").distinct().withColumn("end", end.cast("int"))
-    return spans.where(F.col("secret_hash").isNotNull()).withColumn("start", F.col("end") - F.col("length"))
+    starts = {"start": F.col("end") - F.col("length"), "match_start": F.col("end") - F.col("match_length")}
+    return spans.where(F.col("secret_hash").isNotNull()).withColumns(starts)
 
 
 def _findings(candidates: DataFrame, example_owners: int, example_repositories: int) -> DataFrame:
@@ -108,7 +110,7 @@ def _findings(candidates: DataFrame, example_owners: int, example_repositories:
         candidates = scratch.keep(candidates)
         spans = lookup(_located(candidates), _ownership(candidates), "secret_hash").withColumn("is_example", is_example)
         reported = spans.where((F.col("detector") < len(BASE_DETECTORS)) | ~F.col("is_example"))
-        return materialize(reported.drop("secret_hash", "place", "advance", "length"), "secret-spans")
+        return materialize(reported.drop("secret_hash", "place", "advance", "length", "match_length"), "secret-spans")
 
 
 def scan_secrets(
@@ -122,13 +124,14 @@ def scan_secrets(
 
     A secret has a ``kind``, a ``start`` and an exclusive ``end`` in code points, the number of ``owners``
     and ``repositories`` that hold the same value, and ``is_example`` if both reach their thresholds.
+    ``match_start`` is where its whole match begins, such as the keyword before an assigned value.
 
     A null or empty text has no secrets, and long texts are scanned whole. A null owner or repository
     counts as one more of them. Repeated rows stay and add no holder. An empty table gives no rows. Other
     columns pass through, except that one named ``secrets`` is replaced.
     """
-    kind = F.array(*[F.lit(detector.kind) for detector in DETECTORS])[F.col("detector")]
-    span = F.struct("start", "detector", "end", kind.alias("kind"), "owners", "repositories", "is_example")
+    kind = F.array(*[F.lit(detector.kind) for detector in DETECTORS])[F.col("detector")].alias("kind")
+    span = F.struct("start", "detector", "end", kind, "owners", "repositories", "is_example", "match_start")
     findings = _findings(_candidates(docs, owner, repository, F.length), example_owners, example_repositories)
     per_text = findings.groupBy("key").agg(F.sort_array(F.collect_list(span)).alias("secrets"))
     return attach(docs, text_key(), per_text).withColumn("secrets", F.coalesce("secrets", F.array()))
