@@ -5,12 +5,14 @@ from pathlib import Path
 
 import pytest
 
+from tests.llm.support import physical_plan
 from tests.support import add_rows, chart, point, pool, record, report_of, response, values
 from yieldmart import filesystem
 from yieldmart.errors import DataQualityError, MissingDatasetError
 from yieldmart.plans import load, recovery, schedule
 from yieldmart.sinks.facts import PublishedFacts
 from yieldmart.sinks.load_log import LoadLog
+from yieldmart.sinks.tables import SwapTable
 from yieldmart.sinks.workspace import Workspace
 
 JULY = {day: date(2025, 7, day) for day in range(1, 5)}
@@ -55,6 +57,20 @@ def test_logged_loads_land_once_a_day_and_survive_a_stop(spark, tables, out_dir,
     assert values(spark.read.parquet(f"{out_dir}/published/facts"), "tvl_usd") == [1]
 
 
+def test_the_fetched_points_are_landed_without_a_broadcast(spark, tables, out_dir, monkeypatch):
+    data_dir = tables(pool_responses=[response(1, [record("p")])], chart_responses=[chart(1, "p", ("2025-07-01", 1))])
+    plans, replace = {}, SwapTable.replace
+
+    def watched(table, rows, **notes):
+        plans[Path(table.path).name] = physical_plan(rows)
+        replace(table, rows, **notes)
+
+    monkeypatch.setattr(SwapTable, "replace", watched)
+    log = schedule.logged_daily_load(spark, data_dir, out_dir, day=JULY[1], now=NOW)
+    assert values(log, "dataset", "row_count") == [("facts", 1), ("pools", 1), ("tvl", 1)]
+    assert "Broadcast" not in plans["landed_tvl"]
+
+
 def test_recovery_restores_the_latest_complete_backup_and_catches_up(spark, tables, out_dir, stop_at):
     data_dir = tables(pools=[pool("p")], pool_points=[point("p", "2025-07-01", 1)])
     with pytest.raises(MissingDatasetError, match="no complete backup"):

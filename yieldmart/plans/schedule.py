@@ -12,7 +12,7 @@ from yieldmart.functions.times import instant
 from yieldmart.jobs import job
 from yieldmart.operators import audit
 from yieldmart.operators.facts import build_facts, pool_dimension
-from yieldmart.operators.joins import in_projects, lookup
+from yieldmart.operators.joins import in_projects
 from yieldmart.operators.quality import daily_gate
 from yieldmart.operators.versions import versioned_facts
 from yieldmart.plans import series, versioning
@@ -89,8 +89,8 @@ def logged_daily_load(
         return pool_dimension(records.read().where("is_newest"), *FACT_ATTRIBUTES)
 
     def land_points() -> None:
-        fetched = responses.latest_chart_points(responses.read_charts(spark, data_dir))
-        points.replace(lookup(fetched, dimension(), "pool_id").select(*LANDED_POINTS.names))
+        fetched = responses.latest_chart_points(responses.read_charts(spark, data_dir), pools=dimension())
+        points.replace(fetched.select(*LANDED_POINTS.names))
 
     landed = []
     is_recent = F.col("loaded_at") > instant(now - timedelta(hours=audit.MAX_AGE_HOURS))
