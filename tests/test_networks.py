@@ -8,8 +8,10 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from tests.llm.support import physical_plan
 from tests.support import pool, sample_data, values
 from yieldmart.plans import networks
+from yieldmart.sinks import scratch
 from yieldmart.sinks.scratch import Scratch
 
 
@@ -70,6 +72,19 @@ def test_centrality_is_within_a_percent_of_the_exact_solution(spark, data_dir):
     assert [row[3] for row in found] == pytest.approx(exact, rel=0.01)
 
 
+def test_centrality_takes_no_table_through_the_driver(spark, tables, monkeypatch):
+    data_dir = tables(pools=[pool(pair, underlying_tokens=list(pair)) for pair in ("ab", "bc", "ca")])
+    plans, save = [], scratch.save_parquet
+
+    def watched(rows, path):
+        plans.append(physical_plan(rows))
+        return save(rows, path)
+
+    monkeypatch.setattr(scratch, "save_parquet", watched)
+    assert values(networks.token_centrality(spark, data_dir), "score") == pytest.approx([1, 1, 1])
+    assert plans and not any("Broadcast" in plan for plan in plans)
+
+
 def test_a_route_of_300_hops_takes_few_passes(spark, tables, stop_at):
     links = pairwise(["t000", *[f"t{number:03}" for number in range(301)]])
     data_dir = tables(pools=[pool(f"p{number}", underlying_tokens=list(pair)) for number, pair in enumerate(links)])

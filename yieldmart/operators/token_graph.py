@@ -80,12 +80,17 @@ def hops_to_hub(listing: DataFrame) -> DataFrame:
         return materialize(lookup(reached, hubs, "chain").select(*TOKEN, *route), "hops")
 
 
+def _shuffled(table: DataFrame) -> DataFrame:
+    """Have ``table`` joined on the executors. A broadcast would take it through the driver, and again in every step."""
+    return table.hint("merge")
+
+
 def _neighbour_counts(holdings: DataFrame, members: DataFrame) -> DataFrame:
     """The exact number of ``neighbours`` of each ``node``: the bitmaps of its baskets' ``members``, ORed."""
     bitmaps = members.groupBy("basket", F.bitmap_bucket_number("number").alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("bitmap")
     )
-    united = lookup(holdings.select("node", "basket"), bitmaps, "basket").groupBy("node", "bucket")
+    united = lookup(holdings.select("node", "basket"), _shuffled(bitmaps), "basket").groupBy("node", "bucket")
     per_bucket = united.agg(F.bitmap_count(F.bitmap_or_agg("bitmap")).alias("met"))
     return per_bucket.groupBy("node").agg((F.sum("met") - 1).alias("neighbours"))
 
@@ -120,10 +125,10 @@ def _scores(holdings: DataFrame, scratch: Scratch, tolerance: float) -> DataFram
     weights = _chebyshev_weights(DAMPING)
     while True:
         for weight in islice(weights, STEPS_PER_WRITE):
-            baskets = lookup(holdings, nodes, "node").groupBy("basket").agg(paid_in)
-            inflows = lookup(holdings, baskets, "basket").groupBy("node").agg(drawn)
+            baskets = lookup(holdings, _shuffled(nodes), "node").groupBy("basket").agg(paid_in)
+            inflows = lookup(holdings, _shuffled(baskets), "basket").groupBy("node").agg(drawn)
             step = {"score": previous + weight * (target - previous), "previous": score, "residual": residual}
-            nodes = inflows.join(nodes, "node").withColumns(step).drop("drawn")
+            nodes = inflows.join(_shuffled(nodes), "node").withColumns(step).drop("drawn")
         nodes, state = scratch.keep_measured(nodes, residual=F.max("residual"))
         if (state["residual"] or 0) <= tolerance * BASE_SCORE:
             return nodes.select("node", previous.alias("score"))
@@ -146,12 +151,13 @@ def centrality(listing: DataFrame, tolerance: float = 0.009) -> DataFrame:
         # Numbered in this order, the tokens of a basket fall into few bitmaps.
         numbered = in_order(named, "chain", "largest").withColumn("number", F.monotonically_increasing_id() + 1)
         tokens = scratch.keep(numbered.drop("largest"))
-        members = lookup(by_token.where(shared), tokens, TOKEN)
+        members = lookup(by_token.where(shared), _shuffled(tokens), TOKEN)
         holdings = scratch.keep(members.groupBy("basket", "size", "pools", "node").agg(F.count("*").alias("tokens")))
         neighbours, scores = run_together(
             listing.sparkSession,
             lambda: scratch.keep(_neighbour_counts(holdings, members)),
             lambda: _scores(holdings, scratch, tolerance),
         )
-        scored = lookup(tokens, neighbours.join(scores, "node"), "node", "left").drop("node", "number")
+        per_node = neighbours.join(_shuffled(scores), "node")
+        scored = lookup(tokens, _shuffled(per_node), "node", "left").drop("node", "number")
         return materialize(scored.fillna({"neighbours": 0, "score": BASE_SCORE}), "centrality")
