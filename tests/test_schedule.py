@@ -3,11 +3,12 @@
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.support import physical_plan
-from tests.support import add_rows, chart, point, pool, record, report_of, response, values
-from yieldmart import filesystem
+from tests.support import add_rows, chart, files_in, point, pool, record, report_of, response, values
+from yieldmart import filesystem, session
 from yieldmart.errors import DataQualityError, MissingDatasetError
 from yieldmart.plans import load, recovery, schedule
 from yieldmart.sinks.facts import PublishedFacts
@@ -33,6 +34,22 @@ def test_the_fact_stage_reads_only_what_the_others_stored(spark, tables, out_dir
     assert values(schedule.scheduled_fact_cycle(spark, f"{data_dir}/nowhere", out_dir, facts_only=True)) == facts
 
 
+def test_the_cycle_sorts_in_tasks_of_bounded_size_and_compresses_its_output(spark, tables, out_dir, monkeypatch):
+    names = [f"p{number:03}" for number in range(300)]
+    points = [point(name, f"2025-07-01T{hour:02}:00:00Z") for hour in range(10) for name in names]
+    data_dir = tables(pool_snapshots=[pool(name, snapshot_date=JULY[1]) for name in names], pool_points=points)
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100, raising=False)
+    assert schedule.scheduled_fact_cycle(spark, data_dir, out_dir).count() == len(points)
+
+    for table in ("state/resumed_series", "model/versioned_facts/rows", "published/versioned_facts"):
+        footers = [pq.read_metadata(file) for file in files_in(f"{out_dir}/{table}")]
+        assert max(footer.num_rows for footer in footers) < 300
+        assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
+    export = Path(out_dir, "exports/resumed_series")
+    assert {file.suffix for file in export.glob("part-*")} == {".gz"}
+    assert values(spark.read.json(str(export)), "ts", "pool_id") == [(row["ts"], row["pool_id"]) for row in points]
+
+
 def test_logged_loads_land_once_a_day_and_survive_a_stop(spark, tables, out_dir, stop_at):
     data_dir = tables(
         pool_responses=[response(1, [record("p"), record("moved")]), response(2, [record("moved", project="beta")])],

@@ -34,6 +34,11 @@ def dated(points: DataFrame, first: date | None = None, last: date | None = None
     return with_day(points).where(F.col("day").isNotNull())
 
 
+def pool_by_pool(points: DataFrame) -> DataFrame:
+    """The same partitions with each pool's points together, so that a shuffle compresses away what they share."""
+    return points.sortWithinPartitions("pool_id")
+
+
 def in_text_range(points: DataFrame, start: str, end: str) -> DataFrame:
     """The points whose ``ts`` lies between the bounds inclusively, compared as text.
 

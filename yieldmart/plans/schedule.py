@@ -14,7 +14,6 @@ from yieldmart.operators import audit
 from yieldmart.operators.facts import build_facts, pool_dimension
 from yieldmart.operators.joins import in_projects
 from yieldmart.operators.quality import daily_gate
-from yieldmart.operators.versions import versioned_facts
 from yieldmart.plans import series, versioning
 from yieldmart.schemas import COUNT, FACT_ATTRIBUTES, FLAG, LISTING, SERIES, TEXT, declare
 from yieldmart.sinks.facts import PublishedFacts, gate_outcome
@@ -46,7 +45,7 @@ def scheduled_fact_cycle(
     for table, maker in ((dimension, "weekly_dimension_update"), (points, "resume_series_load")):
         if not table.exists():
             raise MissingDatasetError(f"Nothing is stored in {table.path}; run {maker} first")
-    facts = versioning.save_versioned_facts(workspace, versioned_facts(points.read(), dimension.read()), None, dry_run)
+    facts = versioning.save_versioned_facts(workspace, points.read(), dimension.read(), None, dry_run)
     return facts if dry_run else versioning.published_versioned_facts(workspace).read()
 
 

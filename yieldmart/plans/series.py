@@ -13,13 +13,13 @@ from yieldmart.jobs import job
 from yieldmart.operators.joins import lookup, stack
 from yieldmart.operators.ordering import in_ordered_ranges
 from yieldmart.operators.profiling import figures
-from yieldmart.operators.series import MERGE_ACTIONS, latest_readings, merge_readings
+from yieldmart.operators.series import MERGE_ACTIONS, latest_readings, merge_readings, pool_by_pool
 from yieldmart.plans import defaults
 from yieldmart.plans.transform import target_pools
 from yieldmart.schemas import FLAG, SERIES, TEXT, declare
-from yieldmart.session import run_together
+from yieldmart.session import run_together, sized_for
 from yieldmart.sinks.day_cache import DayCache
-from yieldmart.sinks.files import observed, save_json
+from yieldmart.sinks.files import observed, save_gzipped_json
 from yieldmart.sinks.scratch import Scratch
 from yieldmart.sinks.tables import SwapTable
 from yieldmart.sinks.workspace import Workspace
@@ -39,9 +39,11 @@ def resumed_series(workspace: Workspace) -> SwapTable:
 
 
 def _export_once(workspace: Workspace, table: SwapTable) -> None:
-    """Write the saved series as JSON, unless its current content has been exported."""
+    """Write the saved series as gzipped JSON, unless its current content has been exported."""
     if "exported" not in table.marks():
-        workspace.export("resumed_series", table.read().sortWithinPartitions("ts", "pool_id"), save_json)
+        points = table.read()
+        with sized_for(workspace.spark, points.count()):
+            workspace.export("resumed_series", points.sortWithinPartitions("ts", "pool_id"), save_gzipped_json)
         table.mark("exported")
 
 
@@ -55,7 +57,7 @@ def resume_series_load(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Complete an interrupted load: keep the stored series and add the target pools that it lacks.
 
     Only the charts of those pools are parsed. ``is_new`` marks the points that this job added, in this
-    run or an earlier one. The result is saved in ``ts`` order as Parquet and as JSON, unless
+    run or an earlier one. The result is saved in ``ts`` order as Parquet and as gzipped JSON, unless
     nothing has changed since the last run.
     """
     workspace = Workspace.open(spark, out_dir, "resume_series_load")
@@ -70,7 +72,9 @@ def resume_series_load(spark: SparkSession, data_dir: str, out_dir: str | None =
         points = responses.latest_chart_points(responses.decode(fetched)).select(*SERIES.names)
         added, counted = scratch.keep_measured(points.withColumn("is_new", F.lit(True)))
         if counted["rows"] or saved.commit_note().get("inputs") != inputs:
-            saved.replace(in_ordered_ranges(stored.unionByName(added), "ts", "pool_id"), inputs=inputs)
+            combined = stored.unionByName(added)
+            with sized_for(spark, combined.count()):
+                saved.replace(in_ordered_ranges(pool_by_pool(combined), "ts", "pool_id"), inputs=inputs)
         _, extent, unfetched = run_together(
             spark,
             lambda: _export_once(workspace, saved),

@@ -12,9 +12,10 @@ from yieldmart.jobs import job
 from yieldmart.operators import versions
 from yieldmart.operators.joins import in_projects
 from yieldmart.operators.profiling import dimension_summary
+from yieldmart.operators.series import pool_by_pool
 from yieldmart.plans import defaults
 from yieldmart.schemas import MEASURES, POOL_VERSIONS, TOKEN_LISTS, VERSIONED_FACTS
-from yieldmart.session import run_together
+from yieldmart.session import run_together, sized_for
 from yieldmart.sinks.scratch import materialize
 from yieldmart.sinks.tables import PartedState, SlicedTable, SwapTable
 from yieldmart.sinks.workspace import Workspace
@@ -143,20 +144,23 @@ def versioned_day_facts(
     return versions.versioned_facts(read_table(spark, data_dir, "pool_points"), dimension, day, day)
 
 
-def save_versioned_facts(workspace: Workspace, facts: DataFrame, day: date | None, dry_run: bool) -> DataFrame:
+def save_versioned_facts(
+    workspace: Workspace, points: DataFrame, dimension: DataFrame, day: date | None, dry_run: bool
+) -> DataFrame:
     """Save and publish the facts of all days or of one, and return them as saved. A dry run does not publish."""
     table, order = saved_versioned_facts(workspace), ["day", "pool_id"]
     if day:
-        month = [day.year * 100 + day.month]
+        facts, month = versions.versioned_facts(points, dimension, day, day), [day.year * 100 + day.month]
         table.replace(table.read(month).where(F.col("day") != day).union(facts), month, order)
         saved = table.read(month).where(F.col("day") == day)
         if not dry_run:
             published_versioned_facts(workspace).replace_slice(day, saved)
     else:
-        table.replace(facts, order=order)
-        saved = table.read()
-        if not dry_run:
-            published_versioned_facts(workspace).replace(saved)
+        with sized_for(workspace.spark, points.count()):
+            table.replace(versions.versioned_facts(pool_by_pool(points), dimension), order=order)
+            saved = table.read()
+            if not dry_run:
+                published_versioned_facts(workspace).replace(saved)
     workspace.report(day=day, dry_run=dry_run, rows=saved.count())
     return saved
 
@@ -171,8 +175,7 @@ def versioned_fact_update(
     """
     workspace = Workspace.open(spark, out_dir, "versioned_fact_update")
     points = read_table(spark, data_dir, "pool_points", check=True)
-    facts = versions.versioned_facts(points, _target_versions(workspace, data_dir, day, day), day, day)
-    return save_versioned_facts(workspace, facts, day, dry_run)
+    return save_versioned_facts(workspace, points, _target_versions(workspace, data_dir, day, day), day, dry_run)
 
 
 @job

@@ -17,10 +17,13 @@ from yieldmart.errors import YieldmartError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+SCAN_PARTITIONS_SETTING = "spark.sql.files.minPartitionNum"
 
 # Stored bytes per shuffle partition, and a ceiling beyond which tracking the partitions costs too much.
 BYTES_PER_PARTITION = 128 * 2**20
 MAX_PARTITIONS = 200_000
+# So many rows of a few hundred bytes are sorted in a task's memory, however small they are when stored.
+ROWS_PER_TASK = 1_000_000
 
 # Tuning only: results are the same under any time zone, ANSI mode or partition count.
 SESSION_SETTINGS = {
@@ -78,6 +81,22 @@ def size_shuffles(spark: SparkSession, input_bytes: int, bytes_per_partition: in
         spark.conf.set(SHUFFLE_PARTITIONS_SETTING, max(needed, spark.sparkContext.defaultParallelism))
 
 
+def tasks_for(rows: int, rows_per_task: int) -> int:
+    return min(-(-rows // rows_per_task), MAX_PARTITIONS)
+
+
+@contextmanager
+def sized_for(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Inside the block, scans and shuffles have enough tasks to sort this many ``rows`` without spilling."""
+    needed = tasks_for(rows, ROWS_PER_TASK)
+    scans = int(spark.conf.get(SCAN_PARTITIONS_SETTING, None) or spark.sparkContext.defaultParallelism)
+    with (
+        with_setting(spark, SCAN_PARTITIONS_SETTING, max(needed, scans)),
+        with_setting(spark, SHUFFLE_PARTITIONS_SETTING, max(needed, shuffle_partitions(spark))),
+    ):
+        yield
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, for data that must survive the loss of one.
 

@@ -67,6 +67,12 @@ def save_json(rows: DataFrame, path: str) -> DataFrame:
     return load_json(rows.sparkSession, path, rows.schema)
 
 
+def save_gzipped_json(rows: DataFrame, path: str) -> DataFrame:
+    """The lines of :func:`save_json`, in ``.json.gz`` files."""
+    rows.write.mode("overwrite").options(**JSON_DIALECT).json(path, compression="gzip")
+    return load_json(rows.sparkSession, path, rows.schema)
+
+
 def save_lines(lines: DataFrame, path: str) -> DataFrame:
     """A frame with one text column, as text files."""
     lines.write.mode("overwrite").text(path)

@@ -19,6 +19,10 @@ from yieldmart.session import with_setting
 from yieldmart.sinks.files import observed
 from yieldmart.sources.tables import empty_frame, read_or_empty
 
+# Most of the bytes are ids in hex, which Snappy cannot shrink. Parquet's usual dictionary is full at about
+# 26,000 of them, and from there on every row would spell out its own.
+_ENCODING = {"compression": "zstd", "parquet.dictionary.page.size": 16 * 2**20}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -63,7 +67,7 @@ class Table:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         require_schema(rows.schema, self.schema, self.path)
-        return rows.write
+        return rows.write.options(**_ENCODING)
 
 
 @dataclass(frozen=True)
