@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.support import add_rows, files_in, pool, sample_data
 from yieldmart.errors import YieldmartError
-from yieldmart.operators import versions
+from yieldmart.operators import completeness, versions
 from yieldmart.operators.ordering import with_position
 from yieldmart.plans import markets, monitoring, profiles, transform, validation
 from yieldmart.session import SHARED_FOLDER_SETTING, SHUFFLE_PARTITIONS_SETTING, shared_folder, size_shuffles
@@ -86,6 +86,19 @@ def test_numbering_spreads_equal_rows_over_tasks(spark, settings):
     assert numbered.groupBy("task").count().agg(F.max("count")).first()[0] < 2_400
 
 
+def test_readings_are_summed_up_only_in_tasks_whose_number_grows_with_the_points(spark):
+    points = spark.range(3_000_000, numPartitions=2).selectExpr(
+        "concat('p', id DIV 2) AS pool_id",
+        "concat('2025-06-01T0', id DIV 2 % 10, ':00:00Z') AS ts",
+        *[f"1D AS {measure}" for measure in ("tvl_usd", "apy", "apy_base", "apy_reward")],
+        "timestamp_seconds(1750000000 + id % 2) AS fetched_at",
+    )
+    report = completeness.arrivals(points)
+    _, shuffle, before = re.split(r"(Exchange hashpartitioning\([^)]*pool_id[^)]*\))", final_plan(report))
+    assert shuffle.endswith(", 12)") and "Aggregate" not in before
+    assert report.collect() == [(date(2025, 6, 1), 1_500_000, 1_500_000, 1_500_000, 0, 14)]
+
+
 def test_a_day_and_the_needed_columns_reach_the_scans(spark, settings):
     settings(**{"spark.sql.maxMetadataStringLength": "1000"})
     plan = final_plan(transform.day_facts(spark, sample_data("sf0.001"), day=date(2025, 6, 27)))

@@ -12,11 +12,14 @@ from yieldmart.functions.values import any_of, is_plausible_apy, total
 from yieldmart.operators.facts import pool_dimension
 from yieldmart.operators.joins import lookup
 from yieldmart.operators.profiling import copies
-from yieldmart.operators.series import dated, pool_timeline
+from yieldmart.operators.series import READING_KEY, dated, pool_timeline
 from yieldmart.schemas import MEASURES
+from yieldmart.session import shuffle_partitions, tasks_for
 
 # A reading is on time if it arrives no later than the morning after its day.
 EXPECTED_DELAY_DAYS = 1
+# A task holds some hundred bytes for each reading that it sums up.
+POINTS_PER_TASK = 250_000
 
 
 def gaps(points: DataFrame, through: date) -> DataFrame:
@@ -34,14 +37,20 @@ def gaps(points: DataFrame, through: date) -> DataFrame:
 
 
 def arrivals(points: DataFrame) -> DataFrame:
-    """Per day, its readings (a pool and an exact ``ts``) and how many came late, again or revised."""
+    """Per day, its readings (a pool and an exact ``ts``) and how many came late, again or revised.
+
+    Nearly every point is a reading of its own, so summing up before the shuffle would hold a whole input split in
+    memory and save nothing. The points are counted instead, and dealt by reading to as many tasks as they need.
+    """
+    tasks = max(tasks_for(points.count(), POINTS_PER_TASK), shuffle_partitions(points.sparkSession))
     # Rows differ in a measure if it takes two values, or is null in some of them but not in all.
     is_revised = any_of(
         (F.min(measure) < F.max(measure)) | F.count(measure).between(1, F.count("*") - 1) for measure in MEASURES
     )
     readings = (
         dated(points)
-        .groupBy("day", "pool_id", "ts")
+        .repartition(tasks, *READING_KEY)
+        .groupBy("day", *READING_KEY)
         .agg(
             F.datediff(utc_day(F.min("fetched_at")), "day").alias("delay"),
             (F.min("fetched_at") < F.max("fetched_at")).alias("is_refetched"),
