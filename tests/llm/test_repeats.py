@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -14,6 +15,7 @@ from tests.llm.support import (
     prose,
     sample_rows,
     sha256,
+    stored,
     with_clashing_columns,
 )
 from tests.support import sample_data, values
@@ -41,6 +43,25 @@ def plain_repeats(texts, window):
         yield list(map(tuple, spans.tolist())), np.frombuffer(data, np.uint8)[~covered].tobytes()
 
 
+def plain_passages(texts, count):
+    """For each text, the maximal spans under runs of ``count`` words that occur again."""
+    encoded = [(text or "").encode() for text in texts]
+    places = [[word.span() for word in re.finditer(rb"[^\x20\x09-\x0D]+", data)] for data in encoded]
+    runs = [[(first[0], last[1]) for first, last in zip(own, own[count - 1 :], strict=False)] for own in places]
+    counts = Counter(data[start:end] for data, own in zip(encoded, runs, strict=True) for start, end in own)
+    for data, own in zip(encoded, runs, strict=True):
+        covered = np.zeros(len(data), bool)
+        for start, end in own:
+            if counts[data[start:end]] > 1:
+                covered[start:end] = True
+        yield list(map(tuple, np.flatnonzero(np.diff(covered, prepend=False, append=False)).reshape(-1, 2).tolist()))
+
+
+def found_passages(docs, count, **options):
+    rows = sorted(find_repeats(docs, passage_words=count, **options).collect(), key=lambda row: row.doc_id)
+    return [list(map(tuple, row.passages)) for row in rows]
+
+
 def found_repeats(docs, **options):
     rows = sorted(find_repeats(docs, **options).collect(), key=lambda row: row.doc_id)
     return [(list(map(tuple, row.repeats)), row.kept) for row in rows]
@@ -104,9 +125,39 @@ def test_report_matches_counting_all_windows(spark):
         (row["doc_id"], len(row["text"].encode()), sum(end - start for start, end in spans), len(spans), sha256(kept))
         for row, (spans, kept) in zip(rows, plain_repeats([row["text"] for row in rows], 400), strict=True)
     ]
+    expected = [
+        (*removal, len(spans), sum(end - start for start, end in spans))
+        for removal, spans in zip(expected, plain_passages([row["text"] for row in rows], 51), strict=True)
+    ]
     assert values(repeat_report(spark, sample_data("sf0.01"))) == expected
 
 
+def test_report_counts_passages_of_over_fifty_words_that_are_too_short_to_remove(spark, tmp_path):
+    over, fifty = prose(1, 51), prose(2, 50)
+    assert len(over) < 400
+    texts = [f"A {over} B", f"C {over} D", f"A {fifty} B", f"C {fifty} D", prose(3), None]
+    expected = [
+        (place, len(text or ""), 0, 0, sha256(text or ""), *((1, len(over)) if place < 2 else (0, 0)))
+        for place, text in enumerate(texts)
+    ]
+    assert values(repeat_report(spark, stored(documents(spark, texts), tmp_path))) == expected
+
+
+def test_passages_in_odd_and_long_texts(spark):
+    shared, halves, wide = prose(1, 51), prose(2, 60), f"{prose(3)} {'é' * 40_000} {prose(4)}"
+    texts = [*ODD_TEXTS, shared, f"\t{shared}\n", f"x{shared}", f"{shared}x", shared.replace(" ", "  ", 1)]
+    texts += [halves, halves[:200], halves[200:], "a " * 51, "b " * 52, "c d " * 20_000, wide, wide]
+    texts += [f"{prose(5)} {prose(6, 40_000)} {prose(5)}"]
+    assert found_passages(documents(spark, texts), 51) == list(plain_passages(texts, 51))
+    assert found_passages(documents(spark, []), 51) == []
+
+
+def test_passages_in_groups_that_are_too_large_are_all_found(spark):
+    line, passage = prose("line", 7), prose("passage", 12)
+    texts = [f"{prose(seed, 9)} {line if seed % 2 else passage} {prose(-seed, 9)}" for seed in range(1, 400)]
+    assert found_passages(documents(spark, texts), 9, group_bytes=300) == list(plain_passages(texts, 9))
+
+
 def test_edges_odd_and_long_texts(spark):
     exact, short, halves = prose(1, 100)[:400], prose(2, 100)[:399], prose(3, 100)[:400]
     texts = [*ODD_TEXTS, f"A{exact}B", f"C{exact}D", f"A{short}B", f"C{short}D", halves, halves[:200], halves[200:]]

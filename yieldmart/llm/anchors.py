@@ -8,6 +8,7 @@ does is one passage. A hash collision only puts unrelated passages side by side.
 from __future__ import annotations
 
 from functools import cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -45,6 +46,18 @@ def _rolling_hashes(data: np.ndarray, length: int, table_size: int) -> np.ndarra
     return (hashes * np.uint64(_BASE)).view(np.int64)
 
 
+def token_hashes(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A hash of each stretch of ``data`` between ``bounds``, so that windows can be counted in stretches."""
+    powers, _ = _powers(_BLOCK_BYTES)
+    hashes = np.empty(len(bounds) - 1, np.uint64)
+    for first, stop in pairwise(np.unique(np.searchsorted(bounds, [*range(0, len(data), _BLOCK_BYTES), len(data)]))):
+        block, edges = data[bounds[first] : bounds[stop]], bounds[first : stop + 1] - bounds[first]
+        places = np.arange(len(block)) - np.repeat(edges[:-1], np.diff(edges))
+        hashes[first:stop] = np.add.reduceat(block * powers[places & (_BLOCK_BYTES - 1)], edges[:-1])
+    # Windows are hashed with the same powers, so without this a byte could trade places with one of the next stretch.
+    return hashes ^ hashes >> np.uint64(32)
+
+
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:

@@ -8,36 +8,37 @@ transforms of their groups and merge them (:mod:`yieldmart.llm.bwt`), which deci
 A group that is too large for a task, as under a boilerplate line, is cut again by longer anchors. The last
 anchor is the whole window, which leaves one distinct passage per group, so nothing is ever capped.
 
-Repeats can also be bounded in words. The runs of that many words that are shorter than the window are few in
-prose, and are matched by their digests.
+Repeats can also be bounded in words, and runs of words are matched by their digests. Removal needs only the runs
+that are shorter than its window. To list them all, the same search is anchored on words and gaps instead of bytes
+(:mod:`yieldmart.llm.word_runs`), so that it shuffles passages and not a row for every word.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
 
 from yieldmart.functions.columns import named
-from yieldmart.llm.anchors import cut_passages
+from yieldmart.llm.anchors import Passages, cut_passages
 from yieldmart.llm.bwt import repeated_runs
 from yieldmart.llm.corpus import attach, merged_spans, one_per_key, spare_name, text_key, text_or_empty
 from yieldmart.llm.tasks import (
+    SLICE_BYTES,
     Batches,
     Columns,
     each_row,
     in_slices,
     map_batches,
     raw_bytes,
-    run_starts,
     staged,
     with_mapped,
 )
+from yieldmart.llm.word_runs import cut_token_passages, digests, repeated_word_spans, word_runs
 from yieldmart.operators.joins import lookup
 from yieldmart.session import shuffle_partitions
 from yieldmart.sinks.scratch import Scratch, materialize
@@ -70,39 +71,52 @@ def _maximal(runs: DataFrame) -> DataFrame:
     return spans.select("key", F.inline("spans")).select("key", "start", F.col("end") - F.col("start"))
 
 
+def _anchor_lengths(window: int) -> list[int]:
+    return sorted({-(-window // 4), window - window // 16, window})
+
+
+def _may_repeat(passages: DataFrame) -> DataFrame:
+    """The passages whose anchor occurs again. Most are alone, and counting anchors is the cheapest way to drop them."""
+    groups = passages.groupBy("anchor").agg(((F.sum("copies") > 1) | F.bool_or("recurs")).alias("is_suspect"))
+    return lookup(passages, groups.where("is_suspect").select("anchor"), "anchor")
+
+
 @dataclass(frozen=True)
 class _RepeatSearch:
-    """Works on tables of ``key, data, copies``: texts at first, and below that the passages of large groups."""
+    """Works on tables of ``key, data, copies``: texts at first, and below that the passages of large groups.
+
+    ``partition`` cuts texts into passages by anchors of a given length, and ``match`` finds what passages repeat.
+    """
 
     scratch: Scratch
     window: int
     group_bytes: int
+    partition: Callable[[np.ndarray, np.ndarray, int], Passages]
+    match: Callable[[Sequence[bytes], np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
+    slice_bytes: int = SLICE_BYTES
 
-    def _passages(self, texts: DataFrame, anchor_bytes: int) -> DataFrame:
-        window = self.window
+    def _passages(self, texts: DataFrame, anchor_length: int) -> DataFrame:
+        window, partition, slice_bytes = self.window, self.partition, self.slice_bytes
 
         def cut(batches: Batches) -> Iterator[Columns]:
-            for batch in in_slices(batches):
+            for batch in in_slices(batches, slice_bytes):
                 data, offsets = raw_bytes(batch["data"])
-                found = cut_passages(data, offsets, window, anchor_bytes)
+                found = partition(data, offsets, anchor_length)
                 starts = offsets[found.texts] + found.starts
-                slices = map(slice, starts.tolist(), (starts + found.windows + window - 1).tolist())
-                variants = [xxh3_128_digest(passage) for passage in map(memoryview(data).__getitem__, slices)]
+                variants = digests(data, starts, starts + found.windows + window - 1)
                 yield batch["key"].take(found.texts), batch["copies"].take(found.texts), variants, *found[1:]
 
         schema = "key binary, copies long, variant binary, start int, windows int, anchor long, recurs boolean"
         return map_batches(texts.select("data", "key", "copies"), cut, schema)
 
     def _suspects(self, passages: DataFrame) -> DataFrame:
-        """The distinct passages that may repeat something, each with one place to fetch it from."""
-        variants = passages.groupBy("anchor", "variant", "windows", "recurs").agg(
+        """The distinct passages, each with one place to fetch it from."""
+        variants = passages.groupBy("anchor", "variant", "windows").agg(
             F.sum("copies").alias("copies"), F.min(F.struct("key", "start")).alias("source")
         )
-        groups = variants.groupBy("anchor").agg(
-            ((F.sum("copies") > 1) | F.bool_or("recurs")).alias("is_suspect"),
-            (F.sum(F.col("windows") + (self.window - 1)) > self.group_bytes).alias("is_large"),
-        )
-        suspects = lookup(variants, groups.where("is_suspect"), "anchor")
+        # A single passage is large only through very long words, which cutting it again would merely multiply.
+        is_large = (F.sum(F.col("windows") + (self.window - 1)) > self.group_bytes) & (F.count("*") > 1)
+        suspects = lookup(variants, variants.groupBy("anchor").agg(is_large.alias("is_large")), "anchor")
         return suspects.select("anchor", "variant", "windows", "copies", "is_large", "source.*")
 
     def _with_data(self, suspects: DataFrame, texts: DataFrame) -> DataFrame:
@@ -113,12 +127,12 @@ class _RepeatSearch:
         return found.select("anchor", passage.alias("data"), "variant", "copies", "is_large")
 
     def _merged(self, variants: DataFrame) -> DataFrame:
-        window = self.window
+        match = self.match
 
         def merge(batches: Batches) -> Iterator[Columns]:
             for rows in _whole_groups(each_row(batches)):
                 _, passages, keys, copies = zip(*rows, strict=True)
-                owners, starts, counts = repeated_runs(passages, np.array(copies), window)
+                owners, starts, counts = match(passages, np.array(copies))
                 yield pa.array(keys).take(owners), starts, counts
 
         dealt = variants.repartition(shuffle_partitions(variants.sparkSession), "anchor")
@@ -127,8 +141,8 @@ class _RepeatSearch:
 
     def runs(self, texts: DataFrame, anchor_lengths: Sequence[int]) -> DataFrame:
         """The runs of repeated windows in each text, as ``key, start, windows``."""
-        anchor_bytes, *longer = anchor_lengths
-        passages = self.scratch.keep(self._passages(texts, anchor_bytes))
+        anchor_length, *longer = anchor_lengths
+        passages = self.scratch.keep(_may_repeat(self.scratch.keep(self._passages(texts, anchor_length))))
         suspects = self.scratch.keep(self._suspects(passages))
         variants, figures = self.scratch.keep_measured(self._with_data(suspects, texts), large=F.count_if("is_large"))
         if figures["large"] and longer:
@@ -147,30 +161,34 @@ def _short_word_runs(texts: DataFrame, words: int, window: int) -> DataFrame:
     def find(batches: Batches) -> Iterator[Columns]:
         for batch in in_slices(batches, _WORD_SLICE_BYTES):
             data, offsets = raw_bytes(batch["data"])
-            in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
-            edges = np.append(run_starts(in_word), True)
-            edges[offsets] = True
-            ends = np.flatnonzero(edges[1:] & in_word)[words - 1 :] + 1
-            starts = np.flatnonzero(edges[:-1] & in_word)[: len(ends)]
-            owners = np.searchsorted(offsets, starts, "right") - 1
-            wanted = (ends - starts < window) & (ends <= offsets[owners + 1])
+            owners, starts, ends = word_runs(data, offsets, words)
+            wanted = ends - starts < window
             owners, starts, ends = owners[wanted], starts[wanted], ends[wanted]
-            slices = map(slice, starts.tolist(), ends.tolist())
-            variants = [xxh3_128_digest(run) for run in map(memoryview(data).__getitem__, slices)]
+            variants = digests(data, starts, ends)
             yield batch["key"].take(owners), starts - offsets[owners], ends - offsets[owners], variants
 
     return map_batches(texts.select("data", "key"), find, "key binary, start int, end int, variant binary")
 
 
+def _keyed_texts(docs: DataFrame) -> DataFrame:
+    return docs.select(text_key().alias("key"), F.col("text").cast("binary").alias("data"), F.lit(1).alias("copies"))
+
+
 def _spans_by_text(docs: DataFrame, window: int, group_bytes: int, name: str, words: int | None = None) -> DataFrame:
     if window < 1:
         raise ValueError("A window has at least one byte.")
     if words is not None and words < 1:
         raise ValueError("A run has at least one word.")
-    texts = docs.select(text_key().alias("key"), F.col("text").cast("binary").alias("data"), F.lit(1).alias("copies"))
-    anchor_lengths = sorted({-(-window // 4), window - window // 16, window})
+    texts = _keyed_texts(docs)
     with staged(docs.sparkSession, "repeats") as scratch:
-        runs = _RepeatSearch(scratch, window, group_bytes).runs(texts.where(F.length("data") >= window), anchor_lengths)
+        search = _RepeatSearch(
+            scratch,
+            window,
+            group_bytes,
+            partition=lambda data, offsets, length: cut_passages(data, offsets, window, length),
+            match=lambda passages, copies: repeated_runs(passages, copies, window),
+        )
+        runs = search.runs(texts.where(F.length("data") >= window), _anchor_lengths(window))
         covered = runs.select("key", "start", (F.col("start") + F.col("windows") + (window - 1)).alias("end"))
         if words is not None:
             short = scratch.keep(_short_word_runs(texts, words, window))
@@ -179,7 +197,28 @@ def _spans_by_text(docs: DataFrame, window: int, group_bytes: int, name: str, wo
         return materialize(merged_spans(covered.distinct(), name), "repeated-spans")
 
 
-def find_repeats(docs: DataFrame, window: int = WINDOW_BYTES, group_bytes: int = GROUP_BYTES) -> DataFrame:
+def _word_spans_by_text(docs: DataFrame, words: int, group_bytes: int, name: str) -> DataFrame:
+    if words < 1:
+        raise ValueError("A run has at least one word.")
+    # A run is its words and the gaps between them. Its size varies, so passages and repeats are given in single bytes.
+    tokens = 2 * words - 1
+    with staged(docs.sparkSession, "repeated-words") as scratch:
+        search = _RepeatSearch(
+            scratch,
+            window=1,
+            group_bytes=group_bytes,
+            partition=lambda data, offsets, length: cut_token_passages(data, offsets, tokens, length),
+            match=lambda passages, copies: repeated_word_spans(passages, copies, words),
+            slice_bytes=_WORD_SLICE_BYTES,
+        )
+        runs = search.runs(_keyed_texts(docs).where(F.length("data") >= tokens), _anchor_lengths(tokens))
+        covered = runs.select("key", "start", (F.col("start") + F.col("windows")).alias("end"))
+        return materialize(merged_spans(covered.distinct(), name), "repeated-word-spans")
+
+
+def find_repeats(
+    docs: DataFrame, window: int = WINDOW_BYTES, group_bytes: int = GROUP_BYTES, passage_words: int | None = None
+) -> DataFrame:
     """Every row of ``docs`` with the ``repeats`` in its ``text`` and the bytes that are ``kept`` around them.
 
     ``repeats`` are the maximal ranges (``start``, exclusive ``end``) of UTF-8 bytes covered by a string of
@@ -187,15 +226,23 @@ def find_repeats(docs: DataFrame, window: int = WINDOW_BYTES, group_bytes: int =
     first too, and no match crosses the end of a text. ``group_bytes`` bounds a task's memory and has no
     effect on the result.
 
+    With ``passage_words``, a column ``passages`` has the maximal ranges covered by a run of that many whole words
+    that occurs again byte for byte, however few bytes it has. They are only listed, and do not change ``kept``.
+
     A null text is empty, a text shorter than the window is kept whole, and a long one is searched whole.
     Repeated rows repeat each other and both stay as rows. No id is needed. An empty table gives no rows.
-    Other columns pass through, unless they are named ``repeats`` or ``kept``.
+    Other columns pass through, unless they have the name of a result.
     """
 
     def cut(texts: pa.Array, repeats: pa.Array) -> Columns:
         return [repeats, [b"".join(between) for between in _between(texts, repeats)]]
 
-    marked = attach(docs, text_key(), _spans_by_text(docs, window, group_bytes, "repeats"))
+    spans = _spans_by_text(docs, window, group_bytes, "repeats")
+    if passage_words is None:
+        marked = attach(docs, text_key(), spans)
+    else:
+        spans = spans.join(_word_spans_by_text(docs, passage_words, group_bytes, "passages"), "key", "full")
+        marked = attach(docs, text_key(), spans).withColumn("passages", F.coalesce("passages", F.array()))
     inputs = [text_or_empty(), F.coalesce("repeats", F.array())]
     return with_mapped(marked, inputs, cut, "repeats array<struct<start: int, end: int>>, kept binary")
 
